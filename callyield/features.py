@@ -26,6 +26,7 @@ FEATURE_TYPES = {
 FEATURES = tuple(FEATURE_TYPES)
 TEXT_FEATURES = tuple(name for name in FEATURES if FEATURE_TYPES[name] == "string")
 NUMBER_FEATURES = tuple(name for name in FEATURES if FEATURE_TYPES[name] != "string")
+ECONOMY_FEATURES = ("emp_var_rate", "cons_price_idx", "cons_conf_idx", "euribor3m", "nr_employed")
 
 # Features that are known only once the call is over, and so cannot be used to choose whom to call.
 POST_CALL_FEATURES = ("duration",)

@@ -53,6 +53,11 @@ def ratio_or_zero(part: Column | str, whole: Column | str) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
+def steady_mean(number: Column) -> Column:
+    """The mean as an aggregate. Whole parts add up exactly, which keeps rounding errors small in long sums."""
+    return F.avg(F.rint(number)) + F.avg(number - F.rint(number))
+
+
 def ceil_div(dividend: Column, divisor: int) -> Column:
     """A non-negative whole number divided and rounded up, without passing through floating point."""
     return F.call_function("div", dividend + (divisor - 1), F.lit(divisor))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from callyield.functions.values import category, finite
+
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """Constants or model parameters as a table that lives in the plan, so that Spark knows its size."""
@@ -17,6 +19,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table."""
+    return small_table(spark, [], schema)
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table that is small by nature, such as a model. A larger one is refused, never cut."""
     collected = rows.limit(limit + 1).collect()
@@ -25,6 +32,11 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
+def broadcast_if_small(stored: DataFrame, max_rows: int) -> DataFrame:
+    """Stored rows of fixed width, marked for broadcast if there are few. Otherwise a join with them shuffles."""
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns in such a way that later filters use their values.
 
@@ -41,6 +53,14 @@ def rows_of(records: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def melt(rows: DataFrame, columns: Sequence[str], name: str, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per cell of the given columns: the column under ``name``, its ``value``, and the columns to keep.
+
+    Grouping the result treats all columns in a single scan and a single shuffle of partial counts.
+    """
+    return rows.unpivot(list(keep), list(columns), name, "value")
+
+
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name."""
     return reduce(DataFrame.unionByName, frames)
@@ -56,6 +76,19 @@ def reindex(rows: DataFrame, key: str, values: Sequence[str], zeros: Sequence[st
     return complete.fillna(0, list(zeros)) if zeros else complete
 
 
+def with_every_bin(rows: DataFrame, group_by: Sequence[str], bins: int, zeros: Sequence[str]) -> DataFrame:
+    """Give each group, which has at most one row per ``bin``, a row for every bin from 0; see ``reindex``."""
+    values = [name for name in rows.columns if name not in (*group_by, "bin")]
+    by_bin = F.map_from_entries(F.collect_list(F.struct(F.col("bin").cast("int"), F.struct(*values))))
+    return (
+        rows.groupBy(*group_by)
+        .agg(by_bin.alias("_by_bin"))
+        .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+        .select(*group_by, "bin", *(F.try_element_at("_by_bin", "bin")[name].alias(name) for name in values))
+        .fillna(0, list(zeros))
+    )
+
+
 def text_and_number_columns(rows: DataFrame, columns: Iterable[str]) -> tuple[list[str], list[str]]:
     """The given columns, parted into those that hold text and those that do not."""
     types = dict(rows.dtypes)
@@ -63,6 +96,13 @@ def text_and_number_columns(rows: DataFrame, columns: Iterable[str]) -> tuple[li
     return text, [name for name in columns if name not in text]
 
 
+def model_inputs(rows: DataFrame, features: Sequence[str]) -> list[Column]:
+    """The features as every model sees them: null text is a category, and NaN or infinity is null."""
+    require_columns(rows, features)
+    text, _ = text_and_number_columns(rows, features)
+    return [(category if name in text else finite)(name).alias(name) for name in features]
+
+
 def require_columns(rows: DataFrame, columns: Iterable[str]) -> None:
     """Refuse input that lacks some of the features a model needs, naming all of them."""
     absent = [name for name in columns if name not in rows.columns]

@@ -9,20 +9,40 @@ from callyield.operators.slices import Slices
 
 Order = Sequence[Column | str]
 
+ID_BLOCK_BITS = 12
+
 
 def with_position(rows: DataFrame, order_by: Order, group_by: Sequence[str] = ()) -> DataFrame:
     """Add ``position``, which counts a group's rows from 1 without gaps."""
     return Slices.of(rows, order_by, group_by).with_running_sums(position=F.lit(1)).rows.drop("position_total")
 
 
-def with_rank(rows: DataFrame, value: str, key: str) -> DataFrame:
-    """Add ``rank``: 1 plus the number of rows with a higher value.
+def with_position_by_id(rows: DataFrame, key: str) -> DataFrame:
+    """Add ``position`` by a unique whole-number key. Wide rows are shuffled once and never stored.
+
+    A block of consecutive ids cannot hold more rows than it has ids, so each block is numbered alone.
+    """
+    blocked = rows.withColumn("_block", F.shiftright(key, ID_BLOCK_BITS))
+    sizes = Slices.of(blocked.groupBy("_block").count(), ["_block"]).with_running_sums(_end="count")
+    starts = sizes.rows.select("_block", (F.col("_end") - F.col("count")).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_block").orderBy(key))
+    numbered = blocked.withColumn("_place", place).join(starts, "_block")
+    return numbered.select(*rows.columns, (F.col("_start") + F.col("_place")).alias("position"))
+
+
+def with_rank(rows: DataFrame, value: str, key: str, totals: Sequence[str] = ()) -> DataFrame:
+    """Add ``rank``, 1 plus the number of rows with a higher value, and ``<name>_total`` for each of ``totals``.
 
     The unique ``key`` only spreads a value that many rows share over several slices.
     """
-    ordered = Slices.of(rows, [F.desc(value), key]).with_running_sums(_place=F.lit(1))
+    sums = {f"_{name}": name for name in totals}
+    ordered = Slices.of(rows, [F.desc(value), key]).with_running_sums(_place=F.lit(1), **sums)
     tied = ordered.regrouped([value]).with_running_sums(_among_equals=F.lit(1))
-    return tied.rows.select(*rows.columns, (F.col("_place") - F.col("_among_equals") + 1).alias("rank"))
+    return tied.rows.select(
+        *rows.columns,
+        (F.col("_place") - F.col("_among_equals") + 1).alias("rank"),
+        *(F.col(f"_{name}_total").alias(f"{name}_total") for name in totals),
+    )
 
 
 def top(rows: DataFrame, order_by: Order, size: int) -> DataFrame:
@@ -44,5 +64,6 @@ def top_per_group(rows: DataFrame, group_by: Sequence[str], order_by: Order, siz
 
 
 def first_per_group(rows: DataFrame, group_by: Sequence[str], order_by: Order) -> DataFrame:
-    """The first row of every group."""
-    return top_per_group(rows, group_by, order_by, 1).drop("position")
+    """The first row of every group. Each task hands on only its own first."""
+    place = F.row_number().over(Window.partitionBy(*group_by).orderBy(*order_by))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callyield.operators.frames import small_table
+from callyield.operators.frames import no_rows
 from callyield.operators.ranking import first_per_group
 from callyield.sources.outputs import OutputFolder
+from callyield.sources.scratch import cached
 
 BATCHES_PER_SNAPSHOT = 32
 
@@ -47,7 +48,11 @@ class AppendOnlyTable:
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Store the unseen ones of these rows, which must not repeat a key, and return what the batch added."""
-        return self.batches.write(self.unseen(rows), batch_id)
+        return self.insert(self.unseen(rows), batch_id)
+
+    def insert(self, unseen: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Like ``append``, for rows that are known to be unseen. They are computed only once."""
+        return self.batches.write(unseen, batch_id)
 
 
 class KeyedTable:
@@ -89,11 +94,12 @@ class KeyedTable:
         if len(self._changes_since_snapshot()) >= BATCHES_PER_SNAPSHOT:
             self.snapshots.write(self._current(), batch_id)
 
-    def with_stored(self, rows: DataFrame) -> DataFrame:
-        """The rows together with the current rows of the same keys, to be combined into new ones."""
-        if not self.changes.versions:
-            return rows
-        return rows.unionByName(self.read().join(rows, self.keys, "left_semi").select(*rows.columns))
+    def add(self, counts: DataFrame, batch_id: int, derived: Sequence[Column] = ()) -> None:
+        """Add a batch's counts, one row per key, to the stored ones, and work out the ``derived`` columns anew."""
+        sums = [F.sum(name).alias(name) for name in counts.columns if name not in self.keys]
+        with cached(counts):
+            stored = self.read().join(counts, self.keys, "left_semi").select(*counts.columns)
+            self.merge(counts.union(stored).groupBy(*self.keys).agg(*sums).select("*", *derived), batch_id)
 
     def _changes_since_snapshot(self) -> list[str]:
         snapshot = self.snapshots.last_version
@@ -107,4 +113,4 @@ class KeyedTable:
 
 
 def _read_folders(spark: SparkSession, folders: list[str], schema: StructType | str) -> DataFrame:
-    return spark.read.schema(schema).parquet(*folders) if folders else small_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)

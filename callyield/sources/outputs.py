@@ -91,6 +91,9 @@ class OutputFolder:
         self.spark = spark
         self.location = str(location or fresh_folder(spark))
 
+    def __truediv__(self, name: str) -> "OutputFolder":
+        return OutputFolder(self.spark, f"{self.location}/{name}")
+
     def table(self, name: str) -> VersionedTable:
         """The table of that name, written or not."""
         return VersionedTable(self.spark, f"{self.location}/{name}")
@@ -107,6 +110,10 @@ class OutputFolder:
         """Replace the table with the rows and return them as stored."""
         return self.table(name).write(rows, layout=layout)
 
+    def publish_small(self, name: str, rows: DataFrame, layout: Layout = PARQUET) -> DataFrame:
+        """Publish a table whose size does not depend on the data, such as a model, as one file."""
+        return self.publish(name, rows.coalesce(1), layout)
+
     def publish_all(self, **builders: Callable[[], DataFrame]) -> dict[str, DataFrame]:
         """Build and publish independent tables side by side."""
         steps = [lambda name=name: self.publish(name, builders[name]()) for name in builders]

@@ -36,10 +36,14 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<name>.parquet``, or else the table of that name that a job published there."""
-    path = f"{data_dir}/{name}.parquet"
-    if not matching_paths(spark, path):
-        path = OutputFolder(spark, data_dir).table(name).current_path
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spark.read.schema(SCHEMAS[name]).parquet(_path(spark, data_dir, name))
+
+
+def read_stored_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table without those declared columns that its files lack, and that ``read_table`` fills with nulls."""
+    stored = spark.read.parquet(_path(spark, data_dir, name)).columns
+    table = read_table(spark, data_dir, name)
+    return table.select(*(column for column in table.columns if column in stored))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
@@ -47,3 +51,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     # A stream cannot be pointed at a single file, but a glob pattern may match either a file or a folder.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+
+
+def _path(spark: SparkSession, data_dir: str, name: str) -> str:
+    plain = f"{data_dir}/{name}.parquet"
+    published = OutputFolder(spark, data_dir).table(name)
+    return plain if matching_paths(spark, plain) or not published.versions else published.current_path
