@@ -40,6 +40,6 @@ def string_value(variant: Column) -> Column:
 
 def number_value(variant: Column) -> Column:
     """A JSON number, or a string that spells a plain decimal, as a double; null for any other value."""
-    text = variant.try_cast("string")
-    is_number = text.rlike(PLAIN_DECIMAL) | F.schema_of_variant(variant).rlike("^(DOUBLE|DECIMAL)")
-    return F.when(is_number, text.try_cast("double"))
+    is_number = F.isnull(variant.try_cast("binary")) | string_value(variant).rlike(PLAIN_DECIMAL)
+    # By way of text, since a direct cast would also turn true and false into numbers.
+    return F.when(is_number, variant.try_cast("string").try_cast("double"))

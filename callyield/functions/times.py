@@ -19,9 +19,3 @@ def day_of(moment: Column | str) -> Column:
 def hour_of(moment: Column | str) -> Column:
     """The start of the hour. ``date_trunc`` would pass through the session's zone and its clock changes."""
     return day_of(moment).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
-
-
-def time_slot(moment: Column | str, width_seconds: int) -> Column:
-    """The number of the fixed-width slot that holds the moment; it never decreases as time goes on."""
-    elapsed = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), column(moment))
-    return F.floor(elapsed / width_seconds)

@@ -1,6 +1,5 @@
 """Missing values, clipping, banding and safe division."""
 
-import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -8,8 +7,11 @@ from pyspark.sql import functions as F
 
 MISSING_CATEGORY = "nan"
 
-# The look-behind keeps the search linear when a long run of white space lies inside the text.
-_OUTER_WHITE_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
+# The characters with Unicode's White_Space property.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def column(value: Column | str) -> Column:
@@ -17,15 +19,24 @@ def column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def finite(number: Column | str) -> Column:
-    """The number, or null where it is NaN or infinite."""
-    number = column(number)
-    return F.when(number.between(-sys.float_info.max, sys.float_info.max), number)
+def finite(name: str) -> Column:
+    """The column's number, or null where it is NaN or infinite."""
+    return F.expr(finite_sql(name))
+
+
+def finite_sql(name: str) -> str:
+    """``finite`` as SQL text. Expressions over all features are put together as text, which is far quicker to plan."""
+    return f"if(abs(double(`{name}`)) < double('inf'), `{name}`, NULL)"
+
+
+def number_sql(number: float | None) -> str:
+    """A constant as SQL text, at full precision."""
+    return "double(NULL)" if number is None else f"double('{float(number)!r}')"
 
 
-def category(text: Column | str) -> Column:
-    """Text as the models see it: null is a category of its own."""
-    return F.coalesce(text, F.lit(MISSING_CATEGORY))
+def category(name: str) -> Column:
+    """The column's text as the models see it: null is a category of its own."""
+    return F.expr(f"coalesce(`{name}`, '{MISSING_CATEGORY}')")
 
 
 def clip(number: Column | str, low: float, high: float) -> Column:
@@ -65,4 +76,4 @@ def ceil_div(dividend: Column, divisor: int) -> Column:
 
 def strip(text: Column) -> Column:
     """The text without leading and trailing Unicode white space."""
-    return F.regexp_replace(text, _OUTER_WHITE_SPACE, "")
+    return F.btrim(text, F.lit(WHITE_SPACE))

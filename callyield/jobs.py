@@ -1,28 +1,38 @@
-"""All reports and jobs by name: the public functions under ``plans`` and ``streaming`` that take (spark, data_dir)."""
+"""All reports and jobs by name: the public functions of the modules below that take (spark, data_dir)."""
 
 import inspect
-import pkgutil
 from collections.abc import Callable
-from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from callyield import plans, streaming
+from callyield.plans import (
+    end_to_end,
+    evaluation,
+    ingest,
+    preparation,
+    profiling,
+    reports,
+    scoring,
+    segments,
+    serving,
+    training,
+)
+from callyield.streaming import call_lists, calls, requests
 
 Job = Callable[..., DataFrame]
 
+BATCH_MODULES = (ingest, profiling, segments, reports, preparation, training, evaluation, scoring, serving, end_to_end)
+STREAMING_MODULES = (calls, requests, call_lists)
+
 
 def all_jobs() -> dict[str, Job]:
     """The jobs, module by module, in the order in which they are defined."""
-    modules = [
-        import_module(module.name)
-        for package in (plans, streaming)
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
-    ]
-    return {name: value for module in modules for name, value in vars(module).items() if _is_job(value, module.__name__)}
+    modules = BATCH_MODULES + STREAMING_MODULES
+    return {name: member for module in modules for name, member in vars(module).items() if _is_job(member, module)}
 
 
-def _is_job(value: object, module_name: str) -> bool:
-    if not inspect.isfunction(value) or value.__module__ != module_name or value.__name__.startswith(("_", "read_")):
+def _is_job(member: object, module: ModuleType) -> bool:
+    if not inspect.isfunction(member) or member.__module__ != module.__name__ or member.__name__.startswith("_"):
         return False
-    return list(inspect.signature(value).parameters)[:2] == ["spark", "data_dir"]
+    return list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]

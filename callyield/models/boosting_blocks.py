@@ -53,24 +53,28 @@ def advanced(block: Block, steps: Sequence[Step]) -> Block:
     return Block(**{**vars(block), "margin": margin})
 
 
-def summed(blocks: Iterable[Block], probes: Sequence[Probe], weights: Sequence[float], reach: float) -> list[np.ndarray]:
+def summed(
+    blocks: Iterable[Block], probes: Sequence[Probe], weights: Sequence[float], reach: float
+) -> list[np.ndarray]:
     """All that one iteration needs to know of a partition.
 
     First the log loss by (validation, label), then the validation rows by (label, bin of margin within ±reach), and
     then for each probe's features, given with their bin counts, the gradients and Hessians by (bin, node).
     """
     losses, scores = np.zeros((2, 2)), np.zeros(2 * SCORE_BINS, np.int64)
-    tables = [{index: np.zeros(bins << len(cuts), complex) for index, bins in widths.items()} for cuts, widths in probes]
+    tables = [
+        {index: np.zeros(bins << len(cuts), complex) for index, bins in widths.items()} for cuts, widths in probes
+    ]
     for block in blocks:
         label, margin = block.label, block.margin
-        odds_against = np.exp(-margin.clip(-500, 500))
-        loss = np.log1p(odds_against) + margin * ~label
+        probability = 1 / (1 + np.exp(-margin.clip(-500, 500)))
+        loss = margin * ~label - np.log(probability)
         losses[int(block.validation)] += np.bincount(label, loss, 2)
         if block.validation:
             place = ((margin / reach + 1) * (SCORE_BINS / 2)).astype(np.intp).clip(0, SCORE_BINS - 1)
             scores += np.bincount(place + SCORE_BINS * label, minlength=len(scores))
             continue
-        probability, weight = 1 / (1 + odds_against), np.where(label, weights[1], weights[0]) * RESOLUTION
+        weight = np.where(label, weights[1], weights[0]) * RESOLUTION
         # As one complex number, a row's gradient and Hessian are added to their cell in a single step.
         derivatives = np.rint(weight * (probability - label)) + 1j * np.rint(weight * probability * (1 - probability))
         for (cuts, _), by_feature in zip(probes, tables):

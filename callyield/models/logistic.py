@@ -6,18 +6,18 @@ from typing import NamedTuple, Self
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callyield.functions.decisions import sigmoid
-from callyield.functions.values import finite
+from callyield.functions.values import finite_sql, number_sql
 from callyield.models.trees import is_present
 from callyield.operators.encoding import Codebook, Standardizer, balancing_weights
 from callyield.operators.frames import collect_at_most, require_columns, small_table, text_and_number_columns
 from callyield.sources.tables import SCHEMAS
 
 MAX_TERMS = 1_000
-MAX_CATEGORIES = 2_000_000
+MAX_CATEGORIES = 1_000_000
 MAX_ITERATIONS = 1_000
 TOLERANCE = 1e-10
 
@@ -61,12 +61,13 @@ class LogisticModel:
         text, _ = text_and_number_columns(rows, used)
         lists = {key: term.categories or [] for key, term in terms.items() if term.feature in text}
 
-        def contribution(key: str, term: Term) -> Column:
-            x = F.col(f"{key}_code") if key in lists else finite(term.feature)
-            return F.coalesce(term.weight * (x - term.center) / term.spread, F.lit(0.0))
+        def contribution(key: str, term: Term) -> str:
+            x = f"{key}_code" if key in lists else finite_sql(term.feature)
+            weight, center, spread = map(number_sql, (term.weight, term.center, term.spread))
+            return f"coalesce({weight} * ({x} - {center}) / {spread}, 0D)"
 
         intercept = sum(term.weight for term in self.terms if term.feature is None and is_present(term.weight))
-        margin = sum((contribution(key, term) for key, term in terms.items()), F.lit(float(intercept)))
+        margin = F.expr(" + ".join([number_sql(intercept), *map(contribution, terms, terms.values())]))
         texts = rows.withColumns({key: F.col(terms[key].feature) for key in lists})
         coded = Codebook.of_lists(rows.sparkSession, lists).encode(texts)
         return coded.select(*rows.columns, sigmoid(margin).alias(name))
@@ -93,7 +94,8 @@ def fit_logistic(
     if len(classes) < 2:
         return LogisticModel([], features)
     standardizer = standardizer or Standardizer.learn(rows, features)
-    categories = standardizer.codebook.lists(MAX_CATEGORIES)
+    codebook = standardizer.codebook
+    categories = {name: codebook.categories(name, MAX_CATEGORIES) for name in codebook.columns}
 
     weight = F.when(F.col("label") == 1, classes[1].mean_one).otherwise(classes[0].mean_one) if balanced else F.lit(1.0)
     examples = standardizer.standardize(rows).select(

@@ -1,4 +1,4 @@
-"""Saving and loading models. A model folder holds the tables ``model_trees``, ``model_terms`` and ``model_features``."""
+"""Saving and loading models. A model folder holds ``model_trees``, ``model_terms`` and ``model_features``."""
 
 from collections.abc import Sequence
 
@@ -14,7 +14,8 @@ from callyield.sources.tables import read_table
 
 def save_features(folder: OutputFolder, features: Sequence[str]) -> None:
     """Store the ordered list of model inputs."""
-    folder.publish_small("model_features", small_table(folder.spark, enumerate(features, 1), "position int, feature string"))
+    listed = small_table(folder.spark, enumerate(features, 1), "position int, feature string")
+    folder.publish_small("model_features", listed)
 
 
 def save_model(folder: OutputFolder, model: TreeModel | LogisticModel) -> None:

@@ -86,7 +86,8 @@ class TreeModel:
         gains = dict.fromkeys(self.features, 0.0)
         for tree, counts in zip(self.trees, self._leaf_counts(rows)):
             for level, split in enumerate(tree.splits):
-                (c1, c2), (v1, v2) = (values.reshape(-1, 2, 1 << level).swapaxes(0, 1) for values in (counts, tree.leaves))
+                c1, c2 = counts.reshape(-1, 2, 1 << level).swapaxes(0, 1)
+                v1, v2 = tree.leaves.reshape(-1, 2, 1 << level).swapaxes(0, 1)
                 if split.feature in gains:
                     gains[split.feature] += float((c1 * c2 * (v1 - v2) ** 2 / np.maximum(c1 + c2, 1)).sum())
         total = sum(gains.values())

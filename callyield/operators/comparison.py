@@ -61,7 +61,8 @@ def gains(cases: DataFrame, key: str, model: str, per: int) -> DataFrame:
 def _model_pairs(scores: DataFrame, key: str, model: str, traits: Sequence[Column]) -> DataFrame:
     """Each two decisions ``a`` and ``b`` of a pattern, with the ``count`` of keys that show the pattern."""
     decision = F.struct(F.col(model).alias("model"), says_yes("probability").alias("yes"), *traits)
-    patterns = scores.groupBy(key).agg(F.sort_array(F.collect_set(decision)).alias("pattern")).groupBy("pattern").count()
+    by_key = scores.groupBy(key).agg(F.sort_array(F.collect_set(decision)).alias("pattern"))
+    patterns = by_key.groupBy("pattern").count()
     return patterns.withColumn("a", F.explode("pattern")).withColumn("b", F.explode("pattern"))
 
 

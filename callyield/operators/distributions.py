@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callyield.functions.values import clip, finite
-from callyield.operators.frames import broadcast_if_small, melt, reindex, small_table, with_every_bin
+from callyield.operators.frames import melt, reindex, small_table, with_every_bin
+from callyield.operators.joins import broadcast_if_small
 from callyield.operators.slices import Slices
 from callyield.sources.scratch import materialize
 
@@ -30,7 +31,8 @@ def cumulative_counts(rows: DataFrame, value: str, group_by: Sequence[str]) -> D
 
     ``up_to_total`` is the size of the group and ``sum_total`` the sum of its values.
     """
-    counts = rows.where(finite(value).isNotNull()).groupBy(*group_by, F.col(value).cast("double").alias("value")).count()
+    present = rows.where(finite(value).isNotNull())
+    counts = present.groupBy(*group_by, F.col(value).cast("double").alias("value")).count()
     slices = Slices.of(counts, ["value"], group_by)
     return slices.with_running_sums(up_to="count", sum=F.col("value") * F.col("count")).rows
 
@@ -92,7 +94,8 @@ def histogram(rows: DataFrame, value: Column, group: str, groups: Sequence[str],
 
     A group with a single value gets a range of width 1 around it. One range per listed group is broadcast.
     """
-    values = rows.where(F.col(group).isin(*groups)).select(group, finite(value).cast("double").alias("x")).dropna()
+    values = rows.where(F.col(group).isin(*groups)).select(group, value.cast("double").alias("x"))
+    values = values.where(finite("x").isNotNull())
     margin = F.when(F.min("x") == F.max("x"), 0.5).otherwise(0.0)
     ranges = values.groupBy(group).agg((F.min("x") - margin).alias("low"), (F.max("x") + margin).alias("high"))
     counts = (
@@ -122,8 +125,8 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .withColumn("b", F.expr("explode(sequence(0, a))"))
         .where("b < a AND means[a] IS NOT NULL AND means[b] IS NOT NULL")
         .withColumns({
-            f"off_{side}": F.expr(f"means[{side}]") - F.expr(f"sum(n * means[{side}])").over(pair) / F.sum("n").over(pair)
-            for side in "ab"
+            f"off_{i}": F.expr(f"means[{i}]") - F.expr(f"sum(n * means[{i}])").over(pair) / F.sum("n").over(pair)
+            for i in "ab"
         })
     )
     ab, aa, bb = (F.expr(f"sum(products[{i}][{j}] + n * off_{i} * off_{j})") for i, j in ("ab", "aa", "bb"))

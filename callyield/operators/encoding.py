@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callyield.functions.values import category, finite
-from callyield.operators.frames import collect_at_most, model_inputs, rows_of, small_table, text_and_number_columns
-from callyield.operators.profile import distinct_values
+from callyield.functions.values import category, finite_sql, number_sql
+from callyield.operators.distributions import number_cells
+from callyield.operators.frames import (
+    collect_at_most,
+    melt,
+    model_inputs,
+    no_rows,
+    rows_of,
+    small_table,
+    text_and_number_columns,
+)
 from callyield.operators.ranking import with_position
 
 UNSEEN = -1
@@ -20,37 +29,52 @@ MAX_INLINE_CATEGORIES = 128
 CODE_SCHEMA = "feature string, value string, code int"
 SCALE_SCHEMA = "position int, feature string, is_text boolean, mean double, deviation double"
 
+# An input's mean, if it has training values, and its deviation.
+Scale = tuple[float | None, float]
+
 
 @dataclass(frozen=True)
 class Codebook:
-    """The number of each category of some text columns, as a table of (feature, value, code)."""
+    """The number of each category of some text columns, as a table of (feature, value, code).
+
+    The codes of columns with few categories are also held in ``inline``.
+    """
 
     table: DataFrame
     columns: Sequence[str]
+    inline: Mapping[str, Mapping[str, int]]
 
     @classmethod
     def learn(cls, rows: DataFrame, columns: Sequence[str]) -> Codebook:
-        """Number each column's categories from 0, in code point order."""
+        """Number each column's categories from 0, in code point order. The table also has each one's ``count``."""
         if not columns:
-            return cls.of_lists(rows.sparkSession, {})
-        values = distinct_values(rows.select(*model_inputs(rows, columns)), columns)
-        numbered = with_position(values, ["value"], ["feature"])
-        return cls(numbered.selectExpr("feature", "value", "int(position - 1) AS code"), columns)
+            return cls(no_rows(rows.sparkSession, f"{CODE_SCHEMA}, count bigint"), columns, {})
+        counts = melt(rows.select(*model_inputs(rows, columns)), columns, "feature").groupBy("feature", "value").count()
+        numbered = with_position(counts, ["value"], ["feature"])
+        return cls.from_table(numbered.selectExpr("feature", "value", "int(position - 1) AS code", "count"), columns)
+
+    @classmethod
+    def from_table(cls, table: DataFrame, columns: Sequence[str]) -> Codebook:
+        """The codebook with that table, in which each column's codes run from 0 without gaps."""
+        first = {name: {} for name in columns}
+        for entry in table.where(F.col("feature").isin(*columns) & (F.col("code") <= MAX_INLINE_CATEGORIES)).collect():
+            first[entry.feature][entry.value] = entry.code
+        return cls(table, columns, _short(first))
 
     @classmethod
     def of_lists(cls, spark: SparkSession, lists: Mapping[str, Sequence[str | None]]) -> Codebook:
         """Number the categories by their first place in the given lists."""
-        codes = {}
-        for name, values in lists.items():
-            for code, value in enumerate(values):
-                codes.setdefault((name, value), code)
-        entries = [(name, value, code) for (name, value), code in codes.items() if value is not None]
-        return cls(small_table(spark, entries, CODE_SCHEMA), list(lists))
+        codes = {
+            name: {value: code for code, value in reversed(list(enumerate(values))) if value is not None}
+            for name, values in lists.items()
+        }
+        entries = [(name, *entry) for name in codes for entry in codes[name].items()]
+        return cls(small_table(spark, entries, CODE_SCHEMA), list(lists), _short(codes))
 
-    def lists(self, limit: int) -> dict[str, list[str]]:
-        """Each column's categories in order, if there are no more than ``limit`` in all."""
-        entries = sorted(collect_at_most(self.table, limit, "categories"), key=lambda entry: entry.code)
-        return {name: [entry.value for entry in entries if entry.feature == name] for name in self.columns}
+    def categories(self, name: str, limit: int) -> list[str]:
+        """A column's categories in order, if there are no more than ``limit``."""
+        codes = self.inline.get(name) or dict(collect_at_most(self._entries(name), limit, f"categories of {name}"))
+        return sorted(codes, key=codes.get)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``<column>_code`` for each column; -1 for a value that is no category.
@@ -59,27 +83,17 @@ class Codebook:
         """
         codes = {}
         for name in self.columns:
-            if name in self._short_lists:
-                code = _look_up(category(name), self._short_lists[name])
+            if name in self.inline:
+                code = F.from_json(F.lit(json.dumps(self.inline[name])), "map<string, int>")[category(name)]
             else:
-                entries = self.table.where(F.col("feature") == name).select("value", "code")
-                entries = entries.toDF("_category", f"{name}_code")
+                entries = self._entries(name).toDF("_category", f"{name}_code")
                 rows = rows.join(entries, category(name) == F.col("_category"), "left").drop("_category")
-                code = F.col(f"{name}_code")
+                code = f"{name}_code"
             codes[f"{name}_code"] = F.coalesce(code, F.lit(UNSEEN))
         return rows.withColumns(codes)
 
-    @cached_property
-    def _short_lists(self) -> dict[str, dict[str, int]]:
-        is_early = F.col("code") < MAX_INLINE_CATEGORIES
-        early = F.map_from_entries(F.collect_list(F.when(is_early, F.struct("value", "code"))))
-        lists = {name: {} for name in self.columns}
-        for name, is_short, codes in self.table.groupBy("feature").agg(F.every(is_early), early).collect():
-            if is_short:
-                lists[name] = codes
-            else:
-                lists.pop(name, None)
-        return lists
+    def _entries(self, name: str) -> DataFrame:
+        return self.table.where(F.col("feature") == name).select("value", "code")
 
 
 @dataclass(frozen=True)
@@ -87,26 +101,21 @@ class Standardizer:
     """Category numbers, then number features, each with the training mean and population deviation."""
 
     codebook: Codebook
-    scales: Mapping[str, tuple[float | None, float]]
+    scales: Mapping[str, Scale]
 
     @classmethod
     def learn(cls, rows: DataFrame, features: Sequence[str]) -> Standardizer:
         """Learn from the training rows, skipping missing numbers. A constant input gets deviation 1."""
         text, numbers = text_and_number_columns(rows, features)
         codebook = Codebook.learn(rows, text)
-        inputs = codebook.encode(rows).select(*(_raw_input(name, codebook).alias(name) for name in text + numbers))
-        moments = inputs.agg(*(F.array(F.min(x), F.max(x), F.avg(x), F.stddev_pop(x)) for x in inputs.columns)).first()
-        scales = {
-            name: (low, 1.0) if low == high else (mean, deviation or 1.0)
-            for name, (low, high, mean, deviation) in zip(inputs.columns, moments, strict=True)
-        }
-        return cls(codebook, scales)
+        scales = _code_scales(codebook) | _number_scales(rows, numbers)
+        return cls(codebook, {name: scales.get(name, (None, 1.0)) for name in text + numbers})
 
     @classmethod
     def from_tables(cls, codes: DataFrame, scales: DataFrame) -> Standardizer:
         """The standardizer whose ``codebook.table`` and ``scale_table()`` these are."""
         inputs = sorted(scales.collect())
-        codebook = Codebook(codes, [row.feature for row in inputs if row.is_text])
+        codebook = Codebook.from_table(codes, [row.feature for row in inputs if row.is_text])
         return cls(codebook, {row.feature: (row.mean, row.deviation) for row in inputs})
 
     def scale_table(self) -> DataFrame:
@@ -119,11 +128,11 @@ class Standardizer:
 
     def standardize(self, rows: DataFrame) -> DataFrame:
         """Add the array ``features``. A missing number is taken to be average and becomes 0."""
-        elements = [
-            F.coalesce((_raw_input(name, self.codebook) - F.lit(mean)) / deviation, F.lit(0.0))
-            for name, (mean, deviation) in self.scales.items()
-        ]
-        return self.codebook.encode(rows).withColumn("features", F.array(*elements))
+        text = self.codebook.columns
+        inputs = ", ".join(f"`{name}_code`" if name in text else finite_sql(name) for name in self.scales)
+        means, deviations = (f"array({', '.join(map(number_sql, figures))})" for figures in zip(*self.scales.values()))
+        features = f"transform(array({inputs}), (x, i) -> coalesce((x - {means}[i]) / {deviations}[i], 0D))"
+        return self.codebook.encode(rows).withColumn("features", F.expr(features))
 
 
 def balancing_weights(rows: DataFrame, label: str) -> DataFrame:
@@ -141,10 +150,25 @@ def balancing_weights(rows: DataFrame, label: str) -> DataFrame:
     )
 
 
-def _raw_input(name: str, codebook: Codebook) -> Column:
-    return (F.col(f"{name}_code") if name in codebook.columns else finite(name)).cast("double")
+def _code_scales(learned: Codebook) -> dict[str, Scale]:
+    """The scales of category numbers, from exact sums over the categories' counts instead of another scan."""
+    sums = [F.expr(f"sum(CAST(count AS decimal(18)){' * code' * power})") for power in range(3)]
+    scales = {}
+    for name, *totals in learned.table.groupBy("feature").agg(*sums).collect():
+        size, total, squares = map(int, totals)
+        scales[name] = (total / size, math.sqrt(size * squares - total**2) / size or 1.0)
+    return scales
+
+
+def _number_scales(rows: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
+    if not columns:
+        return {}
+    figures = [figure("value") for figure in (F.min, F.max, F.avg, F.stddev_pop)]
+    moments = number_cells(rows, columns).groupBy("feature").agg(*figures).collect()
+    return {
+        name: (low, 1.0) if low == high else (mean, deviation or 1.0) for name, low, high, mean, deviation in moments
+    }
 
 
-def _look_up(value: Column, codes: Mapping[str, int]) -> Column:
-    keys, numbers = F.lit(list(codes)).cast("array<string>"), F.lit(list(codes.values())).cast("array<int>")
-    return F.try_element_at(F.map_from_arrays(keys, numbers), value)
+def _short(codes: Mapping[str, Mapping[str, int]]) -> dict[str, Mapping[str, int]]:
+    return {name: entries for name, entries in codes.items() if len(entries) <= MAX_INLINE_CATEGORIES}

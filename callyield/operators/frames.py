@@ -32,11 +32,6 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
-def broadcast_if_small(stored: DataFrame, max_rows: int) -> DataFrame:
-    """Stored rows of fixed width, marked for broadcast if there are few. Otherwise a join with them shuffles."""
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
-
-
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns in such a way that later filters use their values.
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callyield.functions.values import finite, percent
-from callyield.operators.frames import broadcast_if_small, melt, reindex, rows_of, small_table, text_and_number_columns
+from callyield.operators.frames import melt, reindex, stacked, text_and_number_columns
+from callyield.operators.joins import broadcast_if_small, salted_join
 from callyield.operators.slices import Slices
 from callyield.sources.scratch import materialize
 
@@ -16,34 +17,26 @@ MAX_OPTIONS = 10_000_000
 
 def profile_columns(rows: DataFrame, columns: Sequence[str], placeholder: str) -> DataFrame:
     """Per column: its type, and counts of rows, missing values, uses of the placeholder and distinct values."""
-    types = dict(rows.dtypes)
-    text, _ = text_and_number_columns(rows, columns)
-    cells = rows.select(
-        rows_of(
-            {
-                "position": position,
-                "text": F.col(name) if name in text else None,
-                "number": None if name in text else F.col(name).cast("double"),
-            }
-            for position, name in enumerate(columns, 1)
-        )
-    )
-    missing = F.isnull("text") & F.isnull("number")
+    text, numbers = text_and_number_columns(rows, columns)
+    cells = rows.select(*text, *(finite(name).cast("double").alias(name) for name in numbers))
     counts = {
         "total_rows": F.sum("count"),
-        "missing": F.sum(F.when(missing, F.col("count"))),
-        "placeholders": F.sum(F.when(F.col("text") == placeholder, F.col("count"))),
-        "distinct_values": F.count_if(~missing),
+        "missing": F.sum(F.when(F.isnull("value"), F.col("count"))),
+        "placeholders": F.sum(F.when(F.col("value").cast("string") == placeholder, F.col("count"))),
+        "distinct_values": F.count("value"),
     }
-    profile = (
-        cells.groupBy("position", "text", finite("number").alias("number"))
+    profile = stacked(
+        melt(cells, alike, "column_name")
+        .groupBy("column_name", "value")
         .count()
-        .groupBy("position")
+        .groupBy("column_name")
         .agg(*(count.alias(name) for name, count in counts.items()))
+        for alike in (text, numbers)
+        if alike
     )
-    listed = [(name, position, types[name]) for position, name in enumerate(columns, 1)]
-    listed = small_table(rows.sparkSession, listed, "column_name string, position int, data_type string")
-    return listed.join(F.broadcast(profile), "position", "left").fillna(0).select(*listed.columns, *counts)
+    data_type = F.element_at(F.lit([kind for _, kind in rows.select(*columns).dtypes]), F.col("position"))
+    complete = reindex(profile, "column_name", columns, list(counts))
+    return complete.select("column_name", "position", data_type.alias("data_type"), *counts)
 
 
 def missing_cells(rows: DataFrame, columns: Sequence[str]) -> Column:
@@ -81,11 +74,12 @@ def option_lists(values: DataFrame, columns: Sequence[str]) -> DataFrame:
 def repeated_rows(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """The rows that equal one with a lower key in all the columns, with ``first_key`` and ``group_size``.
 
-    Groups are summarised by a partial aggregate, and adaptive execution splits a huge one when it is joined back.
+    A huge group of copies is summarised by a partial aggregate and salted when the summary is joined back.
     """
     candidates = materialize(_possible_repeats(rows, columns, key))
     groups = candidates.groupBy("_content").agg(F.min(key).alias("first_key"), F.count("*").alias("group_size"))
-    return candidates.join(groups, "_content").where(F.col(key) != F.col("first_key")).drop("_content")
+    members = salted_join(candidates, groups, "_content", spread_by=key)
+    return members.where(F.col(key) != F.col("first_key")).drop("_content")
 
 
 def count_repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

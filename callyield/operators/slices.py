@@ -21,8 +21,12 @@ SLICE = "_slice"
 
 @dataclass(frozen=True)
 class Slices:
-    """Rows in order within their groups. The order should be unique in a group: equal rows share a slice."""
+    """Rows in order within their groups. The order should be unique in a group: equal rows share a slice.
 
+    Values are taken from the columns of ``source``; ``sliced`` has the same rows with the columns added since.
+    """
+
+    source: DataFrame
     sliced: DataFrame
     order_by: Sequence[Column | str]
     group_by: Sequence[str]
@@ -31,8 +35,10 @@ class Slices:
     @classmethod
     def of(cls, rows: DataFrame, order_by: Sequence[Column | str], group_by: Sequence[str] = ()) -> Slices:
         """Cut the rows into slices. These are stored, as borders come from a sample and must not move on a retry."""
-        sliced = materialize(rows.repartitionByRange(*group_by, *order_by).withColumn(SLICE, F.spark_partition_id()))
-        return cls(sliced, order_by, group_by, sliced.rdd.getNumPartitions())
+        ranges = rows.repartitionByRange(*group_by, *order_by).sortWithinPartitions(*group_by, *order_by)
+        stored = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
+        count = max(1, stored.rdd.getNumPartitions())
+        return cls(stored, stored.repartitionById(count, SLICE), order_by, group_by, count)
 
     @property
     def rows(self) -> DataFrame:
@@ -41,7 +47,8 @@ class Slices:
 
     def where(self, condition: Column) -> Slices:
         """Keep some of the rows, in the same order."""
-        return replace(self, sliced=self.sliced.where(condition))
+        kept = self.sliced.where(condition)
+        return replace(self, source=kept, sliced=kept)
 
     def regrouped(self, group_by: Sequence[str]) -> Slices:
         """The same slices under other groups, each of which must be an unbroken run of the order."""
@@ -83,7 +90,7 @@ class Slices:
         """Summarise each group per slice, derive the ``corrections`` and offer them to ``columns`` as ``_other``."""
         part = F.struct(SLICE, *self.group_by)
         crossing = (
-            self.sliced.groupBy(SLICE, *self.group_by)
+            self.source.groupBy(SLICE, *self.group_by)
             .agg(*(summary.alias(name) for name, summary in summaries.items()))
             .select(
                 part.alias("_part"),

@@ -33,7 +33,7 @@ def score_with_both(rows: DataFrame, model_dir: str, keep: list[str]) -> DataFra
 
 
 def evaluate_both(examples: DataFrame, model_dir: str, folder: OutputFolder) -> DataFrame:
-    """Write both models' ROC points, confusion matrices and class reports, the top features and, last, the comparison."""
+    """Write ROC points, confusion matrices, class reports, the top features and, last, the models' comparison."""
     ranked, importance = side_by_side(
         folder.spark,
         lambda: RankedScores.of(score_with_both(examples, model_dir, ["label"]), MODEL),
@@ -53,7 +53,7 @@ def evaluate_both(examples: DataFrame, model_dir: str, folder: OutputFolder) ->
 def evaluate_saved_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Score all labelled contacts with both saved models and compare them on accuracy, precision, recall, F1 and AUC."""
+    """Score all labelled contacts with both saved models and compare their accuracy, precision, recall, F1 and AUC."""
     return evaluate_both(read_examples(spark, data_dir), model_dir or data_dir, OutputFolder(spark, output_dir))
 
 

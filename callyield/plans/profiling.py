@@ -16,8 +16,14 @@ UNKNOWN = "unknown"
 
 
 def preview_contacts(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
-    """The contacts with the lowest ids, exactly as stored."""
-    return read_contacts(spark, data_dir).select("contact_id", *CONTENT).orderBy("contact_id").limit(size)
+    """The contacts with the lowest ids, exactly as stored.
+
+    Only the ids are scanned in full; the filter on the last one lets Parquet skip the other columns almost entirely.
+    """
+    contacts = read_table(spark, data_dir, "contacts")
+    last_id = contacts.select("contact_id").orderBy("contact_id").limit(size).agg(F.max("contact_id")).first()[0]
+    first = contacts.where(F.col("contact_id") <= last_id)
+    return first.select("contact_id", *CONTENT).orderBy("contact_id").limit(size)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +87,8 @@ def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     fixed = [(name, value) for name, values in FIXED_OPTIONS.items() for value in values]
     free = [name for name in TEXT_FEATURES if name not in FIXED_OPTIONS]
     seen = profile.distinct_values(read_contacts(spark, data_dir), free)
-    texts = profile.check_options(prospects, "prospect_id", TEXT_FEATURES, seen.union(small_table(spark, fixed, seen.schema)))
+    allowed = seen.union(small_table(spark, fixed, seen.schema))
+    texts = profile.check_options(prospects, "prospect_id", TEXT_FEATURES, allowed)
     numbers = profile.check_ranges(prospects, "prospect_id", INPUT_RANGES)
     complete = reindex(texts.union(numbers), "feature", FEATURES, ["checked", "missing", "violations"])
     return complete.drop("position").withColumnRenamed("first_key", "first_prospect_id")

@@ -123,7 +123,8 @@ def manager_call_lists(
     assigned = _current_customers(spark, data_dir, model_dir).dropna(subset="manager_id")
     best = top_per_group(assigned, ["manager_id"], calling_order(), size)
     columns = ["manager_id", "position", "customer_id", "prospect_id", "probability"]
-    return OutputFolder(spark, output_dir).publish("call_lists", best.select(*columns, reasons.top_factors("unrounded")))
+    lists = best.select(*columns, reasons.top_factors("unrounded"))
+    return OutputFolder(spark, output_dir).publish("call_lists", lists)
 
 
 def upsert_customer_scores(
@@ -157,7 +158,8 @@ def what_if_scenarios(
     """
     scenarios = read_table(spark, data_dir, "scenarios")
     _, numbers = text_and_number_columns(scenarios, FEATURES)
-    settings = collect_at_most(scenarios.withColumns({name: finite(name) for name in numbers}), MAX_SCENARIOS, "scenarios")
+    cleaned = scenarios.withColumns({name: finite(name) for name in numbers})
+    settings = collect_at_most(cleaned, MAX_SCENARIOS, "scenarios")
     variants = [{name: row[name] for name in FEATURES if row[name] is not None} for row in settings]
     scenario_ids = F.lit([row.scenario_id for row in settings]).cast("array<bigint>")
 
@@ -179,7 +181,9 @@ def what_if_scenarios(
     return listed.fillna(0, ["prospects", "to_yes", "to_no"])
 
 
-def duration_response_curve(spark: SparkSession, data_dir: str, model_dir: str | None = None, step: int = 100) -> DataFrame:
+def duration_response_curve(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, step: int = 100
+) -> DataFrame:
     """How the predicted response of each contact channel changes if every call lasts 0, 100 and so on seconds."""
     shortest, longest = INPUT_RANGES["duration"]
     durations = list(range(shortest, longest + 1, step))

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from callyield.functions import reasons
 from callyield.functions.decisions import published_score, says_yes
-from callyield.functions.times import seconds, time_slot
+from callyield.functions.times import seconds
 from callyield.models.store import load_trees
 from callyield.models.trees import TreeModel
+from callyield.operators.joins import salted_join
 from callyield.operators.ranking import first_per_group
 from callyield.sources.incremental import AppendOnlyTable
 from callyield.sources.outputs import OutputFolder
 from callyield.sources.replies import REPLY_LIMIT_SECONDS, parse_replies
 from callyield.sources.requests import EXPLAIN, PREDICT, accepted, check_bodies, rejected, requests_to
-from callyield.sources.scratch import cached
+from callyield.sources.scratch import cached, materialize
 from callyield.sources.tables import read_table
 from callyield.sources.text_model import Reply, configured_text_model, with_replies
 
@@ -26,30 +27,26 @@ TEXTS = ("explanation", "recommendation")
 def predictions(requests: DataFrame, model: TreeModel) -> DataFrame:
     """The answer to each accepted request: decision, probability, confidence and up to three reasons."""
     decision = says_yes("probability").alias("will_subscribe")
-    return model.score(requests).select("request_id", "received_at", decision, *published_score(), reasons.top_factors())
+    scored = model.score(requests)
+    return scored.select("request_id", "received_at", decision, *published_score(), reasons.top_factors())
 
 
 def rule_explanations(requests: DataFrame, model: TreeModel) -> DataFrame:
     """For each accepted request, the ``prompt`` for a text model and the ``rules`` texts to use if none answers."""
     reasoned = model.score(requests).select("*", reasons.top_factors())
-    return reasoned.select("request_id", "received_at", F.struct(*reasons.rule_texts()).alias("rules"), reasons.prompt())
+    rules = F.struct(*reasons.rule_texts()).alias("rules")
+    return reasoned.select("request_id", "received_at", rules, reasons.prompt())
 
 
 def usable_replies(replies: DataFrame) -> DataFrame:
-    """The texts of those replies that have one."""
-    return parse_replies(replies).where("usable").select("request_id", "reply_id", "replied_at", *TEXTS)
+    """The texts of those replies that have one, each once."""
+    return parse_replies(replies.distinct()).where("usable").select("request_id", "reply_id", "replied_at", *TEXTS)
 
 
 def timely_replies(requests: DataFrame, replies: DataFrame) -> DataFrame:
-    """For each request that has one, the usable reply with the lowest id among those within the time limit.
-
-    Joining on the time slot as well spreads a request that drew a flood of replies over many tasks.
-    """
-    deadline = F.col("received_at") + seconds(REPLY_LIMIT_SECONDS)
-    slots = F.sequence(time_slot("received_at", REPLY_LIMIT_SECONDS), time_slot(deadline, REPLY_LIMIT_SECONDS))
-    waiting = requests.select("request_id", "received_at", F.explode(slots).alias("slot"))
-    arrived = replies.withColumn("slot", time_slot("replied_at", REPLY_LIMIT_SECONDS))
-    timely = arrived.join(waiting, ["request_id", "slot"]).where(F.col("replied_at").between(F.col("received_at"), deadline))
+    """For each request that has one, the stored usable reply with the lowest id among those within the time limit."""
+    matched = salted_join(replies, requests.select("request_id", "received_at"), "request_id", spread_by="reply_id")
+    timely = matched.where(F.expr("replied_at - received_at").between(seconds(0), seconds(REPLY_LIMIT_SECONDS)))
     return first_per_group(timely.select("request_id", "reply_id", *TEXTS), ["request_id"], ["reply_id"])
 
 
@@ -60,7 +57,8 @@ def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List all faults of every scoring request, and write the valid and the rejected ones to separate tables."""
-    tables = _route(_checked_requests(spark, data_dir, PREDICT, EXPLAIN), output_dir, "valid_requests", lambda rows: rows)
+    checked = _checked_requests(spark, data_dir, PREDICT, EXPLAIN)
+    tables = _route(checked, output_dir, "valid_requests", lambda requests: requests)
     valid = tables["valid_requests"].selectExpr("request_id", "true AS valid", "array() AS errors")
     return valid.union(tables["rejected_requests"].selectExpr("request_id", "false", "errors"))
 
@@ -82,10 +80,11 @@ def serve_explain_requests(
 ) -> DataFrame:
     """Answer every explanation request from the text model's logged reply or, failing a timely one, from rules."""
     model = load_trees(spark, model_dir or data_dir)
-    replies = usable_replies(read_table(spark, data_dir, "explain_replies"))
+    replies = materialize(usable_replies(read_table(spark, data_dir, "explain_replies")))
 
     def answer(requests: DataFrame) -> DataFrame:
-        return _best_texts(rule_explanations(requests, model).join(timely_replies(requests, replies), "request_id", "left"))
+        timely = timely_replies(requests, replies)
+        return _best_texts(rule_explanations(requests, model).join(timely, "request_id", "left"))
 
     tables = _route(_checked_requests(spark, data_dir, EXPLAIN), output_dir, "responses", answer)
     refused = tables["rejected_requests"].selectExpr("request_id", "'rejected' AS source")

@@ -7,7 +7,8 @@ signs AS (
         ]) AS applies,
         unnest([
             '✓ Long call duration (' || duration || 's)', '✓ Previous campaign successful', '✓ No existing loans',
-            '✓ Cellular contact (higher response)', '⚠ Short call — low engagement', '✗ High contact count — fatigue risk'
+            '✓ Cellular contact (higher response)', '⚠ Short call — low engagement',
+            '✗ High contact count — fatigue risk'
         ]) AS message
     FROM prospects
 ),

@@ -1,5 +1,8 @@
 WITH $_calls, $_columns,
-variables AS (SELECT if(feature = 'y', 'y_bin', feature) AS name, position FROM columns WHERE data_type <> 'string' OR feature = 'y'),
+variables AS (
+    SELECT if(feature = 'y', 'y_bin', feature) AS name, position
+    FROM columns WHERE data_type <> 'string' OR feature = 'y'
+),
 cells AS (
     SELECT contact_id, name, value
     FROM (SELECT *, CAST(won AS INTEGER) AS y_bin FROM calls) UNPIVOT (value FOR name IN (y_bin, $_number_features))

@@ -14,6 +14,7 @@ panels (panel, label, position, value) AS (
     FROM (SELECT dimension, unnest(labels) AS value, generate_subscripts(labels, 1) AS place FROM axes)
     LEFT JOIN segments USING (dimension, value)
     UNION ALL
-    SELECT 'target', y, row_number() OVER (ORDER BY count(*) DESC, y), count(*) FROM calls WHERE y IS NOT NULL GROUP BY y
+    SELECT 'target', y, row_number() OVER (ORDER BY count(*) DESC, y), count(*)
+    FROM calls WHERE y IS NOT NULL GROUP BY y
 )
 SELECT * REPLACE (CAST(position AS INTEGER) AS position) FROM panels

@@ -16,7 +16,8 @@ judged AS (
         ELSE known IS NOT NULL END
     FROM (FROM prospects UNPIVOT (value FOR feature IN ($_text_features))) LEFT JOIN seen USING (feature, value)
 )
-SELECT feature, (SELECT count(*) FROM prospects) AS checked, (SELECT count(*) FROM prospects) - count(allowed) AS missing,
+SELECT feature, (SELECT count(*) FROM prospects) AS checked,
+    (SELECT count(*) FROM prospects) - count(allowed) AS missing,
     count(*) FILTER (NOT allowed) AS violations, min(prospect_id) FILTER (NOT allowed) AS first_prospect_id
 FROM columns LEFT JOIN judged USING (feature)
 WHERE feature <> 'y'

@@ -9,7 +9,10 @@ totals AS (
         yes / nullif(no, 0) AS duration_ratio
     FROM calls
 )
-SELECT metric, 'all' AS item, value FROM totals UNPIVOT INCLUDE NULLS (value FOR metric IN (COLUMNS(* EXCLUDE (yes, no))))
+SELECT metric, 'all' AS item, value
+FROM totals UNPIVOT INCLUDE NULLS (value FOR metric IN (COLUMNS(* EXCLUDE (yes, no))))
 UNION ALL SELECT 'median_duration', item, value FROM totals UNPIVOT INCLUDE NULLS (value FOR item IN (yes, no))
 UNION ALL SELECT dimension || '_rate', value, rate_pct FROM segments WHERE dimension IN ('job', 'housing', 'age_group')
-UNION ALL (SELECT 'top_job', value, rate_pct FROM segments WHERE dimension = 'job' ORDER BY rate_pct DESC, value LIMIT 1)
+UNION ALL (
+    SELECT 'top_job', value, rate_pct FROM segments WHERE dimension = 'job' ORDER BY rate_pct DESC, value LIMIT 1
+)

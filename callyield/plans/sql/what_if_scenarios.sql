@@ -20,7 +20,9 @@ WITH profiles AS (
         if(isfinite(s.cons_conf_idx), s.cons_conf_idx, own.cons_conf_idx) AS cons_conf_idx,
         if(isfinite(s.euribor3m), s.euribor3m, own.euribor3m) AS euribor3m,
         if(isfinite(s.nr_employed), s.nr_employed, own.nr_employed) AS nr_employed
-    FROM (SELECT *, unnest((SELECT list_append(list(scenario_id), NULL) FROM scenarios)) AS scenario_id FROM prospects) own
+    FROM (
+        SELECT *, unnest((SELECT list_append(list(scenario_id), NULL) FROM scenarios)) AS scenario_id FROM prospects
+    ) own
     LEFT JOIN scenarios s USING (scenario_id)
 ),
 $_tree_scores,

@@ -4,12 +4,13 @@ Spark's CSV reader repairs stray quotes and trims numbers without a word. Loadin
 set aside, so the lines are read as text and checked against the format here.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callyield.features import FEATURE_TYPES, export_name
 from callyield.functions.strict_json import PLAIN_DECIMAL, PLAIN_INTEGER
-from callyield.functions.values import finite
 from callyield.operators.frames import computed_once
 from callyield.operators.ranking import with_position
 
@@ -56,7 +57,7 @@ def is_data_line() -> Column:
 
 def is_expected_header() -> Column:
     """Whether ``raw_line`` names the 21 fields in order, leaving aside a byte order mark and quotes."""
-    return F.regexp_replace("raw_line", r'\A﻿|\r\z|"', "") == HEADER
+    return F.regexp_replace("raw_line", r'\A\uFEFF|\r\z|"', "") == HEADER
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -94,4 +95,4 @@ def _typed(text: Column, kind: str) -> Column:
     if kind == "string":
         return text
     number = text.try_cast(kind)
-    return F.when(text.rlike(_NUMBER_FORMS[kind]), finite(number) if kind == "double" else number)
+    return F.when(text.rlike(_NUMBER_FORMS[kind]) & ~number.isin(math.inf, -math.inf), number)

@@ -12,6 +12,7 @@ from callyield.sources.outputs import OutputFolder
 from callyield.sources.scratch import cached
 
 BATCHES_PER_SNAPSHOT = 32
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 class AppendOnlyTable:
@@ -31,20 +32,24 @@ class AppendOnlyTable:
         folders = [folder for batch, folder in self.batches.versions.items() if before is None or batch < before]
         return _read_folders(self.batches.spark, folders, self.schema)
 
-    def around(self, rows: DataFrame, before: int | None = None) -> DataFrame:
-        """The stored rows whose leading key lies in the range that ``rows`` span.
+    def matching(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """At least those stored rows that share their leading key with one of ``rows``.
 
-        Ids rise with time, so this filter lets Parquet's statistics skip nearly all of the history.
+        Ids rise with time, so filtering on the rows' range of ids lets Parquet skip most of the history. Where late
+        rows widen that range, the keys of a small batch are broadcast, so that the history is still not shuffled.
         """
         key = self.keys[0]
-        low, high = rows.agg(F.min(key), F.max(key)).first()
-        return self.read(before).where(F.col(key).between(low, high))
+        low, high, count = rows.agg(F.min(key), F.max(key), F.count(key)).first()
+        in_range = self.read(before).where(F.col(key).between(low, high))
+        if count > MAX_BROADCAST_KEYS:
+            return in_range
+        return in_range.join(F.broadcast(rows.select(key)), key, "left_semi")
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not stored yet."""
         if not self.batches.versions:
             return rows
-        return rows.join(self.around(rows), self.keys, "left_anti").select(*rows.columns)
+        return rows.join(self.matching(rows), self.keys, "left_anti").select(*rows.columns)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Store the unseen ones of these rows, which must not repeat a key, and return what the batch added."""

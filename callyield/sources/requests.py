@@ -1,11 +1,12 @@
 """Scoring requests: JSON bodies that must carry all 20 features with the right types."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callyield.features import FEATURE_TYPES, FEATURES, export_name
+from callyield.features import FEATURE_TYPES, FEATURES, NUMBER_FEATURES, TEXT_FEATURES, export_name
 from callyield.functions.strict_json import number_value, parse_object, string_value
-from callyield.functions.values import finite
 from callyield.operators.frames import computed_once
 
 PREDICT, EXPLAIN = "/predict", "/explain"
@@ -13,6 +14,13 @@ MALFORMED = "body:malformed"
 
 REQUEST_COLUMNS = ("request_id", "endpoint", "received_at")
 
+# SQL for a value as each type of feature: null unless it is finite and, for an int, whole and within 32 bits.
+_FITTED = {
+    "string": "{0}",
+    "double": "if(abs({0}) < double('inf'), {0}, NULL)",
+    "int": "if({0} = rint({0}), try_cast({0} AS int), NULL)",
+}
+
 
 def requests_to(log: DataFrame, *endpoints: str) -> DataFrame:
     """The rows of a request log, or a stream of it, that call one of the endpoints."""
@@ -23,23 +31,27 @@ def check_bodies(requests: DataFrame) -> DataFrame:
     """Add the 20 typed features of ``body``, the list of its faults as ``errors``, and ``valid``.
 
     A body that is not one strict JSON object has the single fault 'body:malformed'. Otherwise each feature may be
-    at fault as '<feature>:missing' or '<feature>:type', in feature order.
+    at fault as '<feature>:missing' or '<feature>:type', in feature order. Only a body with faults is kept.
     """
     fields = ", ".join(f"`{key}`: variant" for name in FEATURES for key in _keys(name))
     parsed = computed_once(requests, _object=parse_object("body", fields))
-    sent = parsed.withColumns({f"_sent_{name}": F.coalesce(*map(_member, _keys(name))) for name in FEATURES})
-    read = sent.withColumns({
-        name: (string_value if kind == "string" else number_value)(F.col(f"_sent_{name}"))
-        for name, kind in FEATURE_TYPES.items()
-    })
-    typed = read.withColumns({name: _fitted(name, kind) for name, kind in FEATURE_TYPES.items() if kind != "string"})
-
-    faults = [
-        F.when(F.isnull(f"_sent_{name}"), f"{name}:missing").when(F.isnull(name), f"{name}:type") for name in FEATURES
-    ]
-    errors = F.when(F.isnull("_object"), F.lit([MALFORMED])).otherwise(F.array_compact(F.array(*faults)))
-    return computed_once(typed, errors=errors).select(
-        *requests.columns, *FEATURES, "errors", (F.size("errors") == 0).alias("valid")
+    read = computed_once(
+        parsed,
+        _malformed=F.isnull("_object"),
+        _texts=_read_members(TEXT_FEATURES, string_value),
+        _numbers=_read_members(NUMBER_FEATURES, number_value),
+    )
+    cells = {name: f"_texts[{index}]" for index, name in enumerate(TEXT_FEATURES)}
+    cells |= {name: f"_numbers[{index}]" for index, name in enumerate(NUMBER_FEATURES)}
+    typed = read.selectExpr(
+        "*", *(f"{_FITTED[kind].format(f'{cells[name]}.value')} AS {name}" for name, kind in FEATURE_TYPES.items())
+    )
+    faults = ", ".join(
+        f"if({name} IS NULL, if({cells[name]}.sent, '{name}:type', '{name}:missing'), NULL)" for name in FEATURES
+    )
+    errors = F.expr(f"if(_malformed, array('{MALFORMED}'), array_compact(array({faults})))")
+    return computed_once(typed, errors=errors).selectExpr(
+        *REQUEST_COLUMNS, *FEATURES, "errors", "size(errors) = 0 AS valid", "if(size(errors) > 0, body, NULL) AS body"
     )
 
 
@@ -59,17 +71,21 @@ def _keys(feature: str) -> tuple[str, ...]:
     return (key, feature) if "." in key else (key,)
 
 
-def _member(key: str) -> Column:
-    """The value under a key; null only if the key is absent.
+def _read_members(features: Sequence[str], read: Callable[[Column], Column]) -> Column:
+    """For each feature, whether it was ``sent`` and the ``value`` that ``read`` finds.
 
-    A variant cannot hold an object that repeats a key. Such a value is read as JSON null, which is just as unfit.
+    A loop over an array keeps the generated code small enough for the JVM to compile.
     """
-    present = F.array_contains(F.json_object_keys("body"), key)
-    return F.coalesce(F.col(f"_object.`{key}`"), F.when(present, F.parse_json(F.lit("null"))))
+    members = ", ".join(f"coalesce({', '.join(map(_member, _keys(name)))})" for name in features)
+    return F.transform(
+        F.expr(f"array({members})"),
+        lambda member: F.struct(member.isNotNull().alias("sent"), read(member).alias("value")),
+    )
+
 
+def _member(key: str) -> str:
+    """SQL for the value under a key; null only if the key is absent.
 
-def _fitted(name: str, kind: str) -> Column:
-    """A double as its feature's type; null unless it is finite and, for an int, whole and within 32 bits."""
-    number = F.col(name)
-    whole = number.try_cast("int")
-    return F.when(whole == number, whole) if kind == "int" else finite(number)
+    A variant cannot hold an object that repeats a key. Such a value is read as JSON null, which is just as unfit.
+    """
+    return f"coalesce(_object.`{key}`, if(array_contains(json_object_keys(body), '{key}'), parse_json('null'), NULL))"

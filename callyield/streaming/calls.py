@@ -14,7 +14,7 @@ from callyield.plans.inputs import usable_scores
 from callyield.plans.reports import headline_figures
 from callyield.sources.incremental import AppendOnlyTable, KeyedTable
 from callyield.sources.outputs import OutputFolder, side_by_side
-from callyield.streaming.runner import arrivals, run, run_join
+from callyield.streaming.runner import JoinSide, arrivals, run, run_join
 
 LATE_AFTER_SECONDS = 24 * 60 * 60
 
@@ -74,7 +74,7 @@ def stream_daily_rates(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def stream_model_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Match scores with outcomes, whichever comes first, and keep each model's weekly precision, recall and F1 current."""
+    """Match scores with outcomes, whichever comes first, and keep each model's weekly precision, recall and F1."""
     folder, keys = OutputFolder(spark, output_dir), ["model_name", "week_start"]
     scores = usable_scores(arrivals(spark, data_dir, "model_scores"))
     outcomes = (
@@ -88,8 +88,8 @@ def stream_model_monitor(spark: SparkSession, data_dir: str, output_dir: str | N
         weekly.add(confusion_counts(cases, keys), batch_id, measures(*POSITIVE_MEASURES))
 
     run_join(
-        (scores, AppendOnlyTable(folder, "scores", scores.schema, ["contact_id", "model_name"])),
-        (outcomes, AppendOnlyTable(folder, "outcomes", outcomes.schema, ["contact_id"])),
+        JoinSide("scores", scores, ["contact_id", "model_name"], lambda batch: batch.distinct()),
+        JoinSide("outcomes", outcomes, ["contact_id"]),
         lambda scored, ended: scored.join(ended, "contact_id"),
         folder,
         store,

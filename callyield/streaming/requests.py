@@ -13,7 +13,7 @@ from callyield.sources.outputs import OutputFolder, side_by_side
 from callyield.sources.requests import EXPLAIN, MALFORMED, PREDICT, accepted, check_bodies, rejected, requests_to
 from callyield.sources.scratch import cached
 from callyield.sources.tables import FEATURE_SCHEMA
-from callyield.streaming.runner import arrivals, run, run_join
+from callyield.streaming.runner import JoinSide, arrivals, run, run_join
 
 _KEY = ["request_id"]
 _REQUEST_SCHEMA = "request_id bigint, endpoint string, received_at timestamp_ntz"
@@ -62,18 +62,20 @@ def stream_explain_requests(
 ) -> DataFrame:
     """Keep one explanation per arriving request: the rule-based one, until a reply that was in time turns up."""
     folder, model = OutputFolder(spark, output_dir), load_trees(spark, model_dir or data_dir)
-    valid = accepted(check_bodies(requests_to(arrivals(spark, data_dir, "score_requests"), EXPLAIN)))
-    requests = rule_explanations(valid, model).drop("prompt")
-    replies = usable_replies(arrivals(spark, data_dir, "explain_replies"))
+    requests = requests_to(arrivals(spark, data_dir, "score_requests"), EXPLAIN)
+    replies = arrivals(spark, data_dir, "explain_replies")
     answers = KeyedTable(folder, "answers", _ANSWER_SCHEMA, _KEY, [F.asc_nulls_last("reply_id")])
 
+    def with_rule_texts(batch: DataFrame) -> DataFrame:
+        return rule_explanations(accepted(check_bodies(batch.distinct())), model).drop("prompt")
+
     def store(new_requests: DataFrame, timely: DataFrame, batch_id: int) -> None:
         by_rules = new_requests.selectExpr("request_id", "bigint(NULL) AS reply_id", "'rules' AS source", "rules.*")
         answers.merge(by_rules.unionByName(timely.withColumn("source", F.lit("reply"))), batch_id)
 
     run_join(
-        (requests, AppendOnlyTable(folder, "requests", requests.schema, _KEY)),
-        (replies, AppendOnlyTable(folder, "replies", replies.schema, [*_KEY, "reply_id"])),
+        JoinSide("requests", requests, _KEY, with_rule_texts),
+        JoinSide("replies", replies, [*_KEY, "reply_id"], usable_replies),
         timely_replies,
         folder,
         store,

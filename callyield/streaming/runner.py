@@ -1,6 +1,8 @@
 """Reading tables as streams and running the queries on them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,9 @@ def arrivals(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_table(spark, data_dir, name, int(spark.conf.get(FILES_SETTING, "4096")))
 
 
-def run(stream: DataFrame, folder: OutputFolder, store: Callable[[DataFrame, int], object], mode: str = "append") -> None:
+def run(
+    stream: DataFrame, folder: OutputFolder, store: Callable[[DataFrame, int], object], mode: str = "append"
+) -> None:
     """Hand each batch and its id to ``store``, with progress kept in the folder.
 
     This returns once all that has arrived is stored, unless the session names an interval at which to look for more.
@@ -37,36 +41,41 @@ def run(stream: DataFrame, folder: OutputFolder, store: Callable[[DataFrame, int
         query.stop()
 
 
+class JoinSide(NamedTuple):
+    """A stream, how a batch of it becomes rows with distinct ``keys``, and the name under which these are kept."""
+
+    name: str
+    stream: DataFrame
+    keys: Sequence[str]
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch
+
+
 def run_join(
-    left: tuple[DataFrame, AppendOnlyTable],
-    right: tuple[DataFrame, AppendOnlyTable],
+    left: JoinSide,
+    right: JoinSide,
     join: Callable[[DataFrame, DataFrame], DataFrame],
     folder: OutputFolder,
     store: Callable[[DataFrame, DataFrame, int], object],
 ) -> None:
-    """Join two streams on the leading key of their tables, however far apart partners arrive.
+    """Join two streams on their leading key, however far apart partners arrive.
 
     A stream-stream join would have to drop late rows or keep every row in executor state for good. Here each side is
-    kept, without repeats, in its table, and a batch is joined with the stored rows in its own range of keys.
+    kept, without repeats, in a table, and a batch is joined with the stored rows that match its own keys.
     ``store`` gets the batch's new left rows, the pairs that it completed, and its id.
     """
-    (left_stream, left_table), (right_stream, right_table) = left, right
 
-    def pair_up(batch: DataFrame, batch_id: int) -> None:
-        new_left, new_right = side_by_side(
-            folder.spark,
-            lambda: left_table.append(_side(batch, "left"), batch_id),
-            lambda: right_table.append(_side(batch, "right"), batch_id),
-        )
-        pairs = join(new_left, right_table.around(new_left))
-        earlier_left = left_table.around(new_right, before=batch_id)
-        store(new_left, pairs.unionByName(join(earlier_left, new_right)), batch_id)
-
-    both = left_stream.select(F.struct("*").alias("left")).unionByName(
-        right_stream.select(F.struct("*").alias("right")), allowMissingColumns=True
-    )
-    run(both, folder, pair_up)
+    def keep(side: JoinSide, batch: DataFrame, batch_id: int) -> tuple[AppendOnlyTable, DataFrame]:
+        rows = side.prepare(batch.where(F.isnotnull(side.name)).select(f"{side.name}.*"))
+        table = AppendOnlyTable(folder, side.name, rows.schema, side.keys)
+        return table, table.append(rows, batch_id)
 
-
-def _side(batch: DataFrame, name: str) -> DataFrame:
-    return batch.where(F.isnotnull(name)).select(f"{name}.*").distinct()
+    def pair_up(batch: DataFrame, batch_id: int) -> None:
+        kept = side_by_side(folder.spark, *(partial(keep, side, batch, batch_id) for side in (left, right)))
+        (all_left, new_left), (all_right, new_right) = kept
+        pairs = join(new_left, all_right.matching(new_left))
+        if batch_id > 0:
+            pairs = pairs.unionByName(join(all_left.matching(new_right, before=batch_id), new_right))
+        store(new_left, pairs, batch_id)
+
+    first, second = (side.stream.select(F.struct("*").alias(side.name)) for side in (left, right))
+    run(first.unionByName(second, allowMissingColumns=True), folder, pair_up)

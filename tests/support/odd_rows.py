@@ -18,7 +18,7 @@ START = datetime(2024, 3, 10, 1, 30)
 VALUES = {
     "age": ([24, 25, 35, 41, 54, 55, 65, 99], [-1, 0, 100, 2**31 - 1]),
     "job": (["admin.", "retired", "student", "services"], ["Admin.", "", "nan", "教師", "\U0001f600", "～", 'a;"b"\n']),
-    "marital": (["married", "single", "unknown"], ["viúvo", "viúvo"]),
+    "marital": (["married", "single", "unknown"], ["viúvo", "viu\u0301vo"]),
     "education": (["basic.4y", "high.school"], ["x" * 3000]),
     "credit_default": (["no", "unknown"], ["No"]),
     "housing": (["no", "yes"], ["", "yes "]),
@@ -53,8 +53,8 @@ REPLY_TEXTS = [
     "a | b | c",
     "",
     "|",
-    " \tEXPLANATION:EXPLANATION: twice \n|\r\nRECOMMENDATION:　",
-    "explanation: lower | **RECOMMENDATION:** marked​",
+    "\u00a0\tEXPLANATION:EXPLANATION: twice\u2003\n|\r\nRECOMMENDATION:\u3000",
+    "explanation: lower | **RECOMMENDATION:** marked\u200b",
 ]
 
 
@@ -148,7 +148,8 @@ def _contacts(dice):
 
 def _prospects(dice):
     rows = [
-        {"prospect_id": key, **_owners(dice), "listed_at": dice.choice([_moment(dice)] * 5 + [None]), **_features(dice, 0.2)}
+        {"prospect_id": key, **_owners(dice), "listed_at": dice.choice([_moment(dice)] * 5 + [None])}
+        | _features(dice, 0.2)
         for key in _ids(dice, 400)
     ]
     return [row | {"job": "astronaut"} for row in rows[:9]] + rows[9:] + [{"prospect_id": 10**12}]
@@ -198,6 +199,9 @@ def _trees(dice):
             return {"feature": name, "border": 0.0, "categories": dice.sample([*usual, *odd, "nan", None], 2)}
         return {"feature": name, "border": float(dice.choice(usual))}
 
+    def leaf():
+        return dice.choice([None, nan, inf]) if dice.random() < 0.1 else dice.gauss(0, 0.5)
+
     void = [None, {"feature": None}, {"feature": "y", "categories": ["yes"]}, {"feature": "job"}, {"feature": "age"}]
     void.append({"feature": "duration", "border": -inf})
     shapes = [([split() for _ in range(depth)], 1 << depth) for depth in (6, 6, 6, 6, 4, 3, 1, 0)]
@@ -206,7 +210,7 @@ def _trees(dice):
         {
             "tree_id": key,
             "splits": splits,
-            "leaves": [dice.choice([None, nan, inf]) if dice.random() < 0.1 else dice.gauss(0, 0.5) for _ in range(size)],
+            "leaves": [leaf() for _ in range(size)],
         }
         for key, (splits, size) in zip(dice.sample(range(-9, 99), len(shapes)), shapes)
     ]
@@ -215,8 +219,9 @@ def _trees(dice):
 
 def _terms(dice):
     terms = [
-        {"feature": name, "categories": [None, *VALUES[name][0], "nan", VALUES[name][0][0]], "center": 1.0, "spread": 2.0}
-        for name in TEXT_FEATURES
+        {"feature": name, "categories": [None, *usual, "nan", usual[0]], "center": 1.0, "spread": 2.0}
+        for name, (usual, _) in VALUES.items()
+        if name in TEXT_FEATURES
     ]
     terms += [{"feature": name, "center": float(VALUES[name][0][0]), "spread": 700.0} for name in NUMBER_FEATURES]
     terms += [
@@ -241,14 +246,17 @@ def _garbled(dice, text, pieces):
 def _lines(dice):
     header = ";".join(f'"{export_name(name)}"' for name in (*FEATURES, "y"))
     fields = line(customer()).split(";")
-    cells = ["", '""', "NA", '"n/a"', "None", "none", " 4", "4 ", "+4", "-0", "007", '"12"', "1.0", "1.", ".5", "1e3", "٤"]
-    cells += ["2147483648", "-2147483648", "9" * 400, "0" * 30 + "1", '"a;b"', '"a""b"', '""""', '"a"b', 'a"b', '"a', ' "a"']
-    cells += ['"' + 'x""' * 20_000 + '"', "4\r", "4 "]
+    cells = ["", '""', "NA", '"n/a"', "None", "none"]
+    cells += [" 4", "4 ", "+4", "-0", "007", '"12"', "1.0", "1.", ".5", "1e3", "٤"]
+    cells += ["2147483648", "-2147483648", "9" * 400, "0" * 30 + "1"]
+    cells += ['"a;b"', '"a""b"', '""""', '"a"b', 'a"b', '"a', ' "a"']
+    cells += ['"' + 'x""' * 20_000 + '"', "4\r", "4\u2028"]
     texts = [";".join([*fields[:at], cell, *fields[at + 1 :]]) for cell in cells for at in (0, 1, 19, 20)]
-    texts += ["", "  ", "\r", " \r", "\r\r", "\t", header, ";" * 20, ";" * 21, ",".join(fields), line(customer()) + "\r"]
+    texts += ["", "  ", "\r", " \r", "\r\r", "\t"]
+    texts += [header, ";" * 20, ";" * 21, ",".join(fields), line(customer()) + "\r"]
     texts += [line(_features(dice, 0), dice.choice(["yes", "no"])) for _ in range(60)]
     texts += [_garbled(dice, line(_features(dice, 0)), ['"', '""', ";", "", " ", "-", "."]) for _ in range(400)]
-    headers = [header, f"﻿{header}\r", header.replace('"', ""), header.upper(), f"{header} ", "", None]
+    headers = [header, f"\ufeff{header}\r", header.replace('"', ""), header.upper(), f"{header} ", "", None]
     files = [[first, *texts[key :: len(headers)]] for key, first in enumerate(headers)] + [[header]]
     return [
         {"file_id": key, "line_no": number, "received_at": START + timedelta(hours=11 * key), "raw_line": text}
@@ -262,10 +270,12 @@ def _requests(dice):
     good = body(customer())
     bodies = [body(_features(dice, 0)) for _ in range(250)]
     bodies += [body(customer(), **{name: text}) for text in JSON_VALUES for name in ("age", "job", "emp_var_rate")]
-    bodies += [None, "", " ", "null", "5", '"a"', "{}", "[]", f"[{good}]", f" \n{good}\t", f"﻿{good}", "age=45&job=x"]
+    bodies += [None, "", " ", "null", "5", '"a"', "{}", "[]"]
+    bodies += [f"[{good}]", f" \n{good}\t", f"\ufeff{good}", "age=45&job=x"]
     bodies += [good + tail for tail in ("x", "]", ",", good, f",{good}", ',{"_seal":0}]', "//", "\0")]
-    bodies += [good[:-1] + f", {extra}}}" for extra in ('"age": 30', '"age": null', '"emp_var_rate": "bad"', '"_seal": "x"')]
-    bodies += [good[:-1] + f", {extra}}}" for extra in ("", '"n": {"age": 1, "age": []}', '"n": NaN', f'"n": "{"é" * 60_000}"')]
+    extras = ['"age": 30', '"age": null', '"emp_var_rate": "bad"', '"_seal": "x"']
+    extras += ["", '"n": {"age": 1, "age": []}', '"n": NaN', f'"n": "{"é" * 60_000}"']
+    bodies += [f"{good[:-1]}, {extra}}}" for extra in extras]
     bodies += [good.replace(*change) for change in (("emp.var.rate", "emp_var_rate"), ("age", "Age"), ('"', "'"))]
     bodies += [good.replace("default", "credit_default"), good.replace('"age"', '"\\u0061ge"')]
     bodies += [body(customer(), emp_var_rate='null, "emp_var_rate": 1.1')]
@@ -279,11 +289,13 @@ def _requests(dice):
 
 
 def _replies(dice, requests):
-    asked = [row for row in requests if row["endpoint"] == "/explain"][:300] + [{"request_id": -5, "received_at": START}]
-    bodies = [completion(text) for text in REPLY_TEXTS] * 4 + [completion(value) for value in (None, 5, ["a"], {"a": "b"})]
+    asked = [row for row in requests if row["endpoint"] == "/explain"][:300]
+    asked.append({"request_id": -5, "received_at": START})
+    bodies = [completion(content) for content in (*REPLY_TEXTS * 4, None, 5, ["a"], {"a": "b"})]
     bodies += [None, "", "<html>", completion("cut")[:-2], completion("tail") + "x", f"[{completion('listed')}]"]
     bodies += ['{"choices": []}', '{"choices": {"message": {"content": "no list"}}}', '{"choices": [null]}']
-    bodies += ['{"choices": [{"message": {"content": "first"}}, 7]}', '{"choices": [7, {"message": {"content": "second"}}]}']
+    bodies += ['{"choices": [{"message": {"content": "first"}}, 7]}']
+    bodies += ['{"choices": [7, {"message": {"content": "second"}}]}']
     bodies += ['{"choices": [{"message": {"content": "old", "content": "new"}}]}', '{"choices": [{"message": "flat"}]}']
     delays = [timedelta(microseconds=gap) for gap in (-1, 0, 3 * 10**6, 15 * 10**6, 15 * 10**6 + 1, 10**9)]
     rows = []

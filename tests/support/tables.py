@@ -27,7 +27,8 @@ def write_tables(folder, files=1, **tables):
         target = Path(folder, f"{name}.parquet")
         target.mkdir(parents=True, exist_ok=True)
         for part in range(files):
-            pq.write_table(pa.Table.from_pylist(rows[part::files], _schema(name)), target / f"{uuid.uuid4().hex}.parquet")
+            content = pa.Table.from_pylist(rows[part::files], _schema(name))
+            pq.write_table(content, target / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 

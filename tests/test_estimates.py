@@ -51,7 +51,8 @@ def test_sketched_quartiles(spark, data_dir):
 
 def test_sketched_medians(spark, data_dir):
     calls = "SELECT job, y, list(duration) FROM contacts WHERE job NOTNULL AND duration NOTNULL AND y IN ('yes', 'no')"
-    groups = {(job, y): values for job, y, values in map(dict.values, query(data_dir, f"{calls} GROUP BY ALL").to_pylist())}
+    listed = query(data_dir, f"{calls} GROUP BY ALL").to_pylist()
+    groups = {(job, y): values for job, y, values in map(dict.values, listed)}
     result = segments.approx_duration_medians(spark, data_dir).collect()
     assert {(row.job, row.y): row.calls for row in result} == {key: len(values) for key, values in groups.items()}
     for row in result:
@@ -61,7 +62,8 @@ def test_sketched_medians(spark, data_dir):
 def test_sketched_customer_counts(spark, data_dir):
     exact = query(
         data_dir,
-        """SELECT dimension, value, count(*), count(DISTINCT customer_id), count(DISTINCT customer_id) FILTER (y = 'yes')
+        """SELECT dimension, value, count(*), count(DISTINCT customer_id),
+            count(DISTINCT customer_id) FILTER (y = 'yes')
         FROM (SELECT *, 'all' AS "all" FROM contacts) UNPIVOT (value FOR dimension IN ("all", job, month))
         WHERE customer_id IS NOT NULL GROUP BY ALL ORDER BY ALL""",
     )
@@ -90,7 +92,8 @@ def test_scores_too_close_for_bins_are_ranked_exactly(spark):
 
 def test_intervals_agree_with_a_bootstrap(spark, data_dir):
     cases, dice = cases_by_model(data_dir), np.random.default_rng(0)
-    result = {(row.model_name, row.metric): row for row in evaluation.metric_confidence_intervals(spark, data_dir).collect()}
+    intervals = evaluation.metric_confidence_intervals(spark, data_dir)
+    result = {(row.model_name, row.metric): row for row in intervals.collect()}
     assert len(result) == 3 * len(cases)
     for model, pairs in cases.items():
         pairs = np.array(list(pairs.values()))
@@ -129,5 +132,6 @@ def test_small_draws_are_measured_exactly(spark, data_dir, tmp_path):
 )
 def test_the_scorecard_of_known_counts(spark, counts, published):
     kinds = [(1, 0.5), (0, 0.9), (1, 0.4999), (0, 0.0)]
-    cases = small_table(spark, [kind for kind, n in zip(kinds, counts) for _ in range(n)], "label int, probability double")
+    rows = [kind for kind, count in zip(kinds, counts) for _ in range(count)]
+    cases = small_table(spark, rows, "label int, probability double")
     assert_rows(RankedScores.of(cases, []).scorecard().drop("roc_auc"), [(*counts, *published)])

@@ -48,7 +48,7 @@ def test_audit_counts_each_files_lines(spark, data_dir):
     for file_id in {row["file_id"] for row in delivered}:
         rows = [row for row in delivered if row["file_id"] == file_id]
         texts = {row["line_no"]: row["raw_line"] for row in rows}
-        header = texts.get(1, "").removeprefix("﻿").removesuffix("\r").replace('"', "")
+        header = texts.get(1, "").removeprefix("\ufeff").removesuffix("\r").replace('"', "")
         own = [(status, values[-1]) for row, status, values in lines if row["file_id"] == file_id]
         kinds = Counter(status if status in ("ok", "blank") else "bad" for status, _ in own)
         counts = kinds["blank"], kinds["ok"], kinds["bad"], own.count(("ok", "yes"))

@@ -40,7 +40,8 @@ def newton(folder, balanced=True):
     penalty, solution = np.diag([1.0] * len(FEATURES) + [0.0]), np.zeros(x.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ solution))
-        solution -= np.linalg.solve(x.T * (weights * p * (1 - p)) @ x + penalty, x.T @ (weights * (p - y)) + penalty @ solution)
+        gradient = x.T @ (weights * (p - y)) + penalty @ solution
+        solution -= np.linalg.solve(x.T * (weights * p * (1 - p)) @ x + penalty, gradient)
     return rows, y, solution
 
 
@@ -58,7 +59,8 @@ def test_logistic_coefficients_are_the_minimiser(spark, labelled_dir):
 def test_the_reloaded_baseline_scores_like_the_minimiser(spark, labelled_dir):
     rows, _, solution = newton(labelled_dir)
     prospects = table_rows(labelled_dir, "prospects")
-    expected = dict(zip((row["prospect_id"] for row in prospects), 1 / (1 + np.exp(-design(prospects, rows) @ solution))))
+    probabilities = 1 / (1 + np.exp(-design(prospects, rows) @ solution))
+    expected = dict(zip((row["prospect_id"] for row in prospects), probabilities))
     scores = training.logistic_prospect_scores(spark, labelled_dir).collect()
     assert {row.prospect_id: row.probability for row in scores} == pytest.approx(expected, abs=2e-4)
     assert all((row.prediction == "YES") == (row.probability >= 0.5) for row in scores)

@@ -36,7 +36,11 @@ def test_slices_agree_with_windows(skewed):
     group = Window.partitionBy("team")
     ordered = group.orderBy("key")
     expected = skewed.select(
-        "*", F.sum("value").over(ordered), F.sum("value").over(group), F.max("value").over(ordered), F.lag("value").over(ordered)
+        "*",
+        F.sum("value").over(ordered),
+        F.sum("value").over(group),
+        F.max("value").over(ordered),
+        F.lag("value").over(ordered),
     )
     slices = Slices.of(skewed, ["key"], ["team"]).with_running_sums(sum="value")
     slices = slices.with_running_max("highest", F.col("value")).with_previous("before", F.col("value"))
@@ -107,7 +111,7 @@ def test_a_fifth_is_shared_by_largest_remainder(sizes, quotas):
 
 @pytest.mark.parametrize("share", [Fraction(0), Fraction(1, 5), Fraction(1)])
 def test_the_holdout_is_each_stratums_lowest_tickets(spark, share):
-    rows = spark.range(300_007, numPartitions=5).selectExpr("id", "CASE WHEN id < 3 THEN NULL ELSE id < 33000 END AS side")
+    rows = spark.range(300_007, numPartitions=5).selectExpr("id", "if(id < 3, NULL, id < 33000) AS side")
     quotas = apportion(dict(rows.groupBy("side").count().collect()), share)
     place = F.row_number().over(Window.partitionBy("side").orderBy(ticket("id", 9)))
     chosen = rows.withColumn("place", place).where(stratified_holdout(rows.repartition(3), "id", "side", share, seed=9))

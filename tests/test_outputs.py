@@ -88,7 +88,8 @@ def test_exported_predictions_are_read_back_by_another_csv_reader(spark, odd_dir
             assert reader.fieldnames == [*columns[:3], "confidence", *map(export_name, FEATURES)]
             exported += [row | {"probability": float(row["probability"])} for row in reader]
     assert_rows(predicted.select(*columns), [[row[export_name(name)] for name in columns] for row in exported])
-    assert_rows(OutputFolder(spark, tmp_path).read("prediction_counts"), predicted.groupBy("prediction").count().collect())
+    counts = OutputFolder(spark, tmp_path).read("prediction_counts")
+    assert_rows(counts, predicted.groupBy("prediction").count().collect())
 
 
 def test_every_customer_is_stored_under_every_scenario(spark, odd_dir, tmp_path):

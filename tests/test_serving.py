@@ -46,19 +46,25 @@ def test_predictions(spark, data_dir):
 def test_replies_are_parsed(spark, data_dir):
     replies = {row["reply_id"]: row for row in table_rows(data_dir, "explain_replies")}
     texts = {key: plain.reply_texts(row) for key, row in replies.items()}
-    expected = [(key, row["request_id"], bool(texts[key]), *(texts[key] or (None, None))) for key, row in replies.items()]
+    expected = [
+        (key, row["request_id"], bool(texts[key]), *(texts[key] or (None, None))) for key, row in replies.items()
+    ]
     assert_rows(serving.parse_explanation_replies(spark, data_dir), expected)
 
 
 def test_explanations_come_from_the_first_timely_reply_or_from_rules(spark, data_dir):
     expected = [(key, *answer) for key, _, *answer in plain.explanations(data_dir)]
-    expected += [(row["request_id"], "rejected", None, None) for row in plain.requests(data_dir, "/explain") if row["errors"]]
+    invalid = [row["request_id"] for row in plain.requests(data_dir, "/explain") if row["errors"]]
+    expected += [(key, "rejected", None, None) for key in invalid]
     assert_rows(serving.serve_explain_requests(spark, data_dir), expected)
 
 
 def test_prompts(spark, data_dir):
     expected = [
-        (row["request_id"], PROMPT.format(percent=f"{100 * row['p']:.1f}", factors="; ".join(row["factors"]), **row["features"]))
+        (
+            row["request_id"],
+            PROMPT.format(percent=f"{100 * row['p']:.1f}", factors="; ".join(row["factors"]), **row["features"]),
+        )
         for row in plain.valid_requests(data_dir, "/explain")
     ]
     assert_rows(serving.explanation_prompts(spark, data_dir), expected)
@@ -75,7 +81,8 @@ def test_an_even_chance_is_a_yes_with_the_cautious_reasons(spark, tmp_path):
 
 
 def test_without_a_text_model_all_explanations_come_from_rules(spark, data_dir):
-    expected = [(row["request_id"], "rules", *plain.rule_texts(row)) for row in plain.valid_requests(data_dir, "/explain")]
+    requests = plain.valid_requests(data_dir, "/explain")
+    expected = [(row["request_id"], "rules", *plain.rule_texts(row)) for row in requests]
     assert_rows(serving.text_model_explanations(spark, data_dir), expected)
 
 
@@ -89,7 +96,9 @@ def test_the_text_model_is_asked_once_per_request(spark, odd_dir, tmp_path):
         return (200, reply) if "job: student" in prompt else (None, None)
 
     expected = [
-        (row["request_id"], *(("reply", "Young.", "Call.") if row["features"]["job"] == "student" else ("rules", *plain.rule_texts(row))))
+        (row["request_id"], "reply", "Young.", "Call.")
+        if row["features"]["job"] == "student"
+        else (row["request_id"], "rules", *plain.rule_texts(row))
         for row in plain.valid_requests(odd_dir, "/explain")
     ]
     for _ in range(2):
@@ -107,7 +116,12 @@ def test_the_configured_service_gets_the_prompt_and_the_key(spark, configure, mo
     configure(NAME_SETTING, "small")
     monkeypatch.setenv(KEY_VARIABLE, "not-a-key")
     sent = []
-    monkeypatch.setattr(urllib.request, "urlopen", lambda request, timeout: sent.append((request, timeout)) or Answer(b"{}"))
+
+    def receive(request, timeout):
+        sent.append((request, timeout))
+        return Answer(b"{}")
+
+    monkeypatch.setattr(urllib.request, "urlopen", receive)
 
     assert configured_text_model(spark)("Why?") == (200, "{}")
     [(request, timeout)] = sent

@@ -25,7 +25,8 @@ def loaded_lines(folder):
 
 
 def responses(folder):
-    return [(row["request_id"], row["received_at"], *plain.prediction(row)) for row in plain.valid_requests(folder, "/predict")]
+    requests = plain.valid_requests(folder, "/predict")
+    return [(row["request_id"], row["received_at"], *plain.prediction(row)) for row in requests]
 
 
 def hourly_counts(folder):
@@ -109,5 +110,7 @@ def test_late_calls_are_kept_apart(spark, odd_dir, tmp_path):
 
 def test_invalid_requests_are_kept_with_their_faults(spark, odd_dir, tmp_path):
     all_jobs()["stream_score_requests"](spark, odd_dir, tmp_path)
-    expected = [(row["request_id"], row["errors"], row["body"]) for row in plain.requests(odd_dir, "/predict") if row["errors"]]
-    assert_rows(OutputFolder(spark, tmp_path).read("rejected_requests").select("request_id", "errors", "body"), expected)
+    requests = plain.requests(odd_dir, "/predict")
+    expected = [(row["request_id"], row["errors"], row["body"]) for row in requests if row["errors"]]
+    rejected = OutputFolder(spark, tmp_path).read("rejected_requests")
+    assert_rows(rejected.select("request_id", "errors", "body"), expected)
