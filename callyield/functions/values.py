@@ -1,5 +1,6 @@
 """Missing values, clipping, banding and safe division."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -19,6 +20,11 @@ def column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def is_present(number: float | None) -> bool:
+    """Whether a constant, such as a model's parameter, is a usable number."""
+    return number is not None and math.isfinite(number)
+
+
 def finite(name: str) -> Column:
     """The column's number, or null where it is NaN or infinite."""
     return F.expr(finite_sql(name))

@@ -1,22 +1,24 @@
 """Class-balanced gradient boosting of symmetric trees, stopped early on validation AUC.
 
 MLlib's boosting can neither stop on AUC nor wait out a plateau, and it passes over the rows once for every level of
-every tree. Here each pass finishes a tree: as many trees as there are levels grow at the same time, each one level
-behind the last. A tree's upper splits thus rest on gradients that are a few trees old, while its last split and its
-leaves are up to date. Every row counts in every pass, and only histograms leave the executors.
+every tree: 3,000 passes for 500 trees. Here trees grow as on an assembly line. Each pass starts a few, adds a level to
+all that are under way and sets the leaves of those that are fully grown, which takes about 130 passes in all.
+
+A tree's splits thus rest on gradients that are some trees old. Its leaves allow for every earlier tree, also for
+those of the same pass. Every row counts in every pass, and only tables of sums leave the executors.
 """
 
 import logging
 import random
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from callyield.models.boosting_blocks import RESOLUTION, Cut, Step
+from callyield.models.boosting_blocks import RESOLUTION, Cut, Probe, Step
 from callyield.models.boosting_rows import BoostingRows
 from callyield.models.tree_batches import Split, Tree
 from callyield.models.trees import MAX_DEPTH, TreeModel
@@ -29,7 +31,11 @@ _CATEGORY_SMOOTHING = 10.0
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """``feature_share`` of the features, drawn anew each time, compete for a split, so that trees differ."""
+    """The usual boosting parameters, and how trees share a pass.
+
+    Only ``feature_share`` of the features, drawn anew each time, compete for a split, so that trees which grow side
+    by side differ. More ``trees_per_pass`` save passes at the price of splits chosen on older gradients.
+    """
 
     max_trees: int = 500
     depth: int = 6
@@ -37,15 +43,18 @@ class BoostingSettings:
     patience: int = 30
     l2: float = 3.0
     feature_share: float = 0.5
+    trees_per_pass: int = 4
     seed: int = SEED
 
     def __post_init__(self):
-        if not 1 <= self.depth <= MAX_DEPTH or self.max_trees < 1:
-            raise ValueError(f"boosting needs at least one tree and a depth from 1 to {MAX_DEPTH}")
+        if not 1 <= self.depth <= MAX_DEPTH or not 0 < self.feature_share <= 1:
+            raise ValueError(f"the depth must be from 1 to {MAX_DEPTH} and the feature share above 0 and at most 1")
+        if min(self.max_trees, self.learning_rate, self.patience, self.l2, self.trees_per_pass) <= 0:
+            raise ValueError("the numbers of trees, the learning rate, the patience and l2 must be positive")
 
 
 class Iteration(NamedTuple):
-    """The model after ``iter`` + 1 trees. Losses are class-balanced; the AUC is read off 16,384 bins of margin."""
+    """The model after ``iter`` + 1 trees. Losses are class-balanced; the AUC is read off 8,192 bins of margin."""
 
     iter: int
     learn_logloss: float
@@ -64,75 +73,89 @@ def fit_trees(
     """
     started, history, best = time.monotonic(), [], 0
     with BoostingRows(rows, features) as data:
-        grower = _Grower(data, settings)
-        while len(history) < min(settings.max_trees, best + settings.patience + 1):
-            finished = len(data.steps)
-            losses, scores = grower.grow()
-            if not finished:
-                continue
+        for number, (losses, scores) in enumerate(_Grower(data, settings).measured_trees()):
             learn_loss, eval_loss = (losses / data.sizes.clip(1)).mean(axis=1).tolist()
             passed = int(1000 * (time.monotonic() - started))
-            remaining = passed * (settings.max_trees - finished) // finished
-            history.append(Iteration(finished - 1, learn_loss, _binned_auc(*scores), eval_loss, passed, remaining))
-            if history[-1].eval_auc > history[best].eval_auc:
-                best = finished - 1
+            remaining = passed * (settings.max_trees - number - 1) // (number + 1)
+            history.append(Iteration(number, learn_loss, _binned_auc(*scores), eval_loss, passed, remaining))
             log.debug("%s", history[-1])
+            if history[-1].eval_auc > history[best].eval_auc:
+                best = number
+            if number == min(settings.max_trees - 1, best + settings.patience):
+                break
     log.info("keeping %d of %d trees, validation AUC %.4f", best + 1, len(history), history[best].eval_auc)
-    trees = [_stored_tree(number, step, data) for number, step in enumerate(data.steps[: best + 1], 1)]
+    trees = [_stored_tree(tree_id, step, data) for tree_id, step in enumerate(data.steps[: best + 1], 1)]
     return TreeModel(trees, features), history
 
 
 class _Grower:
-    """The trees that are still growing, deepest first."""
+    """The assembly line. ``growing`` holds the cuts of each unfinished tree, oldest first, by the tree's axis."""
 
     def __init__(self, data: BoostingRows, settings: BoostingSettings):
         self.data = data
         self.settings = settings
         self.names = list(data.marks)
-        self.growing: list[list[Cut]] = []
+        self.growing: dict[int, list[Cut]] = {}
         self.lots = random.Random(settings.seed)
 
-    def grow(self) -> tuple[np.ndarray, np.ndarray]:
-        """Start a tree and add a level to each, in one pass. Returns the losses and scores from before it."""
-        self.growing.append([])
-        # A deep and a shallow tree share a histogram over the nodes of both, which halves the executors' work.
-        count = len(self.growing)
-        teams = [[self.growing[i] for i in sorted({at, count - 1 - at})] for at in range((count + 1) // 2)]
-        probes = [([cut for cuts in team for cut in cuts], self._candidates()) for team in teams]
-        losses, scores, *tables = self.data.sums(probes)
-
-        for team, (_, widths) in zip(teams, probes):
-            shape = (-1, 1 << len(team[0]), 2)
-            joint = {index: tables.pop(0).reshape(bins, *shape) / RESOLUTION for index, bins in widths.items()}
-            for partner_axis, cuts in enumerate(team, 1):
-                self._deepen(cuts, {index: table.sum(partner_axis) for index, table in joint.items()})
-        self.growing = [cuts for cuts in self.growing if len(cuts) < self.settings.depth]
-        return losses, scores
-
-    def _candidates(self) -> dict[int, int]:
+    def measured_trees(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Add trees to the rows for as long as they are asked for, and yield the losses and scores after each."""
+        while True:
+            trees = [*self.growing.values(), *([] for _ in range(self.settings.trees_per_pass))]
+            self.growing = dict(enumerate(trees, len(self.names)))
+            leaf_probes, split_probes = self._probes()
+            losses, scores, *tables = self.data.sums(trees, leaf_probes + split_probes)
+            yield from zip(losses, scores)
+            for [tree], earlier in leaf_probes:
+                self._finish(tree, [tables.pop(0) for _ in earlier])
+            for team, features in split_probes:
+                self._deepen(team, {feature: tables.pop(0) for feature in features})
+
+    def _probes(self) -> tuple[list[Probe], list[Probe]]:
+        """Each full tree against the full ones up to itself, and the others against their candidate features.
+
+        A deep and a shallow tree share their tables, which run over the nodes of both. That halves the work.
+        """
+        full = [tree for tree, cuts in self.growing.items() if len(cuts) == self.settings.depth]
+        others = [tree for tree in self.growing if tree not in full]
+        teams = [sorted({others[at], others[-1 - at]}) for at in range((len(others) + 1) // 2)]
         count = max(1, round(len(self.names) * self.settings.feature_share))
-        drawn = sorted(self.lots.sample(range(len(self.names)), count))
-        return {index: len(self.data.marks[self.names[index]]) + 1 for index in drawn}
-
-    def _deepen(self, cuts: list[Cut], histograms: dict[int, np.ndarray]) -> None:
-        """Add the best cut, given sums by (bin, node) for each candidate feature, and finish the tree if it is full."""
-        offers = {
-            index: _best_bins(sums, self.names[index] in self.data.text, self.settings.l2)
-            for index, sums in histograms.items()
-        }
-        index = max(offers, key=lambda index: offers[index][0])
-        holds, sums = offers[index][1], histograms[index]
-        cuts.append((index, holds.tobytes().ljust(256, b"\0")))
-        if len(cuts) == self.settings.depth:
-            gradient, hessian = np.concatenate([sums[~holds].sum(0), sums[holds].sum(0)]).T
-            self.data.add((cuts, -self.settings.learning_rate * gradient / (hessian + self.settings.l2)))
-
-
-def _best_bins(sums: np.ndarray, unordered: bool, l2: float) -> tuple[float, np.ndarray]:
+        return (
+            [([tree], full[: place + 1]) for place, tree in enumerate(full)],
+            [(team, sorted(self.lots.sample(range(len(self.names)), count))) for team in teams],
+        )
+
+    def _deepen(self, team: Sequence[int], tables: dict[int, np.ndarray]) -> None:
+        """Add its best cut to each tree of a team."""
+        for place, tree in enumerate(team, 1):
+            partner = tuple(axis for axis in range(1, len(team) + 1) if axis != place)
+            offers = {
+                feature: _best_bins(table.sum(partner), self.names[feature] in self.data.text, self.settings.l2)
+                for feature, table in tables.items()
+            }
+            best = max(offers, key=lambda feature: offers[feature][0])
+            self.growing[tree].append((best, offers[best][1].tobytes().ljust(256, b"\0")))
+
+    def _finish(self, tree: int, tables: list[np.ndarray]) -> None:
+        """Set each leaf to a shrunken Newton step.
+
+        Trees finished earlier in this pass have moved the gradient of the rows they share with a leaf by those rows'
+        Hessian times their own leaf.
+        """
+        *overlaps, own = (table / RESOLUTION for table in tables)
+        gradient, hessian = own.sum(0).T
+        for overlap, (_, leaves) in zip(reversed(overlaps), reversed(self.data.steps)):
+            gradient += (overlap[..., 1] * leaves[:, None]).sum(0)
+        step = -self.settings.learning_rate * gradient / (hessian + self.settings.l2)
+        self.data.steps.append((self.growing.pop(tree), step))
+
+
+def _best_bins(table: np.ndarray, unordered: bool, l2: float) -> tuple[float, np.ndarray]:
     """The merit of a feature's best cut across all nodes, and the bins for which it holds; never for bin 0.
 
     Categories are first lined up by their gradient beyond that of the nodes they lie in.
     """
+    sums = table / RESOLUTION
     total, order = sums.sum(0), np.arange(len(sums))
     if unordered:
         excess = sums[..., 0] - sums[..., 1] * total[:, 0] / (total[:, 1] + l2)

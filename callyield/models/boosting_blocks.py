@@ -2,11 +2,15 @@
 
 A block has ``codes`` (for each feature, one byte per row), ``label``, ``validation`` and the rows' ``margin``.
 A *cut* is (feature number, 256 bytes that say for which bins it holds); a *step* is a tree as (cuts, leaves).
+An *axis* sorts rows into numbered cells: the bins of a feature or, numbered after the features, the nodes of a
+tree. A *probe* asks for tables over some shared axes and each of several others.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched
 from types import SimpleNamespace as Block
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +22,31 @@ ship_with_tasks(__name__)
 
 Cut = tuple[int, bytes]
 Step = tuple[Sequence[Cut], np.ndarray]
-Probe = tuple[Sequence[Cut], dict[int, int]]
+Probe = tuple[Sequence[int], Sequence[int]]
 
 PACKED_SCHEMA = "codes array<binary>, label binary, validation boolean"
 BATCHES_PER_BLOCK = 4
-SCORE_BINS = 1 << 14
+SCORE_BINS = 1 << 13
 
 # Gradients are whole multiples of 1 / RESOLUTION. Their sums are exact, so row order cannot change the model.
 RESOLUTION = 1 << 20
 
 
+class Questions(NamedTuple):
+    """What one pass is to find out.
+
+    Each ``fresh`` step is applied and measured in turn, with margins binned within ±``reach``. The ``probes`` are then
+    answered over axes of the given ``widths``, which end with those of the ``trees``, with rows weighted by class.
+    """
+
+    fresh: Sequence[Step]
+    reach: float
+    trees: Sequence[Sequence[Cut]]
+    widths: Sequence[int]
+    probes: Sequence[Probe]
+    class_weights: Sequence[float]
+
+
 def pack(batches: Iterable[pa.RecordBatch], marks: dict[str, list]) -> Iterator[pa.RecordBatch]:
     """Bin each feature by its marks: a text's place among them from 1, or how many of them a number exceeds."""
     for group in batched(batches, BATCHES_PER_BLOCK):
@@ -53,37 +72,26 @@ def advanced(block: Block, steps: Sequence[Step]) -> Block:
     return Block(**{**vars(block), "margin": margin})
 
 
-def summed(
-    blocks: Iterable[Block], probes: Sequence[Probe], weights: Sequence[float], reach: float
-) -> list[np.ndarray]:
-    """All that one iteration needs to know of a partition.
+def answer(blocks: Iterable[Block], questions: Questions) -> Iterator[list[np.ndarray]]:
+    """A partition's sums, as one list of arrays.
 
-    First the log loss by (validation, label), then the validation rows by (label, bin of margin within ±reach), and
-    then for each probe's features, given with their bin counts, the gradients and Hessians by (bin, node).
+    They are the log loss by (fresh step, validation, label), the validation rows by (fresh step, label, bin of margin)
+    and then, for each probe and each of its other axes, the gradient and Hessian by (other axis, shared axes).
     """
-    losses, scores = np.zeros((2, 2)), np.zeros(2 * SCORE_BINS, np.int64)
+    losses = np.zeros((len(questions.fresh), 2, 2))
+    scores = np.zeros((len(questions.fresh), 2, SCORE_BINS), np.int64)
     tables = [
-        {index: np.zeros(bins << len(cuts), complex) for index, bins in widths.items()} for cuts, widths in probes
+        [np.zeros([questions.widths[axis] for axis in (other, *shared)], complex) for other in others]
+        for shared, others in questions.probes
     ]
     for block in blocks:
-        label, margin = block.label, block.margin
-        probability = 1 / (1 + np.exp(-margin.clip(-500, 500)))
-        loss = margin * ~label - np.log(probability)
-        losses[int(block.validation)] += np.bincount(label, loss, 2)
-        if block.validation:
-            place = ((margin / reach + 1) * (SCORE_BINS / 2)).astype(np.intp).clip(0, SCORE_BINS - 1)
-            scores += np.bincount(place + SCORE_BINS * label, minlength=len(scores))
-            continue
-        weight = np.where(label, weights[1], weights[0]) * RESOLUTION
-        # As one complex number, a row's gradient and Hessian are added to their cell in a single step.
-        derivatives = np.rint(weight * (probability - label)) + 1j * np.rint(weight * probability * (1 - probability))
-        for (cuts, _), by_feature in zip(probes, tables):
-            nodes = _node_numbers(block, cuts)
-            for index, table in by_feature.items():
-                cells = np.frombuffer(block.codes[index], np.uint8) * np.uint16(1 << len(cuts)) + nodes
-                np.add.at(table, cells.astype(np.intp), derivatives)
-    sums = [table.view(float).astype(np.int64) for by_feature in tables for table in by_feature.values()]
-    return [losses, scores.reshape(2, SCORE_BINS), *sums]
+        for step, loss, score in zip(questions.fresh, losses, scores):
+            block = advanced(block, [step])
+            _measure(block, questions.reach, loss, score)
+        if not block.validation:
+            _tabulate(block, questions, tables)
+    sums = [np.stack([table.real, table.imag], -1).astype(np.int64) for of_probe in tables for table in of_probe]
+    yield [losses, scores, *sums]
 
 
 def added(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> list[np.ndarray]:
@@ -91,6 +99,33 @@ def added(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> list[np.nd
     return [a + b for a, b in zip(left, right)]
 
 
+def _probability(block: Block) -> np.ndarray:
+    return 1 / (1 + np.exp(-block.margin.clip(-500, 500)))
+
+
+def _measure(block: Block, reach: float, loss: np.ndarray, score: np.ndarray) -> None:
+    row_losses = block.margin * ~block.label - np.log(_probability(block))
+    loss[int(block.validation)] += np.bincount(block.label, row_losses, 2)
+    if block.validation:
+        place = ((block.margin / reach + 1) * (SCORE_BINS / 2)).astype(np.intp).clip(0, SCORE_BINS - 1)
+        np.add.at(score.reshape(-1), place + SCORE_BINS * block.label, 1)
+
+
+def _tabulate(block: Block, questions: Questions, tables: list[list[np.ndarray]]) -> None:
+    p, weight = _probability(block), np.take(questions.class_weights, block.label) * RESOLUTION
+    # As one complex number, a row's gradient and Hessian are added to their cell in a single step.
+    derivatives = np.rint(weight * (p - block.label)) + 1j * np.rint(weight * p * (1 - p))
+    axes = [np.frombuffer(codes, np.uint8) for codes in block.codes]
+    axes += [_node_numbers(block, cuts) for cuts in questions.trees]
+    for (shared, others), of_probe in zip(questions.probes, tables):
+        cells = np.zeros(len(p), np.uint16)
+        for axis in shared:
+            cells = cells * questions.widths[axis] + axes[axis]
+        stride = np.uint16(math.prod(questions.widths[axis] for axis in shared))
+        for other, table in zip(others, of_probe):
+            np.add.at(table.reshape(-1), (axes[other] * stride + cells).astype(np.intp), derivatives)
+
+
 def _node_numbers(block: Block, cuts: Sequence[Cut]) -> np.ndarray:
     nodes = np.zeros(len(block.label), np.uint8)
     for index, holds in reversed(cuts):

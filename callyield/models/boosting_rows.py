@@ -10,7 +10,7 @@ import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from callyield.models.boosting_blocks import PACKED_SCHEMA, Probe, Step, added, advanced, pack, summed, unpack
+from callyield.models import boosting_blocks as blocks
 from callyield.operators.distributions import cumulative_counts, number_cells
 from callyield.operators.frames import melt, model_inputs, text_and_number_columns
 from callyield.operators.ranking import top_per_group
@@ -22,14 +22,16 @@ MIN_ROWS_PER_TASK = 8_000
 
 # Margins are cached anew every so many trees. Now and then that starts over from the packed rows, which keeps the
 # lineage short: what a lost executor held is rebuilt from the input in a few steps, and nothing needs to be written.
-TREES_PER_CACHE = 8
-TREES_PER_RESTART = 64
+TREES_PER_CACHE = 16
+CACHES_PER_RESTART = 6
 
+# Log-odds beyond this are too near certainty to be worth telling apart when the validation rows are binned.
+_MAX_REACH = 12.0
 _MERGES_PER_TASK = 32
 
 
 class BoostingRows:
-    """Rows with the features, a 0/1 ``label`` and the flag ``validation``, and their margins as trees are added.
+    """Rows with the features, a 0/1 ``label`` and the flag ``validation``, and their margins as ``steps`` are added.
 
     This is the one use of RDDs: hundreds of short passes would otherwise spend their time on query planning.
     """
@@ -49,43 +51,47 @@ class BoostingRows:
             self.sizes[int(validation), label] = count
         self.marks = {name: sorted(mark for of, mark in categories + borders if of == name) for name in features}
 
-        packed = _spread(rows, int(self.sizes.sum())).mapInArrow(partial(pack, marks=self.marks), PACKED_SCHEMA)
-        self._packed = packed.rdd.mapPartitions(partial(starmap, unpack)).persist(StorageLevel.MEMORY_AND_DISK)
-        self._cached = [self._packed]
-        self.steps: list[Step] = []
+        spread = _spread(rows, int(self.sizes.sum()))
+        packed = spread.mapInArrow(partial(blocks.pack, marks=self.marks), blocks.PACKED_SCHEMA).rdd
+        self._cached = [packed.mapPartitions(partial(starmap, blocks.unpack)).persist(StorageLevel.MEMORY_AND_DISK)]
+        self._caches = self._cached_steps = self._measured_steps = 0
+        self.steps: list[blocks.Step] = []
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
-        for blocks in self._cached:
-            blocks.unpersist()
-
-    def add(self, step: Step) -> None:
-        """Add a finished tree to the margins."""
-        self.steps.append(step)
-        if len(self.steps) % TREES_PER_RESTART == 0:
-            blocks = self._packed.map(partial(advanced, steps=list(self.steps)))
-        elif len(self.steps) % TREES_PER_CACHE == 0:
-            blocks = self._cached[-1].map(partial(advanced, steps=self.steps[-TREES_PER_CACHE:]))
-        else:
-            return
-        self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
-
-    def sums(self, probes: Sequence[Probe]) -> list[np.ndarray]:
-        """One pass over all rows, with the smaller class weighted up to the larger; see ``summed``."""
-        recent = self.steps[len(self.steps) - len(self.steps) % TREES_PER_CACHE :]
-        weights = self.sizes[0].max() / self.sizes[0].clip(1)
-        reach = sum(np.abs(leaves).max() for _, leaves in self.steps) or 1.0
-        parts = self._cached[-1].mapPartitions(
-            lambda blocks: [summed((advanced(block, recent) for block in blocks), probes, weights, reach)]
+        for cache in self._cached:
+            cache.unpersist()
+
+    def sums(self, trees: Sequence[Sequence[blocks.Cut]], probes: Sequence[blocks.Probe]) -> list[np.ndarray]:
+        """One pass over all rows, which also measures the ``steps`` added since the last; see ``blocks.answer``."""
+        if self._measured_steps - self._cached_steps >= TREES_PER_CACHE:
+            self._cache_margins()
+        catch_up = partial(blocks.advanced, steps=self.steps[self._cached_steps : self._measured_steps])
+        questions = blocks.Questions(
+            fresh=self.steps[self._measured_steps :],
+            reach=min(sum(np.abs(leaves).max() for _, leaves in self.steps) or 1.0, _MAX_REACH),
+            trees=trees,
+            widths=[len(marks) + 1 for marks in self.marks.values()] + [1 << len(cuts) for cuts in trees],
+            probes=probes,
+            class_weights=self.sizes[0].max() / self.sizes[0].clip(1),
         )
-        levels = math.ceil(math.log(parts.getNumPartitions() + 1, _MERGES_PER_TASK))
-        totals = parts.treeReduce(added, levels)
-        while len(self._cached) > 2:
+        parts = self._cached[-1].map(catch_up).mapPartitions(partial(blocks.answer, questions=questions))
+        totals = parts.treeReduce(blocks.added, math.ceil(math.log(parts.getNumPartitions() + 1, _MERGES_PER_TASK)))
+        self._measured_steps = len(self.steps)
+        if len(self._cached) > 2:
             self._cached.pop(1).unpersist()
         return totals
 
+    def _cache_margins(self) -> None:
+        restart = self._caches % CACHES_PER_RESTART == 0
+        source, applied = (self._cached[0], 0) if restart else (self._cached[-1], self._cached_steps)
+        advanced = source.map(partial(blocks.advanced, steps=self.steps[applied : self._measured_steps]))
+        self._cached.append(advanced.persist(StorageLevel.MEMORY_AND_DISK))
+        self._caches += 1
+        self._cached_steps = self._measured_steps
+
 
 def _common_categories(rows: DataFrame, columns: Sequence[str]) -> list[tuple[str, str]]:
     """The categories that get a bin of their own. Any rarer ones share bin 0 with those unseen in training."""

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callyield.functions.decisions import sigmoid
-from callyield.functions.values import finite_sql, number_sql
-from callyield.models.trees import is_present
+from callyield.functions.values import finite_sql, is_present, number_sql
 from callyield.operators.encoding import Codebook, Standardizer, balancing_weights
 from callyield.operators.frames import collect_at_most, require_columns, small_table, text_and_number_columns
 from callyield.sources.tables import SCHEMAS

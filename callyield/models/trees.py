@@ -4,7 +4,6 @@ Scoring is an Arrow UDF. Written as one Catalyst expression, a hundred trees are
 and score several times slower. The model travels with the tasks, so no join or shuffle is involved.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 
 from callyield.functions.decisions import sigmoid
 from callyield.functions.measures import COUNTS, case_count, measures
+from callyield.functions.values import is_present
 from callyield.models.tree_batches import Batch, Split, Tree, count_leaves, sum_stages
 from callyield.operators.frames import collect_at_most, model_inputs, small_table
 from callyield.sources.tables import SCHEMAS
@@ -125,11 +125,6 @@ class TreeModel:
         return np.split(counts, ends[:-1])
 
 
-def is_present(number: float | None) -> bool:
-    """Whether a stored parameter is a usable number."""
-    return number is not None and math.isfinite(number)
-
-
 def _read_tree(row: Row) -> Tree:
     """A stored tree with exactly one value per leaf: absent and missing ones are 0."""
     if len(row.splits) > MAX_DEPTH:

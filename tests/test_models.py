@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from callyield.features import FEATURES, NUMBER_FEATURES, TEXT_FEATURES
 from callyield.models.boosting import BoostingSettings, fit_trees
+from callyield.models.boosting_rows import BoostingRows
+from callyield.models.tree_batches import Batch
 from callyield.models.trees import TreeModel
 from callyield.plans import training
 from callyield.plans.inputs import read_examples
@@ -105,6 +107,38 @@ def test_categories_are_split_as_sets_and_leaves_are_shrunken_newton_steps(spark
     assert dict(margins.collect()) == pytest.approx({1: step, 0: -step})
 
 
+def test_trees_of_one_pass_allow_for_each_other(spark, tiny_dir):
+    rows = with_validation(read_examples(spark, tiny_dir))
+    model, _ = fit_trees(rows, FEATURES, BoostingSettings(max_trees=24, trees_per_pass=4))
+    assert len(model.trees) > 4
+    table = rows.where("NOT validation").toArrow()
+    batch = Batch({name: table[name].combine_chunks() for name in FEATURES}, len(table))
+    label, margin = table["label"].to_numpy(), np.zeros(len(table))
+    weight = np.where(label, (1 - label.mean()) / label.mean(), 1)
+    for tree in model.trees:
+        p, leaf = 1 / (1 + np.exp(-margin)), batch.leaf_numbers(tree)
+        gradient, hessian = (np.bincount(leaf, weight * values, 64) for values in (p - label, p * (1 - p)))
+        assert tree.leaves == pytest.approx(-0.05 * gradient / (hessian + 3), rel=0.15, abs=1e-3)
+        margin += tree.leaves[leaf]
+
+
+def test_losing_all_cached_rows_does_not_change_the_trees(spark, odd_dir, monkeypatch):
+    rows, settings = with_validation(read_examples(spark, odd_dir)), BoostingSettings(max_trees=130, patience=130)
+    _, undisturbed = fit_trees(rows, FEATURES, settings)
+    sums = BoostingRows.sums
+
+    def sums_after_a_loss(data, *questions):
+        if len(data.steps) in (60, 124):
+            for cache in spark.sparkContext._jsc.getPersistentRDDs().values():
+                level = cache.getStorageLevel()
+                cache.unpersist(True).persist(level)
+        return sums(data, *questions)
+
+    monkeypatch.setattr(BoostingRows, "sums", sums_after_a_loss)
+    _, disturbed = fit_trees(rows, FEATURES, settings)
+    assert np.array(disturbed)[:, :4] == pytest.approx(np.array(undisturbed)[:, :4], abs=1e-12)
+
+
 def test_boosting_leaves_nothing_cached(spark, tiny_dir):
     def cached_sets():
         return set(spark.sparkContext._jsc.getPersistentRDDs())
