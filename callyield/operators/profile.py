@@ -12,7 +12,7 @@ from callyield.operators.slices import Slices
 from callyield.sources.scratch import materialize
 
 MAX_BROADCAST_FINGERPRINTS = 2_000_000
-MAX_OPTIONS = 10_000_000
+MAX_OPTION_BYTES = 128 << 20
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str], placeholder: str) -> DataFrame:
@@ -65,8 +65,8 @@ def option_lists(values: DataFrame, columns: Sequence[str]) -> DataFrame:
     any is gathered. ``distinct_values`` has no such limit.
     """
     values = materialize(values)
-    if values.count() > MAX_OPTIONS:
-        raise ValueError(f"the columns have more than {MAX_OPTIONS} distinct values, too many for option lists")
+    if (values.agg(F.sum(F.octet_length("value") + 16)).first()[0] or 0) > MAX_OPTION_BYTES:
+        raise ValueError(f"the columns' distinct values take over {MAX_OPTION_BYTES} bytes, too much for option lists")
     lists = values.groupBy("feature").agg(F.sort_array(F.collect_list("value")).alias("options"))
     return reindex(lists, "feature", columns).select("feature", F.coalesce("options", F.array()).alias("options"))
 

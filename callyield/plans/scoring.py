@@ -1,17 +1,19 @@
 """Applying the saved models to the customer list: predictions, reasons, call lists and what-if questions."""
 
 import logging
-from itertools import pairwise
+from collections.abc import Sequence
+from itertools import batched, pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from callyield.features import FEATURES, INPUT_RANGES, export_name
 from callyield.functions import reasons
 from callyield.functions.decisions import certainty_band, confidence, published_score, rounded, says_yes, verdict
-from callyield.functions.values import finite, percent
+from callyield.functions.values import is_present, percent
 from callyield.models.store import load_logistic, load_trees
-from callyield.operators.frames import collect_at_most, model_inputs, reindex, rows_of, text_and_number_columns
+from callyield.models.trees import TreeModel
+from callyield.operators.frames import collect_at_most, model_inputs, reindex, rows_of, stacked
 from callyield.operators.ranking import first_per_group, top, top_per_group, with_position_by_id
 from callyield.plans.inputs import read_scored_prospects
 from callyield.sources.incremental import AppendOnlyTable, KeyedTable
@@ -21,7 +23,8 @@ from callyield.sources.tables import SCHEMAS, read_stored_columns, read_table
 log = logging.getLogger(__name__)
 
 LIST_SIZE = 20
-MAX_SCENARIOS = 1_000
+MAX_SCENARIOS = 100_000
+SCENARIOS_PER_SCAN = 256
 BATCHES_PER_DELIVERY = 3
 
 _PROFILE_COLUMNS = ("customer_id", "prospect_id", "manager_id", "listed_at")
@@ -156,19 +159,10 @@ def what_if_scenarios(
 
     A scenario sets some features and leaves the rest. Each customer's probabilities go to ``scenario_scores``.
     """
-    scenarios = read_table(spark, data_dir, "scenarios")
-    _, numbers = text_and_number_columns(scenarios, FEATURES)
-    cleaned = scenarios.withColumns({name: finite(name) for name in numbers})
-    settings = collect_at_most(cleaned, MAX_SCENARIOS, "scenarios")
-    variants = [{name: row[name] for name in FEATURES if row[name] is not None} for row in settings]
-    scenario_ids = F.lit([row.scenario_id for row in settings]).cast("array<bigint>")
-
     model = load_trees(spark, model_dir or data_dir)
-    scores = (
-        model.score_variants(read_table(spark, data_dir, "prospects"), [{}, *variants])
-        .select("prospect_id", "probabilities", F.posexplode(scenario_ids).alias("index", "scenario_id"))
-        .selectExpr("scenario_id", "prospect_id", "probabilities[0] AS before", "probabilities[index + 1] AS after")
-    )
+    scenarios, prospects = read_table(spark, data_dir, "scenarios"), read_table(spark, data_dir, "prospects")
+    groups = list(batched(collect_at_most(scenarios, MAX_SCENARIOS, "scenarios"), SCENARIOS_PER_SCAN)) or [()]
+    scores = stacked(_scores_under(group, prospects, model) for group in groups)
     stored = OutputFolder(spark, output_dir).publish("scenario_scores", scores)
     effects = stored.groupBy("scenario_id").agg(
         F.count("*").alias("prospects"),
@@ -226,6 +220,20 @@ def _per_decision(decided: DataFrame, *others: Column) -> DataFrame:
     return reindex(counts, "prediction", ["YES", "NO"], ["prospects"]).drop("position")
 
 
+def _scores_under(scenarios: Sequence[Row], prospects: DataFrame, model: TreeModel) -> DataFrame:
+    """Each prospect's probability ``before`` and ``after`` each scenario's changes."""
+    variants = [
+        {name: scenario[name] for name in FEATURES if isinstance(scenario[name], str) or is_present(scenario[name])}
+        for scenario in scenarios
+    ]
+    scenario_ids = F.lit([scenario.scenario_id for scenario in scenarios]).cast("array<bigint>")
+    return (
+        model.score_variants(prospects, [{}, *variants])
+        .select("prospect_id", "probabilities", F.posexplode(scenario_ids).alias("index", "scenario_id"))
+        .selectExpr("scenario_id", "prospect_id", "probabilities[0] AS before", "probabilities[index + 1] AS after")
+    )
+
+
 def _in_id_ranges(prospects: DataFrame, count: int) -> list[DataFrame]:
     """All rows, in that many ranges of ids. Each range's filter reaches the scan."""
     lowest, highest = (end or 0 for end in prospects.agg(F.min("prospect_id"), F.max("prospect_id")).first())

@@ -126,11 +126,15 @@ def approx_duration_medians(spark: SparkSession, data_dir: str, rank_error: floa
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different customers were reached and won, overall and per job and month, to within 1 % or so."""
+    """About how many different customers were reached and won, overall and per job and month, to within 1 % or so.
+
+    A sketch of each group's lowest hashes is exact for small groups and, unlike Spark's HLL sketches, gives the same
+    estimate however the rows are ordered, partitioned or repeated.
+    """
     known = read_contacts(spark, data_dir).dropna(subset="customer_id")
     known = known.withColumns({"all": F.lit("all"), "subscriber_id": F.when(subscribed(), F.col("customer_id"))})
     ids = {"customers": "customer_id", "subscribers": "subscriber_id"}
-    estimates = [F.hll_sketch_estimate(F.hll_sketch_agg(ids[name], _SKETCH_BITS)).alias(name) for name in ids]
+    estimates = [F.theta_sketch_estimate(F.theta_sketch_agg(ids[name], _SKETCH_BITS)).alias(name) for name in ids]
     cells = melt(known, ["all", "job", "month"], "dimension", keep=list(ids.values())).dropna(subset="value")
     return cells.groupBy("dimension", "value").agg(F.count("*").alias("contacts"), *estimates)
 

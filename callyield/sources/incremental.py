@@ -8,12 +8,15 @@ from pyspark.sql.types import StructType
 
 from callyield.operators.frames import no_rows
 from callyield.operators.ranking import first_per_group
-from callyield.sources.outputs import OutputFolder
+from callyield.sources.outputs import OutputFolder, matching_paths
 from callyield.sources.scratch import cached
 
 BATCHES_PER_SNAPSHOT = 32
 MAX_BROADCAST_KEYS = 1_000_000
 
+# Batches that come without an id are numbered from here, clear of those of a stream that writes to the same table.
+_FIRST_UNNUMBERED = 10**12
+
 
 class AppendOnlyTable:
     """A table that takes each key once, however late or often it is offered.
@@ -23,7 +26,7 @@ class AppendOnlyTable:
     """
 
     def __init__(self, folder: OutputFolder, name: str, schema: StructType | str, keys: Sequence[str]):
-        self.batches = folder.table(name)
+        self.batches = folder.batches(name)
         self.schema = schema
         self.keys = list(keys)
 
@@ -57,6 +60,8 @@ class AppendOnlyTable:
 
     def insert(self, unseen: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Like ``append``, for rows that are known to be unseen. They are computed only once."""
+        if batch_id is None:
+            batch_id = max(self.batches.last_version + 1, _FIRST_UNNUMBERED)
         return self.batches.write(unseen, batch_id)
 
 
@@ -75,7 +80,7 @@ class KeyedTable:
         keys: Sequence[str],
         precedence: Sequence[Column] = (),
     ):
-        self.changes = folder.table(f"{name}/changes")
+        self.changes = folder.batches(f"{name}/changes")
         self.snapshots = folder.table(f"{name}/snapshots")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
@@ -117,5 +122,10 @@ class KeyedTable:
         return first_per_group(rows, self.keys, [*self.precedence, F.desc("_batch")])
 
 
+def holds_first_batch(folder: OutputFolder) -> bool:
+    """Whether some table in the folder has stored a batch with id 0."""
+    return bool(matching_paths(folder.spark, f"{folder.location}/{{*,*/changes}}/batch00000000-*/_SUCCESS"))
+
+
 def _read_folders(spark: SparkSession, folders: list[str], schema: StructType | str) -> DataFrame:
     return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)

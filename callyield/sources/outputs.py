@@ -51,15 +51,17 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
 class VersionedTable:
     """A folder of numbered, complete writes."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, prefix: str):
         self.spark = spark
         self.path = path
+        self.prefix = prefix
 
     @cached_property
     def versions(self) -> dict[int, str]:
         """The folder of each complete version."""
-        folders = [marker.rpartition("/")[0] for marker in matching_paths(self.spark, f"{self.path}/v*-*/_SUCCESS")]
-        return {int(folder.rpartition("/v")[2].partition("-")[0]): folder for folder in folders}
+        markers = matching_paths(self.spark, f"{self.path}/{self.prefix}[0-9]*-*/_SUCCESS")
+        folders = [marker.rpartition("/")[0] for marker in markers]
+        return {int(folder.rpartition(f"/{self.prefix}")[2].partition("-")[0]): folder for folder in folders}
 
     @property
     def last_version(self) -> int:
@@ -77,7 +79,7 @@ class VersionedTable:
         """Store the rows as that version, by default the next, unless it is complete already; return what it holds."""
         version = self.last_version + 1 if version is None else version
         if version not in self.versions:
-            folder = f"{self.path}/v{version:08d}-{uuid.uuid4().hex[:8]}"
+            folder = f"{self.path}/{self.prefix}{version:08d}-{uuid.uuid4().hex[:8]}"
             rows.write.save(folder, **layout, **_MARK_COMPLETE)
             self.versions[version] = folder
             log.info("wrote %s", folder)
@@ -95,16 +97,21 @@ class OutputFolder:
         return OutputFolder(self.spark, f"{self.location}/{name}")
 
     def table(self, name: str) -> VersionedTable:
-        """The table of that name, written or not."""
-        return VersionedTable(self.spark, f"{self.location}/{name}")
+        """The table of that name, written or not, in which each write replaces the last."""
+        return VersionedTable(self.spark, f"{self.location}/{name}", "v")
+
+    def batches(self, name: str) -> VersionedTable:
+        """The table of that name, written or not, in which each write adds to the earlier ones."""
+        return VersionedTable(self.spark, f"{self.location}/{name}", "batch")
 
     def has(self, name: str) -> bool:
-        """Whether the table has been written in full."""
+        """Whether the table has been published in full."""
         return bool(self.table(name).versions)
 
     def read(self, name: str, layout: Layout = PARQUET) -> DataFrame:
-        """The table's current content."""
-        return self.spark.read.load(self.table(name).current_path, **layout)
+        """The current content of a table of either kind."""
+        folders = list(self.batches(name).versions.values()) or [self.table(name).current_path]
+        return self.spark.read.load(folders, **layout)
 
     def publish(self, name: str, rows: DataFrame, layout: Layout = PARQUET) -> DataFrame:
         """Replace the table with the rows and return them as stored."""

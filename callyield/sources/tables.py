@@ -50,7 +50,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """``<name>.parquet`` as a stream of the files that arrive in it."""
     # A stream cannot be pointed at a single file, but a glob pattern may match either a file or a folder.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    # By default Spark passes over a file that is dated a week before the newest one.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
 
 
 def _path(spark: SparkSession, data_dir: str, name: str) -> str:

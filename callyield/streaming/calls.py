@@ -13,8 +13,8 @@ from callyield.plans.ingest import LineLoader
 from callyield.plans.inputs import usable_scores
 from callyield.plans.reports import headline_figures
 from callyield.sources.incremental import AppendOnlyTable, KeyedTable
-from callyield.sources.outputs import OutputFolder, side_by_side
-from callyield.streaming.runner import JoinSide, arrivals, run, run_join
+from callyield.sources.outputs import OutputFolder
+from callyield.streaming.runner import JoinSide, arrivals, run, run_join, start, wait_for
 
 LATE_AFTER_SECONDS = 24 * 60 * 60
 
@@ -65,10 +65,9 @@ def stream_daily_rates(spark: SparkSession, data_dir: str, output_dir: str | Non
             changed.write.save(format="noop", mode="append")
         table.merge(changed, batch_id)
 
-    side_by_side(
-        spark,
-        lambda: run(rates, folder / "daily_rates", store, "update"),
-        lambda: run(contacts.where(late), folder / "late_contacts", late_calls.insert),
+    wait_for(
+        start(rates, folder, store, "update"),
+        start(contacts.where(late), folder, late_calls.insert, "append", name="late"),
     )
     return table.read()
 

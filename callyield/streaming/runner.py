@@ -6,39 +6,55 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from callyield.sources.incremental import AppendOnlyTable
-from callyield.sources.outputs import OutputFolder, side_by_side
+from callyield.sources.incremental import AppendOnlyTable, holds_first_batch
+from callyield.sources.outputs import OutputFolder, matching_paths, side_by_side
 from callyield.sources.tables import stream_table
 
 FILES_SETTING = "spark.callyield.stream.filesPerBatch"
 INTERVAL_SETTING = "spark.callyield.stream.interval"
 
+Store = Callable[[DataFrame, int], object]
+
 
 def arrivals(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream with its declared schema. A backlog is worked off so many files at a time."""
     return stream_table(spark, data_dir, name, int(spark.conf.get(FILES_SETTING, "4096")))
 
 
-def run(
-    stream: DataFrame, folder: OutputFolder, store: Callable[[DataFrame, int], object], mode: str = "append"
-) -> None:
-    """Hand each batch and its id to ``store``, with progress kept in the folder.
+def start(stream: DataFrame, folder: OutputFolder, store: Store, mode: str, name: str = "main") -> StreamingQuery:
+    """Start handing each batch and its id to ``store``, with progress kept in the folder under the query's name.
 
-    This returns once all that has arrived is stored, unless the session names an interval at which to look for more.
+    The query ends once all that has arrived is stored, unless the session names an interval at which to look for more.
     A batch comes again if the job stopped during it, so ``store`` must be safe to repeat.
     """
+    progress = folder / "progress"
+    if holds_first_batch(folder) and not matching_paths(folder.spark, progress.location):
+        raise ValueError(f"{folder.location} holds batches but no record of progress; new ones would pass for stored")
     interval = folder.spark.conf.get(INTERVAL_SETTING, None)
-    query = (
+    return (
         stream.writeStream.outputMode(mode)
         .foreachBatch(store)
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-        .start(checkpointLocation=(folder / "progress").location)
+        .start(checkpointLocation=(progress / name).location)
     )
+
+
+def wait_for(*queries: StreamingQuery) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     try:
-        query.awaitTermination()
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
+
+
+def run(stream: DataFrame, folder: OutputFolder, store: Store, mode: str = "append") -> None:
+    """Start a job's only query and wait for it."""
+    wait_for(start(stream, folder, store, mode))
 
 
 class JoinSide(NamedTuple):

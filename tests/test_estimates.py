@@ -12,7 +12,7 @@ from callyield.sources.outputs import OutputFolder
 from callyield.statements import statements
 from tests.support import plain
 from tests.support.compare import assert_rows
-from tests.support.tables import query, table_rows
+from tests.support.tables import query, table_rows, write_tables
 
 
 def cases_by_model(folder):
@@ -73,6 +73,15 @@ def test_sketched_customer_counts(spark, data_dir):
         assert got[3:] == pytest.approx(want[3:], rel=0.03)
 
 
+def test_repeating_rows_changes_no_customer_count(spark, tmp_path):
+    contacts = [{"contact_id": key, "customer_id": key, "y": "yes"} for key in range(60_000)]
+    estimates = [
+        segments.approx_distinct_customers(spark, write_tables(tmp_path, files, contacts=contacts)).first()[3:]
+        for files in (1, 5)
+    ]
+    assert estimates[0] == estimates[1] == pytest.approx((60_000, 60_000), rel=0.03)
+
+
 def test_the_auc_range_holds_the_true_auc(spark, data_dir):
     exact = sorted(tuple(row.values()) for row in query(data_dir, statements()["roc_auc"]).to_pylist())
     for row, (*sizes, auc) in zip(sorted(evaluation.approx_roc_auc(spark, data_dir).collect()), exact, strict=True):

@@ -92,8 +92,9 @@ def test_exported_predictions_are_read_back_by_another_csv_reader(spark, odd_dir
     assert_rows(counts, predicted.groupBy("prediction").count().collect())
 
 
-def test_every_customer_is_stored_under_every_scenario(spark, odd_dir, tmp_path):
-    scoring.what_if_scenarios(spark, odd_dir, tmp_path)
+def test_every_customer_is_stored_under_every_scenario(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(scoring, "SCENARIOS_PER_SCAN", 2)
+    assert_table(scoring.what_if_scenarios(spark, odd_dir, tmp_path), query(odd_dir, statements()["what_if_scenarios"]))
     scores = OutputFolder(spark, tmp_path).read("scenario_scores")
     assert scores.count() == len(odd_tables()["prospects"]) * len(odd_tables()["scenarios"])
     assert scores.where("scenario_id = 3 AND before <> after").isEmpty()

@@ -1,5 +1,6 @@
 """Streams give the same results however rows are cut into batches, across stops and when a batch is repeated."""
 
+import os
 import random
 import shutil
 from collections import Counter
@@ -7,9 +8,10 @@ from collections import Counter
 import pytest
 
 from callyield.jobs import all_jobs
+from callyield.sources.incremental import AppendOnlyTable
 from callyield.sources.outputs import OutputFolder, VersionedTable
 from callyield.statements import statements
-from callyield.streaming.runner import FILES_SETTING
+from callyield.streaming.runner import FILES_SETTING, INTERVAL_SETTING
 from tests.support import plain
 from tests.support.compare import assert_rows
 from tests.support.odd_rows import odd_tables
@@ -114,3 +116,40 @@ def test_invalid_requests_are_kept_with_their_faults(spark, odd_dir, tmp_path):
     expected = [(row["request_id"], row["errors"], row["body"]) for row in requests if row["errors"]]
     rejected = OutputFolder(spark, tmp_path).read("rejected_requests")
     assert_rows(rejected.select("request_id", "errors", "body"), expected)
+
+
+def test_a_file_with_an_old_date_is_still_read(spark, tmp_path):
+    job, contacts = all_jobs()["stream_dashboard_kpis"], odd_tables()["contacts"]
+    inbox = write_tables(tmp_path / "in", contacts=contacts[:10])
+    known = set(tmp_path.glob("in/*/*"))
+    job(spark, inbox, tmp_path / "out")
+    write_tables(inbox, contacts=contacts[10:])
+    for path in set(tmp_path.glob("in/*/*")) - known:
+        os.utime(path, (10**9, 10**9))
+    assert job(spark, inbox, tmp_path / "out").first().contacts == len(contacts)
+
+
+def test_a_stream_that_lost_its_progress_refuses_to_start(spark, tiny_dir, tmp_path):
+    job = all_jobs()["stream_daily_call_list"]
+    job(spark, tiny_dir, tmp_path / "first")
+    output = shutil.copytree(tmp_path / "first", tmp_path / "second", ignore=shutil.ignore_patterns("progress"))
+    with pytest.raises(ValueError, match="no record of progress"):
+        job(spark, tiny_dir, output)
+
+
+def test_batch_and_streaming_loads_can_share_a_table(spark, tmp_path):
+    for part, name in enumerate(["stream_ingest_contact_files", "ingest_contact_files", "stream_ingest_contact_files"]):
+        inbox = write_tables(tmp_path / "in", contact_lines=odd_tables()["contact_lines"][part::3])
+        loaded = all_jobs()[name](spark, inbox, tmp_path / "out")
+    assert_rows(loaded, loaded_lines(inbox))
+
+
+def test_a_job_that_keeps_watching_ends_when_one_of_its_queries_fails(spark, odd_dir, configure, monkeypatch):
+    def fail(*_):
+        raise InterruptedError("stopped for the test")
+
+    configure(INTERVAL_SETTING, "1 second")
+    monkeypatch.setattr(AppendOnlyTable, "insert", fail)
+    with pytest.raises(Exception, match="stopped for the test"):
+        all_jobs()["stream_daily_rates"](spark, odd_dir)
+    assert not spark.streams.active
