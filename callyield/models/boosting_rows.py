@@ -33,7 +33,7 @@ _MERGES_PER_TASK = 32
 class BoostingRows:
     """Rows with the features, a 0/1 ``label`` and the flag ``validation``, and their margins as ``steps`` are added.
 
-    This is the one use of RDDs: hundreds of short passes would otherwise spend their time on query planning.
+    This is the one use of RDDs: many short passes would otherwise spend their time on query planning.
     """
 
     def __init__(self, rows: DataFrame, features: Sequence[str]):

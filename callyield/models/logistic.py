@@ -10,9 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callyield.functions.decisions import sigmoid
-from callyield.functions.values import finite_sql, is_present, number_sql
+from callyield.functions.values import is_present, number_sql
 from callyield.operators.encoding import Codebook, Standardizer, balancing_weights
-from callyield.operators.frames import collect_at_most, require_columns, small_table, text_and_number_columns
+from callyield.operators.frames import (
+    collect_at_most,
+    present_numbers_sql,
+    require_columns,
+    small_table,
+    text_and_number_columns,
+)
 from callyield.sources.tables import SCHEMAS
 
 MAX_TERMS = 1_000
@@ -57,11 +63,12 @@ class LogisticModel:
         terms = {f"_term{index}": term for index, term in enumerate(self.terms) if self._counts(term)}
         used = [term.feature for term in terms.values()]
         require_columns(rows, used)
-        text, _ = text_and_number_columns(rows, used)
+        text, numbers = text_and_number_columns(rows, used)
+        present = present_numbers_sql(rows, numbers)
         lists = {key: term.categories or [] for key, term in terms.items() if term.feature in text}
 
         def contribution(key: str, term: Term) -> str:
-            x = f"{key}_code" if key in lists else finite_sql(term.feature)
+            x = f"{key}_code" if key in lists else present[term.feature]
             weight, center, spread = map(number_sql, (term.weight, term.center, term.spread))
             return f"coalesce({weight} * ({x} - {center}) / {spread}, 0D)"
 

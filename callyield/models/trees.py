@@ -93,7 +93,7 @@ class TreeModel:
         total = sum(gains.values())
         return {name: 100 * gain / total if total else 0.0 for name, gain in gains.items()}
 
-    def top_features(self, rows: DataFrame, size: int) -> DataFrame:
+    def top_features(self, rows: DataFrame, size: int = 15) -> DataFrame:
         """The most important features as (position, feature, importance); ties stay in feature order."""
         ranked = sorted(self.importances(rows).items(), key=lambda item: -item[1])[:size]
         listed = [(position, *item) for position, item in enumerate(ranked, 1)]

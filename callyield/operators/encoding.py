@@ -10,13 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callyield.functions.values import category, finite_sql, number_sql
+from callyield.functions.values import category, number_sql
 from callyield.operators.distributions import number_cells
 from callyield.operators.frames import (
     collect_at_most,
     melt,
     model_inputs,
     no_rows,
+    present_numbers_sql,
     rows_of,
     small_table,
     text_and_number_columns,
@@ -128,11 +129,13 @@ class Standardizer:
 
     def standardize(self, rows: DataFrame) -> DataFrame:
         """Add the array ``features``. A missing number is taken to be average and becomes 0."""
-        text = self.codebook.columns
-        inputs = ", ".join(f"`{name}_code`" if name in text else finite_sql(name) for name in self.scales)
-        means, deviations = (f"array({', '.join(map(number_sql, figures))})" for figures in zip(*self.scales.values()))
-        features = f"transform(array({inputs}), (x, i) -> coalesce((x - {means}[i]) / {deviations}[i], 0D))"
-        return self.codebook.encode(rows).withColumn("features", F.expr(features))
+        coded = self.codebook.encode(rows)
+        columns = [f"{name}_code" if name in self.codebook.columns else name for name in self.scales]
+        elements = [
+            f"coalesce(({x} - {number_sql(mean)}) * {number_sql(1 / deviation)}, 0D)"
+            for x, (mean, deviation) in zip(present_numbers_sql(coded, columns).values(), self.scales.values())
+        ]
+        return coded.withColumn("features", F.expr(f"array({', '.join(elements)})"))
 
 
 def balancing_weights(rows: DataFrame, label: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from callyield.functions.decisions import THRESHOLD, says_yes
 from callyield.functions.measures import POSITIVE_MEASURES, case_count, confusion_sums, measures
-from callyield.functions.values import clip, ratio_or_zero
+from callyield.functions.values import ratio_or_zero
 from callyield.operators.frames import rows_of, with_every_bin
 
 
@@ -70,20 +70,19 @@ def confidence_intervals(counts: DataFrame, group_by: Sequence[str], level: floa
     """
     z = NormalDist().inv_cdf((1 + level) / 2)
     trials = {"precision": "tp + fp", "recall": "tp + fn", "f1": "tp + fp + fn"}
+    estimates = counts.select(
+        *group_by,
+        "tp",
+        rows_of({"metric": name, "estimate": measures(name)[0], "trials": F.expr(trials[name])} for name in trials),
+    ).withColumn("share", ratio_or_zero("tp", "trials"))
+    margin = z * F.sqrt(ratio_or_zero(F.expr("share * (1 - share)"), "trials"))
 
-    def bound(metric: str, deviations: float) -> Column:
-        size = F.expr(trials[metric])
-        share = ratio_or_zero("tp", size)
-        moved = clip(share + deviations * F.sqrt(ratio_or_zero(share * (1 - share), size)), 0.0, 1.0)
-        return 2 * moved / (1 + moved) if metric == "f1" else moved
+    def bound(share: Column) -> Column:
+        share = F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
+        return F.when(F.col("metric") == "f1", 2 * share / (1 + share)).otherwise(share)
 
-    return counts.select(
-        *group_by,
-        rows_of(
-            {"metric": name, "estimate": measures(name)[0], "ci_low": bound(name, -z), "ci_high": bound(name, z)}
-            for name in trials
-        ),
-    )
+    bounds = {"ci_low": bound(F.col("share") - margin), "ci_high": bound(F.col("share") + margin)}
+    return estimates.withColumns(bounds).drop("tp", "trials", "share")
 
 
 def calibration(cases: DataFrame, group_by: Sequence[str], band_starts: Mapping[str, float]) -> DataFrame:

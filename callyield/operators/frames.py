@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from callyield.functions.values import category, finite
+from callyield.functions.values import category, finite_sql
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -94,8 +94,15 @@ def text_and_number_columns(rows: DataFrame, columns: Iterable[str]) -> tuple[li
 def model_inputs(rows: DataFrame, features: Sequence[str]) -> list[Column]:
     """The features as every model sees them: null text is a category, and NaN or infinity is null."""
     require_columns(rows, features)
-    text, _ = text_and_number_columns(rows, features)
-    return [(category if name in text else finite)(name).alias(name) for name in features]
+    text, numbers = text_and_number_columns(rows, features)
+    present = present_numbers_sql(rows, numbers)
+    return [(category(name) if name in text else F.expr(present[name])).alias(name) for name in features]
+
+
+def present_numbers_sql(rows: DataFrame, columns: Iterable[str]) -> dict[str, str]:
+    """SQL for each number column with null for NaN and infinity. Whole numbers are spared the test."""
+    types = dict(rows.dtypes)
+    return {name: finite_sql(name) if types[name] in ("float", "double") else f"`{name}`" for name in columns}
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str]) -> None:

@@ -1,7 +1,5 @@
 """How well models do: the saved ones on current contacts, and earlier ones by the scores they left in the log."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,6 @@ from callyield.operators.frames import melt, reindex
 from callyield.operators.roc import RankedScores, bounded_auc, capture_by_budget
 from callyield.operators.sampling import repeated_draws
 from callyield.plans.inputs import read_cases, read_contacts, read_examples, usable_scores
-from callyield.plans.training import TOP_FEATURES
 from callyield.sources.outputs import OutputFolder, side_by_side
 from callyield.sources.scratch import materialize
 from callyield.sources.tables import read_table
@@ -34,32 +31,40 @@ def score_with_both(rows: DataFrame, model_dir: str, keep: list[str]) -> DataFra
 
 def evaluate_both(examples: DataFrame, model_dir: str, folder: OutputFolder) -> DataFrame:
     """Write ROC points, confusion matrices, class reports, the top features and, last, the models' comparison."""
-    ranked, importance = side_by_side(
-        folder.spark,
+    spark = folder.spark
+    ranked, _ = side_by_side(
+        spark,
         lambda: RankedScores.of(score_with_both(examples, model_dir, ["label"]), MODEL),
-        lambda: load_trees(folder.spark, model_dir).top_features(examples, TOP_FEATURES),
-    )
-    scorecard = reindex(ranked.scorecard(), "model_name", SAVED_MODELS, [*COUNTS, *DECISION_MEASURES])
-    scorecard = materialize(scorecard.drop("position"))
-    folder.publish_all(
-        roc_curves=ranked.curve,
-        confusion_matrices=partial(evaluation.confusion_cells, scorecard, MODEL),
-        classification_report=partial(evaluation.class_report, scorecard, MODEL),
-        feature_importance=lambda: importance,
+        lambda: folder.publish_small("feature_importance", load_trees(spark, model_dir).top_features(examples)),
     )
-    return folder.publish("comparison", scorecard)
+
+    def write_reports() -> DataFrame:
+        scorecard = reindex(ranked.scorecard(), "model_name", SAVED_MODELS, [*COUNTS, *DECISION_MEASURES])
+        scorecard = materialize(scorecard.drop("position"))
+        folder.publish("confusion_matrices", evaluation.confusion_cells(scorecard, MODEL))
+        folder.publish("classification_report", evaluation.class_report(scorecard, MODEL))
+        return scorecard
+
+    compared, _ = side_by_side(spark, write_reports, lambda: folder.publish("roc_curves", ranked.curve()))
+    return folder.publish("comparison", compared)
 
 
 def evaluate_saved_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Score all labelled contacts with both saved models and compare their accuracy, precision, recall, F1 and AUC."""
-    return evaluate_both(read_examples(spark, data_dir), model_dir or data_dir, OutputFolder(spark, output_dir))
+    """Compare both saved models' accuracy, precision, recall, F1 and AUC on the labelled contacts they never saw.
+
+    Those are all labelled contacts, except for the training rows of a split that was stored with the models.
+    """
+    examples, models = read_examples(spark, data_dir), OutputFolder(spark, model_dir or data_dir)
+    if models.has("split"):
+        examples = examples.join(models.read("split").where("split = 'train'"), "contact_id", "left_anti")
+    return evaluate_both(examples, models.location, OutputFolder(spark, output_dir))
 
 
 def saved_tree_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The 15 features that change the saved main model's predictions most, measured on all current contacts."""
-    return load_trees(spark, model_dir or data_dir).top_features(read_contacts(spark, data_dir), TOP_FEATURES)
+    return load_trees(spark, model_dir or data_dir).top_features(read_contacts(spark, data_dir))
 
 
 def staged_tree_metrics(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from callyield.sources.exports import (
 from callyield.sources.incremental import AppendOnlyTable
 from callyield.sources.outputs import OutputFolder, side_by_side
 from callyield.sources.scratch import cached
-from callyield.sources.tables import FEATURE_SCHEMA, read_table
+from callyield.sources.tables import FEATURE_SCHEMA, SCHEMAS, read_table
 
 LINE_KEY = ("file_id", "line_no")
 
@@ -64,9 +64,19 @@ def ingest_contact_files(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def load_export_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load a folder of raw semicolon-delimited export files, just as ``ingest_contact_files`` loads their lines."""
-    loader = LineLoader(OutputFolder(spark, output_dir))
+    """Load a folder of raw semicolon-delimited export files, just as ``ingest_contact_files`` loads their lines.
+
+    The loaded calls also get ids and are added to the table ``contacts``, so that the output folder can be given to
+    the other jobs as their ``data_dir``.
+    """
+    folder = OutputFolder(spark, output_dir)
+    loader = LineLoader(folder)
     loader.load(read_export_files(spark, data_dir))
+    contacts = AppendOnlyTable(folder, "contacts", SCHEMAS["contacts"], ["contact_id"])
+    for batch_id, path in sorted(loader.loaded.batches.versions.items()):
+        if batch_id not in contacts.batches.versions:
+            last_id = contacts.read().agg(F.max("contact_id")).first()[0] or 0
+            contacts.insert(_as_contacts(spark.read.parquet(path), last_id), batch_id)
     return loader.statuses()
 
 
@@ -87,3 +97,15 @@ def contact_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(good & subscribed()).alias("yes_lines"),
         )
     )
+
+
+def _as_contacts(calls: DataFrame, last_id: int) -> DataFrame:
+    """Loaded calls with new, unique ids. An export names neither the customer, the manager nor the time of a call."""
+    return calls.selectExpr(
+        f"{last_id + 1} + monotonically_increasing_id() AS contact_id",
+        "bigint(NULL) AS customer_id",
+        "bigint(NULL) AS manager_id",
+        "CAST(NULL AS timestamp_ntz) AS contact_ts",
+        "CAST(received_day AS timestamp_ntz) AS loaded_at",
+        *FIELD_TYPES,
+    )

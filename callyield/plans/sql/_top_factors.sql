@@ -1,3 +1,4 @@
+-- The scoring service's reasons in their wording and order, then what it says when none applies.
 coalesce(
     nullif(list_filter([
         if(duration > 300, 'Long call duration (' || duration || 's) — strong engagement signal', NULL),

@@ -71,8 +71,6 @@ class VersionedTable:
     @property
     def current_path(self) -> str:
         """The folder of the highest complete version."""
-        if not self.versions:
-            raise FileNotFoundError(f"no complete table at {self.path}")
         return self.versions[self.last_version]
 
     def write(self, rows: DataFrame, version: int | None = None, layout: Layout = PARQUET) -> DataFrame:
@@ -104,14 +102,22 @@ class OutputFolder:
         """The table of that name, written or not, in which each write adds to the earlier ones."""
         return VersionedTable(self.spark, f"{self.location}/{name}", "batch")
 
+    def paths(self, name: str) -> list[str]:
+        """The folders that make up the current content of a table of either kind; none if it was never written."""
+        if batches := self.batches(name).versions:
+            return list(batches.values())
+        table = self.table(name)
+        return [table.current_path] if table.versions else []
+
     def has(self, name: str) -> bool:
-        """Whether the table has been published in full."""
-        return bool(self.table(name).versions)
+        """Whether the table has a complete write."""
+        return bool(self.paths(name))
 
     def read(self, name: str, layout: Layout = PARQUET) -> DataFrame:
-        """The current content of a table of either kind."""
-        folders = list(self.batches(name).versions.values()) or [self.table(name).current_path]
-        return self.spark.read.load(folders, **layout)
+        """The table's current content."""
+        if not (paths := self.paths(name)):
+            raise FileNotFoundError(f"no complete table at {self.location}/{name}")
+        return self.spark.read.load(paths, **layout)
 
     def publish(self, name: str, rows: DataFrame, layout: Layout = PARQUET) -> DataFrame:
         """Replace the table with the rows and return them as stored."""

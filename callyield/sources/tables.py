@@ -35,13 +35,13 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet file or folder ``<name>.parquet``, or else the table of that name that a job published there."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_path(spark, data_dir, name))
+    """The Parquet file or folder ``<name>.parquet``, or else the table of that name that a job wrote there."""
+    return spark.read.schema(SCHEMAS[name]).parquet(*_paths(spark, data_dir, name))
 
 
 def read_stored_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table without those declared columns that its files lack, and that ``read_table`` fills with nulls."""
-    stored = spark.read.parquet(_path(spark, data_dir, name)).columns
+    stored = spark.read.parquet(*_paths(spark, data_dir, name)).columns
     table = read_table(spark, data_dir, name)
     return table.select(*(column for column in table.columns if column in stored))
 
@@ -55,7 +55,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
 
 
-def _path(spark: SparkSession, data_dir: str, name: str) -> str:
+def _paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     plain = f"{data_dir}/{name}.parquet"
-    published = OutputFolder(spark, data_dir).table(name)
-    return plain if matching_paths(spark, plain) or not published.versions else published.current_path
+    return matching_paths(spark, plain) or OutputFolder(spark, data_dir).paths(name) or [plain]

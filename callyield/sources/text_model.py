@@ -84,4 +84,6 @@ def with_replies(prompts: DataFrame, ask: Callable[[str], Reply] | None, calls_p
             replies = list(pool.map(ask, texts.to_pylist()))
         return pa.array(replies, pa.struct([("http_status", pa.int32()), ("body", pa.string())]))
 
-    return prompts.withColumn("_reply", send.asNondeterministic()("prompt")).select(*prompts.columns, "_reply.*")
+    # Prompts are small and slow to answer, so partitions sized by bytes would leave most of the cluster idle.
+    spread = prompts.repartition(int(prompts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return spread.withColumn("_reply", send.asNondeterministic()("prompt")).select(*prompts.columns, "_reply.*")

@@ -4,8 +4,10 @@ import gzip
 from collections import Counter
 
 from callyield.plans.ingest import contact_file_audit, ingest_contact_files, load_export_files
+from callyield.plans.segments import job_rate_ranking
 from callyield.sources.exports import HEADER
 from callyield.sources.outputs import OutputFolder
+from callyield.sources.tables import read_table
 from tests.support import plain
 from tests.support.compare import assert_rows
 from tests.support.odd_rows import customer, line, odd_tables
@@ -66,3 +68,14 @@ def test_raw_files_are_numbered_although_read_in_pieces(spark, tmp_path, configu
         loaded = load_export_files(spark, str(tmp_path / "in"), tmp_path / "out")
         expected = [(number, "ok", number) for number in range(2, 200)] + [(201, "field_count", None)]
         assert_rows(loaded.select("line_no", "status", "duration"), expected * 2)
+
+
+def test_loaded_files_become_contacts_for_the_other_jobs(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    known = []
+    for month, outcomes in {"may": ["no", "no", "yes"], "jun": ["no"]}.items():
+        (tmp_path / "in" / f"{month}.csv").write_text("\n".join([HEADER, *(line(customer(), y) for y in outcomes)]))
+        load_export_files(spark, str(tmp_path / "in"), tmp_path / "out")
+        earlier, known = known, read_table(spark, tmp_path / "out", "contacts").collect()
+        assert set(earlier) < set(known) and len({row.contact_id for row in known}) == len(known)
+    assert_rows(job_rate_ranking(spark, tmp_path / "out"), [("admin.", 4, 1, 25.0, 1, 100.0)])
