@@ -1 +1 @@
-"""Column expressions: each function takes and returns columns and runs inside the JVM."""
+"""Column expressions, all of which run inside the JVM."""

@@ -13,7 +13,7 @@ from callyield.functions.values import clip, finite
 from callyield.operators.frames import melt, reindex, small_table, with_every_bin
 from callyield.operators.joins import broadcast_if_small
 from callyield.operators.slices import Slices
-from callyield.sources.scratch import materialize
+from callyield.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 MAX_CORRELATED_COLUMNS = 63

@@ -9,7 +9,7 @@ from callyield.functions.values import finite, percent
 from callyield.operators.frames import melt, reindex, stacked, text_and_number_columns
 from callyield.operators.joins import broadcast_if_small, salted_join
 from callyield.operators.slices import Slices
-from callyield.sources.scratch import materialize
+from callyield.scratch import materialize
 
 MAX_BROADCAST_FINGERPRINTS = 2_000_000
 MAX_OPTION_BYTES = 128 << 20

@@ -13,7 +13,7 @@ from callyield.functions.measures import ALL_MEASURES, COUNTS, DECISION_MEASURES
 from callyield.functions.values import ceil_div, clip, ratio_or_zero
 from callyield.operators.evaluation import class_sums
 from callyield.operators.slices import Slices
-from callyield.sources.scratch import materialize
+from callyield.scratch import materialize
 
 # The grid of ``bounded_auc``: even in log-odds, so that scores crowding near 0 or 1 are still told apart.
 _BINS_PER_LOG_ODDS = 256

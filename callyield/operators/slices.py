@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from callyield.sources.scratch import materialize
+from callyield.scratch import materialize
 
 SLICE = "_slice"
 

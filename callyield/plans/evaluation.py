@@ -11,8 +11,9 @@ from callyield.operators.frames import melt, reindex
 from callyield.operators.roc import RankedScores, bounded_auc, capture_by_budget
 from callyield.operators.sampling import repeated_draws
 from callyield.plans.inputs import read_cases, read_contacts, read_examples, usable_scores
-from callyield.sources.outputs import OutputFolder, side_by_side
-from callyield.sources.scratch import materialize
+from callyield.scratch import materialize
+from callyield.session import side_by_side
+from callyield.sources.outputs import OutputFolder
 from callyield.sources.tables import read_table
 
 MODEL = ["model_name"]

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from callyield.functions.campaign import subscribed
 from callyield.functions.times import day_of
+from callyield.scratch import cached
+from callyield.session import side_by_side
 from callyield.sources.exports import (
     FIELD_TYPES,
     OK,
@@ -15,8 +17,7 @@ from callyield.sources.exports import (
     read_export_files,
 )
 from callyield.sources.incremental import AppendOnlyTable
-from callyield.sources.outputs import OutputFolder, side_by_side
-from callyield.sources.scratch import cached
+from callyield.sources.outputs import OutputFolder
 from callyield.sources.tables import FEATURE_SCHEMA, SCHEMAS, read_table
 
 LINE_KEY = ("file_id", "line_no")

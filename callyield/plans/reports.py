@@ -16,8 +16,8 @@ from callyield.operators.rates import extreme_segments, rates_by_each
 from callyield.plans import profiling, segments
 from callyield.plans.inputs import read_contacts
 from callyield.plans.profiling import CONTENT
+from callyield.scratch import materialize
 from callyield.sources.outputs import OutputFolder
-from callyield.sources.scratch import materialize
 
 _CHART_TABLES = (
     profiling.numeric_summary,

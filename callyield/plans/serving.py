@@ -12,11 +12,11 @@ from callyield.models.store import load_trees
 from callyield.models.trees import TreeModel
 from callyield.operators.joins import salted_join
 from callyield.operators.ranking import first_per_group
+from callyield.scratch import cached, materialize
 from callyield.sources.incremental import AppendOnlyTable
 from callyield.sources.outputs import OutputFolder
 from callyield.sources.replies import REPLY_LIMIT_SECONDS, parse_replies
 from callyield.sources.requests import EXPLAIN, PREDICT, accepted, check_bodies, rejected, requests_to
-from callyield.sources.scratch import cached, materialize
 from callyield.sources.tables import read_table
 from callyield.sources.text_model import Reply, configured_text_model, with_replies
 

@@ -1 +1 @@
-"""Where data comes from and goes to: declared tables, text formats, job outputs and scratch space."""
+"""Where data comes from and goes to: declared tables, text formats, an outside text model and job outputs."""

@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 from callyield.operators.frames import no_rows
 from callyield.operators.ranking import first_per_group
+from callyield.scratch import cached
 from callyield.sources.outputs import OutputFolder, matching_paths
-from callyield.sources.scratch import cached
 
 BATCHES_PER_SNAPSHOT = 32
 MAX_BROADCAST_KEYS = 1_000_000

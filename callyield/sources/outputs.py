@@ -8,13 +8,12 @@ that dies leaves nothing half-written in sight, and nothing is ever deleted. One
 import logging
 import uuid
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.util import inheritable_thread_target
 
-from callyield.sources.scratch import fresh_folder
+from callyield.scratch import fresh_folder
+from callyield.session import side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -41,13 +40,6 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in found or ())
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
-    """Run independent steps at the same time, so that small Spark jobs share the cluster; return their results."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
-
-
 class VersionedTable:
     """A folder of numbered, complete writes."""
 

@@ -8,9 +8,9 @@ from callyield.functions.times import day_of
 from callyield.models.store import load_trees
 from callyield.operators.ranking import first_per_group, top_per_group
 from callyield.plans.scoring import LIST_SIZE, calling_order
+from callyield.scratch import cached
 from callyield.sources.incremental import KeyedTable
 from callyield.sources.outputs import OutputFolder
-from callyield.sources.scratch import cached
 from callyield.streaming.runner import arrivals, run
 
 _LIST_SCHEMA = "list_day date, position int, customer_id bigint, prospect_id bigint, probability double"

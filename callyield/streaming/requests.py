@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from callyield.functions.times import hour_of
 from callyield.models.store import load_trees
 from callyield.plans.serving import predictions, rule_explanations, timely_replies, usable_replies
+from callyield.scratch import cached
+from callyield.session import side_by_side
 from callyield.sources.incremental import AppendOnlyTable, KeyedTable
-from callyield.sources.outputs import OutputFolder, side_by_side
+from callyield.sources.outputs import OutputFolder
 from callyield.sources.requests import EXPLAIN, MALFORMED, PREDICT, accepted, check_bodies, rejected, requests_to
-from callyield.sources.scratch import cached
 from callyield.sources.tables import FEATURE_SCHEMA
 from callyield.streaming.runner import JoinSide, arrivals, run, run_join
 

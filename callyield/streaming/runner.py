@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from callyield.session import side_by_side
 from callyield.sources.incremental import AppendOnlyTable, holds_first_batch
-from callyield.sources.outputs import OutputFolder, matching_paths, side_by_side
+from callyield.sources.outputs import OutputFolder, matching_paths
 from callyield.sources.tables import stream_table
 
 FILES_SETTING = "spark.callyield.stream.filesPerBatch"

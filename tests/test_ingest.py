@@ -61,6 +61,7 @@ def test_audit_counts_each_files_lines(spark, data_dir):
 def test_raw_files_are_numbered_although_read_in_pieces(spark, tmp_path, configure, as_if_large):
     configure("spark.sql.files.maxPartitionBytes", "3000")
     (tmp_path / "in").mkdir()
+    # Made-up calls, a blank line and a deliberately broken one.
     text = "\r\n".join([HEADER, *(line(customer(duration=number)) for number in range(2, 200)), "", "cut;off"])
     (tmp_path / "in" / "plain.csv").write_bytes(text.encode())
     (tmp_path / "in" / "packed.csv.gz").write_bytes(gzip.compress(text.encode()))

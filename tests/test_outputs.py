@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from callyield.features import FEATURES, TEXT_FEATURES, export_name
 from callyield.plans import evaluation, reports, scoring
+from callyield.scratch import CHECKPOINT_SETTING, shared_folder
 from callyield.sources import incremental
 from callyield.sources.incremental import AppendOnlyTable, KeyedTable
 from callyield.sources.outputs import OutputFolder
-from callyield.sources.scratch import CHECKPOINT_SETTING, shared_folder
 from callyield.sources.tables import SCHEMAS
 from callyield.statements import statements
 from tests.support.compare import assert_rows, assert_table
