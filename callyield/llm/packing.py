@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from callyield.llm.arrays import chunks, offsets_of, packed, ranges
 from callyield.llm.corpus import texts_of
 from callyield.llm.subwords import ID_TYPE, TokenizerFile, WordEncoder, encode_all
-from callyield.llm.words import split_on_blanks
+from callyield.llm.words import lowered_words_and_marks
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 POOL_DOCUMENTS = 16_384
@@ -109,13 +109,15 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
 
 def _pieces(texts: DataFrame, vocabulary: TokenizerFile, end_id: int, longest: int) -> DataFrame:
     """The documents' pieces. Their ``lot`` differs even between repeated rows, which spreads those over the pools."""
-    by_word = vocabulary.drops_white_space()
+    by_word = vocabulary.works_by_word()
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, seen = WordEncoder(vocabulary), Counter()
         for chunk in chunks(batches):
-            text = chunk["text"]
-            ids, bounds = encoder(split_on_blanks(text)) if by_word else encode_all(vocabulary, text.to_pylist())
+            if by_word:
+                ids, bounds = encoder(lowered_words_and_marks(chunk["text"]))
+            else:
+                ids, bounds = encode_all(vocabulary.encode_texts, chunk["text"].to_pylist())
             sizes = np.diff(bounds) + 1
             counts = -(-sizes // longest)
             owners, numbers = np.repeat(np.arange(len(sizes)), counts), ranges(np.zeros_like(counts), counts)

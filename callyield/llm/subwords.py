@@ -13,10 +13,10 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from callyield.llm.arrays import buffers, offsets_of, packed
-from callyield.llm.words import Words
+from callyield.llm.words import Words, lowered_words_and_marks
 
 ID_TYPE = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 400_000
+MAX_REMEMBERED_WORDS = 500_000
 WORDS_PER_CALL = 4096
 
 # The published pre-tokenizer of the byte-level rank files.
@@ -69,15 +69,22 @@ class TokenizerFile:
         tokenizer.no_padding()
         return tokenizer
 
+    def encode_texts(self, texts: list[str]) -> list[list[int]]:
+        """The ids of each text."""
+        return [encoded.ids for encoded in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def encode_words(self, words: list[str]) -> list[list[int]]:
-        """The ids of each word, or of each longer text."""
-        return [encoded.ids for encoded in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        """The ids of lower-cased words. Those of ASCII letters only need no normalising and go straight to the model."""
+        plain = [word.isascii() and word.isalpha() for word in words]
+        others = iter(self.encode_texts([word for word, is_plain in zip(words, plain) if not is_plain]))
+        tokenize = self._tokenizer.model.tokenize
+        return [[part.id for part in tokenize(word)] if direct else next(others) for word, direct in zip(words, plain)]
 
-    def drops_white_space(self) -> bool:
-        """Whether white space only parts words, so that a text's ids are those of its words."""
-        probe = " It's 42,\tor\n\nso  (they\x0bsay).\x0c\r\n"
-        whole, *parts = self.encode_words([probe, *probe.split()])
-        return whole == list(chain.from_iterable(parts))
+    def works_by_word(self) -> bool:
+        """Whether it drops case and white space, so that a text has the ids of its ``lowered_words_and_marks``."""
+        probe = " It's 42,\tOr\n\nso,  (they\x0bsay). Unquestionably.\x0c\r\n"
+        ids, _ = WordEncoder(self)(lowered_words_and_marks(pa.array([probe])))
+        return [ids.tolist()] == self.encode_texts([probe])
 
 
 class WordEncoder:
@@ -94,18 +101,18 @@ class WordEncoder:
         known, spelled = self._known, words.distinct.to_numpy(zero_copy_only=False).tolist()
         encoded = list(map(known.get, spelled))
         missing = [place for place, ids in enumerate(encoded) if ids is None]
-        new = packed(*encode_all(self._vocabulary, [spelled[place] for place in missing]))
+        new = packed(*encode_all(self._vocabulary.encode_words, [spelled[place] for place in missing]))
         for place, ids in zip(missing, new.to_numpy(zero_copy_only=False)):
             encoded[place] = known[spelled[place]] = ids
         content, bounds = buffers(pa.array(encoded, pa.large_binary()).take(words.codes))
         return content.view(ID_TYPE), bounds[words.offsets] // ID_TYPE.itemsize
 
 
-def encode_all(vocabulary: RankFile | TokenizerFile, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def encode_all(encode: Callable[[list[str]], list[list[int]]], strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The ids of the strings, end to end, and each string's offset in them."""
     calls = (strings[start : start + WORDS_PER_CALL] for start in range(0, len(strings), WORDS_PER_CALL))
     ids, sizes = [], []
-    for encoded in map(vocabulary.encode_words, calls):
+    for encoded in map(encode, calls):
         ids.extend(chain.from_iterable(encoded))
         sizes.extend(map(len, encoded))
     return np.array(ids, ID_TYPE), offsets_of(sizes)

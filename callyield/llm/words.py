@@ -71,18 +71,26 @@ def split_on_blanks(texts: pa.Array) -> Words:
     return _byte_runs(texts, NOT_BLANK)
 
 
+def lowered_words_and_marks(texts: pa.Array) -> Words:
+    """As ``split_on_blanks``, with A to Z lower-cased and a further cut between such a letter and a comma or stop."""
+    lowered = pc.ascii_lower(texts)
+    content, _ = buffers(lowered)
+    marks = np.flatnonzero((content[1:] == ord(",")) | (content[1:] == ord("."))) + 1
+    return _byte_runs(lowered, NOT_BLANK, marks[(content[marks - 1] >= ord("a")) & (content[marks - 1] <= ord("z"))])
+
+
 def plain_words(texts: pa.Array) -> Words:
     """Lower-cased words without punctuation."""
     spaced = pc.replace_substring_regex(texts, f"[{WIDE_PUNCTUATION}]", " ")
     return _byte_runs(pc.utf8_lower(spaced), LETTER_OR_DIGIT)
 
 
-def _byte_runs(texts: pa.Array, belongs: np.ndarray) -> Words:
+def _byte_runs(texts: pa.Array, belongs: np.ndarray, more_cuts: np.ndarray | int = 0) -> Words:
     content, bounds = buffers(texts)
     inside = np.frombuffer(content.tobytes().translate(belongs.tobytes()), bool)
     continued = np.zeros(len(content) + 1, bool)
     continued[1:-1] = inside[1:] & inside[:-1]
-    continued[bounds] = False
+    continued[bounds] = continued[more_cuts] = False
     starts = np.flatnonzero(inside & ~continued[:-1])
     ends = np.flatnonzero(inside & ~continued[1:]) + 1
     return Words.cut(content[inside], offsets_of(ends - starts), np.searchsorted(starts, bounds))
