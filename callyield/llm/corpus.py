@@ -7,6 +7,7 @@ from callyield.operators.joins import broadcast_if_small, salted_join
 from callyield.scratch import fresh_folder
 
 MAX_BROADCAST_ROWS = 250_000
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,11 +38,16 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """The rows, written once to the shared folder. Later steps read only the columns they need, and count for free."""
+def stored(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """The rows, written once to the shared folder. Spark then frees the shuffle files that led to them."""
     spark = rows.sparkSession
     folder = fresh_folder(spark)
-    rows.write.parquet(folder, compression="zstd")
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, True)
+    try:
+        rows.write.parquet(folder, partitionBy=partition_by, compression="zstd")
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -5,13 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callyield.llm import secret_scan, syncmers
+from callyield.llm import sanitisation, secret_scan, syncmers
 from callyield.llm.corpus import corpus_table
 from callyield.llm.decontamination import find_contamination
+from callyield.llm.language_model import score_documents
+from callyield.llm.main_text import extract_main_text
+from callyield.llm.near_duplicates import near_duplicate_classes
 from callyield.llm.neighbours import in_blocks, of_next
 from callyield.llm.packing import pack_documents
 from callyield.llm.spans import Rule, count_of, listed
 from callyield.llm.token_counts import UnigramModel, count_tokens
+from callyield.llm.toxicity import fit_toxicity
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document, the words that would give it away, and the text without either."""
+    found = sanitisation.sanitise(corpus_table(spark, data_dir, "documents"))
+    report = _span_report(sanitisation.RULES, sanitisation.GENERALISED, sanitisation.REMOVED)
+    return found.select("doc_id", *report, "sanitised")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,11 +39,37 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected severity and whether it is toxic, learned from the grades in ``labels.toxic``."""
+    docs = corpus_table(spark, data_dir, "documents")
+    return fit_toxicity(docs, corpus_table(spark, data_dir, "labels"), "toxic").grade(docs)
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tokens in each document."""
     return count_tokens(corpus_table(spark, data_dir, "documents"), UnigramModel.from_sentencepiece())
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one to keep."""
+    classes = near_duplicate_classes(corpus_table(spark, data_dir, "documents"))
+    return classes.withColumn("keep", F.col("doc_id").eqNullSafe(F.col("class_id")))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    texts = extract_main_text(corpus_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a unigram and an attention model, with a seventh held out of training."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    scores = score_documents(corpus_table(spark, data_dir, "documents"), ~held_out)
+    counts = ("n_tokens", "n_known", "train_tokens")
+    return scores.select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score", "n_subwords")
+
+
 def fingerprint_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and how like it are those of a half-rewritten version and of the next document.
 
@@ -77,20 +114,21 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return piece_report(pack_documents(corpus_table(spark, data_dir, "documents")))
+    return with_checksum(pack_documents(corpus_table(spark, data_dir, "documents"))).drop("ids")
 
 
-def piece_report(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids."""
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+def with_checksum(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with the CRC-32 of their ids."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
 
 
-def _span_report(rules: Sequence[Rule], added_kind: str) -> list[Column]:
+def _span_report(rules: Sequence[Rule], *added_kinds: str) -> list[Column]:
     """The number of spans of each rule, a digest of those spans, all spans as text, and the number of added ones."""
     kinds, spans = [rule.kind for rule in rules], F.col("spans")
     return [
         *(count_of(spans, kind).alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(spans, kinds), 256).alias("base_sha256"),
-        listed(spans, [*kinds, added_kind]).alias("spans"),
-        count_of(spans, added_kind).alias(f"n_{added_kind}"),
+        listed(spans, [*kinds, *added_kinds]).alias("spans"),
+        *(count_of(spans, kind).alias(f"n_{kind}") for kind in added_kinds),
     ]

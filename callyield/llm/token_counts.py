@@ -105,7 +105,8 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     segmented = stored(segment_pre_tokens(docs, model))
     sizes = {"n_pre_tokens": lambda words: words.sizes}
     sums = sum_over_words(docs, pre_tokens, segmented, ["n_tokens", "log_probability"], sizes)
-    return sums.select("doc_id", F.col("n_pre_tokens").cast("long"), F.col("n_tokens").cast("long"), "log_probability")
+    counts = [F.col(name).cast("long") for name in ("n_pre_tokens", "n_tokens")]
+    return sums.select("key.doc_id", *counts, "log_probability")
 
 
 def segment_pre_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:

@@ -40,7 +40,7 @@ def sum_over_words(
     measures: Mapping[str, Callable[[Words], np.ndarray]],
     max_common_words: int = MAX_COMMON_WORDS,
 ) -> DataFrame:
-    """Per document: ``doc_id``, the sum of each of ``values`` over its words, and further ``measures`` of its words.
+    """Per document: its ``key``, the sum of each of ``values`` over its words, and further ``measures`` of its words.
 
     ``vocabulary`` is a stored table of every ``word`` of the documents with its ``occurrences`` and values. Words that
     make up at least 1 / ``max_common_words`` of the corpus are broadcast, and there cannot be more of them than that.
@@ -77,4 +77,4 @@ def sum_over_words(
         .agg(*(F.sum(name).alias(f"rare_{name}") for name in values))
     )
     sums = [(F.col(name) + F.coalesce(f"rare_{name}", F.lit(0))).alias(name) for name in values]
-    return partial.join(rest, "key", "left").select("key.doc_id", *sums, *measures)
+    return partial.join(rest, "key", "left").select("key", *sums, *measures)

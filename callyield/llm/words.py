@@ -17,7 +17,8 @@ SPARK_HASH_SEED = 42
 NOT_BLANK = np.array([not bytes([byte]).isspace() for byte in range(256)])
 LETTER_OR_DIGIT = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
 # Punctuation beyond ASCII: Latin-1 signs, general punctuation, and the full-width marks of East Asian scripts.
-WIDE_PUNCTUATION = r"\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3003}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF1F}"
+WIDE_PUNCTUATION = "\u00a0-\u00bf\u2000-\u206f\u3000-\u3003\uff01-\uff0f\uff1a-\uff1f"
+PLAIN_WORD = rf"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F{WIDE_PUNCTUATION}]+"
 
 
 @dataclass(frozen=True)
