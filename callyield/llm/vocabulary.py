@@ -13,7 +13,7 @@ from callyield.llm.words import Words
 
 Splitter = Callable[[pa.Array], Words]
 
-MAX_COMMON_WORDS = 1 << 22
+MAX_COMMON_WORDS = 1 << 20
 
 
 def word_counts(docs: DataFrame, split: Splitter, chosen: Column | None = None) -> DataFrame:
@@ -42,14 +42,13 @@ def sum_over_words(
 ) -> DataFrame:
     """Per document: its ``key``, the sum of each of ``values`` over its words, and further ``measures`` of its words.
 
-    ``vocabulary`` is a stored table of every ``word`` of the documents with its ``occurrences`` and values. Words that
-    make up at least 1 / ``max_common_words`` of the corpus are broadcast, and there cannot be more of them than that.
-    All others are joined, and none of those can be a hot key. The bound thus changes the plan, never the result.
-    Words are matched by their 64-bit hashes. All sums and measures are doubles.
+    ``vocabulary`` is a stored table of every ``word`` of the documents with its ``occurrences`` and values. At most
+    ``max_common_words`` of the commonest are broadcast. All others are joined, and none of those can be a hot key.
+    The bound thus changes the plan, never the result. Words are matched by their 64-bit hashes. All sums and measures
+    are doubles.
     """
     keyed = vocabulary.select(F.xxhash64("word").alias("word_key"), "occurrences", *values)
-    total = keyed.agg(F.sum("occurrences")).first()[0] or 0
-    common = keyed.where(F.col("occurrences") >= total / max_common_words).drop("occurrences").toArrow()
+    common = keyed.where(_among_commonest(keyed, max_common_words)).drop("occurrences").toArrow()
     ordered = common.sort_by("word_key")
     shipped = docs.sparkSession.sparkContext.broadcast({name: ordered[name].to_numpy() for name in common.column_names})
 
@@ -78,3 +77,13 @@ def sum_over_words(
     )
     sums = [(F.col(name) + F.coalesce(f"rare_{name}", F.lit(0))).alias(name) for name in values]
     return partial.join(rest, "key", "left").select("key", *sums, *measures)
+
+
+def _among_commonest(vocabulary: DataFrame, most: int) -> Column:
+    """A condition that at most so many words meet. It is read off a histogram of eight bins per doubling."""
+    level, taken = F.floor(F.log2("occurrences") * 8), 0
+    for value, words in sorted(vocabulary.groupBy(level).count().collect(), reverse=True):
+        taken += words
+        if taken > most:
+            return level > value
+    return F.lit(True)
