@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callyield.llm.corpus import indexes, texts_of, unused_name
+from callyield.operators.frames import computed_once
 
 POSITION_BITS = 32
 POSITION_MASK = (1 << 31) - 1
@@ -65,15 +66,16 @@ def with_anchors(rows: DataFrame, text: str, name: str, settings: Syncmers = Syn
         tiles = (inner[start + step] for step in sorted({*range(0, last, settings.s), last}))
         return F.shiftleft(F.xxhash64(*tiles), POSITION_BITS).bitwiseOR(start)
 
-    # Each step is named twice by the next, which keeps Catalyst from copying it into a lambda.
-    whole = F.array(F.shiftleft(F.xxhash64(text), POSITION_BITS))
-    return (
+    # Each step is named twice by the next, which keeps Catalyst from copying it into a lambda. A later filter on the
+    # anchors would do so all the same, and take cubic time, were they not computed once.
+    worked = (
         rows.withColumn(steps[0], F.regexp_extract_all(text, F.lit(settings.symbol), 0))
         .withColumn(steps[1], F.transform(indexes(F.size(symbols) - settings.s + 1), inner_hash))
         .withColumn(steps[2], F.filter(indexes(F.size(inner) - last), is_closed))
-        .withColumn(name, F.when(F.size(chosen) > 0, F.transform(chosen, anchor)).otherwise(whole))
-        .drop(*steps)
     )
+    whole = F.array(F.shiftleft(F.xxhash64(text), POSITION_BITS))
+    anchors = F.when(F.size(chosen) > 0, F.transform(chosen, anchor)).otherwise(whole)
+    return computed_once(worked, **{name: anchors}).drop(*steps)
 
 
 def hash_set(anchors: Column) -> Column:
