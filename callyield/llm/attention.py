@@ -95,14 +95,18 @@ class Network:
         self._class_counts = parameters["emissions"].sum(axis=0, dtype=np.float64)
         self._squares = {name: np.ones_like(values) for name, values in parameters.items() if name != "emissions"}
 
+    def probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The probability of each target of some windows, given the inputs before it."""
+        odds = self._forward(inputs)[-1]
+        return self._joint(odds, targets) @ self._class_scales() / _row_sums(odds)
+
     def score(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The log10 probability of each text, its end included."""
         windows = Windows.over(ids, bounds, self.marker, self._shape)
         by_window = []
         for inputs, targets, real in windows.steps(np.arange(len(windows.starts))):
-            odds = self._forward(inputs)[-1]
-            probabilities = self._joint(odds, targets) @ self._class_scales() / _row_sums(odds)
-            by_window.append(_row_sums((np.log10(probabilities) * real).reshape(len(inputs), -1)))
+            logarithms = np.log10(self.probabilities(inputs, targets)) * real
+            by_window.append(_row_sums(logarithms.reshape(len(inputs), -1)))
         return np.bincount(windows.owners, np.concatenate(by_window))
 
     def learn(self, ids: np.ndarray, bounds: np.ndarray) -> None:

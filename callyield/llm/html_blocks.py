@@ -61,7 +61,7 @@ class Block(NamedTuple):
 def blocks_of(html: str) -> list[Block]:
     """The blocks that have text, in page order. Scripts, styles, comments and the title are none."""
     reader = _Reader()
-    parts = MARKUP.split(html.removeprefix("﻿"))
+    parts = MARKUP.split(html.removeprefix("\ufeff"))
     reader.text(parts[0])
     for name, attributes, text in zip(parts[2::4], parts[3::4], parts[4::4]):
         if name and name[0] == "/":
@@ -154,4 +154,4 @@ def _hint(attributes: str) -> Zone | None:
 
 def _decoded(raw: str) -> str:
     """Python refuses numbers of thousands of digits, so references that long are replaced beforehand."""
-    return unescape(re.sub(r"&#[0-9]{100,};?", "�", raw)) if "&" in raw else raw
+    return unescape(re.sub(r"&#[0-9]{100,};?", "\ufffd", raw)) if "&" in raw else raw

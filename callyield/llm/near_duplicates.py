@@ -69,7 +69,7 @@ def drop_near_duplicates(
     survivors = first_per_group(roots, ["root"], [F.asc_nulls_last("first_id"), "text_key"]).select("text_key")
     among_copies = F.row_number().over(Window.partitionBy(key).orderBy(F.asc_nulls_last("doc_id")))
     firsts = docs.withColumn(key, F.xxhash64(whole_text())).withColumn(place, among_copies).where(F.col(place) == 1)
-    return firsts.join(survivors.toDF(key), key, "left_semi").drop(key, place)
+    return firsts.drop(place).join(survivors.toDF(place), F.col(key) == F.col(place), "left_semi").drop(key)
 
 
 def _members_and_roots(docs: DataFrame, banding: Banding, weighting: Weighting) -> tuple[DataFrame, DataFrame]:

@@ -1,6 +1,7 @@
 """The corpus operators as jobs of (spark, data_dir), each over its whole table and with its default settings."""
 
 from collections.abc import Sequence
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,6 +124,11 @@ def with_checksum(pieces: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
 
 
+def statement(name: str) -> str:
+    """Plain SQL, in DuckDB's dialect, that states a result; see the folder ``sql``."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def _span_report(rules: Sequence[Rule], *added_kinds: str) -> list[Column]:
     """The number of spans of each rule, a digest of those spans, all spans as text, and the number of added ones."""
     kinds, spans = [rule.kind for rule in rules], F.col("spans")
