@@ -14,6 +14,7 @@ from callyield.llm.arrays import offsets_of, ranges, runs
 
 LOGIT_LIMIT = 25.0
 PRIOR_COUNT = 1e-3
+INITIAL_COUNT = 0.4
 COUNT_MASS = 2e6
 
 Parameters = dict[str, np.ndarray]
@@ -37,11 +38,15 @@ class Architecture:
 
 
 def initial_parameters(shape: Architecture, vocabulary_size: int, seed: int) -> Parameters:
-    """Random matrices. The id after the vocabulary's last marks the start and the end of a text."""
+    """Random matrices. The id after the vocabulary's last marks the start and the end of a text.
+
+    Each token starts with a liking for some classes. Tokens that start alike and share contexts never part.
+    """
     random = np.random.default_rng(seed)
+    likings = random.lognormal(0, 2, (vocabulary_size + 1, shape.classes))
     parameters = {
         "embeddings": random.normal(0, 0.3, (vocabulary_size + 1, shape.width)),
-        "emissions": np.zeros((vocabulary_size + 1, shape.classes)),
+        "emissions": INITIAL_COUNT * likings / likings.sum(axis=1, keepdims=True),
         "query": random.normal(0, 1 / shape.width, (shape.width, shape.width)),
         "distance": -np.log1p(np.abs(np.arange(shape.overlap + shape.stride) - 1.0))[None],
         "from_token": random.normal(0, shape.width**-0.5, (shape.width, shape.hidden)),

@@ -65,7 +65,7 @@ def score_documents(
 
     Both models learn from all documents for which ``training``, a condition on ``doc_id`` and ``text``, is true, and
     both ignore the case of A to Z and the kind of white space. A null or empty text is just its end. Without training
-    documents the network is uniform. Repeated rows and null ids each count and each get their row; other columns are
+    documents the network stays random. Repeated rows and null ids each count and each get their row; other columns are
     ignored, and no rows give no rows.
     """
     vocabulary = RankFile(rank_file)
@@ -118,7 +118,8 @@ def train(tokenized: DataFrame, vocabulary: RankFile, shape: Architecture, seed:
     parameters = initial_parameters(shape, vocabulary.size, seed)
     for phase in sorted(set(PHASE_OF_LOT)):
         rows = tokenized.where(F.col("phase") == phase).select("ids")
-        parameters = _after_phase(rows, with_faded_counts(parameters), shape, _id_type(vocabulary))
+        if not rows.isEmpty():
+            parameters = _after_phase(rows, with_faded_counts(parameters), shape, _id_type(vocabulary))
     return LanguageModel(vocabulary, shape, parameters)
 
 

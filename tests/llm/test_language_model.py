@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from callyield.llm.attention import Architecture, Network, Windows, initial_parameters
 from callyield.llm.language_model import score_documents
 from callyield.llm.queries import language_model_scores, statement
+from callyield.llm.subwords import RankFile
 from tests.llm.support import ODD_ROWS, by_id, documents, ids_of
 from tests.support.compare import assert_table
 from tests.support.tables import table_rows
@@ -92,5 +93,7 @@ def test_odd_rows(spark):
 def test_no_training_rows_and_no_rows(spark):
     [row] = score_documents(documents(spark, ["the end"]), F.lit(False)).collect()
     assert (row.n_known, row.train_tokens, row.base_score) == (0, 0, 0.0)
-    assert row.score == pytest.approx(-3 * math.log10(50_257), rel=1e-4)
+    vocabulary = RankFile("byte_bpe_multi_50k.tiktoken")
+    untrained = Network(initial_parameters(Architecture(), vocabulary.size, 0), Architecture())
+    assert row.score == pytest.approx(untrained.score(vocabulary.encode(" the end"), np.array([0, 2]))[0])
     assert score_documents(documents(spark, []), F.lit(True)).collect() == []
