@@ -27,13 +27,14 @@ RULES = (
     Rule("hex", "[0-9a-f]{16,}", "[0-9a-f]{16}"),
 )
 
-# Forms that look random but are public: numbers, digests of the usual lengths, integrity values, UUIDs and ULIDs.
+# Public forms that tokenize badly: numbers, the usual digests, integrity values, UUIDs, ULIDs and chains of short words.
 KNOWN_FORM = re.compile(
     r"""[0-9+/_-]+
     | (?:.*[/_-]|0x)? (?i: [0-9a-f]{32} | [0-9a-f]{40} | [0-9a-f]{56} | [0-9a-f]{64} | [0-9a-f]{96} | [0-9a-f]{128} )
     | (?:md5|sha1|sha256|sha384|sha512)-.*
     | (?:.*[/_-])? (?i: [0-9a-f]{8} (?:-[0-9a-f]{4}){3} -[0-9a-f]{12} )
-    | 0[0-9A-HJKMNP-TV-Z]{25}""",
+    | 0[0-9A-HJKMNP-TV-Z]{25}
+    | (?: [a-z]{1,12}+ [0-9]{0,2}+ (?:[/_-]|\Z) )++ | (?: [A-Z]{1,12}+ [0-9]{0,2}+ (?:[/_-]|\Z) )++""",
     re.VERBOSE,
 )
 # What announces a digest or embedded data, directly before it.

@@ -12,6 +12,7 @@ import xxhash
 from callyield.llm.arrays import buffers, offsets_of, packed, runs
 
 SPARK_HASH_SEED = 42
+FIRST_COMBINING_BYTE = 0xCC
 
 # The bytes that belong to a word: all but ASCII white space; ASCII letters and digits and all beyond ASCII.
 NOT_BLANK = np.array([not bytes([byte]).isspace() for byte in range(256)])
@@ -73,11 +74,18 @@ def split_on_blanks(texts: pa.Array) -> Words:
 
 
 def lowered_words_and_marks(texts: pa.Array) -> Words:
-    """As ``split_on_blanks``, with A to Z lower-cased and a further cut between such a letter and a comma or stop."""
-    lowered = pc.ascii_lower(texts)
-    content, _ = buffers(lowered)
+    """As ``split_on_blanks``, with A to Z lower-cased and a further cut between such a letter and a comma or stop.
+
+    A letter that a combining mark may follow keeps its case, which can decide whether the two compose.
+    """
+    original, bounds = buffers(texts)
+    content = buffers(pc.ascii_lower(texts))[0].copy()
+    may_combine = np.append(original >= FIRST_COMBINING_BYTE, False)
+    may_combine[bounds] = False
+    np.copyto(content, original, where=may_combine[1:])
     marks = np.flatnonzero((content[1:] == ord(",")) | (content[1:] == ord("."))) + 1
-    return _byte_runs(lowered, NOT_BLANK, marks[(content[marks - 1] >= ord("a")) & (content[marks - 1] <= ord("z"))])
+    marks = marks[(content[marks - 1] >= ord("a")) & (content[marks - 1] <= ord("z"))]
+    return _byte_runs(packed(content, bounds), NOT_BLANK, marks)
 
 
 def plain_words(texts: pa.Array) -> Words:
