@@ -9,7 +9,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +28,9 @@ class Fitting:
 
     A word is a term if its presence goes with grades above the lowest by a G statistic of ``min_evidence`` or more, and
     is at least ``min_lift`` times as common there. ``penalty`` is the weight of the L2 norm.
+
+    Labels that only say toxic or not tell nothing of severity. The toxic documents are then ranked by how often they
+    use the terms and cut into ``inferred_grades`` equal parts, numbered from 1, with 0 for the clean ones.
     """
 
     max_labelled: int = 100_000
@@ -36,6 +38,7 @@ class Fitting:
     min_evidence: float = 10.0
     min_lift: float = 3.0
     penalty: float = 0.3
+    inferred_grades: int = 2
 
 
 @dataclass(frozen=True)
@@ -63,8 +66,8 @@ class ToxicityModel:
 
     def _verdict(self, text: Column) -> Column:
         def above_thresholds(texts: pa.Array) -> np.ndarray:
-            matrix, sizes = _features(texts, self.terms)
-            return exceedance(matrix.times(self.weights), self.thresholds) * (sizes > 0)[:, None]
+            matrix, uses = _features(texts, self.terms)
+            return exceedance(matrix.times(self.weights), self.thresholds) * ~np.isnan(uses)[:, None]
 
         @F.arrow_udf("struct<severity: double, grade: double, probability: double>")
         def grade_toxicity(texts: pa.Array) -> pa.Array:
@@ -95,12 +98,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, grade: str, settings: Fitti
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(1), np.zeros(0), grades)
     clean = census[0]["count"]
     terms = _telling_terms(examples, grades[0], clean, sum(row["count"] for row in census) - clean, settings)
-    matrix, labelled_grades = _training_rows(examples, terms)
-    return ToxicityModel(terms, *fit_ordinal(matrix, np.searchsorted(grades, labelled_grades), settings.penalty), grades)
+    matrix, given, uses = _training_rows(examples, terms)
+    if len(grades) == 2:
+        is_toxic = given > grades[0]
+        cuts = np.quantile(uses[is_toxic], np.arange(1, settings.inferred_grades) / settings.inferred_grades)
+        given = is_toxic * (1.0 + np.searchsorted(cuts, uses))
+    grades, ranks = np.unique(given, return_inverse=True)
+    return ToxicityModel(terms, *fit_ordinal(matrix, ranks, settings.penalty), grades)
 
 
 def _features(texts: pa.Array, terms: np.ndarray) -> tuple[SparseRows, np.ndarray]:
-    """For each term its damped count and its damped density, and the text's length; and the texts' word counts.
+    """Each term's damped count and density and each text's length; and its uses of any term, NaN without words.
 
     Counts let a toxic passage tell in a long text. Densities and length keep stray words in a long text from adding up.
     """
@@ -115,7 +123,7 @@ def _features(texts: pa.Array, terms: np.ndarray) -> tuple[SparseRows, np.ndarra
         np.concatenate([np.log1p(counts), np.sqrt(counts / lengths[rows]), np.log(lengths)]),
         (len(texts), 2 * len(terms) + 1),
     )
-    return matrix, words.sizes
+    return matrix, np.where(words.sizes > 0, np.bincount(rows, counts, len(texts)), np.nan)
 
 
 def _telling_terms(examples: DataFrame, lowest: float, clean: int, toxic: int, settings: Fitting) -> np.ndarray:
@@ -142,16 +150,17 @@ def _telling_terms(examples: DataFrame, lowest: float, clean: int, toxic: int, s
     return np.sort(telling.orderBy(F.desc("evidence"), "term").limit(settings.max_terms).toArrow()["term"].to_numpy())
 
 
-def _training_rows(examples: DataFrame, terms: np.ndarray) -> tuple[SparseRows, np.ndarray]:
+def _training_rows(examples: DataFrame, terms: np.ndarray) -> tuple[SparseRows, np.ndarray, np.ndarray]:
+    """The examples' features, grades and uses of terms, in an order that the partitioning does not affect."""
+
     def list_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            matrix, _ = _features(chunk["text"], terms)
-            owners = [pc.take(chunk[name], matrix.rows) for name in ("text_key", "grade")]
-            yield pa.record_batch([*owners, matrix.columns, matrix.values], ["text_key", "grade", "column", "value"])
+            matrix, uses = _features(chunk["text"], terms)
+            owners = chunk.select(["text_key", "grade"]).append_column("uses", pa.array(uses)).take(matrix.rows)
+            yield owners.append_column("column", pa.array(matrix.columns)).append_column("value", pa.array(matrix.values))
 
-    listed = examples.mapInArrow(list_cells, "text_key long, grade double, column long, value double").toArrow()
-    keys, grades, columns, values = (
-        column.to_numpy() for column in listed.sort_by([("text_key", "ascending"), ("column", "ascending")]).columns
-    )
+    listed = examples.mapInArrow(list_cells, "text_key long, grade double, uses double, column long, value double")
+    ordered = listed.toArrow().sort_by([("text_key", "ascending"), ("column", "ascending")])
+    keys, grades, uses, columns, values = (column.to_numpy() for column in ordered.columns)
     _, firsts, rows = np.unique(keys, return_index=True, return_inverse=True)
-    return SparseRows(rows, columns, values, (len(firsts), 2 * len(terms) + 1)), grades[firsts]
+    return SparseRows(rows, columns, values, (len(firsts), 2 * len(terms) + 1)), grades[firsts], uses[firsts]

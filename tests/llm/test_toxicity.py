@@ -44,6 +44,13 @@ def test_unseen_documents_get_their_grades(spark, model):
     assert np.mean([abs(row.severity - number % 4) for number, row in graded.items()]) < 0.15
 
 
+def test_yes_or_no_labels_are_graded_by_the_use_of_terms(spark):
+    docs = documents(spark, [graded_text(seed, [0, 1, 3][seed % 3]) for seed in range(180)])
+    fitted = fit_toxicity(docs, labels(spark, [(seed, float(seed % 3 > 0)) for seed in range(150)]), "level")
+    graded = by_id(fitted.grade(docs))
+    assert [graded[seed].grade for seed in range(150, 180)] == [0, 1, 2] * 10
+
+
 def test_a_toxic_passage_at_the_end_of_a_long_text_counts(spark, model):
     graded = by_id(model.grade(documents(spark, [prose(7, 30_000), prose(7, 30_000) + " " + graded_text(8, 3)])))
     assert [graded[0].toxic, graded[1].toxic] == [False, True]
