@@ -17,7 +17,8 @@ from callyield.llm.words import Words, lowered_words_and_marks
 
 ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_WORDS = 500_000
-WORDS_PER_CALL = 4096
+WORDS_PER_CALL = 512
+END_OF_CYRILLIC = 0x530
 
 # The published pre-tokenizer of the byte-level rank files.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -74,15 +75,28 @@ class TokenizerFile:
         return [encoded.ids for encoded in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
-        """The ids of lower-cased words. Those of ASCII letters only need no normalising and go straight to the model."""
-        plain = [word.isascii() and word.isalpha() for word in words]
+        """The ids of lower-cased words. Those of plain letters need no normalising and go straight to the model."""
+        spellings, tokenize = self._plain_letters, self._tokenizer.model.tokenize
+        plain = list(map(frozenset(map(chr, spellings)).issuperset, words))
         others = iter(self.encode_texts([word for word, is_plain in zip(words, plain) if not is_plain]))
-        tokenize = self._tokenizer.model.tokenize
-        return [[part.id for part in tokenize(word)] if direct else next(others) for word, direct in zip(words, plain)]
+        spelled = (word if word.isascii() else word.translate(spellings) for word in words)
+        return [[part.id for part in tokenize(word)] if own else next(others) for word, own in zip(spelled, plain)]
+
+    @cached_property
+    def _plain_letters(self) -> dict[int, str]:
+        """How the model spells each Latin, Greek and Cyrillic letter that the steps before it leave within its word."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        return {
+            ord(letter): splitter.pre_tokenize_str(letter)[0][0]
+            for letter in filter(str.islower, map(chr, range(END_OF_CYRILLIC if normalizer and splitter else 0)))
+            if letter.isalpha()
+            and normalizer.normalize_str(letter) == letter
+            and len(splitter.pre_tokenize_str(f"a{letter}a")) == 1
+        }
 
     def works_by_word(self) -> bool:
         """Whether it drops case and white space, so that a text has the ids of its ``lowered_words_and_marks``."""
-        probe = " It's 42,\tOr\n\nso,  (they\x0bsay). Unquestionably.\x0c\r\n"
+        probe = " It's 42,\tOr\n\nso,  (they\x0bsay). Unquestionably. Grüße, мир\x0c\r\n"
         ids, _ = WordEncoder(self)(lowered_words_and_marks(pa.array([probe])))
         return [ids.tolist()] == self.encode_texts([probe])
 
