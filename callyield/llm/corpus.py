@@ -1,12 +1,13 @@
 """Reading corpus tables, telling their rows apart, and keeping and joining what is derived from them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from callyield.operators.joins import broadcast_if_small, salted_join
 from callyield.scratch import fresh_folder
 
 MAX_BROADCAST_ROWS = 250_000
+MAX_TASKS = 100_000
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -58,6 +59,11 @@ def attach(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str) -> Dat
     return salted_join(rows, per_key, key, spread_by)
 
 
+def by_number(rows: DataFrame, column: str, count: int) -> GroupedData:
+    """Rows grouped by an int column that runs from 0 to ``count``. Unlike a hash, this loads all tasks alike."""
+    return rows.repartitionById(min(count, MAX_TASKS), column).groupBy(column)
+
+
 def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``row_key`` is not in the only column of ``keys``."""
     name = unused_name(docs, "unwanted")

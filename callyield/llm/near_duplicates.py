@@ -10,8 +10,8 @@ No pairs are listed, nothing is capped, and every candidate pair is either verif
 is more than linear, in the texts that share bands with a huge group without joining it in their own tile.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from callyield.llm.arrays import combined, packed
 from callyield.llm.components import connected_components
 from callyield.llm.corpus import attach, indexes, stored, texts_of, unused_name, whole_text
-from callyield.llm.shingle_weights import VECTOR_SCHEMA, Weighting, weighted_vectors
+from callyield.llm.shingle_weights import VECTOR_SCHEMA, Weighting, map_vectors
 from callyield.llm.weighted_minhash import Sampler, spanning_links
 from callyield.operators.ranking import first_per_group
 
+BANDED_SCHEMA = f"{VECTOR_SCHEMA}, bands binary, buckets array<long>"
 TILE_TEXTS = 1024
 TILE_SHINGLES = 1 << 20
 SIEVE_MASK = (1 << 22) - 1
@@ -55,7 +56,8 @@ def near_duplicate_classes(
     null ids has a null id. Other columns are ignored, and no rows give no rows.
     """
     members, roots = _members_and_roots(docs, banding, weighting)
-    classes = stored(roots.groupBy("root").agg(F.min("first_id").alias("class_id"), F.sum("copies").alias("class_size")))
+    summary = F.min("first_id").alias("class_id"), F.sum("copies").alias("class_size")
+    classes = stored(roots.groupBy("root").agg(*summary))
     by_text = stored(attach(roots, classes, "root", "text_key").select("text_key", "class_id", "class_size"))
     return attach(members, by_text, "text_key", "doc_id").select("doc_id", "class_id", "class_size")
 
@@ -81,8 +83,9 @@ def _members_and_roots(docs: DataFrame, banding: Banding, weighting: Weighting)
     n_texts, n_bytes = texts.agg(F.count("*"), F.sum("bytes")).first()
 
     threshold = banding.threshold - ROUNDING
-    vectors = weighted_vectors(_each_text_once(keyed, texts), n_texts, n_bytes or 0, weighting, threshold)
-    found = _verified_components(stored(_with_bands(vectors, banding)), threshold)
+    distinct, banded = _each_text_once(keyed, texts), partial(_with_bands, banding=banding)
+    vectors = map_vectors(distinct, (n_texts, n_bytes or 0), weighting, threshold, banded, BANDED_SCHEMA)
+    found = _verified_components(stored(vectors), threshold)
     roots = texts.join(found.withColumnRenamed("node", "text_key"), "text_key", "left")
     return members, stored(roots.withColumn("root", F.coalesce("root", "text_key")))
 
@@ -95,24 +98,17 @@ def _each_text_once(keyed: DataFrame, texts: DataFrame) -> DataFrame:
     return single.union(stored(first_per_group(suspect, ["text_key"], ["doc_id"]))).select("text_key", "text")
 
 
-def _with_bands(vectors: DataFrame, banding: Banding) -> DataFrame:
-    """Add the band hashes, packed as ``bands`` and listed as ``buckets``."""
-
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = Sampler(banding.bands * banding.rows)
-        for batch in batches:
-            bands = np.empty((len(batch), banding.bands), np.int64)
-            for row, (key, private) in enumerate(zip(batch["text_key"].to_pylist(), batch["private"].to_pylist())):
-                shingles = np.frombuffer(batch["shingles"][row].as_py(), np.int64)
-                weights = np.frombuffer(batch["weights"][row].as_py(), np.float32)
-                if private:
-                    shingles, weights = np.append(shingles, key), np.append(weights, np.float32(private))
-                bands[row] = combined([np.arange(banding.bands), *sampler(shingles, weights).reshape(banding.rows, -1)])
-            offsets = np.arange(len(batch) + 1) * banding.bands
-            listed = pa.ListArray.from_arrays(offsets, bands.ravel())
-            yield batch.append_column("bands", packed(bands.ravel(), offsets)).append_column("buckets", listed)
-
-    return vectors.mapInArrow(sample, f"{VECTOR_SCHEMA}, bands binary, buckets array<long>")
+def _with_bands(vectors: pa.Table, banding: Banding) -> pa.Table:
+    """Add the band hashes, packed as ``bands`` and listed as ``buckets``. The private weight is one more shingle."""
+    sampler, bands = Sampler(banding.bands * banding.rows), np.empty((len(vectors), banding.bands), np.int64)
+    for row, vector in enumerate(vectors.to_pylist()):
+        shingles, weights = np.frombuffer(vector["shingles"], np.int64), np.frombuffer(vector["weights"], np.float32)
+        if private := vector["private"]:
+            shingles, weights = np.append(shingles, vector["text_key"]), np.append(weights, np.float32(private))
+        bands[row] = combined([np.arange(banding.bands), *sampler(shingles, weights).reshape(banding.rows, -1)])
+    offsets = np.arange(len(vectors) + 1) * banding.bands
+    listed = pa.ListArray.from_arrays(offsets, bands.ravel())
+    return vectors.append_column("bands", packed(bands.ravel(), offsets)).append_column("buckets", listed)
 
 
 def _verified_components(vectors: DataFrame, threshold: float) -> DataFrame:

@@ -10,7 +10,7 @@ their postings are dealt by text. A sample only nominates them: it changes the r
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callyield.llm.arrays import changes, chunks, combined, find, offsets_of, packed, ranges, runs, unpacked
+from callyield.llm.corpus import by_number
 from callyield.llm.words import plain_words
 
 TEXT_BYTES_PER_BUCKET = 6 << 20
 SORT_BITS = 46
 NOMINATING_ONE_IN = 256
 MAX_HOT_SHINGLES = 1 << 20
-PARCEL_SCHEMA = "bucket long, texts binary, sizes binary, shingles binary, counts binary, frequencies binary"
+PARCEL_SCHEMA = "bucket int, texts binary, sizes binary, shingles binary, counts binary, frequencies binary"
 VECTOR_SCHEMA = "text_key long, shingles binary, weights binary, shared double, private double"
 
 
@@ -107,7 +108,7 @@ class Postings:
         run_bounds = np.searchsorted(starts, bounds)
         return pa.record_batch(
             {
-                "bucket": buckets[bounds[:-1]].astype(np.int64),
+                "bucket": buckets[bounds[:-1]].astype(np.int32),
                 "texts": packed(ordered.texts[starts], run_bounds),
                 "sizes": packed(sizes.astype(np.int32), run_bounds),
                 "shingles": packed(ordered.shingles, bounds),
@@ -117,11 +118,19 @@ class Postings:
         )
 
 
-def weighted_vectors(texts: DataFrame, n_texts: int, n_bytes: int, weighting: Weighting, min_share: float) -> DataFrame:
-    """The vectors, as in ``VECTOR_SCHEMA``, of those texts that share at least ``min_share`` of their weight.
+def map_vectors(
+    texts: DataFrame,
+    size: tuple[int, int],
+    weighting: Weighting,
+    min_share: float,
+    function: Callable[[pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Apply a function to the vectors, as in ``VECTOR_SCHEMA``, of the texts that share ``min_share`` of their weight.
 
-    ``texts`` has the ``text_key`` and ``text`` of distinct texts; ``n_texts`` and ``n_bytes`` are their number and size.
+    ``texts`` has the ``text_key`` and ``text`` of distinct texts, and ``size`` is their number and their bytes.
     """
+    n_texts, n_bytes = size
     n_buckets = max(1, math.ceil(n_bytes / TEXT_BYTES_PER_BUCKET))
     hot = texts.sparkSession.sparkContext.broadcast(_hot_frequencies(texts, weighting.words))
 
@@ -151,7 +160,7 @@ def weighted_vectors(texts: DataFrame, n_texts: int, n_bytes: int, weighting: We
         sizes, shared, counted = (np.bincount(owners, of, len(totals.texts)) for of in (None, weights, listed.counts))
         private = totals.counts - counted
         kept = (sizes > 0) & (shared >= min_share * (shared + private))
-        return pa.table(
+        vectors = pa.table(
             {
                 "text_key": totals.texts[kept],
                 "shingles": packed(listed.shingles[kept[owners]], offsets_of(sizes[kept])),
@@ -160,9 +169,11 @@ def weighted_vectors(texts: DataFrame, n_texts: int, n_bytes: int, weighting: We
                 "private": private[kept].astype(np.float64),
             }
         )
+        return function(vectors)
 
-    shared_postings = texts.mapInArrow(post, PARCEL_SCHEMA).groupBy("bucket").applyInArrow(count, PARCEL_SCHEMA)
-    return shared_postings.groupBy("bucket").applyInArrow(gather, VECTOR_SCHEMA)
+    posted = texts.mapInArrow(post, PARCEL_SCHEMA)
+    counted = by_number(posted, "bucket", n_buckets).applyInArrow(count, PARCEL_SCHEMA)
+    return by_number(counted, "bucket", n_buckets).applyInArrow(gather, schema)
 
 
 def _hot_frequencies(texts: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
