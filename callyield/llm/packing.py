@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callyield.llm.arrays import chunks, offsets_of, packed, ranges
-from callyield.llm.corpus import texts_of
-from callyield.llm.subwords import ID_TYPE, TokenizerFile, WordEncoder, encode_all
+from callyield.llm.corpus import by_number, texts_of
+from callyield.llm.subwords import TokenizerFile, WordEncoder, encode_all
 from callyield.llm.words import lowered_words_and_marks
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
@@ -72,8 +72,9 @@ def pack_documents(
         return numbered.append_column("offset", [offsets]).drop_columns(["lot", "pool"])
 
     pieces = _pieces(texts, TokenizerFile(tokenizer_file), end_id, capacity.tokens)
-    dealt = pieces.withColumn("lot", F.xxhash64("doc_id", "piece", "lot")).withColumn("pool", F.pmod("lot", pools))
-    return dealt.groupBy("pool").applyInArrow(pack_pool, f"{PIECE_SCHEMA}, sequence_id long, offset long")
+    drawn = pieces.withColumn("lot", F.xxhash64("doc_id", "piece", "lot"))
+    dealt = by_number(drawn.withColumn("pool", F.pmod("lot", pools).cast("int")), "pool", pools)
+    return dealt.applyInArrow(pack_pool, f"{PIECE_SCHEMA}, sequence_id long, offset long")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
