@@ -1,34 +1,40 @@
 """Tables that grow batch by batch. A batch costs its own size, and storing it again changes nothing."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callyield.operators.frames import no_rows
+from callyield.operators.frames import no_rows, small_table
 from callyield.operators.ranking import first_per_group
 from callyield.scratch import cached
 from callyield.sources.outputs import OutputFolder, matching_paths
 
 BATCHES_PER_SNAPSHOT = 32
+MAX_UNINDEXED_BATCHES = 8
+KEY_BLOCK_BITS = 12
 MAX_BROADCAST_KEYS = 1_000_000
 
 # Batches that come without an id are numbered from here, clear of those of a stream that writes to the same table.
 _FIRST_UNNUMBERED = 10**12
+_INDEX_SCHEMA = "block bigint, batch bigint, file string"
 
 
 class AppendOnlyTable:
     """A table that takes each key once, however late or often it is offered.
 
     The table is its own memory of what it has seen. That needs neither a watermark, which would drop late rows, nor
-    streaming state that grows without end.
+    streaming state that grows without end. An index says which files hold each block of 4,096 consecutive leading keys,
+    so a lookup opens only the files that its keys touch and the last few batches, however long the history is.
     """
 
     def __init__(self, folder: OutputFolder, name: str, schema: StructType | str, keys: Sequence[str]):
         self.batches = folder.batches(name)
         self.schema = schema
         self.keys = list(keys)
+        self.index = KeyedTable(folder / "_index", name, _INDEX_SCHEMA, ["block", "batch", "file"])
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those that were stored before the given batch."""
@@ -38,12 +44,12 @@ class AppendOnlyTable:
     def matching(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """At least those stored rows that share their leading key with one of ``rows``.
 
-        Ids rise with time, so filtering on the rows' range of ids lets Parquet skip most of the history. Where late
-        rows widen that range, the keys of a small batch are broadcast, so that the history is still not shuffled.
+        The keys of a small batch are broadcast, so that the files which are read are not shuffled.
         """
         key = self.keys[0]
         low, high, count = rows.agg(F.min(key), F.max(key), F.count(key)).first()
-        in_range = self.read(before).where(F.col(key).between(low, high))
+        paths = self._paths_touched(rows, low, high, before) if count else []
+        in_range = _read_folders(self.batches.spark, paths, self.schema).where(F.col(key).between(low, high))
         if count > MAX_BROADCAST_KEYS:
             return in_range
         return in_range.join(F.broadcast(rows.select(key)), key, "left_semi")
@@ -64,6 +70,35 @@ class AppendOnlyTable:
             batch_id = max(self.batches.last_version + 1, _FIRST_UNNUMBERED)
         return self.batches.write(unseen, batch_id)
 
+    @cached_property
+    def _indexed(self) -> set[int]:
+        if not self.index.changes.versions:
+            return set()
+        return {row.batch for row in self.index.read().where("block IS NULL").collect()}
+
+    def _block(self) -> Column:
+        return F.shiftright(F.col(self.keys[0]).cast("bigint"), KEY_BLOCK_BITS).alias("block")
+
+    def _paths_touched(self, rows: DataFrame, low: int, high: int, before: int | None) -> list[str]:
+        folders = self.batches.versions
+        if len(folders.keys() - self._indexed) > MAX_UNINDEXED_BATCHES:
+            self._add_to_index(sorted(folders.keys() - self._indexed))
+        paths = [(batch, folders[batch]) for batch in folders.keys() - self._indexed]
+        if self._indexed:
+            entries = self.index.read().where(F.col("block").between(low >> KEY_BLOCK_BITS, high >> KEY_BLOCK_BITS))
+            touched = entries.join(rows.select(self._block()).distinct(), "block").select("batch", "file").distinct()
+            paths += [(batch, f"{folders[batch]}/{file}") for batch, file in touched.collect()]
+        return [path for batch, path in paths if before is None or batch < before]
+
+    def _add_to_index(self, batches: list[int]) -> None:
+        """List the blocks of each file. A further row without a block marks each batch, even an empty one, as done."""
+        spark = self.batches.spark
+        stored = _read_folders(spark, [self.batches.versions[batch] for batch in batches], self.schema)
+        number = F.regexp_extract("_metadata.file_path", "/batch([0-9]+)-[^/]*/[^/]*$", 1).cast("bigint")
+        marks = small_table(spark, [(None, batch, None) for batch in batches], self.index.schema)
+        self.index.merge(marks.union(stored.select(self._block(), number, "_metadata.file_name")).distinct())
+        self._indexed.update(batches)
+
 
 class KeyedTable:
     """A table with one current row per key: the first by ``precedence``, and among equals the latest merged.
@@ -81,7 +116,7 @@ class KeyedTable:
         precedence: Sequence[Column] = (),
     ):
         self.changes = folder.batches(f"{name}/changes")
-        self.snapshots = folder.table(f"{name}/snapshots")
+        self.snapshots = folder.snapshots(f"{name}/snapshots")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.precedence = list(precedence)
@@ -94,8 +129,9 @@ class KeyedTable:
         """The current row of every key."""
         return self._current().drop("_batch")
 
-    def merge(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or update the rows. Batch ids must rise; a batch that is merged already is ignored."""
+    def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Insert or update the rows. Batch ids must rise, as by default; one that is merged already is ignored."""
+        batch_id = self.changes.last_version + 1 if batch_id is None else batch_id
         if self.has_merged(batch_id):
             return
         if batch_id < self.changes.last_version:

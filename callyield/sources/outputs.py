@@ -1,11 +1,13 @@
 """The tables that jobs write.
 
-Every write goes to a new numbered folder below the table's own, and counts once Spark has marked it complete.
-A rerun therefore replaces a table in one step: readers see the earlier version until the new one is whole, a job
-that dies leaves nothing half-written in sight, and nothing is ever deleted. One job writes a table at a time.
+Every write goes to a new folder and counts once Spark has marked it complete, so a job that dies leaves nothing
+half-written in sight. A table that each run replaces is then renamed to ``<output>/<table>``, where any tool finds
+exactly the latest rows; the one it replaces is kept under ``<output>/_earlier``. A table that grows is a folder of
+numbered batches. Nothing is ever deleted. One job writes a table at a time.
 """
 
 import logging
+import time
 import uuid
 from collections.abc import Callable, Mapping
 from functools import cached_property
@@ -33,11 +35,23 @@ TSV: Layout = {**CSV, "sep": "\t"}
 _MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
+def _located(spark: SparkSession, location: str) -> tuple:
+    """The Hadoop file system and path of a location."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    (system, old), (_, new) = _located(spark, source), _located(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, on any file system that Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in found or ())
+    system, path = _located(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
 
 class VersionedTable:
@@ -86,8 +100,8 @@ class OutputFolder:
     def __truediv__(self, name: str) -> "OutputFolder":
         return OutputFolder(self.spark, f"{self.location}/{name}")
 
-    def table(self, name: str) -> VersionedTable:
-        """The table of that name, written or not, in which each write replaces the last."""
+    def snapshots(self, name: str) -> VersionedTable:
+        """The table of that name, written or not, of which only the highest version counts."""
         return VersionedTable(self.spark, f"{self.location}/{name}", "v")
 
     def batches(self, name: str) -> VersionedTable:
@@ -98,8 +112,8 @@ class OutputFolder:
         """The folders that make up the current content of a table of either kind; none if it was never written."""
         if batches := self.batches(name).versions:
             return list(batches.values())
-        table = self.table(name)
-        return [table.current_path] if table.versions else []
+        system, marker = _located(self.spark, f"{self.location}/{name}/_SUCCESS")
+        return [f"{self.location}/{name}"] if system.exists(marker) else []
 
     def has(self, name: str) -> bool:
         """Whether the table has a complete write."""
@@ -113,7 +127,14 @@ class OutputFolder:
 
     def publish(self, name: str, rows: DataFrame, layout: Layout = PARQUET) -> DataFrame:
         """Replace the table with the rows and return them as stored."""
-        return self.table(name).write(rows, layout=layout)
+        current = f"{self.location}/{name}"
+        stamp = time.strftime("%Y%m%dT%H%M%S-", time.gmtime()) + uuid.uuid4().hex[:8]
+        rows.write.save(f"{self.location}/_staging/{name}-{stamp}", **layout, **_MARK_COMPLETE)
+        if self.paths(name) == [current]:
+            _rename(self.spark, current, f"{self.location}/_earlier/{name}/until-{stamp}")
+        _rename(self.spark, f"{self.location}/_staging/{name}-{stamp}", current)
+        log.info("wrote %s", current)
+        return self.spark.read.load(current, schema=rows.schema, **layout)
 
     def publish_small(self, name: str, rows: DataFrame, layout: Layout = PARQUET) -> DataFrame:
         """Publish a table whose size does not depend on the data, such as a model, as one file."""

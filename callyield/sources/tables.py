@@ -39,6 +39,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(*_paths(spark, data_dir, name))
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether ``read_table`` would find anything."""
+    return bool(matching_paths(spark, f"{data_dir}/{name}.parquet")) or OutputFolder(spark, data_dir).has(name)
+
+
 def read_stored_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table without those declared columns that its files lack, and that ``read_table`` fills with nulls."""
     stored = spark.read.parquet(*_paths(spark, data_dir, name)).columns

@@ -80,10 +80,11 @@ def run_join(
     kept, without repeats, in a table, and a batch is joined with the stored rows that match its own keys.
     ``store`` gets the batch's new left rows, the pairs that it completed, and its id.
     """
+    tables: dict[str, AppendOnlyTable] = {}
 
     def keep(side: JoinSide, batch: DataFrame, batch_id: int) -> tuple[AppendOnlyTable, DataFrame]:
         rows = side.prepare(batch.where(F.isnotnull(side.name)).select(f"{side.name}.*"))
-        table = AppendOnlyTable(folder, side.name, rows.schema, side.keys)
+        table = tables.setdefault(side.name, AppendOnlyTable(folder, side.name, rows.schema, side.keys))
         return table, table.append(rows, batch_id)
 
     def pair_up(batch: DataFrame, batch_id: int) -> None:
