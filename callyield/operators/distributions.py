@@ -2,6 +2,7 @@
 
 Spark's exact ``percentile`` gathers a group's values in one task. Here equal values are counted first, and the
 counts are then added up in slices, so neither a huge group nor a very common value burdens any one task.
+Rows that were counted already can be given with the name of their ``weight``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -26,28 +27,31 @@ def number_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return melt(numbers, columns, "feature").where(finite("value").isNotNull())
 
 
-def cumulative_counts(rows: DataFrame, value: str, group_by: Sequence[str]) -> DataFrame:
+def cumulative_counts(rows: DataFrame, value: str, group_by: Sequence[str], weight: str | None = None) -> DataFrame:
     """Each group's distinct values with their ``count`` and ``up_to``, the number of rows at or below them.
 
     ``up_to_total`` is the size of the group and ``sum_total`` the sum of its values.
     """
     present = rows.where(finite(value).isNotNull())
-    counts = present.groupBy(*group_by, F.col(value).cast("double").alias("value")).count()
+    counts = present.groupBy(*group_by, F.col(value).cast("double").alias("value")).agg(_rows(weight).alias("count"))
     slices = Slices.of(counts, ["value"], group_by)
     return slices.with_running_sums(up_to="count", sum=F.col("value") * F.col("count")).rows
 
 
-def exact_quantiles(rows: DataFrame, value: str, group_by: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
+def exact_quantiles(
+    rows: DataFrame, value: str, group_by: Sequence[str], levels: Mapping[str, float], weight: str | None = None
+) -> DataFrame:
     """Per group, the number of values ``n`` and each named quantile, interpolated between its neighbours."""
-    return cumulative_counts(rows, value, group_by).groupBy(*group_by).agg(F.sum("count").alias("n"), *_at(levels))
+    counts = cumulative_counts(rows, value, group_by, weight)
+    return counts.groupBy(*group_by).agg(F.sum("count").alias("n"), *_at(levels))
 
 
-def describe(cells: DataFrame, group_by: Sequence[str]) -> DataFrame:
+def describe(cells: DataFrame, group_by: Sequence[str], weight: str | None = None) -> DataFrame:
     """Per group: count, mean, sample deviation, extremes and exact quartiles of ``value``."""
     squares = F.expr("sum(count * pow(value - sum_total / up_to_total, 2))")
     varies = F.min("value") < F.max("value")
     return (
-        cumulative_counts(cells, "value", group_by)
+        cumulative_counts(cells, "value", group_by, weight)
         .groupBy(*group_by)
         .agg(
             F.sum("count").alias("n"),
@@ -89,19 +93,21 @@ def sketch_accuracy(rank_error: float) -> int:
     return int(2 / rank_error)
 
 
-def histogram(rows: DataFrame, value: Column, group: str, groups: Sequence[str], bins: int) -> DataFrame:
+def histogram(
+    rows: DataFrame, value: Column, group: str, groups: Sequence[str], bins: int, weight: str | None = None
+) -> DataFrame:
     """For each of the listed groups, ``rows`` per equal ``bin`` between its own extremes; the last bin is closed.
 
     A group with a single value gets a range of width 1 around it. One range per listed group is broadcast.
     """
-    values = rows.where(F.col(group).isin(*groups)).select(group, value.cast("double").alias("x"))
+    values = rows.where(F.col(group).isin(*groups)).withColumn("x", value.cast("double"))
     values = values.where(finite("x").isNotNull())
     margin = F.when(F.min("x") == F.max("x"), 0.5).otherwise(0.0)
     ranges = values.groupBy(group).agg((F.min("x") - margin).alias("low"), (F.max("x") + margin).alias("high"))
     counts = (
         values.join(F.broadcast(ranges), group)
         .groupBy(group, "low", "high", F.expr(f"least(floor({bins} * (x - low) / (high - low)), {bins - 1}) AS bin"))
-        .agg(F.count("*").alias("rows"))
+        .agg(_rows(weight).alias("rows"))
     )
     return with_every_bin(counts, [group, "low", "high"], bins, ["rows"]).select(
         group,
@@ -172,6 +178,10 @@ def _moments_by_gaps(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _rows(weight: str | None) -> Column:
+    return F.sum(weight) if weight else F.count("*")
+
+
 def _at(levels: Mapping[str, float]) -> list[Column]:
     """Quantiles as aggregates over cumulative counts: level q lies at q × (n - 1) among the values numbered from 0."""
     quantiles = []

@@ -10,22 +10,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callyield.functions.values import category, number_sql
-from callyield.operators.distributions import number_cells
-from callyield.operators.frames import (
-    collect_at_most,
-    melt,
-    model_inputs,
-    no_rows,
-    present_numbers_sql,
-    rows_of,
-    small_table,
-    text_and_number_columns,
-)
+from callyield.functions.values import category, finite_sql, number_sql
+from callyield.operators.frames import model_inputs, present_numbers_sql, rows_of, small_table, text_and_number_columns
+from callyield.operators.joins import salt
 from callyield.operators.ranking import with_position
+from callyield.scratch import materialize
 
 UNSEEN = -1
 MAX_INLINE_CATEGORIES = 128
+MAX_BROADCAST_BYTES = 32 << 20
+_ENTRY_BYTES = 48
 
 CODE_SCHEMA = "feature string, value string, code int"
 SCALE_SCHEMA = "position int, feature string, is_text boolean, mean double, deviation double"
@@ -48,9 +42,12 @@ class Codebook:
     @classmethod
     def learn(cls, rows: DataFrame, columns: Sequence[str]) -> Codebook:
         """Number each column's categories from 0, in code point order. The table also has each one's ``count``."""
-        if not columns:
-            return cls(no_rows(rows.sparkSession, f"{CODE_SCHEMA}, count bigint"), columns, {})
-        counts = melt(rows.select(*model_inputs(rows, columns)), columns, "feature").groupBy("feature", "value").count()
+        return cls.from_summary(summarise_inputs(rows, columns), columns)
+
+    @classmethod
+    def from_summary(cls, summary: DataFrame, columns: Sequence[str]) -> Codebook:
+        """What ``learn`` gives, from the result of ``summarise_inputs``."""
+        counts = summary.where(F.col("feature").isin(*columns)).select("feature", "value", "count")
         numbered = with_position(counts, ["value"], ["feature"])
         return cls.from_table(numbered.selectExpr("feature", "value", "int(position - 1) AS code", "count"), columns)
 
@@ -72,26 +69,29 @@ class Codebook:
         entries = [(name, *entry) for name in codes for entry in codes[name].items()]
         return cls(small_table(spark, entries, CODE_SCHEMA), list(lists), _short(codes))
 
-    def categories(self, name: str, limit: int) -> list[str]:
-        """A column's categories in order, if there are no more than ``limit``."""
-        codes = self.inline.get(name) or dict(collect_at_most(self._entries(name), limit, f"categories of {name}"))
-        return sorted(codes, key=codes.get)
-
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``<column>_code`` for each column; -1 for a value that is no category.
 
-        Short lists become part of the plan and cost no shuffle. A longer one is joined, however long it is.
+        Short lists become part of the plan, longer ones are broadcast while their size allows, and the longest are
+        joined under a salt, so that a very common value does not burden one task.
         """
-        codes = {}
+        salted = rows.withColumn("_salt", salt(*(f"`{name}`" for name in rows.columns)))
+        joined, codes = salted, {}
         for name in self.columns:
             if name in self.inline:
                 code = F.from_json(F.lit(json.dumps(self.inline[name])), "map<string, int>")[category(name)]
             else:
-                entries = self._entries(name).toDF("_category", f"{name}_code")
-                rows = rows.join(entries, category(name) == F.col("_category"), "left").drop("_category")
-                code = f"{name}_code"
+                code, keys = f"{name}_code", ["_category"]
+                entries = self._entries(name).toDF("_category", code)
+                size = entries.agg(F.sum(F.octet_length("_category") + _ENTRY_BYTES)).first()[0] or 0
+                if size > MAX_BROADCAST_BYTES:
+                    keys.append("_salt")
+                    entries = salted.select(category(name), "_salt").toDF(*keys).distinct().join(entries, "_category")
+                else:
+                    entries = F.broadcast(entries)
+                joined = joined.withColumn("_category", category(name)).join(entries, keys, "left").drop("_category")
             codes[f"{name}_code"] = F.coalesce(code, F.lit(UNSEEN))
-        return rows.withColumns(codes)
+        return joined.drop("_salt").withColumns(codes)
 
     def _entries(self, name: str) -> DataFrame:
         return self.table.where(F.col("feature") == name).select("value", "code")
@@ -107,10 +107,17 @@ class Standardizer:
     @classmethod
     def learn(cls, rows: DataFrame, features: Sequence[str]) -> Standardizer:
         """Learn from the training rows, skipping missing numbers. A constant input gets deviation 1."""
-        text, numbers = text_and_number_columns(rows, features)
-        codebook = Codebook.learn(rows, text)
-        scales = _code_scales(codebook) | _number_scales(rows, numbers)
-        return cls(codebook, {name: scales.get(name, (None, 1.0)) for name in text + numbers})
+        return cls.from_summary(summarise_inputs(rows, features), *text_and_number_columns(rows, features))
+
+    @classmethod
+    def from_summary(cls, summary: DataFrame, text: Sequence[str], numbers: Sequence[str]) -> Standardizer:
+        """What ``learn`` gives, from the result of ``summarise_inputs``."""
+        codebook = Codebook.from_summary(summary, text)
+        scales = _code_scales(codebook) | {
+            row.feature: (row.low, 1.0) if row.low == row.high else (row.mean, row.deviation or 1.0)
+            for row in summary.where("value IS NULL").collect()
+        }
+        return cls(codebook, {name: scales.get(name, (None, 1.0)) for name in (*text, *numbers)})
 
     @classmethod
     def from_tables(cls, codes: DataFrame, scales: DataFrame) -> Standardizer:
@@ -138,6 +145,24 @@ class Standardizer:
         return coded.withColumn("features", F.expr(f"array({', '.join(elements)})"))
 
 
+def summarise_inputs(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """All that encoding and scaling need, stored after one scan.
+
+    A text ``feature`` has a row with the ``count`` of each ``value``. A number has a single row with a null value,
+    which also holds its ``low``, ``high``, ``mean`` and population ``deviation``.
+    """
+    text, numbers = text_and_number_columns(rows, columns)
+    cells = [f"'{name}', `{name}`, double(NULL)" for name in text]
+    cells += [f"'{name}', string(NULL), double({finite_sql(name)})" for name in numbers]
+    figures = {"low": F.min, "high": F.max, "mean": F.avg, "deviation": F.stddev_pop}
+    return materialize(
+        rows.select(*model_inputs(rows, text), *numbers)
+        .selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (feature, value, number)")
+        .groupBy("feature", "value")
+        .agg(F.count("*").alias("count"), *(figure("number").alias(name) for name, figure in figures.items()))
+    )
+
+
 def balancing_weights(rows: DataFrame, label: str) -> DataFrame:
     """Per class of a 0/1 label, its ``rows`` and two weights under which both classes count the same in total.
 
@@ -163,15 +188,5 @@ def _code_scales(learned: Codebook) -> dict[str, Scale]:
     return scales
 
 
-def _number_scales(rows: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
-    if not columns:
-        return {}
-    figures = [figure("value") for figure in (F.min, F.max, F.avg, F.stddev_pop)]
-    moments = number_cells(rows, columns).groupBy("feature").agg(*figures).collect()
-    return {
-        name: (low, 1.0) if low == high else (mean, deviation or 1.0) for name, low, high, mean, deviation in moments
-    }
-
-
 def _short(codes: Mapping[str, Mapping[str, int]]) -> dict[str, Mapping[str, int]]:
     return {name: entries for name, entries in codes.items() if len(entries) <= MAX_INLINE_CATEGORIES}

@@ -32,6 +32,13 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
+def content_digest(rows: DataFrame) -> str:
+    """A text that stands for the rows, whatever their order and however they are stored. It costs one scan."""
+    cells = [part for name in rows.columns for part in (F.isnull(name), F.col(name))]
+    count, total = rows.agg(F.count("*"), F.sum(F.xxhash64(*cells).cast("decimal(28)"))).first()
+    return f"{count}-{int(total or 0) % 2**64:016x}"
+
+
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns in such a way that later filters use their values.
 

@@ -1,6 +1,6 @@
 """Joins that stay safe when a side turns out large or a key turns out hot."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 4096
@@ -11,12 +11,24 @@ def broadcast_if_small(stored: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
-def salted_join(many: DataFrame, one: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """An inner join with a table that has one row per key, in which a hot key is spread over thousands of tasks.
+def salt(*spread_by: str) -> Column:
+    """One of thousands of values, chosen by columns that differ among the rows of a hot key."""
+    return F.pmod(F.xxhash64(*spread_by), F.lit(SALTS))
+
+
+def salted_join(many: DataFrame, one: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """A join with a table that has one row per key, in which a hot key is spread over thousands of tasks.
 
     A row of ``one`` is copied only for the salts that its key really has, so rare keys cost nothing extra.
     ``many`` is read twice and should be stored.
     """
-    salted = many.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    salted = many.withColumn("_salt", salt(spread_by))
     copies = salted.select(key, "_salt").distinct().join(one, key)
-    return salted.join(copies, [key, "_salt"]).drop("_salt")
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def look_up(many: DataFrame, one: DataFrame, key: str, spread_by: str, max_rows: int, how: str = "inner") -> DataFrame:
+    """A join with stored narrow rows, one per key: broadcast if there are at most ``max_rows``, and salted if not."""
+    if one.count() <= max_rows:
+        return many.join(F.broadcast(one), key, how)
+    return salted_join(many, one, key, spread_by, how)

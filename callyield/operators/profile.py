@@ -5,14 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callyield.functions.values import finite, percent
+from callyield.functions.values import finite, finite_sql, percent
 from callyield.operators.frames import melt, reindex, stacked, text_and_number_columns
-from callyield.operators.joins import broadcast_if_small, salted_join
+from callyield.operators.joins import look_up, salted_join
 from callyield.operators.slices import Slices
 from callyield.scratch import materialize
 
 MAX_BROADCAST_FINGERPRINTS = 2_000_000
-MAX_OPTION_BYTES = 128 << 20
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str], placeholder: str) -> DataFrame:
@@ -39,14 +38,25 @@ def profile_columns(rows: DataFrame, columns: Sequence[str], placeholder: str) -
     return complete.select("column_name", "position", data_type.alias("data_type"), *counts)
 
 
-def missing_cells(rows: DataFrame, columns: Sequence[str]) -> Column:
-    """How many of a row's cells in those columns are null, NaN or infinite."""
-    return sum(F.isnull(cell).cast("int") for cell in _comparable(rows, columns))
+def count_cells(rows: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
+    """The ``count`` of every ``text`` or ``number`` of every ``feature`` for each value of ``by``, from one scan.
+
+    Both are null for a missing cell.
+    """
+    text, numbers = text_and_number_columns(rows, columns)
+    cells = [f"'{name}', `{name}`, double(NULL)" for name in text]
+    cells += [f"'{name}', string(NULL), double({finite_sql(name)})" for name in numbers]
+    listed = rows.selectExpr(by, f"stack({len(cells)}, {', '.join(cells)}) AS (feature, text, number)")
+    return listed.groupBy(by, "feature", "text", "number").count()
 
 
 def count_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each text column's non-null values with their ``count``, ``share_pct`` and ``position`` by falling count."""
-    counts = melt(rows, columns, "column_name").dropna().groupBy("column_name", "value").count()
+    return ranked_counts(melt(rows, columns, "column_name").dropna().groupBy("column_name", "value").count())
+
+
+def ranked_counts(counts: DataFrame) -> DataFrame:
+    """What ``count_values`` gives, from rows of (column_name, value, count)."""
     ranked = Slices.of(counts, [F.desc("count"), "value"], ["column_name"])
     return ranked.with_running_sums(position=F.lit(1), seen="count").rows.select(
         *counts.columns, percent("count", "seen_total").alias("share_pct"), F.col("position").cast("int")
@@ -61,12 +71,8 @@ def distinct_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def option_lists(values: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct rows of (feature, value) as one sorted array, ``options``, for each of the columns.
 
-    An array has to fit in one row, so columns with more values than a list can sensibly hold are refused before
-    any is gathered. ``distinct_values`` has no such limit.
+    An array has to fit in one row, so this suits only columns whose values are few enough to choose from.
     """
-    values = materialize(values)
-    if (values.agg(F.sum(F.octet_length("value") + 16)).first()[0] or 0) > MAX_OPTION_BYTES:
-        raise ValueError(f"the columns' distinct values take over {MAX_OPTION_BYTES} bytes, too much for option lists")
     lists = values.groupBy("feature").agg(F.sort_array(F.collect_list("value")).alias("options"))
     return reindex(lists, "feature", columns).select("feature", F.coalesce("options", F.array()).alias("options"))
 
@@ -84,7 +90,7 @@ def repeated_rows(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFram
 
 def count_repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row with ``repeats``: the number of rows minus the number of distinct ones."""
-    groups = _possible_repeats(rows, columns).groupBy("_content").count()
+    groups = rows.groupBy(*_comparable(rows, columns)).count()
     return groups.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("repeats"))
 
 
@@ -110,13 +116,12 @@ def _comparable(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
     return [F.col(name) if name in text else finite(name).alias(name) for name in columns]
 
 
-def _possible_repeats(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
+def _possible_repeats(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
     """The ``_content`` of the rows that share their hash with another, so that few are compared in full."""
     cells = _comparable(rows, columns)
-    hashed = rows.select(*keep, F.struct(*cells).alias("_content"), F.xxhash64(*cells).alias("_fingerprint"))
+    hashed = rows.select(key, F.struct(*cells).alias("_content"), F.xxhash64(*cells).alias("_fingerprint"))
     shared = materialize(hashed.groupBy("_fingerprint").count().where("count > 1").drop("count"))
-    shared = broadcast_if_small(shared, MAX_BROADCAST_FINGERPRINTS)
-    return hashed.join(shared, "_fingerprint", "left_semi").drop("_fingerprint")
+    return look_up(hashed, shared, "_fingerprint", key, MAX_BROADCAST_FINGERPRINTS, "left_semi").drop("_fingerprint")
 
 
 def _tally(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

@@ -12,14 +12,19 @@ from fractions import Fraction
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callyield.operators.frames import collect_at_most, small_table
+from callyield.operators.frames import collect_at_most
+from callyield.operators.joins import look_up
 from callyield.operators.ranking import with_position
+from callyield.scratch import materialize
 
 SEED = 42
-MAX_STRATA = 256
+MAX_HOLDOUT_STRATA = 256
+MAX_BROADCAST_STRATA = 100_000
+_SEATS_PER_TASK = 2_000_000
 
 # Each pass of the search for a cut-off ticket settles this many more of its 64 bits.
 _BITS_PER_PASS = 12
@@ -81,28 +86,45 @@ def repeated_draws(rows: DataFrame, key: str, stratum: str, draws: int, size: in
     Draws are first made of mere seat numbers, which settles how they overlap. The seats that were drawn at all are
     then filled with the stratum's lowest tickets. So the rows are filtered once, not once per draw.
     """
-    spark, kind = rows.sparkSession, dict(rows.dtypes)[stratum]
-    seats, chances = [], []
-    for value, count in collect_at_most(rows.groupBy(stratum).count(), MAX_STRATA, "strata"):
-        lots, taken = random.Random(seed), {}
-        for draw in range(1, draws + 1):
-            drawn = lots.sample(range(count), min(size, count))
-            seats.append((value, draw, [taken.setdefault(seat, len(taken) + 1) for seat in drawn]))
-        # Twelve standard deviations to spare: the chance that too few rows pass is below 1e-30.
-        chances.append((value, (math.sqrt(len(taken)) + 12) ** 2 / count))
-
-    chances = small_table(spark, chances, f"{stratum} {kind}, _chance double")
-    seats = small_table(spark, seats, f"{stratum} {kind}, draw int, position array<bigint>")
-    shortlist = rows.join(F.broadcast(chances), stratum).where(by_chance(key, F.col("_chance"), seed))
+
+    @F.arrow_udf("array<array<bigint>>")
+    def drawn_seats(counts: pa.Array) -> pa.Array:
+        def of_stratum(count: int) -> list[list[int]]:
+            lots, taken = random.Random(seed), {}
+            samples = (lots.sample(range(count), min(size, count)) for _ in range(draws))
+            return [[taken.setdefault(seat, len(taken) + 1) for seat in sample] for sample in samples]
+
+        return pa.concat_arrays([pa.array([of_stratum(count)]) for count in counts.to_pylist()])
+
+    sizes = materialize(rows.groupBy(stratum).count())
+    # Twelve standard deviations to spare: the chance that too few rows pass is below 1e-30.
+    passes = by_chance(key, (math.sqrt(draws * size) + 12) ** 2 / F.col("count"), seed)
+    shortlist = look_up(rows, sizes, stratum, key, MAX_BROADCAST_STRATA).where(passes).drop("count")
+    seats = (
+        sizes.repartition(math.ceil(sizes.count() * draws * size / _SEATS_PER_TASK) or 1)
+        .select(stratum, F.posexplode_outer(drawn_seats("count")))
+        .select(stratum, (F.col("pos") + 1).alias("draw"), F.explode("col").alias("position"))
+    )
     seated = with_position(shortlist, [ticket(key, seed), key], [stratum])
-    drawn = seated.join(F.broadcast(seats.withColumn("position", F.explode("position"))), [stratum, "position"])
-    return drawn.select("draw", *rows.columns)
+    return seated.join(seats, [stratum, "position"]).select("draw", *rows.columns)
+
+
+def chance_of_none(members: Column, drawn: Column, total: int, negligible: float = 1e-12) -> Column:
+    """The chance that so many different rows, drawn from ``total``, include none of the ``members``; 0 if negligible.
+
+    The hypergeometric product is symmetric in the two counts, so it runs over the smaller. A bound settles the cases
+    in which both are large without multiplying anything.
+    """
+    few, many = F.least(members, drawn), F.greatest(members, drawn)
+    product = F.aggregate(F.sequence(F.lit(0), few - 1), F.lit(1.0), lambda p, i: p * (total - many - i) / (total - i))
+    hopeless = (few + many > total) | (F.pow(1 - many / total, few) < negligible)
+    return F.when(few == 0, 1.0).when(hopeless, 0.0).when(product >= negligible, product).otherwise(0.0)
 
 
 def _bucket_counts(tickets: DataFrame, stratum: str, shift: int) -> dict[Hashable, dict[int, int]]:
     buckets = tickets.groupBy(stratum, F.shiftright("_ticket", shift)).count()
     counts = defaultdict(dict)
-    for value, bucket, count in collect_at_most(buckets, MAX_STRATA << _BITS_PER_PASS, "buckets of strata"):
+    for value, bucket, count in collect_at_most(buckets, MAX_HOLDOUT_STRATA << _BITS_PER_PASS, "strata buckets"):
         counts[value][bucket] = count
     return counts
 
