@@ -1,11 +1,11 @@
 """Class-balanced gradient boosting of symmetric trees, stopped early on validation AUC.
 
 MLlib's boosting can neither stop on AUC nor wait out a plateau, and it passes over the rows once for every level of
-every tree: 3,000 passes for 500 trees. Here trees grow as on an assembly line. Each pass starts a few, adds a level to
-all that are under way and sets the leaves of those that are fully grown, which takes about 130 passes in all.
+every tree: 3,000 passes for 500 trees. Here trees grow as on an assembly line. Each pass starts one, adds a level to
+all that are under way and sets the leaves of the one that is fully grown, which takes one pass per tree.
 
-A tree's splits thus rest on gradients that are some trees old. Its leaves allow for every earlier tree, also for
-those of the same pass. Every row counts in every pass, and only tables of sums leave the executors.
+A tree's splits thus rest on gradients that are up to ``depth`` trees old. Its leaves allow for every earlier tree.
+Every row and every category counts in every pass.
 """
 
 import logging
@@ -31,10 +31,13 @@ _CATEGORY_SMOOTHING = 10.0
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """The usual boosting parameters, and how trees share a pass.
+    """The usual boosting parameters, and what bounds the cost of a fit.
 
-    Only ``feature_share`` of the features, drawn anew each time, compete for a split, so that trees which grow side
-    by side differ. More ``trees_per_pass`` save passes at the price of splits chosen on older gradients.
+    A number is split at no more than ``borders`` of its quantiles. Beyond ``max_training_rows``, the jobs fit and
+    validate on a stratified sample of that size; they still score every row.
+
+    Two settings trade quality for time. More ``trees_per_pass`` save passes, at the price of splits chosen on older
+    gradients. Trees that grow side by side differ more if only a random ``feature_share`` competes for each split.
     """
 
     max_trees: int = 500
@@ -42,8 +45,10 @@ class BoostingSettings:
     learning_rate: float = 0.05
     patience: int = 30
     l2: float = 3.0
-    feature_share: float = 0.5
-    trees_per_pass: int = 4
+    borders: int = 254
+    max_training_rows: int = 5_000_000
+    feature_share: float = 1.0
+    trees_per_pass: int = 1
     seed: int = SEED
 
     def __post_init__(self):
@@ -51,10 +56,12 @@ class BoostingSettings:
             raise ValueError(f"the depth must be from 1 to {MAX_DEPTH} and the feature share above 0 and at most 1")
         if min(self.max_trees, self.learning_rate, self.patience, self.l2, self.trees_per_pass) <= 0:
             raise ValueError("the numbers of trees, the learning rate, the patience and l2 must be positive")
+        if min(self.borders, self.max_training_rows) <= 0:
+            raise ValueError("the numbers of borders and of training rows must be positive")
 
 
 class Iteration(NamedTuple):
-    """The model after ``iter`` + 1 trees. Losses are class-balanced; the AUC is read off 8,192 bins of margin."""
+    """The model after ``iter`` + 1 trees. Losses are class-balanced; the AUC is exact."""
 
     iter: int
     learn_logloss: float
@@ -69,15 +76,16 @@ def fit_trees(
 ) -> tuple[TreeModel, list[Iteration]]:
     """Fit on rows with a 0/1 ``label``; those flagged ``validation`` only decide when to stop.
 
-    Returns the model cut at its best iteration, and the history of all iterations.
+    Returns the model cut at its best iteration, and the history of all iterations. The validation rows' margins are
+    gathered after each tree, so the rows should be bounded, as by ``plans.preparation.fitting_rows``.
     """
     started, history, best = time.monotonic(), [], 0
-    with BoostingRows(rows, features) as data:
-        for number, (losses, scores) in enumerate(_Grower(data, settings).measured_trees()):
+    with BoostingRows(rows, features, settings.borders) as data:
+        for number, (losses, margins) in enumerate(_Grower(data, settings).measured_trees()):
             learn_loss, eval_loss = (losses / data.sizes.clip(1)).mean(axis=1).tolist()
             passed = int(1000 * (time.monotonic() - started))
             remaining = passed * (settings.max_trees - number - 1) // (number + 1)
-            history.append(Iteration(number, learn_loss, _binned_auc(*scores), eval_loss, passed, remaining))
+            history.append(Iteration(number, learn_loss, _auc(*margins), eval_loss, passed, remaining))
             log.debug("%s", history[-1])
             if history[-1].eval_auc > history[best].eval_auc:
                 best = number
@@ -98,14 +106,14 @@ class _Grower:
         self.growing: dict[int, list[Cut]] = {}
         self.lots = random.Random(settings.seed)
 
-    def measured_trees(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Add trees to the rows for as long as they are asked for, and yield the losses and scores after each."""
+    def measured_trees(self) -> Iterator[tuple[np.ndarray, Sequence[np.ndarray]]]:
+        """Add trees to the rows for as long as they are asked for, and yield the losses and margins after each."""
         while True:
             trees = [*self.growing.values(), *([] for _ in range(self.settings.trees_per_pass))]
             self.growing = dict(enumerate(trees, len(self.names)))
             leaf_probes, split_probes = self._probes()
-            losses, scores, *tables = self.data.sums(trees, leaf_probes + split_probes)
-            yield from zip(losses, scores)
+            (losses, *tables), margins = self.data.sums(trees, leaf_probes + split_probes)
+            yield from zip(losses, zip(*margins))
             for [tree], earlier in leaf_probes:
                 self._finish(tree, [tables.pop(0) for _ in earlier])
             for team, features in split_probes:
@@ -143,9 +151,9 @@ class _Grower:
         Hessian times their own leaf.
         """
         *overlaps, own = (table / RESOLUTION for table in tables)
-        gradient, hessian = own.sum(0).T
+        gradient, hessian = own.real.sum(0), own.imag.sum(0)
         for overlap, (_, leaves) in zip(reversed(overlaps), reversed(self.data.steps)):
-            gradient += (overlap[..., 1] * leaves[:, None]).sum(0)
+            gradient += (overlap.imag * leaves[:, None]).sum(0)
         step = -self.settings.learning_rate * gradient / (hessian + self.settings.l2)
         self.data.steps.append((self.growing.pop(tree), step))
 
@@ -158,19 +166,21 @@ def _best_bins(table: np.ndarray, unordered: bool, l2: float) -> tuple[float, np
     sums = table / RESOLUTION
     total, order = sums.sum(0), np.arange(len(sums))
     if unordered:
-        excess = sums[..., 0] - sums[..., 1] * total[:, 0] / (total[:, 1] + l2)
-        order = np.argsort(excess.sum(1) / (sums[..., 1].sum(1) + _CATEGORY_SMOOTHING), kind="stable")
+        excess = sums.real - sums.imag * total.real / (total.imag + l2)
+        order = np.argsort(excess.sum(1) / (sums.imag.sum(1) + _CATEGORY_SMOOTHING), kind="stable")
     below = sums[order].cumsum(0)
-    merits = sum((side[..., 0] ** 2 / (side[..., 1] + l2)).sum(1) for side in (below, total - below))
+    merits = sum((side.real**2 / (side.imag + l2)).sum(1) for side in (below, total - below))
     last_below = int(merits.argmax())
     holds = np.zeros(len(sums), bool)
     holds[order[last_below + 1 :]] = True
     return float(merits[last_below]), holds ^ holds[0]
 
 
-def _binned_auc(negatives: np.ndarray, positives: np.ndarray) -> float:
-    pairs = float(negatives.sum()) * float(positives.sum())
-    return float((positives * (negatives.cumsum() - negatives / 2)).sum()) / pairs if pairs else 0.5
+def _auc(negatives: np.ndarray, positives: np.ndarray) -> float:
+    """The share of pairs in which the positive has the higher margin, ties counting half; 0.5 without pairs."""
+    negatives, positives = np.sort(negatives), np.sort(positives)
+    doubled = sum(int(negatives.searchsorted(positives, side).sum()) for side in ("left", "right"))
+    return doubled / (2 * len(negatives) * len(positives)) if len(negatives) and len(positives) else 0.5
 
 
 def _stored_tree(tree_id: int, step: Step, data: BoostingRows) -> Tree:

@@ -1,12 +1,11 @@
 """The part of boosting that runs inside tasks: packing rows into blocks of bin numbers, and summing over them.
 
-A block has ``codes`` (for each feature, one byte per row), ``label``, ``validation`` and the rows' ``margin``.
-A *cut* is (feature number, 256 bytes that say for which bins it holds); a *step* is a tree as (cuts, leaves).
+A block has ``codes`` (each feature's bin numbers), ``label``, ``validation`` and the rows' ``margin``.
+A *cut* is (feature number, a byte per bin that says whether it holds); a *step* is a tree as (cuts, leaves).
 An *axis* sorts rows into numbered cells: the bins of a feature or, numbered after the features, the nodes of a
 tree. A *probe* asks for tables over some shared axes and each of several others.
 """
 
-import math
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched
 from types import SimpleNamespace as Block
@@ -23,10 +22,10 @@ ship_with_tasks(__name__)
 Cut = tuple[int, bytes]
 Step = tuple[Sequence[Cut], np.ndarray]
 Probe = tuple[Sequence[int], Sequence[int]]
+Answer = tuple[list[np.ndarray], list[np.ndarray]]
 
 PACKED_SCHEMA = "codes array<binary>, label binary, validation boolean"
 BATCHES_PER_BLOCK = 4
-SCORE_BINS = 1 << 13
 
 # Gradients are whole multiples of 1 / RESOLUTION. Their sums are exact, so row order cannot change the model.
 RESOLUTION = 1 << 20
@@ -35,12 +34,11 @@ RESOLUTION = 1 << 20
 class Questions(NamedTuple):
     """What one pass is to find out.
 
-    Each ``fresh`` step is applied and measured in turn, with margins binned within ±``reach``. The ``probes`` are then
-    answered over axes of the given ``widths``, which end with those of the ``trees``, with rows weighted by class.
+    Each ``fresh`` step is applied and measured in turn. The ``probes`` are then answered over axes of the given
+    ``widths``, which end with those of the ``trees``, with rows weighted by class.
     """
 
     fresh: Sequence[Step]
-    reach: float
     trees: Sequence[Sequence[Cut]]
     widths: Sequence[int]
     probes: Sequence[Probe]
@@ -61,7 +59,8 @@ def pack(batches: Iterable[pa.RecordBatch], marks: dict[str, list]) -> Iterator[
 
 def unpack(codes: Sequence[bytes], label: bytes, validation: bool) -> Block:
     """A packed row as a block to which no tree has been applied."""
-    return Block(codes=list(map(bytes, codes)), label=np.frombuffer(label, bool), validation=validation, margin=0.0)
+    columns = [np.frombuffer(column, f"u{len(column) // len(label)}") for column in codes]
+    return Block(codes=columns, label=np.frombuffer(label, bool), validation=validation, margin=0.0)
 
 
 def advanced(block: Block, steps: Sequence[Step]) -> Block:
@@ -72,69 +71,71 @@ def advanced(block: Block, steps: Sequence[Step]) -> Block:
     return Block(**{**vars(block), "margin": margin})
 
 
-def answer(blocks: Iterable[Block], questions: Questions) -> Iterator[list[np.ndarray]]:
-    """A partition's sums, as one list of arrays.
+def answer(blocks: Iterable[Block], questions: Questions) -> Iterator[Answer]:
+    """A partition's sums, and for each label the margins of its validation rows by (fresh step, row).
 
-    They are the log loss by (fresh step, validation, label), the validation rows by (fresh step, label, bin of margin)
-    and then, for each probe and each of its other axes, the gradient and Hessian by (other axis, shared axes).
+    The sums are the log loss by (fresh step, validation, label) and then, for each probe and each of its other axes,
+    gradient + i × Hessian by (other axis, shared axes).
     """
     losses = np.zeros((len(questions.fresh), 2, 2))
-    scores = np.zeros((len(questions.fresh), 2, SCORE_BINS), np.int64)
+    margins = [[np.zeros((len(questions.fresh), 0))] for _ in range(2)]
     tables = [
         [np.zeros([questions.widths[axis] for axis in (other, *shared)], complex) for other in others]
         for shared, others in questions.probes
     ]
     for block in blocks:
-        for step, loss, score in zip(questions.fresh, losses, scores):
+        stages = np.zeros((len(questions.fresh), len(block.label)))
+        for step, loss, stage in zip(questions.fresh, losses, stages):
             block = advanced(block, [step])
-            _measure(block, questions.reach, loss, score)
-        if not block.validation:
+            stage[:] = block.margin
+            row_losses = block.margin * ~block.label - np.log(_probability(block))
+            loss[int(block.validation)] += np.bincount(block.label, row_losses, 2)
+        if block.validation:
+            for label, parts in enumerate(margins):
+                parts.append(stages[:, block.label == label])
+        else:
             _tabulate(block, questions, tables)
-    sums = [np.stack([table.real, table.imag], -1).astype(np.int64) for of_probe in tables for table in of_probe]
-    yield [losses, scores, *sums]
+    yield [losses, *(table for of_probe in tables for table in of_probe)], list(map(np.hstack, margins))
 
 
-def added(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> list[np.ndarray]:
-    """The sums of two partitions together."""
-    return [a + b for a, b in zip(left, right)]
+def added(left: Answer, right: Answer) -> Answer:
+    """The answers of two partitions together."""
+    return [a + b for a, b in zip(left[0], right[0])], list(map(np.hstack, zip(left[1], right[1])))
 
 
 def _probability(block: Block) -> np.ndarray:
     return 1 / (1 + np.exp(-block.margin.clip(-500, 500)))
 
 
-def _measure(block: Block, reach: float, loss: np.ndarray, score: np.ndarray) -> None:
-    row_losses = block.margin * ~block.label - np.log(_probability(block))
-    loss[int(block.validation)] += np.bincount(block.label, row_losses, 2)
-    if block.validation:
-        place = ((block.margin / reach + 1) * (SCORE_BINS / 2)).astype(np.intp).clip(0, SCORE_BINS - 1)
-        np.add.at(score.reshape(-1), place + SCORE_BINS * block.label, 1)
-
-
 def _tabulate(block: Block, questions: Questions, tables: list[list[np.ndarray]]) -> None:
     p, weight = _probability(block), np.take(questions.class_weights, block.label) * RESOLUTION
     # As one complex number, a row's gradient and Hessian are added to their cell in a single step.
     derivatives = np.rint(weight * (p - block.label)) + 1j * np.rint(weight * p * (1 - p))
-    axes = [np.frombuffer(codes, np.uint8) for codes in block.codes]
-    axes += [_node_numbers(block, cuts) for cuts in questions.trees]
+    axes = [*block.codes, *(_node_numbers(block, cuts) for cuts in questions.trees)]
     for (shared, others), of_probe in zip(questions.probes, tables):
         cells = np.zeros(len(p), np.uint16)
         for axis in shared:
             cells = cells * questions.widths[axis] + axes[axis]
-        stride = np.uint16(math.prod(questions.widths[axis] for axis in shared))
         for other, table in zip(others, of_probe):
+            stride = np.min_scalar_type(table.size).type(table[0].size)
             np.add.at(table.reshape(-1), (axes[other] * stride + cells).astype(np.intp), derivatives)
 
 
 def _node_numbers(block: Block, cuts: Sequence[Cut]) -> np.ndarray:
     nodes = np.zeros(len(block.label), np.uint8)
     for index, holds in reversed(cuts):
+        codes = block.codes[index]
         nodes += nodes
-        nodes += np.frombuffer(block.codes[index].translate(holds), np.uint8)
+        if codes.itemsize == 1:
+            nodes += np.frombuffer(codes.tobytes().translate(holds), np.uint8)
+        else:
+            nodes += np.frombuffer(holds, np.uint8).take(codes)
     return nodes
 
 
 def _bin_numbers(column: pa.ChunkedArray, marks: list) -> np.ndarray:
     if column.type in (pa.string(), pa.large_string()):
-        return (pc.index_in(column, pa.array(marks, column.type)).fill_null(-1).to_numpy() + 1).astype(np.uint8)
-    return np.searchsorted(marks, column.cast(pa.float64()).fill_null(-np.inf).to_numpy()).astype(np.uint8)
+        bins = pc.index_in(column, pa.array(marks, column.type)).fill_null(-1).to_numpy() + 1
+    else:
+        bins = np.searchsorted(marks, column.cast(pa.float64()).fill_null(-np.inf).to_numpy())
+    return bins.astype(np.min_scalar_type(len(marks)))

@@ -1,4 +1,4 @@
-"""Training rows for boosting, binned to one byte per feature and kept on the executors."""
+"""Training rows for boosting, binned and kept on the executors."""
 
 import math
 from collections.abc import Sequence
@@ -13,20 +13,15 @@ from pyspark.sql import DataFrame
 from callyield.models import boosting_blocks as blocks
 from callyield.operators.distributions import cumulative_counts, number_cells
 from callyield.operators.frames import melt, model_inputs, text_and_number_columns
-from callyield.operators.ranking import top_per_group
-from callyield.sources.outputs import side_by_side
+from callyield.session import side_by_side
 
-NUMBER_BINS = 64
-TEXT_BINS = 256
-MIN_ROWS_PER_TASK = 8_000
+MIN_ROWS_PER_TASK = 40_000
 
 # Margins are cached anew every so many trees. Now and then that starts over from the packed rows, which keeps the
 # lineage short: what a lost executor held is rebuilt from the input in a few steps, and nothing needs to be written.
 TREES_PER_CACHE = 16
 CACHES_PER_RESTART = 6
 
-# Log-odds beyond this are too near certainty to be worth telling apart when the validation rows are binned.
-_MAX_REACH = 12.0
 _MERGES_PER_TASK = 32
 
 
@@ -36,15 +31,15 @@ class BoostingRows:
     This is the one use of RDDs: many short passes would otherwise spend their time on query planning.
     """
 
-    def __init__(self, rows: DataFrame, features: Sequence[str]):
+    def __init__(self, rows: DataFrame, features: Sequence[str], max_borders: int):
         rows = rows.select(*model_inputs(rows, features), "label", "validation")
         self.text, numbers = text_and_number_columns(rows, features)
         fitting = rows.where("NOT validation")
         sizes, categories, borders = side_by_side(
             rows.sparkSession,
             rows.groupBy("validation", "label").count().collect,
-            lambda: _common_categories(fitting, self.text),
-            lambda: _borders(fitting, numbers),
+            lambda: _categories(fitting, self.text),
+            lambda: _borders(fitting, numbers, max_borders),
         )
         self.sizes = np.zeros((2, 2), np.int64)
         for validation, label, count in sizes:
@@ -64,14 +59,13 @@ class BoostingRows:
         for cache in self._cached:
             cache.unpersist()
 
-    def sums(self, trees: Sequence[Sequence[blocks.Cut]], probes: Sequence[blocks.Probe]) -> list[np.ndarray]:
+    def sums(self, trees: Sequence[Sequence[blocks.Cut]], probes: Sequence[blocks.Probe]) -> blocks.Answer:
         """One pass over all rows, which also measures the ``steps`` added since the last; see ``blocks.answer``."""
         if self._measured_steps - self._cached_steps >= TREES_PER_CACHE:
             self._cache_margins()
         catch_up = partial(blocks.advanced, steps=self.steps[self._cached_steps : self._measured_steps])
         questions = blocks.Questions(
             fresh=self.steps[self._measured_steps :],
-            reach=min(sum(np.abs(leaves).max() for _, leaves in self.steps) or 1.0, _MAX_REACH),
             trees=trees,
             widths=[len(marks) + 1 for marks in self.marks.values()] + [1 << len(cuts) for cuts in trees],
             probes=probes,
@@ -93,21 +87,17 @@ class BoostingRows:
         self._cached_steps = self._measured_steps
 
 
-def _common_categories(rows: DataFrame, columns: Sequence[str]) -> list[tuple[str, str]]:
-    """The categories that get a bin of their own. Any rarer ones share bin 0 with those unseen in training."""
-    if not columns:
-        return []
-    counts = melt(rows, columns, "feature").groupBy("feature", "value").count()
-    common = top_per_group(counts, ["feature"], [counts["count"].desc(), "value"], TEXT_BINS - 1)
-    return common.select("feature", "value").collect()
+def _categories(rows: DataFrame, columns: Sequence[str]) -> list[tuple[str, str]]:
+    """All categories, each of which gets a bin of its own. Bin 0 is for those unseen in training."""
+    return melt(rows, columns, "feature").distinct().collect() if columns else []
 
 
-def _borders(rows: DataFrame, columns: Sequence[str]) -> list[tuple[str, float]]:
+def _borders(rows: DataFrame, columns: Sequence[str], bins: int) -> list[tuple[str, float]]:
     """The values that end each column's equally filled bins. They are exact, and so the same in every run."""
     if not columns:
         return []
     counts = cumulative_counts(number_cells(rows, columns), "value", ["feature"])
-    ends_a_bin = f"{NUMBER_BINS} * up_to DIV up_to_total > {NUMBER_BINS} * (up_to - count) DIV up_to_total"
+    ends_a_bin = f"{bins} * up_to DIV up_to_total > {bins} * (up_to - count) DIV up_to_total"
     return counts.where(ends_a_bin).select("feature", "value").collect()
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from callyield.functions.decisions import sigmoid
 from callyield.functions.values import is_present, number_sql
-from callyield.operators.encoding import Codebook, Standardizer, balancing_weights
+from callyield.operators.encoding import Codebook, Standardizer, summarise_inputs
 from callyield.operators.frames import (
     collect_at_most,
     present_numbers_sql,
@@ -22,7 +22,6 @@ from callyield.operators.frames import (
 from callyield.sources.tables import SCHEMAS
 
 MAX_TERMS = 1_000
-MAX_CATEGORIES = 1_000_000
 MAX_ITERATIONS = 1_000
 TOLERANCE = 1e-10
 
@@ -43,16 +42,20 @@ class Term(NamedTuple):
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """Terms, and the ordered features that they may use. A term on any other, or lacking a number, adds nothing."""
+    """Terms, and the ordered features that they may use. A term on any other, or lacking a number, adds nothing.
+
+    Categories that are too many to list in their term are in the table ``codes``, as in a ``Codebook``.
+    """
 
     terms: Sequence[Term]
     features: Sequence[str]
+    codes: DataFrame | None = None
 
     @classmethod
-    def from_table(cls, table: DataFrame, features: Sequence[str]) -> Self:
+    def from_table(cls, table: DataFrame, features: Sequence[str], codes: DataFrame | None = None) -> Self:
         """Load a stored model."""
         rows = collect_at_most(table.select(*Term._fields), MAX_TERMS, "terms")
-        return cls(sorted((Term(*row) for row in rows), key=lambda term: term.term_id), features)
+        return cls(sorted((Term(*row) for row in rows), key=lambda term: term.term_id), features, codes)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The model, with its encoding and scaling, as it is stored."""
@@ -65,10 +68,13 @@ class LogisticModel:
         require_columns(rows, used)
         text, numbers = text_and_number_columns(rows, used)
         present = present_numbers_sql(rows, numbers)
-        lists = {key: term.categories or [] for key, term in terms.items() if term.feature in text}
+        unlisted = {term.feature for term in terms.values() if term.feature in text and term.categories is None}
+        tabled = sorted(unlisted) if self.codes is not None else []
+        lists = {key: term.categories or [] for key, term in terms.items() if term.feature in set(text) - set(tabled)}
+        inputs = present | {feature: f"{feature}_code" for feature in tabled}
 
         def contribution(key: str, term: Term) -> str:
-            x = f"{key}_code" if key in lists else present[term.feature]
+            x = f"{key}_code" if key in lists else inputs[term.feature]
             weight, center, spread = map(number_sql, (term.weight, term.center, term.spread))
             return f"coalesce({weight} * ({x} - {center}) / {spread}, 0D)"
 
@@ -76,6 +82,8 @@ class LogisticModel:
         margin = F.expr(" + ".join([number_sql(intercept), *map(contribution, terms, terms.values())]))
         texts = rows.withColumns({key: F.col(terms[key].feature) for key in lists})
         coded = Codebook.of_lists(rows.sparkSession, lists).encode(texts)
+        if tabled:
+            coded = Codebook(self.codes, tabled, {}).encode(coded)
         return coded.select(*rows.columns, sigmoid(margin).alias(name))
 
     def _counts(self, term: Term) -> bool:
@@ -88,29 +96,30 @@ def fit_logistic(
     features: Sequence[str],
     balanced: bool = True,
     inverse_penalty: float = 1.0,
-    standardizer: Standardizer | None = None,
+    summary: DataFrame | None = None,
 ) -> LogisticModel:
     """Fit on rows with a 0/1 ``label``, using MLlib's distributed L-BFGS.
 
     It minimises ``inverse_penalty`` × the summed log loss + half the squared coefficients. MLlib averages the loss
     instead, so its penalty is divided by the total weight. With fewer than two classes there is nothing to learn,
-    and every probability is 0.5.
+    and every probability is 0.5. Several fits may share the ``summary`` of the features and the label.
     """
-    classes = {row.label: row for row in balancing_weights(rows, "label").collect()}
-    if len(classes) < 2:
+    summary = summarise_inputs(rows, [*features, "label"]) if summary is None else summary
+    labels = summary.where("feature = 'label'").first()
+    if labels is None or labels.low == labels.high:
         return LogisticModel([], features)
-    standardizer = standardizer or Standardizer.learn(rows, features)
+    standardizer = Standardizer.from_summary(summary, *text_and_number_columns(rows, features))
     codebook = standardizer.codebook
-    categories = {name: codebook.categories(name, MAX_CATEGORIES) for name in codebook.columns}
+    categories = {name: sorted(codes, key=codes.get) for name, codes in codebook.inline.items()}
 
-    weight = F.when(F.col("label") == 1, classes[1].mean_one).otherwise(classes[0].mean_one) if balanced else F.lit(1.0)
+    weight = 0.5 / F.when(F.col("label") == 1, labels.mean).otherwise(1 - labels.mean) if balanced else F.lit(1.0)
     examples = standardizer.standardize(rows).select(
         "label", weight.alias("weight"), array_to_vector("features").alias("features")
     )
     fitted = LogisticRegression(
         weightCol="weight",
         family="binomial",
-        regParam=1 / (inverse_penalty * (classes[0].rows + classes[1].rows)),
+        regParam=1 / (inverse_penalty * labels["count"]),
         standardization=False,
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
@@ -120,4 +129,6 @@ def fit_logistic(
         Term(term_id, name, categories.get(name), *scale, float(coefficient))
         for term_id, ((name, scale), coefficient) in enumerate(zip(standardizer.scales.items(), fitted.coefficients), 1)
     ]
-    return LogisticModel([*terms, Term(len(terms) + 1, None, None, None, None, fitted.intercept)], features)
+    intercept = Term(len(terms) + 1, None, None, None, None, fitted.intercept)
+    all_listed = len(categories) == len(codebook.columns)
+    return LogisticModel([*terms, intercept], features, None if all_listed else codebook.table)

@@ -1,15 +1,20 @@
-"""Saving and loading models. A model folder holds ``model_trees``, ``model_terms`` and ``model_features``."""
+"""Saving and loading models.
+
+A model folder holds ``model_trees`` or ``model_terms`` or both. It may add ``model_features``, a decision threshold as
+``model_threshold``, the baseline's long category lists as ``model_codes``, and the ``split`` that it was trained on.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from callyield.features import FEATURES
+from callyield.functions.decisions import THRESHOLD
 from callyield.models.logistic import LogisticModel
 from callyield.models.trees import TreeModel
-from callyield.operators.frames import small_table
+from callyield.operators.frames import no_rows, small_table
 from callyield.sources.outputs import OutputFolder
-from callyield.sources.tables import read_table
+from callyield.sources.tables import has_table, read_table
 
 
 def save_features(folder: OutputFolder, features: Sequence[str]) -> None:
@@ -20,7 +25,42 @@ def save_features(folder: OutputFolder, features: Sequence[str]) -> None:
 
 def save_model(folder: OutputFolder, model: TreeModel | LogisticModel) -> None:
     """Store a model. The two models of one folder share its feature list."""
-    folder.publish_small("model_trees" if isinstance(model, TreeModel) else "model_terms", model.to_table(folder.spark))
+    if isinstance(model, LogisticModel):
+        if model.codes is not None:
+            folder.publish("model_codes", model.codes)
+        folder.publish_small("model_terms", model.to_table(folder.spark))
+        return
+    if model.threshold != THRESHOLD or folder.has("model_threshold"):
+        save_threshold(folder, model.threshold)
+    folder.publish_small("model_trees", model.to_table(folder.spark))
+
+
+def save_threshold(folder: OutputFolder, threshold: float) -> None:
+    """Store the probability from which the main model says yes."""
+    folder.publish_small("model_threshold", small_table(folder.spark, [(threshold,)], "threshold double"))
+
+
+def save_split(folder: OutputFolder, examples: DataFrame) -> None:
+    """Store which contacts the folder's models were trained on and which were held out to test them."""
+    folder.publish("split", examples.select("contact_id", "label", "split"))
+
+
+def copy_trees(source: OutputFolder, target: OutputFolder, threshold: float | None = None) -> None:
+    """Give another folder the main model with its features and split, and with that threshold if one is given."""
+    model = load_trees(source.spark, source.location, threshold)
+    if source.has("split") or target.has("split"):
+        unknown = no_rows(source.spark, "contact_id bigint, label int, split string")
+        save_split(target, source.read("split") if source.has("split") else unknown)
+    save_features(target, model.features)
+    save_model(target, model)
+
+
+def saved_models(spark: SparkSession, model_dir: str) -> list[str]:
+    """Which of 'logistic' and 'trees' the folder holds. One that holds neither is refused."""
+    tables = {"logistic": "model_terms", "trees": "model_trees"}
+    if not (names := [name for name in tables if has_table(spark, model_dir, tables[name])]):
+        raise FileNotFoundError(f"no saved model in {model_dir}")
+    return names
 
 
 def load_features(spark: SparkSession, model_dir: str) -> Sequence[str]:
@@ -31,11 +71,16 @@ def load_features(spark: SparkSession, model_dir: str) -> Sequence[str]:
     return [row.feature for row in sorted(folder.read("model_features").collect())]
 
 
-def load_trees(spark: SparkSession, model_dir: str) -> TreeModel:
-    """The main model."""
-    return TreeModel.from_table(read_table(spark, model_dir, "model_trees"), load_features(spark, model_dir))
+def load_trees(spark: SparkSession, model_dir: str, threshold: float | None = None) -> TreeModel:
+    """The main model, with the given threshold, or else its stored one, or else 0.5."""
+    if threshold is None:
+        folder = OutputFolder(spark, model_dir)
+        threshold = folder.read("model_threshold").first().threshold if folder.has("model_threshold") else THRESHOLD
+    return TreeModel.from_table(read_table(spark, model_dir, "model_trees"), load_features(spark, model_dir), threshold)
 
 
 def load_logistic(spark: SparkSession, model_dir: str) -> LogisticModel:
     """The baseline model."""
-    return LogisticModel.from_table(read_table(spark, model_dir, "model_terms"), load_features(spark, model_dir))
+    folder = OutputFolder(spark, model_dir)
+    codes = folder.read("model_codes") if folder.has("model_codes") else None
+    return LogisticModel.from_table(read_table(spark, model_dir, "model_terms"), load_features(spark, model_dir), codes)

@@ -75,6 +75,24 @@ def count_leaves(batches: Iterable[pa.RecordBatch], trees: Sequence[Tree]) -> It
     yield pa.record_batch({"slot": np.arange(len(rows)), "rows": rows})
 
 
+def score_and_count(batches: Iterable[pa.RecordBatch], trees: Sequence[Tree]) -> Iterator[pa.RecordBatch]:
+    """Each row's ``_kept`` columns and ``margin``, and then one row that has only the partition's leaf ``counts``."""
+    counts, schema = [np.zeros(len(tree.leaves), np.int64) for tree in trees], None
+    for records in batches:
+        batch = Batch({name: records[name] for name in records.schema.names[1:]}, records.num_rows)
+        margins = np.zeros(batch.size)
+        for tree, count in zip(trees, counts):
+            leaves = batch.leaf_numbers(tree).astype(np.intp)
+            margins += tree.leaves.take(leaves)
+            count += np.bincount(leaves, minlength=len(count))
+        nothing = pa.nulls(batch.size, pa.list_(pa.int64()))
+        scored = pa.record_batch({"_kept": records["_kept"], "margin": margins, "counts": nothing})
+        schema = scored.schema
+        yield scored
+    if schema:
+        yield pa.RecordBatch.from_pylist([{"counts": [rows for count in counts for rows in count.tolist()]}], schema)
+
+
 def sum_stages(batches: Iterable[pa.RecordBatch], trees: Sequence[Tree]) -> Iterator[pa.RecordBatch]:
     """A partition's summed log loss and confusion counts after each tree."""
     loss, cells = np.zeros(len(trees)), np.zeros((4, len(trees)), np.int64)

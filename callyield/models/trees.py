@@ -14,11 +14,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from callyield.functions.decisions import sigmoid
+from callyield.functions.decisions import THRESHOLD, sigmoid
 from callyield.functions.measures import COUNTS, case_count, measures
 from callyield.functions.values import is_present
-from callyield.models.tree_batches import Batch, Split, Tree, count_leaves, sum_stages
+from callyield.models.shapley import leaf_contributions
+from callyield.models.tree_batches import Batch, Split, Tree, count_leaves, score_and_count, sum_stages
 from callyield.operators.frames import collect_at_most, model_inputs, small_table
+from callyield.scratch import materialize
 from callyield.sources.tables import SCHEMAS
 
 MAX_TREES = 20_000
@@ -29,16 +31,24 @@ _STAGE_SCHEMA = "trees int, tree_id bigint, loss double, tp bigint, fp bigint, f
 
 @dataclass(frozen=True)
 class TreeModel:
-    """Trees in boosting order, and the ordered features that they may use. A split on any other never holds."""
+    """Trees in boosting order, and the ordered features that they may use. A split on any other never holds.
+
+    The decision is yes from a probability of ``threshold`` up.
+    """
 
     trees: Sequence[Tree]
     features: Sequence[str]
+    threshold: float = THRESHOLD
+
+    def __post_init__(self):
+        if not 0 <= self.threshold <= 1:
+            raise ValueError("the threshold must be from 0 to 1")
 
     @classmethod
-    def from_table(cls, table: DataFrame, features: Sequence[str]) -> Self:
+    def from_table(cls, table: DataFrame, features: Sequence[str], threshold: float = THRESHOLD) -> Self:
         """Load a stored model."""
         rows = sorted(collect_at_most(table, MAX_TREES, "trees"), key=lambda row: row.tree_id)
-        return cls([_read_tree(row) for row in rows], features)
+        return cls([_read_tree(row) for row in rows], features, threshold)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The model as it is stored."""
@@ -78,13 +88,53 @@ class TreeModel:
 
         return rows.withColumn("probabilities", tree_probabilities(*self._arguments(rows)))
 
-    def importances(self, rows: DataFrame) -> dict[str, float]:
-        """How much each feature's splits change the predictions for these rows, in shares that sum to 100.
+    def score_and_count(self, rows: DataFrame, keep: Sequence[str], name: str) -> tuple[DataFrame, list[np.ndarray]]:
+        """The columns to keep with each row's probability, stored, and the rows' ``leaf_counts``, from one pass."""
+        kept = F.struct(*keep).alias("_kept")
+        schema = f"_kept {rows.select(kept).dtypes[0][1]}, margin double, counts array<bigint>"
+        inputs = rows.select(kept, *model_inputs(rows, self.used_features))
+        stored = materialize(inputs.mapInArrow(partial(score_and_count, trees=self.trees), schema))
+        scored = stored.where("counts IS NULL").select("_kept.*", sigmoid("margin").alias(name))
+        return scored, self._summed(stored.select(F.posexplode("counts").alias("slot", "rows")))
+
+    def explain(self, rows: DataFrame, leaf_counts: Sequence[np.ndarray]) -> DataFrame:
+        """Add the log-odds ``score``, its mean ``baseline`` in the counted rows, and the features' ``contributions``.
+
+        These are the exact Shapley values of giving the counted rows this row's values, feature by feature. They depend
+        only on the leaf that the row reaches in each tree, so they are worked out once per leaf and then looked up.
+        """
+        trees, used, places = self.trees, self.used_features, {name: at for at, name in enumerate(self.features)}
+        shares = [counts / max(counts.sum(), 1) for counts in leaf_counts]
+        tables = [leaf_contributions(tree, share, self.features) for tree, share in zip(trees, shares)]
+
+        @F.arrow_udf("struct<score: double, contributions: array<double>>")
+        def tree_contributions(anchor: pa.Array, *columns: pa.Array) -> pa.Array:
+            batch = Batch(dict(zip(used, columns)), len(anchor))
+            scores, totals = np.zeros(batch.size), np.zeros((len(places), batch.size))
+            for tree, table in zip(trees, tables):
+                leaves = batch.leaf_numbers(tree).astype(np.intp)
+                scores += tree.leaves.take(leaves)
+                for feature, values in table.items():
+                    totals[places[feature]] += values.take(leaves)
+            listed = pa.ListArray.from_arrays(np.arange(batch.size + 1) * len(places), totals.T.ravel())
+            return pa.StructArray.from_arrays([pa.array(scores), listed], ["score", "contributions"])
+
+        baseline = F.lit(float(sum(tree.leaves @ share for tree, share in zip(trees, shares)))).alias("baseline")
+        explained = rows.withColumn("_explained", tree_contributions(*self._arguments(rows)))
+        return explained.select(*rows.columns, baseline, "_explained.*")
+
+    def leaf_counts(self, rows: DataFrame) -> list[np.ndarray]:
+        """For each tree, how many of the rows reach each of its leaves."""
+        inputs = rows.select(*self._arguments(rows))
+        return self._summed(inputs.mapInArrow(partial(count_leaves, trees=self.trees), "slot bigint, rows bigint"))
+
+    def importances(self, leaf_counts: Sequence[np.ndarray]) -> dict[str, float]:
+        """How much each feature's splits change the predictions for the counted rows, in shares that sum to 100.
 
         A split is credited with the squared difference between each two leaves that it parts, by their sizes.
         """
         gains = dict.fromkeys(self.features, 0.0)
-        for tree, counts in zip(self.trees, self._leaf_counts(rows)):
+        for tree, counts in zip(self.trees, leaf_counts):
             for level, split in enumerate(tree.splits):
                 c1, c2 = counts.reshape(-1, 2, 1 << level).swapaxes(0, 1)
                 v1, v2 = tree.leaves.reshape(-1, 2, 1 << level).swapaxes(0, 1)
@@ -93,9 +143,10 @@ class TreeModel:
         total = sum(gains.values())
         return {name: 100 * gain / total if total else 0.0 for name, gain in gains.items()}
 
-    def top_features(self, rows: DataFrame, size: int = 15) -> DataFrame:
+    def top_features(self, rows: DataFrame, size: int = 15, leaf_counts: Sequence[np.ndarray] = ()) -> DataFrame:
         """The most important features as (position, feature, importance); ties stay in feature order."""
-        ranked = sorted(self.importances(rows).items(), key=lambda item: -item[1])[:size]
+        importances = self.importances(leaf_counts or self.leaf_counts(rows))
+        ranked = sorted(importances.items(), key=lambda item: -item[1])[:size]
         listed = [(position, *item) for position, item in enumerate(ranked, 1)]
         return small_table(rows.sparkSession, listed, "position int, feature string, importance double")
 
@@ -113,12 +164,10 @@ class TreeModel:
         """The used features after a constant, which gives the batch its length even if no feature is used."""
         return [F.lit(0).cast("byte").alias("_anchor"), *model_inputs(rows, self.used_features)]
 
-    def _leaf_counts(self, rows: DataFrame) -> list[np.ndarray]:
+    def _summed(self, parts: DataFrame) -> list[np.ndarray]:
         if not self.trees:
             return []
         ends = np.cumsum([len(tree.leaves) for tree in self.trees])
-        inputs = rows.select(*self._arguments(rows))
-        parts = inputs.mapInArrow(partial(count_leaves, trees=self.trees), "slot bigint, rows bigint")
         counts = np.zeros(ends[-1])
         for slot, count in parts.where("rows > 0").groupBy("slot").sum("rows").collect():
             counts[slot] = count
