@@ -76,13 +76,13 @@ def fill(template: str, **values: Column) -> Column:
     return F.concat(*parts)
 
 
-def top_factors(probability: Column | str = "probability") -> Column:
+def top_factors(probability: Column | str = "probability", threshold: float = THRESHOLD) -> Column:
     """Up to three reasons for the row's score; never empty."""
     factors = _applying({name: fill(text) for name, text in FACTOR_TEXTS.items()})
     any_applies = F.greatest(*map(signal, FACTOR_TEXTS))
     return (
         F.when(any_applies, F.slice(factors, 1, MAX_FACTORS))
-        .when(column(probability) > THRESHOLD, F.lit(LIKELY_FALLBACK))
+        .when(column(probability) > threshold, F.lit(LIKELY_FALLBACK))
         .otherwise(F.lit(UNLIKELY_FALLBACK))
         .alias("top_factors")
     )
@@ -96,9 +96,11 @@ def signs() -> Column:
     })
 
 
-def rule_texts(probability: Column | str = "probability", factors: Column | str = "top_factors") -> list[Column]:
+def rule_texts(
+    probability: Column | str = "probability", factors: Column | str = "top_factors", threshold: float = THRESHOLD
+) -> list[Column]:
     """``explanation`` and ``recommendation``, from the probability and the two strongest factors."""
-    likely = says_yes(probability)
+    likely = says_yes(probability, threshold)
     explanation = fill(
         EXPLANATION,
         verdict=F.when(likely, "subscribe").otherwise("NOT subscribe"),

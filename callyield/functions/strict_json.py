@@ -36,10 +36,3 @@ def parse_object(text: Column | str, fields: str) -> Column:
 def string_value(variant: Column) -> Column:
     """The text of a JSON string; null for any other value, since only strings can be cast to bytes."""
     return variant.try_cast("binary").cast("string")
-
-
-def number_value(variant: Column) -> Column:
-    """A JSON number, or a string that spells a plain decimal, as a double; null for any other value."""
-    is_number = F.isnull(variant.try_cast("binary")) | string_value(variant).rlike(PLAIN_DECIMAL)
-    # By way of text, since a direct cast would also turn true and false into numbers.
-    return F.when(is_number, variant.try_cast("string").try_cast("double"))

@@ -9,10 +9,12 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callyield.features import FEATURE_TYPES, export_name
+from callyield.features import FEATURE_TYPES, FEATURES, export_name
 from callyield.functions.strict_json import PLAIN_DECIMAL, PLAIN_INTEGER
 from callyield.operators.frames import computed_once
+from callyield.operators.joins import look_up
 from callyield.operators.ranking import with_position
+from callyield.scratch import materialize
 
 FIELD_TYPES = {**FEATURE_TYPES, "y": "string"}
 HEADER = ";".join(map(export_name, FIELD_TYPES))
@@ -21,6 +23,8 @@ HEADER = ";".join(map(export_name, FIELD_TYPES))
 NULL_SPELLINGS = ("", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None")
 
 OK = "ok"
+LINE_KEY = ("file_id", "line_no")
+MAX_BROADCAST_HEADERS = 200_000
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^";]*+)'
@@ -31,11 +35,12 @@ _NUMBER_FORMS = {"int": PLAIN_INTEGER, "double": PLAIN_DECIMAL}
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """Raw export files as numbered lines: (file_id, line_no, received_at, raw_line).
 
-    A file's id is the hash of its path. Large files are read and numbered in parallel pieces.
+    A file's id is the hash of its path, size and time of modification, so a file that is replaced is a new one.
+    Large files are read and numbered in parallel pieces.
     """
     since_epoch = F.col("_metadata.file_modification_time") - F.timestamp_seconds(F.lit(0))
     lines = spark.read.text(path, lineSep="\n").select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file_id"),
         F.col("_metadata.file_block_start").alias("piece"),
         F.monotonically_increasing_id().alias("arrival"),
         (F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch).alias("received_at"),
@@ -65,17 +70,47 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     The status is the first fault found: 'bad_quotes', 'field_count' or 'bad_number'.
     """
-    raw = F.col("raw_line")
-    content = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
+    return _parsed(lines, [F.lit(place) for place in range(len(FIELD_TYPES))], F.lit(len(FIELD_TYPES)))
+
+
+def parse_by_header(lines: DataFrame) -> DataFrame:
+    """Like ``parse_lines``, with each file's fields bound by the names in its line 1, in any order.
+
+    A good header names every feature exactly once, by export name or column name; ``y`` and other columns are optional.
+    Returns each line once, except for blank ones and good headers. All lines of a file without a good header, its first
+    included, have the status 'bad_header'.
+    """
+    firsts = lines.where("line_no = 1").select("file_id", "raw_line").distinct()
+    named = computed_once(firsts, _names=_fields(F.regexp_replace("raw_line", r"\A\uFEFF", "")))
+
+    def place(name: str) -> Column:
+        numbered = F.transform("_names", lambda given, index: F.when(given.isin(name, export_name(name)), index))
+        return F.when(F.size(F.array_compact(numbered)) == 1, F.array_max(numbered))
+
+    layouts = computed_once(named, _places=F.array(*map(place, FIELD_TYPES)), _width=F.size("_names"))
+    good = layouts.where(F.forall(F.slice("_places", 1, len(FEATURES)), F.isnotnull))
+    headers = materialize(good.select("file_id", "_places", "_width"))
+    bound = look_up(lines.where(~is_blank()).distinct(), headers, "file_id", "line_no", MAX_BROADCAST_HEADERS, "left")
+    places = [F.col("_places")[index] for index in range(len(FIELD_TYPES))]
+    return _parsed(bound.where("line_no > 1 OR _width IS NULL"), places, F.col("_width")).drop("_places", "_width")
+
+
+def _fields(line: Column) -> Column:
+    """A line's fields; null if it misuses a quote."""
+    content = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     pieces = F.regexp_extract_all(F.concat(content, F.lit(";")), F.lit(f"({_FIELD});"))
-    split = computed_once(lines, _fields=F.when(content.rlike(_WELL_QUOTED), F.transform(pieces, _field_text)))
+    return F.when(content.rlike(_WELL_QUOTED), F.transform(pieces, _field_text))
+
 
-    texts = {name: F.get("_fields", index) for index, name in enumerate(FIELD_TYPES)}
+def _parsed(lines: DataFrame, places: list[Column], width: Column) -> DataFrame:
+    split = computed_once(lines, _fields=_fields(F.col("raw_line")))
+    texts = {name: F.get("_fields", place) for name, place in zip(FIELD_TYPES, places, strict=True)}
     typed = split.withColumns({name: _typed(texts[name], kind) for name, kind in FIELD_TYPES.items()})
     unreadable = [F.isnotnull(texts[name]) & F.isnull(name) for name, kind in FIELD_TYPES.items() if kind != "string"]
     status = (
-        F.when(F.isnull("_fields"), "bad_quotes")
-        .when(F.size("_fields") != len(FIELD_TYPES), "field_count")
+        F.when(F.isnull(width), "bad_header")
+        .when(F.isnull("_fields"), "bad_quotes")
+        .when(F.size("_fields") != width, "field_count")
         .when(F.greatest(*unreadable), "bad_number")
         .otherwise(OK)
     )

@@ -1,26 +1,20 @@
 """Scoring requests: JSON bodies that must carry all 20 features with the right types."""
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from callyield.features import FEATURE_TYPES, FEATURES, NUMBER_FEATURES, TEXT_FEATURES, export_name
-from callyield.functions.strict_json import number_value, parse_object, string_value
+from callyield.features import FEATURE_TYPES, FEATURES, export_name
 from callyield.operators.frames import computed_once
+from callyield.sources.request_bodies import check_body
+from callyield.sources.tables import FEATURE_SCHEMA
 
 PREDICT, EXPLAIN = "/predict", "/explain"
-MALFORMED = "body:malformed"
 
 REQUEST_COLUMNS = ("request_id", "endpoint", "received_at")
 
-# SQL for a value as each type of feature: null unless it is finite and, for an int, whole and within 32 bits.
-_FITTED = {
-    "string": "{0}",
-    "double": "if(abs({0}) < double('inf'), {0}, NULL)",
-    "int": "if({0} = rint({0}), try_cast({0} AS int), NULL)",
-}
-
 
 def requests_to(log: DataFrame, *endpoints: str) -> DataFrame:
     """The rows of a request log, or a stream of it, that call one of the endpoints."""
@@ -33,24 +27,16 @@ def check_bodies(requests: DataFrame) -> DataFrame:
     A body that is not one strict JSON object has the single fault 'body:malformed'. Otherwise each feature may be
     at fault as '<feature>:missing' or '<feature>:type', in feature order. Only a body with faults is kept.
     """
-    fields = ", ".join(f"`{key}`: variant" for name in FEATURES for key in _keys(name))
-    parsed = computed_once(requests, _object=parse_object("body", fields))
-    read = computed_once(
-        parsed,
-        _malformed=F.isnull("_object"),
-        _texts=_read_members(TEXT_FEATURES, string_value),
-        _numbers=_read_members(NUMBER_FEATURES, number_value),
-    )
-    cells = {name: f"_texts[{index}]" for index, name in enumerate(TEXT_FEATURES)}
-    cells |= {name: f"_numbers[{index}]" for index, name in enumerate(NUMBER_FEATURES)}
-    typed = read.selectExpr(
-        "*", *(f"{_FITTED[kind].format(f'{cells[name]}.value')} AS {name}" for name, kind in FEATURE_TYPES.items())
-    )
-    faults = ", ".join(
-        f"if({name} IS NULL, if({cells[name]}.sent, '{name}:type', '{name}:missing'), NULL)" for name in FEATURES
-    )
-    errors = F.expr(f"if(_malformed, array('{MALFORMED}'), array_compact(array({faults})))")
-    return computed_once(typed, errors=errors).selectExpr(
+    fields = [(name, kind, _keys(name)) for name, kind in FEATURE_TYPES.items()]
+    schema = StructType.fromDDL(f"{FEATURE_SCHEMA}, errors array<string>")
+    arrow_type = to_arrow_type(schema)
+
+    @F.arrow_udf(schema)
+    def check_request(bodies: pa.Array) -> pa.Array:
+        return pa.array([check_body(body, fields) for body in bodies.to_pylist()], arrow_type)
+
+    checked = computed_once(requests, _checked=check_request(F.make_valid_utf8("body")))
+    return checked.select(*REQUEST_COLUMNS, "body", "_checked.*").selectExpr(
         *REQUEST_COLUMNS, *FEATURES, "errors", "size(errors) = 0 AS valid", "if(size(errors) > 0, body, NULL) AS body"
     )
 
@@ -69,23 +55,3 @@ def _keys(feature: str) -> tuple[str, ...]:
     """The keys that may carry a feature, the one that prevails first: dots may be sent as underscores."""
     key = export_name(feature)
     return (key, feature) if "." in key else (key,)
-
-
-def _read_members(features: Sequence[str], read: Callable[[Column], Column]) -> Column:
-    """For each feature, whether it was ``sent`` and the ``value`` that ``read`` finds.
-
-    A loop over an array keeps the generated code small enough for the JVM to compile.
-    """
-    members = ", ".join(f"coalesce({', '.join(map(_member, _keys(name)))})" for name in features)
-    return F.transform(
-        F.expr(f"array({members})"),
-        lambda member: F.struct(member.isNotNull().alias("sent"), read(member).alias("value")),
-    )
-
-
-def _member(key: str) -> str:
-    """SQL for the value under a key; null only if the key is absent.
-
-    A variant cannot hold an object that repeats a key. Such a value is read as JSON null, which is just as unfit.
-    """
-    return f"coalesce(_object.`{key}`, if(array_contains(json_object_keys(body), '{key}'), parse_json('null'), NULL))"

@@ -1,6 +1,7 @@
 """Asking an outside text model, from the executors, over a chat-completions HTTP interface."""
 
 import json
+import math
 import os
 import time
 import urllib.error
@@ -22,6 +23,7 @@ ship_with_tasks(__name__)
 URL_SETTING = "spark.callyield.textModel.url"
 NAME_SETTING = "spark.callyield.textModel.name"
 KEY_VARIABLE = "CALLYIELD_TEXT_MODEL_KEY"
+CALLS_PER_TASK = 8
 
 Reply = tuple[int | None, str | None]
 NO_REPLY: Reply = (None, None)
@@ -70,20 +72,23 @@ def configured_text_model(spark: SparkSession) -> TextModel | None:
     return TextModel(url, spark.conf.get(NAME_SETTING)) if url else None
 
 
-def with_replies(prompts: DataFrame, ask: Callable[[str], Reply] | None, calls_per_task: int = 8) -> DataFrame:
+def with_replies(prompts: DataFrame, ask: Callable[[str], Reply] | None, max_calls: int) -> DataFrame:
     """Send every ``prompt`` and add the reply's ``http_status`` and ``body``; both are null without a service.
 
-    Each evaluation of the result sends the prompts again, so it should be written once and read back.
+    There are only so many tasks that all together have at most ``max_calls`` under way. Each evaluation of the result
+    sends the prompts again, so it should be written once and read back.
     """
+    if max_calls < 1:
+        raise ValueError("max_calls must be positive")
+    tasks = math.ceil(max_calls / CALLS_PER_TASK)
     if ask is None:
         return prompts.withColumns({"http_status": F.lit(None).cast("int"), "body": F.lit(None).cast("string")})
 
     @F.arrow_udf("struct<http_status: int, body: string>")
     def send(texts: pa.Array) -> pa.Array:
-        with ThreadPoolExecutor(calls_per_task) as pool:
+        with ThreadPoolExecutor(max_calls // tasks) as pool:
             replies = list(pool.map(ask, texts.to_pylist()))
         return pa.array(replies, pa.struct([("http_status", pa.int32()), ("body", pa.string())]))
 
-    # Prompts are small and slow to answer, so partitions sized by bytes would leave most of the cluster idle.
-    spread = prompts.repartition(int(prompts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return spread.withColumn("_reply", send.asNondeterministic()("prompt")).select(*prompts.columns, "_reply.*")
+    asked = prompts.repartition(tasks).withColumn("_reply", send.asNondeterministic()("prompt"))
+    return asked.select(*prompts.columns, "_reply.*")
