@@ -65,6 +65,10 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
             _add_option(command, field, value)
     elif name == "model_dir":
         command.add_argument(flag, help="folder of the saved models (default: DATA_DIR)")
+    elif name == "threshold":
+        command.add_argument(flag, type=float, help="probability from which to say yes (default: the model's, or 0.5)")
+    elif isinstance(default, bool):
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     elif isinstance(default, tuple):
         command.add_argument(flag, nargs="*", default=default, help=f"default: {' '.join(default)}")
     else:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from callyield.functions.decisions import says_yes
 from callyield.functions.measures import ALL_MEASURES, COUNTS, case_count
 from callyield.models.boosting import BoostingSettings
-from callyield.operators.frames import no_rows
+from callyield.models.store import save_split
+from callyield.operators.frames import content_digest, no_rows, small_table
 from callyield.plans.evaluation import evaluate_both, score_with_both
 from callyield.plans.inputs import read_examples
 from callyield.plans.preparation import preprocess_contacts
@@ -33,29 +34,40 @@ def train_evaluate_predict(
     """Profile, split, train both models, evaluate them on the stored test rows and score the customer list.
 
     Each phase writes to its own subfolder and reads only what earlier ones stored. Started again with the same
-    ``output_dir``, the job goes on from the first unfinished phase. Returns one summary row per model, or none unless
-    there are both won and lost calls.
+    ``output_dir``, rows and settings, the job goes on from the first unfinished phase; with other rows or settings it
+    starts over. Returns one summary row per model, or none unless there are both won and lost calls.
     """
     if not has_both_classes(read_examples(spark, data_dir)):
         return no_rows(spark, _SUMMARY_SCHEMA)
     run = OutputFolder(spark, output_dir)
     split, models = run / "split", (run / "models").location
 
-    # Each phase with the tables that it writes last.
+    def train(into: OutputFolder) -> None:
+        train_both(split.read("train"), into, settings)
+        save_split(into, split.read("train").union(split.read("test")))
+
     phases = {
-        "profile": (["findings"], lambda into: eda_report(spark, data_dir, into.location)),
-        "split": (["split_counts"], lambda into: preprocess_contacts(spark, data_dir, into.location, settings.seed)),
-        "models": (["model_terms", "training_logs"], lambda into: train_both(split.read("train"), into, settings)),
-        "evaluation": (["comparison"], lambda into: evaluate_both(split.read("test"), models, into)),
-        "predictions": (["prediction_counts"], lambda into: predict_customers(spark, data_dir, into.location, models)),
-        "summary": (["models"], lambda into: into.publish("models", _summary(run, data_dir))),
+        "profile": lambda into: eda_report(spark, data_dir, into.location),
+        "split": lambda into: preprocess_contacts(spark, data_dir, into.location, settings.seed),
+        "models": train,
+        "evaluation": lambda into: evaluate_both(split.read("test"), models, into),
+        "predictions": lambda into: predict_customers(spark, data_dir, into.location, models),
+        "summary": lambda into: into.publish("models", _summary(run, data_dir)),
     }
-    working = False
-    for name, (last_tables, perform) in phases.items():
-        working = working or not all((run / name).has(table) for table in last_tables)
-        log.info("phase %s: %s", name, "running" if working else "done earlier")
-        if working:
+    digests = [content_digest(read_table(spark, data_dir, name)) for name in ("contacts", "prospects")]
+    fingerprint = " ".join([*digests, repr(settings)])
+    finished = dict(run.read("phases").collect()).get(fingerprint, 0) if run.has("phases") else 0
+
+    def record(count: int) -> None:
+        run.publish_small("phases", small_table(spark, [(fingerprint, count)], "fingerprint string, finished int"))
+
+    if not finished:
+        record(0)
+    for number, (name, perform) in enumerate(phases.items(), 1):
+        log.info("phase %s: %s", name, "running" if number > finished else "done earlier")
+        if number > finished:
             perform(run / name)
+            record(number)
     return (run / "summary").read("models")
 
 

@@ -1,16 +1,22 @@
 """How well models do: the saved ones on current contacts, and earlier ones by the scores they left in the log."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callyield.functions.campaign import is_labelled, subscribed
 from callyield.functions.measures import COUNTS, DECISION_MEASURES, POSITIVE_MEASURES, confusion_sums, measures
-from callyield.models.store import load_logistic, load_trees
+from callyield.models.store import load_logistic, load_trees, saved_models
 from callyield.operators import comparison, evaluation
 from callyield.operators.distributions import describe
-from callyield.operators.frames import melt, reindex
+from callyield.operators.frames import melt, reindex, rows_of
+from callyield.operators.rates import rates_by_each
 from callyield.operators.roc import RankedScores, bounded_auc, capture_by_budget
-from callyield.operators.sampling import repeated_draws
+from callyield.operators.sampling import chance_of_none, repeated_draws
 from callyield.plans.inputs import read_cases, read_contacts, read_examples, usable_scores
+from callyield.plans.preparation import HOLDOUT_SHARE
+from callyield.plans.segments import DIMENSIONS
 from callyield.scratch import materialize
 from callyield.session import side_by_side
 from callyield.sources.outputs import OutputFolder
@@ -32,34 +38,38 @@ def score_with_both(rows: DataFrame, model_dir: str, keep: list[str]) -> DataFra
 
 def evaluate_both(examples: DataFrame, model_dir: str, folder: OutputFolder) -> DataFrame:
     """Write ROC points, confusion matrices, class reports, the top features and, last, the models' comparison."""
-    spark = folder.spark
-    ranked, _ = side_by_side(
-        spark,
-        lambda: RankedScores.of(score_with_both(examples, model_dir, ["label"]), MODEL),
-        lambda: folder.publish_small("feature_importance", load_trees(spark, model_dir).top_features(examples)),
-    )
+    spark, names = folder.spark, saved_models(folder.spark, model_dir)
+    scored, steps = load_logistic(spark, model_dir).score(examples, "logistic") if "logistic" in names else examples, []
+    if "trees" in names:
+        model = load_trees(spark, model_dir)
+        scored, leaf_counts = model.score_and_count(scored, ["label", *names[:-1]], "trees")
+        steps.append(lambda: folder.publish_small("feature_importance", model.top_features(examples, 15, leaf_counts)))
+    ranked = RankedScores.of(scored.unpivot("label", names, "model_name", "probability"), MODEL)
 
     def write_reports() -> DataFrame:
-        scorecard = reindex(ranked.scorecard(), "model_name", SAVED_MODELS, [*COUNTS, *DECISION_MEASURES])
+        scorecard = reindex(ranked.scorecard(), "model_name", names, [*COUNTS, *DECISION_MEASURES])
         scorecard = materialize(scorecard.drop("position"))
         folder.publish("confusion_matrices", evaluation.confusion_cells(scorecard, MODEL))
         folder.publish("classification_report", evaluation.class_report(scorecard, MODEL))
         return scorecard
 
-    compared, _ = side_by_side(spark, write_reports, lambda: folder.publish("roc_curves", ranked.curve()))
+    compared, *_ = side_by_side(spark, write_reports, lambda: folder.publish("roc_curves", ranked.curve()), *steps)
     return folder.publish("comparison", compared)
 
 
 def evaluate_saved_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Compare both saved models' accuracy, precision, recall, F1 and AUC on the labelled contacts they never saw.
+    """Compare the saved models' accuracy, precision, recall, F1 and AUC on the labelled contacts they never saw.
 
-    Those are all labelled contacts, except for the training rows of a split that was stored with the models.
+    Those are the test rows of the split stored with the models, or all labelled contacts for models of an earlier
+    campaign. Models that were fitted here on all contacts have no such rows and are refused.
     """
     examples, models = read_examples(spark, data_dir), OutputFolder(spark, model_dir or data_dir)
-    if models.has("split"):
-        examples = examples.join(models.read("split").where("split = 'train'"), "contact_id", "left_anti")
+    if models.has("split") and not models.read("split").isEmpty():
+        if (tested := models.read("split").where("split = 'test'")).isEmpty():
+            raise ValueError(f"the models in {models.location} saw all contacts, so none is left to test them")
+        examples = examples.join(tested, "contact_id", "left_semi")
     return evaluate_both(examples, models.location, OutputFolder(spark, output_dir))
 
 
@@ -173,6 +183,22 @@ def small_sample_spread(spark: SparkSession, data_dir: str, draws: int = 100, si
     return _spread(_measured_draws(read_cases(spark, data_dir), draws, size))
 
 
+def rare_segment_risk(spark: SparkSession, data_dir: str, size: int = 200) -> DataFrame:
+    """The chance that a small sample, and one the size of a test set, misses a segment or all its subscribers."""
+    labelled = read_contacts(spark, data_dir).where(is_labelled())
+    total = labelled.count()
+    samples = {"small": min(size, total), "test": math.ceil(total * HOLDOUT_SHARE)}
+    sizes = rows_of({"sample": name, "sample_rows": F.lit(rows).cast("bigint")} for name, rows in samples.items())
+    drawn = F.col("sample_rows")
+    return (
+        rates_by_each(labelled, DIMENSIONS, subscribed())
+        .select("dimension", "value", sizes, F.col("rows").alias("contacts"), F.col("positives").alias("subscribed"))
+        .withColumn("expected_contacts", drawn.cast("double") * F.col("contacts") / total)
+        .withColumn("p_absent", chance_of_none(F.col("contacts"), drawn, total))
+        .withColumn("p_no_subscriber", chance_of_none(F.col("subscribed"), drawn, total))
+    )
+
+
 def _counts_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.confusion_counts(read_cases(spark, data_dir), MODEL)
 

@@ -9,10 +9,12 @@ from callyield.scratch import cached
 from callyield.session import side_by_side
 from callyield.sources.exports import (
     FIELD_TYPES,
+    LINE_KEY,
     OK,
     is_blank,
     is_data_line,
     is_expected_header,
+    parse_by_header,
     parse_lines,
     read_export_files,
 )
@@ -20,8 +22,6 @@ from callyield.sources.incremental import AppendOnlyTable
 from callyield.sources.outputs import OutputFolder
 from callyield.sources.tables import FEATURE_SCHEMA, SCHEMAS, read_table
 
-LINE_KEY = ("file_id", "line_no")
-
 _ORIGIN_SCHEMA = "file_id bigint, line_no int, received_day date"
 
 
@@ -36,8 +36,11 @@ class LineLoader:
         )
 
     def load(self, lines: DataFrame, batch_id: int | None = None) -> None:
-        """Store those of the data lines that are not stored yet."""
-        parsed = parse_lines(lines.where(is_data_line()).distinct())
+        """Store those of the data lines that are not stored yet, with their fields bound by position."""
+        self.store(parse_lines(lines.where(is_data_line()).distinct()), batch_id)
+
+    def store(self, parsed: DataFrame, batch_id: int | None = None) -> None:
+        """Store those of the distinct parsed lines that are not stored yet."""
         origin, ok = [*LINE_KEY, "received_day"], F.col("status") == OK
         parsed = parsed.withColumns({"received_day": day_of("received_at"), "raw_line": F.when(~ok, F.col("raw_line"))})
         with cached(parsed):
@@ -65,14 +68,15 @@ def ingest_contact_files(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def load_export_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load a folder of raw semicolon-delimited export files, just as ``ingest_contact_files`` loads their lines.
+    """Load a folder of raw semicolon-delimited export files, binding their columns by header name.
 
+    Every line that is neither blank nor a good header is loaded or quarantined. A file that changes is loaded anew.
     The loaded calls also get ids and are added to the table ``contacts``, so that the output folder can be given to
     the other jobs as their ``data_dir``.
     """
     folder = OutputFolder(spark, output_dir)
     loader = LineLoader(folder)
-    loader.load(read_export_files(spark, data_dir))
+    loader.store(parse_by_header(read_export_files(spark, data_dir)))
     contacts = AppendOnlyTable(folder, "contacts", SCHEMAS["contacts"], ["contact_id"])
     for batch_id, path in sorted(loader.loaded.batches.versions.items()):
         if batch_id not in contacts.batches.versions:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from callyield.features import FEATURES
 from callyield.functions.campaign import age_group, is_labelled, label
-from callyield.models.store import load_trees
+from callyield.models.trees import TreeModel
 from callyield.operators.frames import model_inputs
 from callyield.sources.tables import read_table
 
@@ -33,6 +33,6 @@ def read_cases(spark: SparkSession, data_dir: str, *contact_columns: Column | st
     return scores.join(outcomes, "contact_id")
 
 
-def read_scored_prospects(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
+def read_scored_prospects(spark: SparkSession, data_dir: str, model: TreeModel) -> DataFrame:
     """All prospects with the main model's unrounded ``probability``."""
-    return load_trees(spark, model_dir or data_dir).score(read_table(spark, data_dir, "prospects"))
+    return model.score(read_table(spark, data_dir, "prospects"))

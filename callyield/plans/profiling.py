@@ -13,6 +13,7 @@ from callyield.sources.tables import read_table
 
 CONTENT = (*FEATURES, "y")
 UNKNOWN = "unknown"
+AGE_BINS, DURATION_BINS, LONGEST_SHOWN_CALL = 30, 40, 1500
 
 
 def preview_contacts(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
@@ -60,13 +61,15 @@ def approx_numeric_summary(spark: SparkSession, data_dir: str, rank_error: float
     return distributions.sketch_summary(read_contacts(spark, data_dir), NUMBER_FEATURES, rank_error)
 
 
-def age_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
+def age_histogram(spark: SparkSession, data_dir: str, bins: int = AGE_BINS) -> DataFrame:
     """The ages of subscribers and of non-subscribers, each in equal bins over its own range."""
     counts = distributions.histogram(read_contacts(spark, data_dir), F.col("age"), "y", [YES, NO], bins)
     return counts.withColumnRenamed("rows", "contacts")
 
 
-def duration_histogram(spark: SparkSession, data_dir: str, bins: int = 40, longest: int = 1500) -> DataFrame:
+def duration_histogram(
+    spark: SparkSession, data_dir: str, bins: int = DURATION_BINS, longest: int = LONGEST_SHOWN_CALL
+) -> DataFrame:
     """The lengths of won and of lost calls in equal bins; clipping keeps a few endless calls from flattening them."""
     counts = distributions.histogram(read_contacts(spark, data_dir), clip("duration", 0, longest), "y", [YES, NO], bins)
     return counts.withColumnRenamed("rows", "contacts")

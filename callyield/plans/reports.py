@@ -6,10 +6,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callyield.features import AGE_GROUPS, MONTHS, TEXT_FEATURES
-from callyield.functions.campaign import NO, YES, subscribed
-from callyield.functions.values import percent
+from callyield.features import AGE_GROUPS, MONTHS, NUMBER_FEATURES, TEXT_FEATURES
+from callyield.functions.campaign import NO, YES, is_labelled, subscribed
+from callyield.functions.values import clip, percent
 from callyield.operators import profile
+from callyield.operators.distributions import describe, histogram
 from callyield.operators.frames import reindex, rows_of, stacked
 from callyield.operators.ranking import with_position
 from callyield.operators.rates import extreme_segments, rates_by_each
@@ -17,30 +18,35 @@ from callyield.plans import profiling, segments
 from callyield.plans.inputs import read_contacts
 from callyield.plans.profiling import CONTENT
 from callyield.scratch import materialize
+from callyield.session import side_by_side
 from callyield.sources.outputs import OutputFolder
 
-_CHART_TABLES = (
-    profiling.numeric_summary,
-    profiling.age_histogram,
-    profiling.duration_histogram,
-    profiling.correlation_pairs,
-    segments.outcome_crosstabs,
-)
-
 
 def eda_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile the campaign in one run: an overview, the tables behind the usual charts, and the main findings.
 
     Returns the findings as (metric, item, value): the table's size and faults, its class balance, how call length
     differs by outcome, and the subscription rates by job, housing loan and age group.
+    One stored count of every value by outcome feeds all tables but those of correlations and repeated rows.
     """
     folder, contacts = OutputFolder(spark, output_dir), read_contacts(spark, data_dir)
+    cells, repeats, _ = side_by_side(
+        spark,
+        lambda: materialize(profile.count_cells(contacts, [*CONTENT, "age_group"], "y")),
+        lambda: profile.count_repeats(contacts, CONTENT).first().repeats,
+        lambda: folder.publish("correlation_pairs", profiling.correlation_pairs(spark, data_dir)),
+    )
+    outcomes = cells.where("feature = 'y' AND y IS NOT NULL").selectExpr("'y' AS column_name", "y AS value", "count")
+    clipped = clip("number", 0, profiling.LONGEST_SHOWN_CALL)
     tables = folder.publish_all(
-        **{chart.__name__: partial(chart, spark, data_dir) for chart in _CHART_TABLES},
-        target_distribution=lambda: profile.count_values(contacts, ["y"]),
-        segment_rates=lambda: rates_by_each(contacts, segments.CHART_DIMENSIONS, subscribed()),
-        overview=lambda: _overview(contacts),
-        call_lengths=lambda: segments.median_durations(contacts, []),
+        numeric_summary=lambda: _numeric_summary(cells),
+        age_histogram=lambda: _histogram(cells, "age", F.col("number"), profiling.AGE_BINS),
+        duration_histogram=lambda: _histogram(cells, "duration", clipped, profiling.DURATION_BINS),
+        outcome_crosstabs=lambda: _crosstabs(cells),
+        target_distribution=lambda: profile.ranked_counts(outcomes),
+        segment_rates=lambda: _segment_rates(cells),
+        overview=lambda: _overview(cells, repeats),
+        call_lengths=lambda: _call_lengths(cells),
     )
     call_lengths = _findings(
         tables["call_lengths"],
@@ -62,7 +68,7 @@ def eda_report(spark: SparkSession, data_dir: str, output_dir: str | None = None
 def dashboard_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh what the dashboard shows: headline figures, rates by job, age group and month, and the outcomes.
 
-    Writes a table per panel and the option lists of the text inputs. Returns all panels' rows in display order.
+    Writes a table per panel and a row per option of each text input. Returns all panels' rows in display order.
     """
     contacts = read_contacts(spark, data_dir)
     counts = materialize(rates_by_each(contacts, [*segments.DIMENSIONS, "y"], subscribed()))
@@ -84,7 +90,7 @@ def dashboard_tables(spark: SparkSession, data_dir: str, output_dir: str | None
     options = counts.where(F.col("dimension").isin(*TEXT_FEATURES)).selectExpr("dimension AS feature", "value")
     tables = OutputFolder(spark, output_dir).publish_all(
         **{f"panel_{name}": partial(panel, name) for name in panels},
-        input_options=lambda: profile.option_lists(options, TEXT_FEATURES),
+        input_options=lambda: with_position(options, ["value"], ["feature"]).select("feature", "position", "value"),
     )
     return stacked(tables[f"panel_{name}"] for name in panels)
 
@@ -108,17 +114,54 @@ def _kpi_panel(contacts: DataFrame) -> DataFrame:
     return headline_figures(contacts).select(rows_of(cards))
 
 
-def _overview(contacts: DataFrame) -> DataFrame:
-    won = F.count_if(subscribed())
-    totals = contacts.agg(
-        F.count("*").alias("rows"),
+def _numeric_summary(cells: DataFrame) -> DataFrame:
+    described = describe(cells.withColumnRenamed("number", "value"), ["feature"], "count")
+    return reindex(described, "feature", NUMBER_FEATURES, ["n"]).drop("position")
+
+
+def _histogram(cells: DataFrame, feature: str, value: Column, bins: int) -> DataFrame:
+    counts = histogram(cells.where(F.col("feature") == feature), value, "y", [YES, NO], bins, "count")
+    return counts.withColumnRenamed("rows", "contacts")
+
+
+def _call_lengths(cells: DataFrame) -> DataFrame:
+    durations = cells.where("feature = 'duration'").withColumnRenamed("number", "duration")
+    return segments.median_durations(durations, [], "count")
+
+
+def _crosstabs(cells: DataFrame) -> DataFrame:
+    kinds = {NO: F.col("y") == NO, YES: subscribed(), "other": ~is_labelled()}
+    shares = [(_contacts(met) / _contacts()).alias(f"{name}_share") for name, met in kinds.items()]
+    return _by_segment(cells.where("y IS NOT NULL"), _contacts().alias("contacts"), *shares)
+
+
+def _segment_rates(cells: DataFrame) -> DataFrame:
+    counts = _by_segment(cells, _contacts().alias("rows"), _contacts(subscribed()).alias("positives"))
+    return counts.withColumn("rate_pct", percent("positives", "rows"))
+
+
+def _by_segment(cells: DataFrame, *aggregates: Column) -> DataFrame:
+    charted = cells.where(F.col("feature").isin(*segments.CHART_DIMENSIONS) & F.isnotnull("text"))
+    return charted.groupBy(F.col("feature").alias("dimension"), F.col("text").alias("value")).agg(*aggregates)
+
+
+def _overview(cells: DataFrame, repeats: int) -> DataFrame:
+    each_once = F.col("feature") == "y"
+    won = _contacts(each_once & subscribed())
+    totals = cells.agg(
+        _contacts(each_once).alias("rows"),
         F.lit(len(CONTENT)).alias("columns"),
-        F.coalesce(F.sum(profile.missing_cells(contacts, CONTENT)), F.lit(0)).alias("missing"),
-        percent(won, F.count("y")).alias("yes_pct"),
-        F.try_divide(F.count_if(F.col("y") == NO), won).alias("imbalance"),
+        _contacts(F.col("feature").isin(*CONTENT) & F.isnull("text") & F.isnull("number")).alias("missing"),
+        F.lit(repeats).alias("duplicates"),
+        percent(won, _contacts(each_once & F.isnotnull("y"))).alias("yes_pct"),
+        F.try_divide(_contacts(each_once & (F.col("y") == NO)), won).alias("imbalance"),
     )
-    repeats = _findings(profile.count_repeats(contacts, CONTENT), ("duplicates", "all", F.col("repeats")))
-    return _findings(totals, *((name, "all", F.col(name)) for name in totals.columns)).union(repeats)
+    return _findings(totals, *((name, "all", F.col(name)) for name in totals.columns))
+
+
+def _contacts(condition: Column | bool = True) -> Column:
+    """The number of contacts behind the counted cells that meet the condition."""
+    return F.coalesce(F.sum(F.when(F.lit(condition), F.col("count"))), F.lit(0))
 
 
 def _findings(source: DataFrame, *findings: Sequence[Column | str]) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Applying the saved models to the customer list: predictions, reasons, call lists and what-if questions."""
+"""Applying the saved models to the customer list: predictions, reasons, call lists and what-if questions.
+
+Jobs say yes from the ``threshold`` that they are given, or else from the one stored with the model, or else from 0.5.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -9,13 +12,32 @@ from pyspark.sql import functions as F
 
 from callyield.features import FEATURES, INPUT_RANGES, export_name
 from callyield.functions import reasons
-from callyield.functions.decisions import certainty_band, confidence, published_score, rounded, says_yes, verdict
+from callyield.functions.decisions import (
+    THRESHOLD,
+    certainty_band,
+    confidence,
+    published_score,
+    rounded,
+    says_yes,
+    verdict,
+)
 from callyield.functions.values import is_present, percent
-from callyield.models.store import load_logistic, load_trees
+from callyield.models.store import copy_trees, load_logistic, load_trees
 from callyield.models.trees import TreeModel
-from callyield.operators.frames import collect_at_most, model_inputs, reindex, rows_of, stacked
+from callyield.operators.evaluation import sweep_thresholds
+from callyield.operators.frames import (
+    collect_at_most,
+    content_digest,
+    model_inputs,
+    reindex,
+    rows_of,
+    small_table,
+    stacked,
+)
 from callyield.operators.ranking import first_per_group, top, top_per_group, with_position_by_id
-from callyield.plans.inputs import read_scored_prospects
+from callyield.plans.inputs import read_examples, read_scored_prospects
+from callyield.scratch import cached
+from callyield.sources.exports import LINE_KEY, OK, parse_by_header
 from callyield.sources.incremental import AppendOnlyTable, KeyedTable
 from callyield.sources.outputs import CSV, OutputFolder
 from callyield.sources.tables import SCHEMAS, read_stored_columns, read_table
@@ -35,19 +57,23 @@ _CUSTOMER_SCORE_SCHEMA = (
 
 
 def predict_customers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    threshold: float | None = None,
 ) -> DataFrame:
     """Score the customer list with the main model and export each decision beside the customer's features.
 
     Input that lacks one of the model's features is refused. Writes ``predictions``, the same as comma-separated
     files under the export names, and the YES and NO counts.
     """
-    folder, model = OutputFolder(spark, output_dir), load_trees(spark, model_dir or data_dir)
+    folder, model = OutputFolder(spark, output_dir), load_trees(spark, model_dir or data_dir, threshold)
     prospects = read_stored_columns(spark, data_dir, "prospects")
     inputs = prospects.select("prospect_id", *model_inputs(prospects, model.features))
     scored = model.score(with_position_by_id(inputs, "prospect_id"))
     label = F.format_string("CUST_%03d", "position").alias("customer_ref")
-    stored = folder.publish("predictions", scored.select("prospect_id", label, *_decision(), *model.features))
+    stored = folder.publish("predictions", scored.select("prospect_id", label, *_decision(model), *model.features))
 
     exported = stored.drop("prospect_id")
     folder.publish("predictions_csv", exported.toDF(*map(export_name, exported.columns)), CSV)
@@ -55,10 +81,69 @@ def predict_customers(
     return stored
 
 
-def prediction_summary(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def tune_and_apply_threshold(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Find the whole-per-cent threshold with the main model's best F1 on known outcomes, and decide the customer list.
+
+    Ties go to the lowest threshold, and without both won and lost calls it is 50. The model is copied with it to
+    ``model``, which any scoring job can take as its ``model_dir``. ``changed`` marks decisions that differ from 50 %.
+    """
+    folder, source = OutputFolder(spark, output_dir), OutputFolder(spark, model_dir or data_dir)
+    cases = load_trees(spark, source.location).score(read_examples(spark, data_dir))
+    steps = folder.publish_small("thresholds", sweep_thresholds(cases, [])).orderBy("threshold_pct").collect()
+    best = next(step for step in steps if step.is_best) if steps[0].tp and steps[0].fp else steps[50]
+    copy_trees(source, folder / "model", best.threshold_pct / 100)
+
+    tuned = load_trees(spark, (folder / "model").location)
+    decided = read_scored_prospects(spark, data_dir, tuned).select(
+        "prospect_id",
+        F.lit(best.threshold_pct).alias("threshold_pct"),
+        F.lit(best.f1).alias("tuning_f1"),
+        rounded("probability").alias("probability"),
+        verdict("probability", tuned.threshold).alias("prediction"),
+        (says_yes("probability", tuned.threshold) != says_yes("probability")).alias("changed"),
+    )
+    stored = folder.publish("predictions", decided)
+    folder.publish("prediction_counts", _per_decision(stored))
+    return stored
+
+
+def score_delivered_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    threshold: float | None = None,
+) -> DataFrame:
+    """Score every usable line of the delivered export files, whose columns are bound by their header names.
+
+    Writes ``predictions``, the same as comma-separated files under the export names, the ``quarantine`` of other lines,
+    and the YES, NO and rejected counts. Returns every data line with its status and, if that is 'ok', its decision.
+    """
+    folder, model = OutputFolder(spark, output_dir), load_trees(spark, model_dir or data_dir, threshold)
+    parsed, ok = parse_by_header(read_table(spark, data_dir, "contact_lines")), F.col("status") == OK
+    with cached(parsed.where("line_no > 1").withColumn("raw_line", F.when(~ok, F.col("raw_line")))) as lines:
+        tables = folder.publish_all(
+            predictions=lambda: model.score(lines.where(ok)).select(*LINE_KEY, *_decision(model), *FEATURES),
+            quarantine=lambda: lines.where(~ok).select(*LINE_KEY, "raw_line", "status"),
+        )
+    scored, rejected = tables["predictions"], tables["quarantine"].drop("raw_line")
+    statuses = rejected.unionByName(scored.drop(*FEATURES).withColumn("status", F.lit(OK)), allowMissingColumns=True)
+    counts = statuses.fillna("rejected", ["prediction"]).groupBy("prediction").agg(F.count("*").alias("lines"))
+    listed = reindex(counts, "prediction", ["YES", "NO", "rejected"], ["lines"])
+    folder.publish("prediction_counts", listed.drop("position"))
+    folder.publish("predictions_csv", scored.toDF(*map(export_name, scored.columns)), CSV)
+    return statuses
+
+
+def prediction_summary(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, threshold: float | None = None
+) -> DataFrame:
     """How many listed customers the main model predicts YES and NO, and how sure it is of each group."""
+    model = load_trees(spark, model_dir or data_dir, threshold)
     return _per_decision(
-        read_scored_prospects(spark, data_dir, model_dir).withColumn("prediction", verdict("probability")),
+        read_scored_prospects(spark, data_dir, model).withColumn("prediction", verdict("probability", model.threshold)),
         F.avg("probability").alias("mean_probability"),
         F.avg(confidence("probability")).alias("mean_confidence"),
     )
@@ -66,30 +151,50 @@ def prediction_summary(spark: SparkSession, data_dir: str, model_dir: str | None
 
 def saved_model_agreement(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Every listed customer under both saved models, flagged where they disagree or the main model is unsure."""
-    scored = read_scored_prospects(spark, data_dir, model_dir).withColumnRenamed("probability", "tree")
-    models = ("logistic", "tree")
+    model = load_trees(spark, model_dir or data_dir)
+    scored = read_scored_prospects(spark, data_dir, model).withColumnRenamed("probability", "tree")
+    models = {"logistic": THRESHOLD, "tree": model.threshold}
     return (
         load_logistic(spark, model_dir or data_dir)
         .score(scored, "logistic")
         .select(
             "prospect_id",
             *(rounded(name).alias(f"{name}_probability") for name in models),
-            *(verdict(name).alias(f"{name}_prediction") for name in models),
-            (says_yes("logistic") == says_yes("tree")).alias("agree"),
+            *(verdict(name, models[name]).alias(f"{name}_prediction") for name in models),
+            (says_yes("logistic") == says_yes("tree", model.threshold)).alias("agree"),
             (certainty_band("tree") == "middle").alias("ambiguous"),
         )
     )
 
 
 def explain_prospects(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    threshold: float | None = None,
 ) -> DataFrame:
     """Write reasons, an explanation and a recommendation for every listed customer, as an audit trail."""
-    reasoned = read_scored_prospects(spark, data_dir, model_dir).select("*", reasons.top_factors())
-    explained = reasoned.select("prospect_id", "top_factors", *reasons.rule_texts())
+    model = load_trees(spark, model_dir or data_dir, threshold)
+    reasoned = read_scored_prospects(spark, data_dir, model).select("*", reasons.top_factors(threshold=model.threshold))
+    explained = reasoned.select("prospect_id", "top_factors", *reasons.rule_texts(threshold=model.threshold))
     return OutputFolder(spark, output_dir).publish("explanations", explained)
 
 
+def prospect_feature_contributions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Write how far each feature raises or lowers each listed customer's log-odds from the mean of all contacts.
+
+    The ``contributions`` are exact Shapley values, in feature order. Without contacts there are no rows.
+    """
+    model, contacts = load_trees(spark, model_dir or data_dir), read_table(spark, data_dir, "contacts")
+    prospects = read_table(spark, data_dir, "prospects").where(F.lit(not contacts.isEmpty()))
+    explained = model.explain(prospects, model.leaf_counts(contacts))
+    columns = ["prospect_id", "baseline", "score", "contributions"]
+    return OutputFolder(spark, output_dir).publish("contributions", explained.select(*columns))
+
+
 def severity_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every good and bad sign that the dashboard shows for a listed customer, with its severity."""
     signs = read_table(spark, data_dir, "prospects").select("prospect_id", F.posexplode(reasons.signs()))
@@ -131,45 +236,55 @@ def manager_call_lists(
 
 
 def upsert_customer_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None, delivery: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    threshold: float | None = None,
 ) -> DataFrame:
     """Merge a delivery of profiles into the table of every customer's current score, and return that table.
 
-    Give each new delivery a higher number. It is merged in batches of consecutive ids; after a stop the job goes on
-    with the first unmerged one, and an older profile never replaces a newer. Profiles of no customer are set aside.
+    It is merged in batches of consecutive ids, each known by its content. So a replay changes nothing, and after a stop
+    the job goes on with the first unmerged batch. An older profile never replaces a newer. Profiles of no customer are
+    set aside.
     """
-    folder, model = OutputFolder(spark, output_dir), load_trees(spark, model_dir or data_dir)
+    folder, model = OutputFolder(spark, output_dir), load_trees(spark, model_dir or data_dir, threshold)
     scores = KeyedTable(folder, "customer_scores", _CUSTOMER_SCORE_SCHEMA, ["customer_id"], _newest_first())
     unowned = AppendOnlyTable(folder, "profiles_without_customer", SCHEMAS["prospects"], ["prospect_id"])
-    batches = _in_id_ranges(read_table(spark, data_dir, "prospects"), BATCHES_PER_DELIVERY)
-    for batch_id, batch in enumerate(batches, delivery * BATCHES_PER_DELIVERY):
-        if scores.has_merged(batch_id):
-            log.info("batch %d of delivery %d is merged already", batch_id, delivery)
+    receipts = folder / "merged_batches"
+    for batch in _in_id_ranges(read_table(spark, data_dir, "prospects"), BATCHES_PER_DELIVERY):
+        if receipts.has(digest := content_digest(batch)):
+            log.info("batch %s is merged already", digest)
             continue
-        unowned.append(batch.where("customer_id IS NULL"), batch_id)
-        scored = model.score(batch.where("customer_id IS NOT NULL"))
-        scores.merge(scored.select(*_PROFILE_COLUMNS, *_decision()), batch_id)
+        unowned.append(batch.where("customer_id IS NULL"))
+        scores.merge(model.score(batch.where("customer_id IS NOT NULL")).select(*_PROFILE_COLUMNS, *_decision(model)))
+        receipts.publish_small(digest, small_table(spark, [(scores.changes.last_version,)], "batch bigint"))
     return scores.read()
 
 
 def what_if_scenarios(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    threshold: float | None = None,
 ) -> DataFrame:
     """Rescore the whole customer list under each scenario and count the decisions that turn.
 
     A scenario sets some features and leaves the rest. Each customer's probabilities go to ``scenario_scores``.
     """
-    model = load_trees(spark, model_dir or data_dir)
+    model = load_trees(spark, model_dir or data_dir, threshold)
     scenarios, prospects = read_table(spark, data_dir, "scenarios"), read_table(spark, data_dir, "prospects")
     groups = list(batched(collect_at_most(scenarios, MAX_SCENARIOS, "scenarios"), SCENARIOS_PER_SCAN)) or [()]
     scores = stacked(_scores_under(group, prospects, model) for group in groups)
     stored = OutputFolder(spark, output_dir).publish("scenario_scores", scores)
+    before, after = (says_yes(name, model.threshold) for name in ("before", "after"))
     effects = stored.groupBy("scenario_id").agg(
         F.count("*").alias("prospects"),
         F.avg("before").alias("mean_before"),
         F.avg("after").alias("mean_after"),
-        F.count_if(says_yes("after") & ~says_yes("before")).alias("to_yes"),
-        F.count_if(says_yes("before") & ~says_yes("after")).alias("to_no"),
+        F.count_if(after & ~before).alias("to_yes"),
+        F.count_if(before & ~after).alias("to_no"),
     )
     listed = scenarios.select("scenario_id", "title").join(F.broadcast(effects), "scenario_id", "left")
     return listed.fillna(0, ["prospects", "to_yes", "to_no"])
@@ -206,13 +321,14 @@ def _newest_first() -> list[Column]:
 
 def _current_customers(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
     """Each customer's newest profile. Scoring comes first, so that most features need not be shuffled."""
-    scored = read_scored_prospects(spark, data_dir, model_dir).where("customer_id IS NOT NULL")
+    model = load_trees(spark, model_dir or data_dir)
+    scored = read_scored_prospects(spark, data_dir, model).where("customer_id IS NOT NULL")
     newest = first_per_group(scored, ["customer_id"], _newest_first())
     return newest.withColumns({"unrounded": F.col("probability"), "probability": rounded("probability")})
 
 
-def _decision() -> list[Column]:
-    return [verdict("probability").alias("prediction"), *published_score()]
+def _decision(model: TreeModel) -> list[Column]:
+    return [verdict("probability", model.threshold).alias("prediction"), *published_score()]
 
 
 def _per_decision(decided: DataFrame, *others: Column) -> DataFrame:

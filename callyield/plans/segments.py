@@ -139,9 +139,9 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.groupBy("dimension", "value").agg(F.count("*").alias("contacts"), *estimates)
 
 
-def median_durations(contacts: DataFrame, group_by: list[str]) -> DataFrame:
+def median_durations(contacts: DataFrame, group_by: list[str], weight: str | None = None) -> DataFrame:
     """Per group, the number and exact median length of its won and lost calls, and the ``ratio`` of the medians."""
-    medians = exact_quantiles(contacts.where(is_labelled()), "duration", [*group_by, "y"], {"median": 0.5})
+    medians = exact_quantiles(contacts.where(is_labelled()), "duration", [*group_by, "y"], {"median": 0.5}, weight)
     columns = [
         F.max(F.when(F.col("y") == outcome, F.col(source))).alias(f"{name}_{outcome}")
         for name, source in {"calls": "n", "median": "median"}.items()

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callyield.functions import reasons
@@ -13,7 +13,7 @@ from callyield.models.trees import TreeModel
 from callyield.operators.joins import salted_join
 from callyield.operators.ranking import first_per_group
 from callyield.scratch import cached, materialize
-from callyield.sources.incremental import AppendOnlyTable
+from callyield.sources.incremental import KeyedTable
 from callyield.sources.outputs import OutputFolder
 from callyield.sources.replies import REPLY_LIMIT_SECONDS, parse_replies
 from callyield.sources.requests import EXPLAIN, PREDICT, accepted, check_bodies, rejected, requests_to
@@ -26,15 +26,15 @@ TEXTS = ("explanation", "recommendation")
 
 def predictions(requests: DataFrame, model: TreeModel) -> DataFrame:
     """The answer to each accepted request: decision, probability, confidence and up to three reasons."""
-    decision = says_yes("probability").alias("will_subscribe")
-    scored = model.score(requests)
-    return scored.select("request_id", "received_at", decision, *published_score(), reasons.top_factors())
+    decision = says_yes("probability", model.threshold).alias("will_subscribe")
+    factors = reasons.top_factors(threshold=model.threshold)
+    return model.score(requests).select("request_id", "received_at", decision, *published_score(), factors)
 
 
 def rule_explanations(requests: DataFrame, model: TreeModel) -> DataFrame:
     """For each accepted request, the ``prompt`` for a text model and the ``rules`` texts to use if none answers."""
-    reasoned = model.score(requests).select("*", reasons.top_factors())
-    rules = F.struct(*reasons.rule_texts()).alias("rules")
+    reasoned = model.score(requests).select("*", reasons.top_factors(threshold=model.threshold))
+    rules = F.struct(*reasons.rule_texts(threshold=model.threshold)).alias("rules")
     return reasoned.select("request_id", "received_at", rules, reasons.prompt())
 
 
@@ -64,10 +64,14 @@ def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def serve_predict_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    threshold: float | None = None,
 ) -> DataFrame:
     """Answer every prediction request with a score and reasons, or with status 422 if its body is not valid."""
-    model = load_trees(spark, model_dir or data_dir)
+    model = load_trees(spark, model_dir or data_dir, threshold)
     checked = _checked_requests(spark, data_dir, PREDICT)
     tables = _route(checked, output_dir, "responses", lambda requests: predictions(requests, model))
     refused = tables["rejected_requests"].select("request_id", F.lit(UNPROCESSABLE).alias("status"))
@@ -76,10 +80,14 @@ def serve_predict_requests(
 
 
 def serve_explain_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    threshold: float | None = None,
 ) -> DataFrame:
     """Answer every explanation request from the text model's logged reply or, failing a timely one, from rules."""
-    model = load_trees(spark, model_dir or data_dir)
+    model = load_trees(spark, model_dir or data_dir, threshold)
     replies = materialize(usable_replies(read_table(spark, data_dir, "explain_replies")))
 
     def answer(requests: DataFrame) -> DataFrame:
@@ -108,19 +116,30 @@ def text_model_explanations(
     data_dir: str,
     output_dir: str | None = None,
     model_dir: str | None = None,
+    max_calls: int = 64,
+    retry_failed: bool = False,
     *,
     ask: Callable[[str], Reply] | None = None,
 ) -> DataFrame:
     """Have an outside text model explain each valid request, and store its answer or else the rule-based one.
 
     The service is ``ask``, or the one named in the session's settings; without either, all answers come from rules.
-    A rerun sends only the requests that have no stored answer yet.
+    At most ``max_calls`` are under way at once in the whole cluster. A rule-based answer has the reason as ``failure``.
+    A rerun sends only the requests that have no stored answer yet and, with ``retry_failed``, those with a failure.
     """
-    schema = "request_id bigint, source string, explanation string, recommendation string"
-    answers = AppendOnlyTable(OutputFolder(spark, output_dir), "explanations", schema, ["request_id"])
-    requests = answers.unseen(requests_to(read_table(spark, data_dir, "score_requests"), EXPLAIN)).distinct()
-    prompts = rule_explanations(accepted(check_bodies(requests)), load_trees(spark, model_dir or data_dir))
-    answers.insert(_best_texts(parse_replies(with_replies(prompts, ask or configured_text_model(spark)))))
+    schema = "request_id bigint, source string, explanation string, recommendation string, failure string"
+    answers = KeyedTable(OutputFolder(spark, output_dir), "explanations", schema, ["request_id"])
+    settled = answers.read().where("failure IS NULL") if retry_failed else answers.read()
+    requests = requests_to(read_table(spark, data_dir, "score_requests"), EXPLAIN).distinct()
+    pending = accepted(check_bodies(requests.join(settled, "request_id", "left_anti")))
+    prompts = rule_explanations(pending, load_trees(spark, model_dir or data_dir))
+    ask = ask or configured_text_model(spark)
+    failure = (
+        F.when(F.isnull("http_status"), "no_reply" if ask else "no_service")
+        .when(~F.col("http_status").between(200, 299), F.format_string("http_%d", "http_status"))
+        .when(~F.col("usable"), "unusable_reply")
+    )
+    answers.merge(_best_texts(parse_replies(with_replies(prompts, ask, max_calls)), failure.alias("failure")))
     return answers.read()
 
 
@@ -138,7 +157,8 @@ def _route(
         )
 
 
-def _best_texts(explained: DataFrame) -> DataFrame:
+def _best_texts(explained: DataFrame, *others: Column) -> DataFrame:
     """The reply's texts where there are any, else those under ``rules``."""
     source = F.when(F.isnull("explanation"), "rules").otherwise("reply").alias("source")
-    return explained.select("request_id", source, *(F.coalesce(name, f"rules.{name}").alias(name) for name in TEXTS))
+    texts = [F.coalesce(name, f"rules.{name}").alias(name) for name in TEXTS]
+    return explained.select("request_id", source, *texts, *others)

@@ -12,7 +12,8 @@ from callyield.scratch import cached
 from callyield.session import side_by_side
 from callyield.sources.incremental import AppendOnlyTable, KeyedTable
 from callyield.sources.outputs import OutputFolder
-from callyield.sources.requests import EXPLAIN, MALFORMED, PREDICT, accepted, check_bodies, rejected, requests_to
+from callyield.sources.request_bodies import MALFORMED
+from callyield.sources.requests import EXPLAIN, PREDICT, accepted, check_bodies, rejected, requests_to
 from callyield.sources.tables import FEATURE_SCHEMA
 from callyield.streaming.runner import JoinSide, arrivals, run, run_join
 
@@ -29,10 +30,14 @@ _ANSWER_SCHEMA = "request_id bigint, reply_id bigint, source string, explanation
 
 
 def stream_score_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    threshold: float | None = None,
 ) -> DataFrame:
     """Score arriving prediction requests into ``responses``; those that are not valid go to ``rejected_requests``."""
-    folder, model = OutputFolder(spark, output_dir), load_trees(spark, model_dir or data_dir)
+    folder, model = OutputFolder(spark, output_dir), load_trees(spark, model_dir or data_dir, threshold)
     responses = AppendOnlyTable(folder, "responses", _RESPONSE_SCHEMA, _KEY)
     router = _Router(folder, responses, lambda requests: predictions(requests, model))
     run(requests_to(arrivals(spark, data_dir, "score_requests"), PREDICT), folder, router.route)
