@@ -50,7 +50,7 @@ JSON_VALUES = [
 REPLY_TEXTS = [
     "EXPLANATION: Keen. | RECOMMENDATION: Call.",
     "EXPLANATION: no bar",
-    "a | b | c",
+    "\x1ca | b\x1f | c",
     "",
     "|",
     "\u00a0\tEXPLANATION:EXPLANATION: twice\u2003\n|\r\nRECOMMENDATION:\u3000",

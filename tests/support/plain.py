@@ -8,9 +8,15 @@ import numpy as np
 
 from callyield.features import FEATURE_TYPES, FEATURES, TEXT_FEATURES, export_name
 from callyield.functions import reasons
-from callyield.sources.exports import FIELD_TYPES, NULL_SPELLINGS
 from tests.support.tables import table_rows
 
+HEADER = (
+    "age;job;marital;education;default;housing;loan;contact;month;day_of_week;duration;campaign;pdays;previous;"
+    "poutcome;emp.var.rate;cons.price.idx;cons.conf.idx;euribor3m;nr.employed;y"
+)
+NULL_SPELLINGS = ("", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None")
+FIELD_TYPES = {**FEATURE_TYPES, "y": "string"}
+
 
 def is_present(number):
     return number is not None and math.isfinite(number)
@@ -61,6 +67,19 @@ def read_line(raw):
     return "ok", values
 
 
+def read_named_line(header, raw):
+    """A line's status and features under its file's header."""
+    names = split_fields(header.removeprefix("\ufeff").removesuffix("\r")) or []
+    places = [[at for at, given in enumerate(names) if given in pair] for pair in zip(FEATURES, HEADER.split(";"))]
+    status, fields = read_line(raw)[0], split_fields(raw.removesuffix("\r"))
+    if status != "blank" and any(len(found) != 1 for found in places):
+        return "bad_header", {}
+    if status in ("blank", "bad_quotes") or len(fields) != len(names):
+        return status if status in ("blank", "bad_quotes") else "field_count", {}
+    status, values = read_line("".join('"' + fields[at].replace('"', '""') + '";' for [at] in places))
+    return status, dict(zip(FEATURES, values))
+
+
 def data_lines(folder):
     """Each distinct line below the header with its status and values."""
     lines = {(row["file_id"], row["line_no"]): row for row in table_rows(folder, "contact_lines")}

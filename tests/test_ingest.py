@@ -5,12 +5,12 @@ from collections import Counter
 
 from callyield.plans.ingest import contact_file_audit, ingest_contact_files, load_export_files
 from callyield.plans.segments import job_rate_ranking
-from callyield.sources.exports import HEADER
 from callyield.sources.outputs import OutputFolder
 from callyield.sources.tables import read_table
 from tests.support import plain
 from tests.support.compare import assert_rows
 from tests.support.odd_rows import customer, line, odd_tables
+from tests.support.plain import HEADER
 from tests.support.tables import table_rows, write_tables
 
 
@@ -80,3 +80,20 @@ def test_loaded_files_become_contacts_for_the_other_jobs(spark, tmp_path):
         earlier, known = known, read_table(spark, tmp_path / "out", "contacts").collect()
         assert set(earlier) < set(known) and len({row.contact_id for row in known}) == len(known)
     assert_rows(job_rate_ranking(spark, tmp_path / "out"), [("admin.", 4, 1, 25.0, 1, 100.0)])
+
+
+def test_a_replaced_file_is_loaded_anew(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for durations in ([1, 2, 3], [4, 5, 6, 7]):
+        (tmp_path / "in/daily.csv").write_text("\n".join([HEADER, *(line(customer(duration=d)) for d in durations)]))
+        loaded = load_export_files(spark, str(tmp_path / "in"), tmp_path / "out")
+    assert sorted(row.duration for row in loaded.collect()) == [1, 2, 3, 4, 5, 6, 7]
+
+
+def test_raw_columns_go_by_their_names_and_a_file_without_names_is_quarantined(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    swapped = HEADER.replace("duration", "age").replace("age", "duration", 1)
+    (tmp_path / "in/swapped.csv").write_text(f"{swapped}\n{line(customer(age=700, duration=41))}")
+    (tmp_path / "in/headless.csv").write_text(f"{line(customer())}\n{line(customer())}")
+    loaded = load_export_files(spark, str(tmp_path / "in"), tmp_path / "out").select("line_no", "status", "age", "duration")
+    assert_rows(loaded, [(2, "ok", 41, 700), (1, "bad_header", None, None), (2, "bad_header", None, None)])

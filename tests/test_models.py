@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 from callyield.features import FEATURES, NUMBER_FEATURES, TEXT_FEATURES
 from callyield.models.boosting import BoostingSettings, fit_trees
 from callyield.models.boosting_rows import BoostingRows
+from callyield.models.logistic import fit_logistic
+from callyield.models.store import load_logistic, save_features, save_model
 from callyield.models.tree_batches import Batch
 from callyield.models.trees import TreeModel
 from callyield.plans import training
 from callyield.plans.inputs import read_examples
-from callyield.plans.preparation import with_validation
+from callyield.plans.preparation import fitting_rows, with_validation
+from callyield.sources.outputs import OutputFolder
 from tests.support import plain
 from tests.support.tables import table_rows
 
@@ -89,7 +92,7 @@ def test_the_history_describes_the_stored_trees(spark, labelled_dir):
     loss, best = -np.log(np.where(label == 1, p, 1 - p)), history[len(model.trees) - 1]
     balanced = [np.mean([loss[(held == side) & (label == value)].mean() for value in (0, 1)]) for side in (0, 1)]
     assert [best.learn_logloss, best.eval_logloss] == pytest.approx(balanced, abs=1e-9)
-    assert best.eval_auc == pytest.approx(plain.auc(label[held == 1], p[held == 1]), abs=2e-4)
+    assert best.eval_auc == pytest.approx(plain.auc(label[held == 1], p[held == 1]), abs=1e-9)
 
 
 def test_trees_do_not_depend_on_row_order_or_partitioning(spark, sample_dir):
@@ -107,6 +110,30 @@ def test_categories_are_split_as_sets_and_leaves_are_shrunken_newton_steps(spark
     assert dict(margins.collect()) == pytest.approx({1: step, 0: -step})
 
 
+def test_every_one_of_a_thousand_categories_counts(spark):
+    rows = spark.range(6_000).selectExpr("string(id % 1000) AS shop", "id >= 5000 AS validation")
+    rows = rows.withColumn("label", F.pmod(F.hash("shop"), 2))
+    model, history = fit_trees(rows, ["shop"], BoostingSettings(max_trees=3))
+    assert history[0].eval_auc == 1.0
+    assert model.score(rows).where("(probability > 0.5) <> (label = 1)").isEmpty()
+
+
+def test_the_baseline_keeps_long_category_lists_as_a_table(spark, tmp_path):
+    rows = spark.range(3_000).selectExpr("string(1000 + id % 1000) AS shop", "'a' AS kind", "int(id % 1000 > 499) AS label")
+    folder = OutputFolder(spark, tmp_path)
+    save_features(folder, ["shop", "kind"])
+    save_model(folder, fit_logistic(rows, ["shop", "kind"]))
+    model = load_logistic(spark, tmp_path)
+    assert [term.categories for term in model.terms] == [None, ["a"], None]
+    assert model.score(rows).where("(probability > 0.5) = (label = 1)").count() == 3_000
+
+
+def test_the_fitting_rows_are_a_stratified_sample_of_the_allowed_size(spark):
+    rows = spark.range(1_000).selectExpr("id AS contact_id", "int(id < 100) AS label")
+    assert dict(fitting_rows(rows, 200).groupBy("label").count().collect()) == {0: 180, 1: 20}
+    assert fitting_rows(rows, 1_000).count() == 1_000
+
+
 def test_trees_of_one_pass_allow_for_each_other(spark, tiny_dir):
     rows = with_validation(read_examples(spark, tiny_dir))
     model, _ = fit_trees(rows, FEATURES, BoostingSettings(max_trees=24, trees_per_pass=4))

@@ -1,5 +1,6 @@
 """The general operators, on columns that have nothing to do with the campaign."""
 
+import math
 import random
 from collections import Counter
 from fractions import Fraction
@@ -14,7 +15,7 @@ from callyield.operators.distributions import correlations, exact_quantiles
 from callyield.operators.encoding import MAX_INLINE_CATEGORIES, Codebook
 from callyield.operators.frames import collect_at_most, small_table
 from callyield.operators.ranking import top_per_group, with_position_by_id, with_rank
-from callyield.operators.sampling import apportion, repeated_draws, stratified_holdout, ticket
+from callyield.operators.sampling import apportion, chance_of_none, repeated_draws, stratified_holdout, ticket
 from callyield.operators.slices import SLICE, Slices
 from tests.support.compare import assert_rows
 
@@ -127,3 +128,18 @@ def test_draws_are_uniform_and_overlap_as_chance_has_it(spark):
     large = [row.id for row in drawn if row.pool == "large"]
     assert np.mean(large) == pytest.approx(50_000, abs=1_000)
     assert len(set(large)) == pytest.approx(100_000 * (1 - 0.998**100), abs=200)
+
+
+def test_hundreds_of_strata_get_their_draws(spark):
+    drawn = repeated_draws(spark.range(3_000).selectExpr("id", "id % 300 AS pool"), "id", "pool", draws=4, size=5)
+    assert Counter(Counter((row.pool, row.draw) for row in drawn.collect()).values()) == {5: 1_200}
+
+
+@pytest.mark.parametrize("total", [7, 1_000, 10**12])
+def test_the_chance_of_missing_a_group_is_hypergeometric(spark, total):
+    sizes = [size for size in (0, 1, 3, 5, 120, 200, 801) if size <= total]
+    pairs = [(members, drawn) for members in [*sizes, total] for drawn in sizes[1:]]
+    exact = [math.comb(total - members, drawn) / math.comb(total, drawn) for members, drawn in pairs]
+    rows = small_table(spark, [*pairs, (total // 2, total - 1)], "members bigint, drawn bigint")
+    chances = [row[0] for row in rows.select(chance_of_none(rows.members, rows.drawn, total)).collect()]
+    assert chances == pytest.approx([chance * (chance >= 1e-12) for chance in exact] + [0], rel=1e-9, abs=0)

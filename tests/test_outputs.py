@@ -4,6 +4,8 @@ import csv
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,7 +29,31 @@ def test_a_failed_write_leaves_the_earlier_table_in_place(spark, tmp_path):
         folder.publish("numbers", spark.range(9).where("id < 8 OR raise_error('stopped for the test')"))
     assert folder.read("numbers").count() == 3
     folder.publish("numbers", spark.range(5))
-    assert folder.read("numbers").count() == 5
+    assert folder.read("numbers").count() == len(pq.read_table(tmp_path / "numbers")) == 5
+    assert [len(pq.read_table(path)) for path in tmp_path.glob("_earlier/numbers/*")] == [3]
+
+
+def test_a_folder_that_is_no_table_is_left_alone(spark, tmp_path):
+    (tmp_path / "numbers").mkdir()
+    (tmp_path / "numbers/notes.txt").write_text("mine")
+    with pytest.raises(OSError, match="cannot rename"):
+        OutputFolder(spark, tmp_path).publish("numbers", spark.range(3))
+    assert [path.name for path in (tmp_path / "numbers").iterdir()] == ["notes.txt"]
+
+
+def test_a_very_late_key_opens_only_the_files_that_it_touches(spark, tmp_path):
+    for batch in range(100):
+        written = tmp_path / f"seen/batch{batch:08d}-0"
+        written.mkdir(parents=True)
+        pq.write_table(pa.table({"id": [10_000 * batch, 10_000 * batch + 1]}), written / "part.parquet")
+        (written / "_SUCCESS").touch()
+    batch = spark.sql("SELECT explode(array(30001L, 30002L, 990000L, 1000000L)) AS id")
+    for stored in (2, 4):
+        table = AppendOnlyTable(OutputFolder(spark, tmp_path), "seen", "id bigint", ["id"])
+        assert table.matching(batch).count() == stored and len(table.matching(batch).inputFiles()) <= stored
+        assert table.matching(batch, before=99).count() == 1
+        assert table.append(batch).count() == 4 - stored
+    assert len(table.index.changes.versions) == 1
 
 
 def test_a_keyed_table_keeps_its_content_across_snapshots(spark, tmp_path, monkeypatch):
@@ -63,7 +89,9 @@ def test_the_dashboard_gets_a_table_per_panel_and_its_options(spark, odd_dir, tm
     panels, stored = reports.dashboard_tables(spark, odd_dir, tmp_path), OutputFolder(spark, tmp_path)
     for name in ("kpi", "job", "age_group", "month", "target"):
         assert_rows(stored.read(f"panel_{name}"), panels.where(F.col("panel") == name).collect())
-    assert_table(stored.read("input_options"), query(odd_dir, statements()["category_domains"]).drop("option_count"))
+    domains = query(odd_dir, statements()["category_domains"]).to_pylist()
+    options = [(row["feature"], *option) for row in domains for option in enumerate(row["options"], 1)]
+    assert_rows(stored.read("input_options"), options)
 
 
 def test_the_evaluation_tables_agree_with_each_other(spark, odd_dir, tmp_path):
@@ -82,7 +110,7 @@ def test_the_evaluation_tables_agree_with_each_other(spark, odd_dir, tmp_path):
 def test_exported_predictions_are_read_back_by_another_csv_reader(spark, odd_dir, tmp_path):
     predicted = scoring.predict_customers(spark, odd_dir, tmp_path)
     columns, exported = ["customer_ref", "prediction", "probability", *TEXT_FEATURES], []
-    for path in Path(tmp_path, "predictions_csv").glob("*/*.csv"):
+    for path in Path(tmp_path, "predictions_csv").glob("*.csv"):
         with path.open(newline="", encoding="utf-8") as text:
             reader = csv.DictReader(text)
             assert reader.fieldnames == [*columns[:3], "confidence", *map(export_name, FEATURES)]
@@ -104,17 +132,20 @@ def test_deliveries_merge_in_any_order_and_survive_stops_and_replays(spark, odd_
     prospects, output, merge = odd_tables()["prospects"], tmp_path / "out", KeyedTable.merge
     folders = [write_tables(tmp_path / str(part), prospects=prospects[part::2]) for part in range(2)]
 
-    def merge_only_the_first(table, rows, batch_id):
-        if batch_id:
+    def merge_only_the_first(table, rows):
+        if table.has_merged(0):
             raise InterruptedError
-        merge(table, rows, batch_id)
+        merge(table, rows)
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(KeyedTable, "merge", merge_only_the_first)
         scoring.upsert_customer_scores(spark, folders[1], output, odd_dir)
-    for delivery, folder in [(0, folders[1]), (1, folders[0]), (1, folders[0]), (2, folders[1])]:
-        scores = scoring.upsert_customer_scores(spark, folder, output, odd_dir, delivery)
+    written = []
+    for folder in (folders[0], folders[1], folders[0], folders[1]):
+        scores = scoring.upsert_customer_scores(spark, folder, output, odd_dir)
+        written.append(set(output.rglob("*")))
 
+    assert written[0] < written[1] == written[2] == written[3]
     assert_table(scores, query(odd_dir, statements()["upsert_customer_scores"]))
     unowned = AppendOnlyTable(OutputFolder(spark, output), "profiles_without_customer", SCHEMAS["prospects"], [])
     assert_table(unowned.read(), query(odd_dir, "FROM prospects WHERE customer_id IS NULL"))

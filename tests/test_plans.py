@@ -5,8 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from callyield.models.boosting import BoostingSettings
+from callyield.operators import encoding, profile
 from callyield.operators.joins import salted_join
-from callyield.plans import evaluation, preparation, scoring, segments, serving
+from callyield.plans import evaluation, preparation, reports, scoring, segments, serving, training
 
 
 @pytest.fixture
@@ -57,9 +59,9 @@ def test_the_model_is_applied_once(spark, tiny_dir, plan_of, job):
     assert len(re.findall(r"tree_(margin|probabilities)\(", plan_of(job(spark, tiny_dir)))) == 1
 
 
-def test_a_body_is_parsed_once_and_in_the_jvm(spark, tiny_dir, plan_of):
+def test_a_body_is_parsed_once_and_in_batches(spark, tiny_dir, plan_of):
     plan = plan_of(serving.parse_requests(spark, tiny_dir))
-    assert plan.count("from_json(") == 1 and "Python" not in plan
+    assert plan.count("check_request(") == 1 and "BatchEvalPython" not in plan
 
 
 def test_older_profiles_are_dropped_before_the_shuffle(spark, tiny_dir, plan_of):
@@ -71,3 +73,45 @@ def test_a_salted_join_spreads_a_hot_key(spark, as_if_large):
     joined = salted_join(many, spark.range(20_000).toDF("key"), "key", spread_by="id")
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 20_000 and max(sizes) < 3_500
+
+
+@pytest.fixture
+def hot_rows(spark, as_if_large, configure):
+    """A third of the rows share a value, the others come in pairs, and Spark does nothing about it."""
+    configure("spark.sql.adaptive.skewJoin.enabled", "false")
+    return spark.range(30_000).selectExpr("id", "string(if(id < 10000, 0, id DIV 2)) AS job")
+
+
+def assert_even(rows):
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 2 * 30_000 / 8
+
+
+def test_a_hot_category_is_spread_when_its_codes_are_joined(hot_rows, monkeypatch, plan_of):
+    monkeypatch.setattr(encoding, "MAX_BROADCAST_BYTES", 0)
+    encoded = encoding.Codebook.learn(hot_rows, ["job"]).encode(hot_rows)
+    assert "SortMergeJoin" in plan_of(encoded)
+    assert_even(encoded.where("(job_code = 0) = (id < 10000) AND job_code >= 0"))
+
+
+def test_a_huge_group_of_copies_is_spread(hot_rows, monkeypatch):
+    monkeypatch.setattr(profile, "MAX_BROADCAST_FINGERPRINTS", 0)
+    assert_even(profile._possible_repeats(hot_rows, ["job"], "id"))
+
+
+@pytest.mark.parametrize(
+    ("job", "options", "most"),
+    [(reports.eda_report, {}, 4), (training.train_models, {"settings": BoostingSettings(max_trees=2)}, 6)],
+)
+def test_long_jobs_scan_the_contacts_only_a_few_times(spark, sample_dir, tmp_path, configure, job, options, most):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    (tmp_path / "contacts.parquet").symlink_to(f"{sample_dir}/contacts.parquet")
+    job(spark, str(tmp_path), **options)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    history, scans = spark._jsparkSession.sharedState().statusStore(), 0
+    executions = history.executionsList().takeRight(100).iterator()
+    while executions.hasNext():
+        nodes = history.planGraph(executions.next().executionId()).allNodes().iterator()
+        while nodes.hasNext():
+            scans += f"{tmp_path}/contacts.parquet" in nodes.next().desc()
+    assert 0 < scans <= most

@@ -2,12 +2,12 @@
 
 import io
 import json
+import time
 import urllib.error
 import urllib.request
 
 import pytest
 
-from callyield.functions.reasons import PROMPT
 from callyield.plans import serving
 from callyield.sources.outputs import OutputFolder
 from callyield.sources.text_model import KEY_VARIABLE, NAME_SETTING, URL_SETTING, TextModel, configured_text_model
@@ -17,6 +17,12 @@ from tests.support.odd_rows import START, body, completion, customer
 from tests.support.tables import table_rows, write_tables
 
 BOTH = ("/predict", "/explain")
+PROMPT = (
+    "You are a senior relationship manager at a bank. A customer (age {age}, job: {job}, marital: {marital}) has been "
+    "assessed by our AI model with a {percent}% likelihood to subscribe to a term deposit. Key factors: {factors}. "
+    "Write a brief 2-sentence explanation for a junior RM and a one-line action recommendation. "
+    "Format: EXPLANATION: <text> | RECOMMENDATION: <text>"
+)
 
 
 def test_valid_bodies_become_typed_rows(spark, data_dir):
@@ -35,6 +41,26 @@ def test_all_faults_are_listed_and_rejected_bodies_kept(spark, data_dir, tmp_pat
     assert_rows(rejected, [(row["request_id"], row["body"]) for row in requests if row["errors"]])
 
 
+def test_extra_keys_of_any_size_are_no_faults_and_the_last_of_a_repeated_key_counts(spark, tmp_path):
+    # Made-up, deliberately awkward additions to a valid body.
+    additions = {
+        '"age": {"a": 1, "a": 2}': ["age:type"],
+        f'"{"k" * 60_000}": 1': [],
+        f'"extra": {"1" * 5_000}': [],
+        f'"extra": {"[" * 1_100}{"]" * 1_100}': [],
+        f'"extra": {"[" * 50_000}"]\\""{"]" * 50_000}': [],
+        f'"extra": {"[" * 50_000}1 2{"]" * 50_000}': ["body:malformed"],
+        f'"extra": {"[" * 50_000}': ["body:malformed"],
+        '"job": "\\ud83d"': [],
+    }
+    requests = [
+        {"request_id": key, "endpoint": "/predict", "received_at": START, "body": f"{body(customer())[:-1]}, {text}}}"}
+        for key, text in enumerate(additions)
+    ]
+    checked = serving.validate_requests(spark, write_tables(tmp_path, score_requests=requests))
+    assert_rows(checked.drop("valid"), enumerate(additions.values()))
+
+
 def test_predictions(spark, data_dir):
     expected = [
         (row["request_id"], *((422, None, None, None, None) if row["errors"] else (200, *plain.prediction(row))))
@@ -82,7 +108,7 @@ def test_an_even_chance_is_a_yes_with_the_cautious_reasons(spark, tmp_path):
 
 def test_without_a_text_model_all_explanations_come_from_rules(spark, data_dir):
     requests = plain.valid_requests(data_dir, "/explain")
-    expected = [(row["request_id"], "rules", *plain.rule_texts(row)) for row in requests]
+    expected = [(row["request_id"], "rules", *plain.rule_texts(row), "no_service") for row in requests]
     assert_rows(serving.text_model_explanations(spark, data_dir), expected)
 
 
@@ -96,9 +122,9 @@ def test_the_text_model_is_asked_once_per_request(spark, odd_dir, tmp_path):
         return (200, reply) if "job: student" in prompt else (None, None)
 
     expected = [
-        (row["request_id"], "reply", "Young.", "Call.")
+        (row["request_id"], "reply", "Young.", "Call.", None)
         if row["features"]["job"] == "student"
-        else (row["request_id"], "rules", *plain.rule_texts(row))
+        else (row["request_id"], "rules", *plain.rule_texts(row), "no_reply")
         for row in plain.valid_requests(odd_dir, "/explain")
     ]
     for _ in range(2):
@@ -106,6 +132,29 @@ def test_the_text_model_is_asked_once_per_request(spark, odd_dir, tmp_path):
         assert len(calls.read_text()) == len(expected)
 
 
+def test_a_refusal_is_recorded_and_can_be_retried_within_the_limit_of_calls(spark, odd_dir, tmp_path):
+    # A made-up service that is first too busy for students, and then notes when each call begins and ends.
+    calls, reply = tmp_path / "calls", completion("Fine.")
+
+    def busy(prompt):
+        return (429, None) if "job: student" in prompt else (200, reply)
+
+    def patient(prompt):
+        with calls.open("ab", buffering=0) as tally:
+            tally.write(b"(")
+            time.sleep(0.05)
+            tally.write(b")")
+        return 200, reply
+
+    students = sum(row["features"]["job"] == "student" for row in plain.valid_requests(odd_dir, "/explain"))
+    first = serving.text_model_explanations(spark, odd_dir, tmp_path / "out", ask=busy)
+    assert first.where("source = 'rules' AND failure = 'http_429'").count() == students > 3
+    second = serving.text_model_explanations(spark, odd_dir, tmp_path / "out", max_calls=3, retry_failed=True, ask=patient)
+    assert second.where("source = 'reply' AND failure IS NULL").count() == first.count()
+    marks = calls.read_text()
+    assert len(marks) == 2 * students and max(2 * marks[:end].count("(") - end for end in range(len(marks))) <= 3
+
+
 class Answer(io.BytesIO):
     status = 200
 
