@@ -116,14 +116,17 @@ class Network:
 
     def learn(self, ids: np.ndarray, bounds: np.ndarray) -> None:
         """Take gradient steps that cover each window of the texts once, in a mixed order."""
-        windows = Windows.over(ids, bounds, self.marker, self._shape)
+        windows, rate = Windows.over(ids, bounds, self.marker, self._shape), self._shape.learning_rate
         for inputs, targets, real in windows.steps(np.random.default_rng(len(ids)).permutation(len(windows.starts))):
             dense, by_input, shares = self.gradients(inputs, targets, real)
             for name, gradient in dense.items():
-                self._descend(name, slice(None), gradient)
-            self._descend("embeddings", *_sums_by_id(inputs.ravel(), by_input))
+                self._squares[name] += np.square(gradient)
+                self.parameters[name] -= rate * gradient / np.sqrt(self._squares[name])
+            read, gradient = _sums_by_id(inputs.ravel(), by_input)
+            squares = _add_to_rows(self._squares["embeddings"], read, np.square(gradient))
+            _add_to_rows(self.parameters["embeddings"], read, -rate * gradient / np.sqrt(squares))
             seen, counts = _sums_by_id(targets, shares)
-            self.parameters["emissions"][seen] += counts
+            _add_to_rows(self.parameters["emissions"], seen, counts)
             self._class_counts += np.ones(len(counts), np.float32) @ counts
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray, real: np.ndarray) -> tuple:
@@ -183,10 +186,6 @@ class Network:
     def _class_scales(self) -> np.ndarray:
         return (1 / (self._class_counts + PRIOR_COUNT * (self.marker + 1))).astype(np.float32)
 
-    def _descend(self, name: str, rows: np.ndarray | slice, gradient: np.ndarray) -> None:
-        self._squares[name][rows] = squares = self._squares[name][rows] + np.square(gradient)
-        self.parameters[name][rows] -= self._shape.learning_rate * gradient / np.sqrt(squares)
-
 
 def with_faded_counts(parameters: Parameters) -> Parameters:
     """The same model with smaller emission counts, so that further training can still outweigh them."""
@@ -204,10 +203,15 @@ def _row_sums(matrix: np.ndarray) -> np.ndarray:
     return matrix @ np.ones(matrix.shape[1], matrix.dtype)
 
 
+def _add_to_rows(matrix: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> np.ndarray:
+    matrix[rows] = updated = matrix.take(rows, axis=0) + changes
+    return updated
+
+
 def _sums_by_id(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(ids, kind="stable")
-    starts, sizes = runs(ids[order])
-    slots = np.empty(len(ids), np.intp)
-    slots[order] = np.repeat(np.arange(len(starts)), sizes)
-    cells = np.arange(len(starts) * rows.shape[1]).reshape(len(starts), -1).take(slots, axis=0)
-    return ids[order[starts]], np.bincount(cells.ravel(), rows.ravel()).astype(np.float32).reshape(len(starts), -1)
+    starts, _ = runs(ids[order])
+    ordered = rows.take(order, axis=0)
+    # Two columns at a time, as one complex number, are summed as fast as one.
+    paired = ordered if rows.shape[1] % 2 else ordered.view(np.result_type(rows, np.complex64))
+    return ids[order[starts]], np.add.reduceat(paired, starts).view(rows.dtype)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from callyield.llm.arrays import chunks, offsets_of, packed, ranges
 from callyield.llm.corpus import by_number, texts_of
-from callyield.llm.subwords import TokenizerFile, WordEncoder, encode_all
+from callyield.llm.subwords import TokenizerFile, WordEncoder
 from callyield.llm.words import lowered_words_and_marks
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
@@ -118,7 +118,7 @@ def _pieces(texts: DataFrame, vocabulary: TokenizerFile, end_id: int, longest: i
             if by_word:
                 ids, bounds = encoder(lowered_words_and_marks(chunk["text"]))
             else:
-                ids, bounds = encode_all(vocabulary.encode_texts, chunk["text"].to_pylist())
+                ids, bounds = vocabulary.encode_texts(chunk["text"].to_pylist())
             sizes = np.diff(bounds) + 1
             counts = -(-sizes // longest)
             owners, numbers = np.repeat(np.arange(len(sizes)), counts), ranges(np.zeros_like(counts), counts)

@@ -15,6 +15,9 @@ from tokenizers import Tokenizer
 from callyield.llm.arrays import buffers, offsets_of, packed
 from callyield.llm.words import Words, lowered_words_and_marks
 
+# The ids of some strings, end to end, and each string's offset in them.
+Encoded = tuple[np.ndarray, np.ndarray]
+
 ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_WORDS = 500_000
 WORDS_PER_CALL = 512
@@ -41,15 +44,21 @@ class RankFile:
         return {"_content": self._content, "size": self.size}
 
     @cached_property
-    def encode(self) -> Callable[[str], list[int]]:
-        """The function from a text to its ids."""
+    def _encoding(self) -> tiktoken.Encoding:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self._content.splitlines())}
-        encoding = tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        return encoding.encode_ordinary
+        separator = {"\n": self.size}
+        return tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=separator)
+
+    def encode(self, text: str) -> list[int]:
+        """The ids of a text."""
+        return self._encoding.encode_ordinary(text)
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """The ids of each word as it is spelled after a space."""
-        return [self.encode(" " + word) for word in words]
+    def encode_words(self, words: list[str]) -> Encoded:
+        """The ids of words without line feeds, as they are spelled after a space, from a single call."""
+        lines = " " + "\n ".join(words) + "\n" if words else ""
+        ids = np.array(self._encoding.encode(lines, allowed_special="all"), ID_TYPE)
+        ends = np.flatnonzero(ids == self.size)
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
 
 
 class TokenizerFile:
@@ -70,15 +79,21 @@ class TokenizerFile:
         tokenizer.no_padding()
         return tokenizer
 
-    def encode_texts(self, texts: list[str]) -> list[list[int]]:
-        """The ids of each text."""
-        return [encoded.ids for encoded in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode_texts(self, texts: list[str]) -> Encoded:
+        """The ids of any texts."""
+        return _in_calls(self._text_ids, texts)
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
+    def encode_words(self, words: list[str]) -> Encoded:
         """The ids of lower-cased words. Those of plain letters need no normalising and go straight to the model."""
+        return _in_calls(self._word_ids, words)
+
+    def _text_ids(self, texts: list[str]) -> list[list[int]]:
+        return [encoded.ids for encoded in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _word_ids(self, words: list[str]) -> list[list[int]]:
         spellings, tokenize = self._plain_letters, self._tokenizer.model.tokenize
         plain = list(map(frozenset(map(chr, spellings)).issuperset, words))
-        others = iter(self.encode_texts([word for word, is_plain in zip(words, plain) if not is_plain]))
+        others = iter(self._text_ids([word for word, is_plain in zip(words, plain) if not is_plain]))
         spelled = (word if word.isascii() else word.translate(spellings) for word in words)
         return [[part.id for part in tokenize(word)] if own else next(others) for word, own in zip(spelled, plain)]
 
@@ -98,7 +113,7 @@ class TokenizerFile:
         """Whether it drops case and white space, so that a text has the ids of its ``lowered_words_and_marks``."""
         probe = " It's 42,\tOr\n\nso,  (they\x0bsay). Unquestionably. Grüße, мир\x0c\r\n"
         ids, _ = WordEncoder(self)(lowered_words_and_marks(pa.array([probe])))
-        return [ids.tolist()] == self.encode_texts([probe])
+        return [ids.tolist()] == self._text_ids([probe])
 
 
 class WordEncoder:
@@ -108,22 +123,21 @@ class WordEncoder:
         self._vocabulary = vocabulary
         self._known: dict[str, bytes] = {}
 
-    def __call__(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, words: Words) -> Encoded:
         """The ids of all texts, end to end, and the texts' offsets in them."""
         if len(self._known) > MAX_REMEMBERED_WORDS:
             self._known.clear()
         known, spelled = self._known, words.distinct.to_numpy(zero_copy_only=False).tolist()
         encoded = list(map(known.get, spelled))
         missing = [place for place, ids in enumerate(encoded) if ids is None]
-        new = packed(*encode_all(self._vocabulary.encode_words, [spelled[place] for place in missing]))
+        new = packed(*self._vocabulary.encode_words([spelled[place] for place in missing]))
         for place, ids in zip(missing, new.to_numpy(zero_copy_only=False)):
             encoded[place] = known[spelled[place]] = ids
         content, bounds = buffers(pa.array(encoded, pa.large_binary()).take(words.codes))
         return content.view(ID_TYPE), bounds[words.offsets] // ID_TYPE.itemsize
 
 
-def encode_all(encode: Callable[[list[str]], list[list[int]]], strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of the strings, end to end, and each string's offset in them."""
+def _in_calls(encode: Callable[[list[str]], list[list[int]]], strings: list[str]) -> Encoded:
     calls = (strings[start : start + WORDS_PER_CALL] for start in range(0, len(strings), WORDS_PER_CALL))
     ids, sizes = [], []
     for encoded in map(encode, calls):
