@@ -11,9 +11,9 @@ from callyield.session import build_session
 from callyield.sources.outputs import OutputFolder
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job and show the first rows of its result."""
-    jobs = all_jobs()
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    """Run one of the jobs, by default those of the campaign, and show the first rows of its result."""
+    jobs = jobs or all_jobs()
     parser = _parser(jobs)
     options = parser.parse_args(argv)
     job = jobs[options.job]
@@ -32,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="callyield", description="Analyse and score a call campaign on Spark.")
+    parser = argparse.ArgumentParser(prog="callyield", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")

@@ -28,7 +28,11 @@ STREAMING_MODULES = (calls, requests, call_lists)
 
 def all_jobs() -> dict[str, Job]:
     """The jobs, module by module, in the order in which they are defined."""
-    modules = BATCH_MODULES + STREAMING_MODULES
+    return jobs_in(*BATCH_MODULES, *STREAMING_MODULES)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The jobs that those modules define."""
     return {name: member for module in modules for name, member in vars(module).items() if _is_job(member, module)}
 
 

@@ -46,7 +46,8 @@ def test_columns_are_bound_by_name_and_a_rerun_replaces_the_output(spark, odd_di
         for line_no, raw in enumerate(file, 1)
     ]
     scoring.score_delivered_files(spark, odd_dir, tmp_path / "out")
-    found = sorted(scoring.score_delivered_files(spark, write_tables(tmp_path, contact_lines=lines), tmp_path / "out", odd_dir).collect())
+    folder = write_tables(tmp_path, contact_lines=lines)
+    found = sorted(scoring.score_delivered_files(spark, folder, tmp_path / "out", odd_dir).collect())
     assert [row.status for row in found] == ["ok", "ok", "field_count", "bad_header", "bad_header"]
     assert found[0][1:] == found[1][1:]
     assert pq.read_table(tmp_path / "out/predictions").select(FEATURES).to_pylist() == [values, values]
@@ -72,7 +73,8 @@ def test_the_best_threshold_is_stored_for_later_runs(spark, request, tables, tmp
     ]
     assert_rows(scoring.tune_and_apply_threshold(spark, folder, tmp_path), expected)
     for options in ({"model_dir": tmp_path / "model"}, {"threshold": best / 100}):
-        assert_rows(scoring.predict_customers(spark, folder, **options).select("prospect_id", "prediction"), decisions.items())
+        predicted = scoring.predict_customers(spark, folder, **options)
+        assert_rows(predicted.select("prospect_id", "prediction"), decisions.items())
 
 
 def test_requests_are_decided_by_the_given_threshold(spark, odd_dir):
@@ -83,11 +85,10 @@ def test_requests_are_decided_by_the_given_threshold(spark, odd_dir):
 def test_contributions_are_the_mean_gains_over_all_orders(spark, tmp_path):
     splits = [("age", 30.0, None), ("job", None, ["student", "nan"]), ("age", 54.0, None), ("duration", 200.0, None)]
     splits = [dict(zip(("feature", "border", "categories"), split)) for split in [*splits, ("height", 1.0, None)]]
-    trees = [
-        {"tree_id": depth, "splits": splits[-depth:], "leaves": np.random.default_rng(depth).normal(size=2**depth).tolist()}
-        for depth in (3, 5)
-    ]
-    contacts, prospects, players = odd_tables()["contacts"][:60], odd_tables()["prospects"][:12], ["age", "job", "duration"]
+    leaves = np.random.default_rng(1).normal(size=32).tolist()
+    trees = [{"tree_id": depth, "splits": splits[-depth:], "leaves": leaves[: 2**depth]} for depth in (3, 5)]
+    contacts, prospects = odd_tables()["contacts"][:60], odd_tables()["prospects"][:12]
+    players = ["age", "job", "duration"]
 
     def worth(prospect, team):
         chances = [plain.tree_probability(trees, row | {name: prospect[name] for name in team}) for row in contacts]

@@ -95,5 +95,6 @@ def test_raw_columns_go_by_their_names_and_a_file_without_names_is_quarantined(s
     swapped = HEADER.replace("duration", "age").replace("age", "duration", 1)
     (tmp_path / "in/swapped.csv").write_text(f"{swapped}\n{line(customer(age=700, duration=41))}")
     (tmp_path / "in/headless.csv").write_text(f"{line(customer())}\n{line(customer())}")
-    loaded = load_export_files(spark, str(tmp_path / "in"), tmp_path / "out").select("line_no", "status", "age", "duration")
-    assert_rows(loaded, [(2, "ok", 41, 700), (1, "bad_header", None, None), (2, "bad_header", None, None)])
+    loaded = load_export_files(spark, str(tmp_path / "in"), tmp_path / "out")
+    expected = [(2, "ok", 41, 700), (1, "bad_header", None, None), (2, "bad_header", None, None)]
+    assert_rows(loaded.select("line_no", "status", "age", "duration"), expected)

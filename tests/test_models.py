@@ -119,8 +119,8 @@ def test_every_one_of_a_thousand_categories_counts(spark):
 
 
 def test_the_baseline_keeps_long_category_lists_as_a_table(spark, tmp_path):
-    rows = spark.range(3_000).selectExpr("string(1000 + id % 1000) AS shop", "'a' AS kind", "int(id % 1000 > 499) AS label")
-    folder = OutputFolder(spark, tmp_path)
+    rows = spark.range(3_000).selectExpr("string(1000 + id % 1000) AS shop", "int(id % 1000 > 499) AS label")
+    rows, folder = rows.withColumn("kind", F.lit("a")), OutputFolder(spark, tmp_path)
     save_features(folder, ["shop", "kind"])
     save_model(folder, fit_logistic(rows, ["shop", "kind"]))
     model = load_logistic(spark, tmp_path)

@@ -149,7 +149,8 @@ def test_a_refusal_is_recorded_and_can_be_retried_within_the_limit_of_calls(spar
     students = sum(row["features"]["job"] == "student" for row in plain.valid_requests(odd_dir, "/explain"))
     first = serving.text_model_explanations(spark, odd_dir, tmp_path / "out", ask=busy)
     assert first.where("source = 'rules' AND failure = 'http_429'").count() == students > 3
-    second = serving.text_model_explanations(spark, odd_dir, tmp_path / "out", max_calls=3, retry_failed=True, ask=patient)
+    options = {"max_calls": 3, "retry_failed": True, "ask": patient}
+    second = serving.text_model_explanations(spark, odd_dir, tmp_path / "out", **options)
     assert second.where("source = 'reply' AND failure IS NULL").count() == first.count()
     marks = calls.read_text()
     assert len(marks) == 2 * students and max(2 * marks[:end].count("(") - end for end in range(len(marks))) <= 3

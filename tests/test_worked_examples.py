@@ -29,7 +29,7 @@ PROFILES = [
 SCORES = {"a": [0.9, 0.1, 0.4, 0.6, 0.4, 0.5], "b": [0.5, 0.5, 0.7, 0.2, math.nan]}
 DAY, THIRD = date(2024, 3, 10), 100 / 3
 
-# The one tree gives 0.8 to calls of over 300 seconds and 0.2 to all others. The baseline's log-odds are (age - 35) / 10.
+# The one tree gives 0.8 to calls of over 300 seconds and 0.2 to others. The baseline's log-odds are (age - 35) / 10.
 # Each job has the rows that it must return, or a condition and the rows that meet it. A row may leave out last columns.
 EXAMPLES = {
     "age_histogram": ("y = 'yes' AND contacts > 0", [("yes", 0, 20.0, 62 / 3, 1), ("yes", 29, 118 / 3, 40.0, 1)]),
@@ -102,7 +102,10 @@ EXAMPLES = {
     "majority_baseline": [("a", 5, 0.6, 0.5, 0.6, 0.0, 0.0), ("b", 4, 0.75, 0.8, 0.5, 0.0, 0.25)],
     "manager_call_lists": [(2, 1, 2, 30, 0.8), (2, 2, 1, 20, 0.2)],
     "manager_rate_ranking": [(1, 3, 2, 2, 2 * THIRD, 1), (2, 3, 0, 2, 0.0, 2)],
-    "metrics_by_probability_band": ("band = '30-50'", [("a", "30-50", 2, 1, 0.4, 0.5), ("b", "30-50", 0, 0, None, None)]),
+    "metrics_by_probability_band": (
+        "band = '30-50'",
+        [("a", "30-50", 2, 1, 0.4, 0.5), ("b", "30-50", 0, 0, None, None)],
+    ),
     "metrics_by_segment": (
         "value = 'student'",
         [("a", "job", "student", 0, 1, 1, 0, 0.0, 0.0, 0.0), ("b", "job", "student", 1, 0, 0, 1, 1.0, 1.0, 1.0)],
@@ -128,14 +131,20 @@ EXAMPLES = {
         "value = 'student'",
         [("job", "student", "small", 5, 2, 1, 2.0, 0.0, 0.0), ("job", "student", "test", 1, 2, 1, 0.4, 0.6, 0.8)],
     ),
-    "rate_by_custom_bands": ("band IN ('middle', 'low')", [("age", "middle", 2, 1, 50.0), ("euribor3m", "low", 0, 0, None)]),
+    "rate_by_custom_bands": (
+        "band IN ('middle', 'low')",
+        [("age", "middle", 2, 1, 50.0), ("euribor3m", "low", 0, 0, None)],
+    ),
     "rates_all_dimensions": ("value = 'student'", [("job", "student", 2, 1, 50.0, 1.5)]),
     "roc_auc": [("a", 2, 3, 0.75), ("b", 2, 2, 0.875)],
     "roc_curves": (
         "model_name = 'b'",
         [("b", 0, None, 0.0, 0.0), ("b", 1, 0.7, 0.0, 0.5), ("b", 2, 0.5, 0.5, 1.0), ("b", 3, 0.2, 1.0, 1.0)],
     ),
-    "saved_model_agreement": ("prospect_id < 30", [(10, 0.5, 0.8, "YES", "YES", True), (20, 0.1192, 0.2, "NO", "NO", True)]),
+    "saved_model_agreement": (
+        "prospect_id < 30",
+        [(10, 0.5, 0.8, "YES", "YES", True), (20, 0.1192, 0.2, "NO", "NO", True)],
+    ),
     "saved_tree_importance": ("position <= 3", [(1, "duration", 100.0), (2, "age", 0.0), (3, "job", 0.0)]),
     "segment_filter_cube": ("contacts > 3", [(None, None, None, 6, 2, THIRD), (None, None, "no", 4, 2, 50.0)]),
     "severity_factors": ("severity = 'warning'", [(20, 3, "warning", "⚠ Short call — low engagement")]),
@@ -151,7 +160,10 @@ EXAMPLES = {
     "stream_model_monitor": [("a", date(2024, 3, 4), 1, 1, 1, 2), ("b", date(2024, 3, 4), 2, 1, 0, 1)],
     "threshold_sweep": ("is_best", [("a", 11, 2, 2, 0.5, 1.0, 2 / 3), ("b", 21, 2, 1, 2 / 3, 1.0, 0.8)]),
     "training_run_summary": [(1, 500, 499, 1.0, 0.002, 0.501, 499, 5000, 10.0)],
-    "tune_and_apply_threshold": ("prospect_id < 30", [(10, 0, 4 / 7, 0.8, "YES", False), (20, 0, 4 / 7, 0.2, "YES", True)]),
+    "tune_and_apply_threshold": (
+        "prospect_id < 30",
+        [(10, 0, 4 / 7, 0.8, "YES", False), (20, 0, 4 / 7, 0.2, "YES", True)],
+    ),
     "unseen_categories": [("job", "pilot", 1, THIRD, 20)],
     "upsert_customer_scores": [(1, 20, 2, LATER, "NO", 0.2, 0.6), (2, 30, 2, START, "YES", 0.8, 0.6)],
     "value_counts": ("column_name = 'y'", [("y", "no", 3, 60.0, 1), ("y", "yes", 2, 40.0, 2)]),
@@ -174,7 +186,9 @@ def worked_dir(tmp_path_factory):
         for step in range(500)
     ]
     scores = [
-        {"contact_id": key, "model_name": name, "probability": p} for name in SCORES for key, p in enumerate(SCORES[name], 1)
+        {"contact_id": key, "model_name": name, "probability": p}
+        for name in SCORES
+        for key, p in enumerate(SCORES[name], 1)
     ]
     split = {"feature": "duration", "border": 300.0}
     return write_tables(
