@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from callyield.operators.joins import broadcast_if_small, salted_join
+from callyield.operators.joins import broadcast_if_small, look_up
 from callyield.scratch import fresh_folder
 
 MAX_BROADCAST_ROWS = 250_000
@@ -54,9 +54,7 @@ def stored(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 def attach(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str) -> DataFrame:
     """An inner join with a stored table of narrow rows, one per key, that never sends a hot key to a single task."""
-    if per_key.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(per_key), key)
-    return salted_join(rows, per_key, key, spread_by)
+    return look_up(rows, per_key, key, spread_by, MAX_BROADCAST_ROWS)
 
 
 def by_number(rows: DataFrame, column: str, count: int) -> GroupedData:

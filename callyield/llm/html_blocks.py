@@ -21,8 +21,8 @@ FURNITURE = frozenset(
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies dialog foot footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sharing side sidebar social sponsor sponsored subscribe toolbar "
-    "topbar widget".split()
+    "pagination popup promo related replies reply share sharing side sidebar social sponsor sponsored subscribe "
+    "toolbar topbar widget".split()
 )
 ARTICLE_NAMES = frozenset(
     "article article-body article-content articlebody entry-content post-body post-content story-body".split()
@@ -148,7 +148,8 @@ def _hint(attributes: str) -> Zone | None:
     names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).replace("_", "-").split()
     if not ARTICLE_NAMES.isdisjoint(names):
         return Zone.ARTICLE
-    words = (word.rstrip("0123456789") for name in names if not name.startswith(STATE_PREFIXES) for word in name.split("-"))
+    own_names = (name for name in names if not name.startswith(STATE_PREFIXES))
+    words = (word.rstrip("0123456789") for name in own_names for word in name.split("-"))
     return None if FURNITURE_WORDS.isdisjoint(words) else Zone.FURNITURE
 
 

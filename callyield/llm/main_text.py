@@ -28,6 +28,7 @@ from callyield.llm.words import split_on_blanks
 
 SHARD_BYTES = 4 << 20
 PAGE_BYTES = 256
+MIN_SHARD_PAGES = 8
 HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 COVERED_BLOCK = 2 / 3
 LINKED = 4
@@ -119,7 +120,9 @@ def _shards(pages: DataFrame) -> DataFrame:
         F.col("url").cast("string"),
         whole_text("html").alias("html"),
     )
-    n_shards = F.ceil(F.sum(F.octet_length("html") + PAGE_BYTES) / SHARD_BYTES)
+    # A shard of only a page or two would nominate every substring that it has.
+    by_size = F.sum(F.octet_length("html") + PAGE_BYTES) / SHARD_BYTES
+    n_shards = F.ceil(F.least(by_size, F.count("*") / MIN_SHARD_PAGES))
     hosts = stored(located.groupBy("host").agg(F.count("*").alias("host_pages"), n_shards.alias("shards")))
     parsed = located.mapInArrow(parse, "host long, page_id long, url string, blocks binary, flags binary")
     sized = attach(parsed.withColumn("lot", F.xxhash64("page_id", "url")), hosts, "host", "lot")

@@ -31,6 +31,10 @@ def _digits(match: re.Match) -> str:
     return re.sub("[^0-9]", "", match[0])
 
 
+def _has_domain(match: re.Match) -> bool:
+    return bool(match[1])
+
+
 def _is_address(match: re.Match) -> bool:
     return all(int(part.lstrip("0")[:4] or 0) <= 255 for part in match[0].split("."))
 
@@ -43,7 +47,7 @@ def _is_card(match: re.Match) -> bool:
 
 # The first two patterns step over a run that cannot match, where trying each place in it would take quadratic time.
 RULES = (
-    Rule("email", r"[A-Za-z0-9._%+-]+(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?", r"@[A-Za-z0-9-]+\.", lambda match: match[1]),
+    Rule("email", r"[A-Za-z0-9._%+-]+(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?", r"@[A-Za-z0-9-]+\.", _has_domain),
     Rule("ip", r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}", r"[0-9]\.[0-9]+\.[0-9]+\.[0-9]", _is_address),
     Rule("card", r"[0-9](?:[\x20-]?[0-9])+", r"[0-9](?:[\x20-]?[0-9]){13}", _is_card),
     Rule("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", lambda match: 10 <= len(_digits(match)) <= 15),

@@ -27,7 +27,7 @@ RULES = (
     Rule("hex", "[0-9a-f]{16,}", "[0-9a-f]{16}"),
 )
 
-# Public forms that tokenize badly: numbers, the usual digests, integrity values, UUIDs, ULIDs and chains of short words.
+# Public forms that tokenize badly: numbers, digests, integrity values, UUIDs, ULIDs and chains of short words.
 KNOWN_FORM = re.compile(
     r"""[0-9+/_-]+
     | (?:.*[/_-]|0x)? (?i: [0-9a-f]{32} | [0-9a-f]{40} | [0-9a-f]{56} | [0-9a-f]{64} | [0-9a-f]{96} | [0-9a-f]{128} )

@@ -27,7 +27,7 @@ CHARACTERS = r"(?s)."
 
 @dataclass(frozen=True)
 class Syncmers:
-    """K-mers of ``k`` symbols with inner parts of ``s``; a symbol is a match of the pattern. 2 in k - s + 1 are kept."""
+    """K-mers of ``k`` symbols with inner parts of ``s``; ``symbol`` is a pattern. About 2 in k - s + 1 are kept."""
 
     k: int = 8
     s: int = 2

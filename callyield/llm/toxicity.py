@@ -157,7 +157,8 @@ def _training_rows(examples: DataFrame, terms: np.ndarray) -> tuple[SparseRows,
         for chunk in chunks(batches):
             matrix, uses = _features(chunk["text"], terms)
             owners = chunk.select(["text_key", "grade"]).append_column("uses", pa.array(uses)).take(matrix.rows)
-            yield owners.append_column("column", pa.array(matrix.columns)).append_column("value", pa.array(matrix.values))
+            cells = owners.append_column("column", pa.array(matrix.columns))
+            yield cells.append_column("value", pa.array(matrix.values))
 
     listed = examples.mapInArrow(list_cells, "text_key long, grade double, uses double, column long, value double")
     ordered = listed.toArrow().sort_by([("text_key", "ascending"), ("column", "ascending")])

@@ -58,7 +58,8 @@ def test_odd_rows_and_no_rows(spark):
     docs = documents(spark, ODD_ROWS)
     found = find_contamination(docs, items).collect()
     assert ids_of(found) == ids_of(ODD_ROWS)
-    assert sorted((row.spans, row.item_ids) for row in found if row.spans) == [([(0, 12)], ["3"])] * 2 + [([(0, 30)], [])]
+    hits = sorted((row.spans, row.item_ids) for row in found if row.spans)
+    assert hits == [([(0, 12)], ["3"])] * 2 + [([(0, 30)], [])]
 
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns and kept.count() == len(ODD_ROWS) - 3

@@ -57,7 +57,8 @@ def test_gradients_equal_finite_differences():
 
 def test_a_text_scores_the_same_in_any_company():
     network, ids = random_network(), np.random.default_rng(2).integers(0, SIZE, 90)
-    assert network.score(ids, np.array([0, 11, 70, 90]))[1] == pytest.approx(network.score(ids[11:70], np.array([0, 59]))[0])
+    [alone] = network.score(ids[11:70], np.array([0, 59]))
+    assert network.score(ids, np.array([0, 11, 70, 90]))[1] == pytest.approx(alone)
 
 
 def test_it_learns_what_only_attention_can_see_and_only_from_training_rows(spark):
@@ -75,12 +76,14 @@ def test_it_learns_what_only_attention_can_see_and_only_from_training_rows(spark
 
 
 def test_the_baseline_equals_its_statement(spark, tiny_dir):
-    docs = [{**doc, "training": zlib.crc32(b"%d" % doc["doc_id"]) % 7 != 2} for doc in table_rows(tiny_dir, "documents")]
+    docs = table_rows(tiny_dir, "documents")
+    training = {doc["doc_id"]: zlib.crc32(b"%d" % doc["doc_id"]) % 7 != 2 for doc in docs}
     database = duckdb.connect()
-    database.register("documents", pa.Table.from_pylist(docs))
-    expected, scores = database.sql(statement("unigram_scores")).to_arrow_table(), language_model_scores(spark, tiny_dir)
+    database.register("documents", pa.Table.from_pylist([doc | {"training": training[doc["doc_id"]]} for doc in docs]))
+    expected = database.sql(statement("unigram_scores")).to_arrow_table()
+    scores = language_model_scores(spark, tiny_dir)
     assert_table(scores.select(*expected.column_names), expected)
-    assert {row.doc_id: not row.held_out for row in scores.collect()} == {doc["doc_id"]: doc["training"] for doc in docs}
+    assert {row.doc_id: not row.held_out for row in scores.collect()} == training
 
 
 def test_odd_rows(spark):

@@ -63,7 +63,8 @@ def test_markup_is_read_as_a_browser_reads_it(page, expected):
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 2_000])
 def test_an_unmarked_template_goes_however_the_host_is_cut(spark, monkeypatch, shard_bytes):
     monkeypatch.setattr(main_text, "SHARD_BYTES", shard_bytes)
-    bodies = [f"{prose(seed, 3)}</p><p>{prose(99, 20) if seed < 3 else 'so'}</p><p>{prose(-seed, 40)}" for seed in range(1, 25)]
+    middles = [prose(99, 20)] * 2 + ["so"] * 22
+    bodies = [f"{prose(seed, 3)}</p><p>{middle}</p><p>{prose(-seed, 40)}" for seed, middle in enumerate(middles, 1)]
     template = f"<div>{SLOGAN}</div><div><p>{{}}</p></div><div>{prose(77, 12)} page {{}}</div>"
     host_pages = [("a.example", template.format(body, number)) for number, body in enumerate(bodies)]
     host_pages += [("b.example", template.format(body, 0)) for body in bodies[5:8]] + [("c.example", SLOGAN)]
@@ -88,7 +89,8 @@ def test_sample_pages_give_their_articles(spark, sample_dir):
 
 def test_odd_rows_and_no_rows(spark):
     long = prose(1, 100_000)
-    rows = [(None, None, None), (1, "", ""), (2, "no url", "<p>a"), (2, "no url", "<p>a"), (3, "//x", "<nav>b"), (4, "//y", long)]
+    rows = [(None, None, None), (1, "", ""), (2, "no url", "<p>a"), (2, "no url", "<p>a")]
+    rows += [(3, "//x", "<nav>b"), (4, "//y", long)]
     texts = ["", "", "a", "a", "", long]
     assert_rows(extract_main_text(pages(spark, rows)), [(*row[:2], text) for row, text in zip(rows, texts)])
     assert extract_main_text(pages(spark, [])).collect() == []

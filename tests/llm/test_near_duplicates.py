@@ -23,10 +23,13 @@ def least_connected(nodes, links):
     return labels
 
 
+def shingles_of(words):
+    return Counter(tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1)))
+
+
 def plain_classes(texts):
     """All pairs, by the definition."""
-    split = {text: re.findall(r"[^\W_]+", text.lower()) for text in texts}
-    bags = {text: Counter(tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))) for text, words in split.items()}
+    bags = {text: shingles_of(re.findall(r"[^\W_]+", text.lower())) for text in texts}
     frequencies, size = Counter(shingle for bag in bags.values() for shingle in bag), len(bags) + 1
     idf = {shingle: 0.5 + 0.5 * math.log(size / count) / math.log(size) for shingle, count in frequencies.items()}
     vectors = [{shingle: count * idf[shingle] for shingle, count in bags[text].items()} for text in texts]
@@ -42,7 +45,8 @@ def plain_classes(texts):
 def families():
     """Texts that descend from each other by a few edits, so that many pairs lie near the threshold."""
     lots = random.Random(5)
-    texts = [prose(seed, 150) for seed in range(4)] + ["ho " * 200 + "hum", "ho " * 180, "ho " * 20, "Two words", "two WORDS!"]
+    texts = [prose(seed, 150) for seed in range(4)]
+    texts += ["ho " * 200 + "hum", "ho " * 180, "ho " * 20, "Two words", "two WORDS!"]
     for seed in range(160):
         texts.append(edited(lots.choice(texts[:4] + texts[9:]), seed, lots.choice([0, 1, 2, 2, 3, 3, 4])))
     return texts + [prose(seed, 100) + " " + prose(0, 60) for seed in range(10, 30)]
@@ -75,7 +79,8 @@ def test_components_of_long_paths_and_large_stars(spark):
     nodes = random.Random(2).sample(range(-(10**12), 10**12), 140)
     links = [*zip(nodes[:40], nodes[1:41]), *((nodes[50], node) for node in nodes[51:]), (nodes[45], nodes[46])]
     found = connected_components(small_table(spark, links, "one long, other long"), links_per_group=50)
-    assert sorted(found.collect()) == sorted(item for item in least_connected(nodes, links).items() if item[0] != item[1])
+    roots = least_connected(nodes, links)
+    assert sorted(found.collect()) == sorted((node, root) for node, root in roots.items() if node != root)
 
 
 def test_odd_rows(spark):

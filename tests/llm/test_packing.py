@@ -48,8 +48,8 @@ def test_each_piece_takes_the_feasible_sequence_of_least_residual_norm():
 @pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_odd_rows_get_the_ids_of_their_whole_texts(spark, file):
     lots = random.Random(1)
-    parts = [*" \n\x1c.,'sTé5Σİ", "\N{COMBINING ACUTE ACCENT}", "\N{NO-BREAK SPACE}", "'ll", "...", "<|endoftext|>", "J"]
-    parts += ["\N{COMBINING CARON}", "I", "\N{COMBINING DOT ABOVE}"]
+    parts = [*" \n\x1c.,'sTé5Σİ", "\N{COMBINING ACUTE ACCENT}", "\N{NO-BREAK SPACE}", "'ll", "..."]
+    parts += ["<|endoftext|>", "J", "\N{COMBINING CARON}", "I", "\N{COMBINING DOT ABOVE}"]
     rows = [row for row in ODD_ROWS if row[0] != 2**63 - 1]
     rows += [(100 + number, "".join(lots.choices(parts, k=30))) for number in range(400)]
     pieces = pack_documents(documents(spark, rows), file)

@@ -7,7 +7,8 @@ from tests.llm.support import ODD_ROWS, documents, edited, prose
 
 
 def write_corpus(spark, folder, rows, labels, items):
-    documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars").write.parquet(f"{folder}/documents.parquet")
+    docs = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
+    docs.write.parquet(f"{folder}/documents.parquet")
     small_table(spark, labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     small_table(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)

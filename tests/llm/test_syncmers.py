@@ -58,7 +58,8 @@ def test_a_moved_passage_is_matched_at_its_shift(spark):
 
 def test_the_report_follows_the_ids_across_blocks_and_runs_no_python(spark, tmp_path, as_if_large):
     ids = [-(2**63), -257, -256, -1, 0, 1, 255, 256, 257, 10**12, 2**63 - 1]
-    texts = [prose(1, 90), None, "😀é" * 9, "", "x", prose(2, 50), prose(2, 50), prose(3, 300), "a b", *[prose(4, 70)] * 2]
+    texts = [prose(1, 90), None, "😀é" * 9, "", "x", prose(2, 50), prose(2, 50), prose(3, 300), "a b"]
+    texts += [prose(4, 70)] * 2
     result = report(spark, tmp_path, list(zip(ids, texts)))
     found, texts = by_id(result), [text or "" for text in texts]
     for doc_id, text, following in zip(ids, texts, texts[1:] + texts[:1]):
@@ -71,7 +72,8 @@ def test_the_report_follows_the_ids_across_blocks_and_runs_no_python(spark, tmp_
 
 
 def test_odd_rows_one_row_and_no_rows(spark, tmp_path):
-    assert ids_of(fingerprint_documents(documents(spark, ODD_ROWS)).where("fingerprint > ''").collect()) == ids_of(ODD_ROWS)
+    filtered = fingerprint_documents(documents(spark, ODD_ROWS)).where("fingerprint > ''")
+    assert ids_of(filtered.collect()) == ids_of(ODD_ROWS)
     odd = report(spark, tmp_path / "odd", ODD_ROWS).collect()
     assert ids_of(odd) == ids_of(ODD_ROWS) and all(None not in row[1:] for row in odd)
     assert [row.near_next for row in report(spark, tmp_path / "one", ["all alone"]).collect()] == [1.0]

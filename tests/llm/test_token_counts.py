@@ -1,6 +1,5 @@
 import re
 
-import pytest
 from tokenizers.models import Unigram
 
 from callyield.llm.corpus import stored
