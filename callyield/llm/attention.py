@@ -1,6 +1,6 @@
 """A small causal self-attention network in NumPy: what one task does with its share of the token ids.
 
-Embeddings pass one attention head with a learned bias per distance, and a ReLU layer. The output is factored through
+Embeddings pass one attention head with a learned bias per distance, and a tanh layer. The output is factored through
 soft classes, P(token) = sum over c of P(c | context) P(token | c), which is exactly normalised at a cost that does not
 depend on the size of the vocabulary. The network learns by AdaGrad, and P(token | c) by online EM.
 """
@@ -30,7 +30,8 @@ class Architecture:
     overlap: int = 4
     stride: int = 12
     windows_per_step: int = 320
-    learning_rate: float = 0.1
+    learning_rate: float = 0.03
+    embedding_rate: float = 0.3
 
     def __post_init__(self) -> None:
         if min(vars(self).values()) <= 0:
@@ -116,15 +117,15 @@ class Network:
 
     def learn(self, ids: np.ndarray, bounds: np.ndarray) -> None:
         """Take gradient steps that cover each window of the texts once, in a mixed order."""
-        windows, rate = Windows.over(ids, bounds, self.marker, self._shape), self._shape.learning_rate
+        windows, shape = Windows.over(ids, bounds, self.marker, self._shape), self._shape
         for inputs, targets, real in windows.steps(np.random.default_rng(len(ids)).permutation(len(windows.starts))):
             dense, by_input, shares = self.gradients(inputs, targets, real)
             for name, gradient in dense.items():
                 self._squares[name] += np.square(gradient)
-                self.parameters[name] -= rate * gradient / np.sqrt(self._squares[name])
+                self.parameters[name] -= shape.learning_rate * gradient / np.sqrt(self._squares[name])
             read, gradient = _sums_by_id(inputs.ravel(), by_input)
             squares = _add_to_rows(self._squares["embeddings"], read, np.square(gradient))
-            _add_to_rows(self.parameters["embeddings"], read, -rate * gradient / np.sqrt(squares))
+            _add_to_rows(self.parameters["embeddings"], read, -shape.embedding_rate * gradient / np.sqrt(squares))
             seen, counts = _sums_by_id(targets, shares)
             _add_to_rows(self.parameters["emissions"], seen, counts)
             self._class_counts += np.ones(len(counts), np.float32) @ counts
@@ -140,7 +141,7 @@ class Network:
         by_logit -= shares
 
         by_hidden = by_logit @ back["to_classes"]
-        by_hidden *= hidden > 0
+        by_hidden *= 1 - np.square(hidden)
         by_context = (by_hidden @ back["from_context"]).reshape(count, stride, -1)
         by_score = by_context @ keys
         by_score -= _row_sums(by_context.reshape(context.shape) * context).reshape(count, stride, 1)
@@ -173,7 +174,7 @@ class Network:
         context = (attention @ embedded).reshape(current.shape)
         hidden = current @ weights["from_token"]
         hidden += context @ weights["from_context"]
-        np.maximum(hidden, np.zeros_like(hidden), out=hidden)
+        np.tanh(hidden, out=hidden)
         odds = _bounded_exp(hidden @ weights["to_classes"])
         return embedded, keys, current, queries, attention, context, hidden, odds
 
