@@ -45,7 +45,7 @@ class BoostingSettings:
     learning_rate: float = 0.05
     patience: int = 30
     l2: float = 3.0
-    borders: int = 254
+    borders: int = 64
     max_training_rows: int = 5_000_000
     feature_share: float = 1.0
     trees_per_pass: int = 1
