@@ -2,8 +2,8 @@
 
 Links are dealt to groups of bounded size, each of which replaces its links by stars around their least nodes. Then
 every node jumps to its parent's parent. Both steps keep the components, and they are repeated until only disjoint stars
-are left, which takes a logarithmic number of turns. Links are dealt by their greater end, so the centre of a huge star
-is never a hot key.
+are left, which takes a logarithmic number of turns. The first turn deals links evenly, and later ones by their greater
+end, which by then has at most one link per group. So the centre of a huge star is never a hot key.
 """
 
 import math
@@ -22,9 +22,10 @@ def connected_components(links: DataFrame, links_per_group: int = LINKS_PER_GROU
     """Every ``node`` that is not the least of its component, with that ``root``. The two columns should be stored."""
     ends = links.columns
     links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
+    dealt_by = ["node", "root"]
     while True:
         groups = max(1, math.ceil(links.count() / links_per_group))
-        dealt = links.withColumn("group", F.pmod(F.xxhash64("node"), groups))
+        dealt, dealt_by = links.withColumn("group", F.pmod(F.xxhash64(*dealt_by), groups)), ["node"]
         stars = stored(dealt.groupBy("group").applyInArrow(_stars, "node long, root long"))
         if groups == 1:
             return stars
