@@ -83,15 +83,17 @@ def test_shuffled_arrivals_with_a_repeated_batch_and_a_failed_write(spark, tmp_p
     deliver(1)
     assert_rows(job(spark, inbox, output), expected(inbox))
 
-    write = VersionedTable.write
+    def failing_after(write):
+        def write_then_fail(*arguments, **options):
+            write(*arguments, **options)
+            raise InterruptedError("stopped for the test")
 
-    def write_then_fail(table, *arguments, **options):
-        write(table, *arguments, **options)
-        raise InterruptedError("stopped for the test")
+        return write_then_fail
 
     deliver(2)
     with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped for the test"):
-        patched.setattr(VersionedTable, "write", write_then_fail)
+        patched.setattr(VersionedTable, "write", failing_after(VersionedTable.write))
+        patched.setattr(OutputFolder, "publish", failing_after(OutputFolder.publish))
         job(spark, inbox, output)
     assert_rows(job(spark, inbox, output), expected(inbox))
     assert not spark.streams.active
