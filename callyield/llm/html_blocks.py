@@ -2,8 +2,10 @@
 
 import re
 from collections import Counter
+from collections.abc import Sequence
 from enum import IntEnum
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 # Elements by what the HTML standard says of them.
@@ -50,12 +52,16 @@ class Zone(IntEnum):
 
 
 class Block(NamedTuple):
-    """Text with references decoded and white space folded. ``linked`` is whether nearly all of it is links."""
+    """Text with references decoded and white space folded. ``linked`` is whether nearly all of it is links.
+
+    ``common_depth`` is the number of elements that hold both it and the block before.
+    """
 
     text: str
     tag: str
     zone: Zone
     linked: bool
+    common_depth: int
 
 
 def blocks_of(html: str) -> list[Block]:
@@ -74,6 +80,20 @@ def blocks_of(html: str) -> list[Block]:
     return reader.blocks
 
 
+def rings(blocks: Sequence[Block]) -> list[int]:
+    """For each block, how far one has to climb from the headline's neighbours to an element that also holds it.
+
+    The headline is the last ``h1`` that is no furniture, as a site's own title comes first. Without one, all is 0.
+    """
+    headlines = [place for place, block in enumerate(blocks) if block.tag == "h1" and block.zone != Zone.FURNITURE]
+    if not headlines:
+        return [0] * len(blocks)
+    before = list(accumulate((block.common_depth for block in blocks[headlines[-1] : 0 : -1]), min))
+    after = list(accumulate((block.common_depth for block in blocks[headlines[-1] + 1 :]), min))
+    deepest = max(before + after, default=0)
+    return [deepest - depth for depth in (*reversed(before), deepest, *after)]
+
+
 class _Reader:
     """The open elements, each with its zone and the zone that a headline inside it would have."""
 
@@ -84,6 +104,7 @@ class _Reader:
         self._pieces: list[str] = []
         self._link_length = 0
         self._where = self._stack[0]
+        self._common_depth = self._least_depth = 0
 
     def open(self, name: str, attributes: str) -> None:
         if name not in INLINE:
@@ -105,6 +126,7 @@ class _Reader:
         wanted = self._open[name] - 1
         while self._open[name] > wanted >= 0:
             self._open[self._stack.pop()[0]] -= 1
+        self._least_depth = min(self._least_depth, len(self._stack))
 
     def text(self, raw: str) -> None:
         if raw.isspace() or not raw:
@@ -114,6 +136,7 @@ class _Reader:
             self.end_block()
         if not self._pieces:
             self._where = self._stack[-1]
+            self._common_depth, self._least_depth = self._least_depth, len(self._stack)
         self._pieces.append(_decoded(raw))
         if self._open["a"]:
             self._link_length += len(self._pieces[-1].strip()) + 1
@@ -122,7 +145,7 @@ class _Reader:
         if not self._pieces:
             return
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(text, *self._where[:2], self._link_length >= 0.7 * len(text)))
+            self.blocks.append(Block(text, *self._where[:2], self._link_length >= 0.7 * len(text), self._common_depth))
         self._pieces, self._link_length = [], 0
 
     def _zones(self, name: str, attributes: str) -> tuple[Zone, Zone]:

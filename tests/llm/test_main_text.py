@@ -71,6 +71,14 @@ def test_an_unmarked_template_goes_however_the_host_is_cut(spark, monkeypatch, s
     assert texts_of(spark, host_pages) == [body.replace("</p><p>", " ") for body in bodies + bodies[5:8]] + [SLOGAN]
 
 
+def test_unnamed_adverts_and_comments_lie_outside_the_headlines_element(spark):
+    around = f"<div><h1>site</h1>{prose(1, 9)}</div><div>{{}}<div><p>{prose(2, 20)}<p>{prose(3, 20)}</div></div>"
+    layouts = ["<div><h1>{}</h1><p>{}<div><p>{}</div></div>", "<div><div><h1>{}</h1></div><div>{}<br>{}</div></div>"]
+    parts = prose(4, 5), prose(5, 90), prose(6, 4)
+    host_pages = [(f"{number}.example", around.format(layout.format(*parts))) for number, layout in enumerate(layouts)]
+    assert texts_of(spark, host_pages) == [" ".join(parts)] * 2
+
+
 def test_a_marked_article_loses_only_what_nearly_every_page_has(spark):
     bodies = [f"{prose(seed, 60)} {prose(99, 30) if seed % 2 else 'odd'} {seed}" for seed in range(20)]
     host_pages = [("a.example", f"<p>{seed}</p><article><p>{body} {SLOGAN}</p>") for seed, body in enumerate(bodies)]
