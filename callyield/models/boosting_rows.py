@@ -15,7 +15,7 @@ from callyield.operators.distributions import cumulative_counts, number_cells
 from callyield.operators.frames import melt, model_inputs, text_and_number_columns
 from callyield.session import side_by_side
 
-MIN_ROWS_PER_TASK = 40_000
+MIN_ROWS_PER_TASK = 25_000
 
 # Margins are cached anew every so many trees. Now and then that starts over from the packed rows, which keeps the
 # lineage short: what a lost executor held is rebuilt from the input in a few steps, and nothing needs to be written.

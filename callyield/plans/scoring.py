@@ -297,15 +297,15 @@ def duration_response_curve(
     shortest, longest = INPUT_RANGES["duration"]
     durations = list(range(shortest, longest + 1, step))
     prospects = read_table(spark, data_dir, "prospects").where("contact IS NOT NULL")
+    model = load_trees(spark, model_dir or data_dir)
     return (
-        load_trees(spark, model_dir or data_dir)
-        .score_variants(prospects, [{"duration": seconds} for seconds in durations])
+        model.score_variants(prospects, [{"duration": seconds} for seconds in durations])
         .select("contact", F.posexplode_outer("probabilities").alias("index", "probability"))
         .groupBy("contact", (shortest + F.col("index") * step).alias("duration"))
         .agg(
             F.count("*").alias("prospects"),
             F.avg("probability").alias("mean_probability"),
-            F.count_if(says_yes("probability")).alias("predicted_yes"),
+            F.count_if(says_yes("probability", model.threshold)).alias("predicted_yes"),
         )
     )
 
