@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from callyield.operators.joins import broadcast_if_small, look_up
 from callyield.scratch import fresh_folder
 
+KEY_FIELD = "key struct<doc_id: long, text_key: long>"
 MAX_BROADCAST_ROWS = 250_000
 MAX_TASKS = 100_000
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"

@@ -1,6 +1,6 @@
 """Training the attention network on a whole corpus, and scoring documents with it and with a unigram baseline.
 
-Texts are tokenized once. Training is local SGD: in each of a few phases every task starts from the same parameters and
+Common words are tokenized once. Training is local SGD: in each phase every task starts from the same parameters and
 runs through its own documents, and Spark averages the tasks' changes. Each training document is in exactly one phase.
 The early phases are short, so that the tasks agree on what the classes mean before most of the data is spent.
 Only the parameters, whose size is fixed, ever leave the executors.
@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from callyield.llm.arrays import buffers, chunks, packed, text_portions
 from callyield.llm.attention import Architecture, Network, Parameters, initial_parameters, with_faded_counts
-from callyield.llm.corpus import row_key, stored, texts_of
-from callyield.llm.subwords import RankFile, WordEncoder
-from callyield.llm.vocabulary import sum_over_words, word_counts
-from callyield.llm.words import Words, lowered_words_and_marks, split_on_blanks
+from callyield.llm.corpus import KEY_FIELD, row_key, stored, texts_of
+from callyield.llm.subwords import RankFile
+from callyield.llm.vocabulary import WordSums, word_counts
+from callyield.llm.words import Words, split_on_blanks
 
 # The phase of each of 32 equal lots of the training documents.
 PHASE_OF_LOT = [0] * 1 + [1] * 3 + [2] * 28
@@ -37,11 +37,19 @@ class LanguageModel:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per document: ``doc_id``, ``n_subwords`` and ``score``, the log10 probability of the text and its end."""
-        scores = self.score_ids(subword_ids(docs, self.vocabulary, F.lit(False)))
-        return scores.select("key.doc_id", "n_subwords", "score")
+        vocabulary = self.vocabulary
+
+        def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in chunks(batches):
+                words = _lowered_words(chunk["text"])
+                ids = _text_ids(words, pa.nulls(len(words.distinct), pa.binary()), vocabulary)
+                yield pa.record_batch({"key": chunk["key"], "ids": ids})
+
+        tokenized = texts_of(docs).withColumn("key", row_key()).mapInArrow(tokenize, f"{KEY_FIELD}, ids binary")
+        return self.score_ids(tokenized).select("key.doc_id", "n_subwords", "score")
 
     def score_ids(self, tokenized: DataFrame) -> DataFrame:
-        """``key``, ``n_subwords`` and ``score`` for each row of ``subword_ids``."""
+        """``key``, ``n_subwords`` and ``score`` for each row of ``key`` and packed ``ids``."""
         shipped = tokenized.sparkSession.sparkContext.broadcast(self.parameters)
         shape, id_type = self.shape, _id_type(self.vocabulary)
 
@@ -51,8 +59,7 @@ class LanguageModel:
                 scores = network.score(ids, bounds)
                 yield pa.record_batch({"key": rows["key"], "n_subwords": np.diff(bounds) + 1, "score": scores})
 
-        schema = "key struct<doc_id: long, text_key: long>, n_subwords long, score double"
-        return tokenized.select("key", "ids").mapInArrow(score_texts, schema)
+        return tokenized.select("key", "ids").mapInArrow(score_texts, f"{KEY_FIELD}, n_subwords long, score double")
 
 
 def score_documents(
@@ -61,7 +68,10 @@ def score_documents(
     rank_file: str = "byte_bpe_multi_50k.tiktoken",
     shape: Architecture = Architecture(),
 ) -> DataFrame:
-    """Per document: the columns of ``unigram_scores``, ``n_subwords`` and the network's log10 probability ``score``.
+    """Per document: ``doc_id``, the network's ``n_subwords`` and log10 probability ``score``, and the baseline's
+    ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
+
+    The baseline's tokens are the words and one end, under add-one smoothing with one further type for unknown words.
 
     Both models learn from all documents for which ``training``, a condition on ``doc_id`` and ``text``, is true, and
     both ignore the case of A to Z and the kind of white space. A null or empty text is just its end. Without training
@@ -69,52 +79,40 @@ def score_documents(
     ignored, and no rows give no rows.
     """
     vocabulary = RankFile(rank_file)
-    tokenized = stored(subword_ids(docs, vocabulary, training), partition_by="phase")
-    scores = stored(train(tokenized, vocabulary, shape).score_ids(tokenized).dropDuplicates(["key"]))
-    return unigram_scores(docs, training).join(scores, "key").drop("key")
-
-
-def unigram_scores(docs: DataFrame, training: Column) -> DataFrame:
-    """Per document: ``key``, ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
-
-    Tokens are the words and one end. The score sums their log10 probabilities under add-one smoothing, with one further
-    type for all unknown words.
-    """
     counts = stored(word_counts(docs, _lowered_words, training))
     ends = texts_of(docs).where(training).count()
     words, types = counts.agg(F.sum("chosen"), F.count_if(F.col("chosen") > 0)).first()
-    tokens = (words or 0) + ends
-    valued = counts.withColumns({"known": F.signum("chosen"), "log_count": F.log10(F.col("chosen") + 1)})
-    sums = sum_over_words(docs, _lowered_words, valued, ["known", "log_count"], {"n": lambda split: split.sizes + 1})
+
+    @F.arrow_udf("binary")
+    def subword_ids(spelled: pa.Array) -> pa.Array:
+        return _word_ids(spelled, vocabulary)
+
+    values = {"known": F.signum("chosen"), "log_count": F.log10(F.col("chosen") + 1)}
+    valued = counts.withColumns({**values, "ids": subword_ids("word")}).drop("chosen")
+    measures = {
+        "n_tokens long": lambda split, _: split.sizes + 1,
+        "ids binary": lambda split, common: _text_ids(split, common["ids"], vocabulary),
+    }
+    lot = F.pmod(F.xxhash64(row_key()), len(PHASE_OF_LOT)).cast("int")
+    phase = F.when(training, F.lit(PHASE_OF_LOT)[lot]).otherwise(NOT_TRAINED_ON)
+    sums = WordSums(docs, _lowered_words, valued, list(values), measures, phase)
+
+    model = train(sums.measured.withColumnRenamed("part", "phase"), vocabulary, shape)
+    scores, tokens = stored(model.score_ids(sums.measured).dropDuplicates(["key"])), (words or 0) + ends
     log_total = F.log10(F.lit(tokens + types + min(ends, 1) + 1))
-    return sums.select(
-        "key",
+    return sums.totals().join(scores, "key").select(
         "key.doc_id",
-        F.col("n").cast("long").alias("n_tokens"),
+        "n_subwords",
+        "score",
+        "n_tokens",
         (F.col("known") + min(ends, 1)).cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("log_count") + F.log10(F.lit(ends + 1)) - F.col("n") * log_total).alias("base_score"),
+        (F.col("log_count") + F.log10(F.lit(ends + 1)) - F.col("n_tokens") * log_total).alias("base_score"),
     )
 
 
-def subword_ids(docs: DataFrame, vocabulary: RankFile, training: Column) -> DataFrame:
-    """Per document: its ``key``, its packed ``ids`` and the ``phase`` of training that it belongs to."""
-    id_type = _id_type(vocabulary)
-
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(vocabulary)
-        for chunk in chunks(batches):
-            ids, bounds = encoder(lowered_words_and_marks(chunk["text"]))
-            yield chunk.drop_columns("text").append_column("ids", packed(ids.astype(id_type), bounds))
-
-    lot = F.pmod(F.xxhash64("key"), len(PHASE_OF_LOT)).cast("int")
-    phase = F.when(training, F.lit(PHASE_OF_LOT)[lot]).otherwise(NOT_TRAINED_ON)
-    phased = texts_of(docs).withColumn("key", row_key()).select("key", phase.alias("phase"), "text")
-    return phased.mapInArrow(tokenize, "key struct<doc_id: long, text_key: long>, phase int, ids binary")
-
-
 def train(tokenized: DataFrame, vocabulary: RankFile, shape: Architecture, seed: int = 0) -> LanguageModel:
-    """The model after one pass over the training rows of ``subword_ids``, which should be stored."""
+    """The model after one pass over stored rows of packed ``ids`` and their ``phase``."""
     parameters = initial_parameters(shape, vocabulary.size, seed)
     for phase in sorted(set(PHASE_OF_LOT)):
         rows = tokenized.where(F.col("phase") == phase).select("ids")
@@ -171,6 +169,19 @@ def _id_chunks(batches: Iterator[pa.RecordBatch], id_type: np.dtype) -> Iterator
             yield batch[portion], content.view(id_type), bounds // id_type.itemsize
 
 
+def _word_ids(words: pa.Array, vocabulary: RankFile) -> pa.Array:
+    ids, bounds = vocabulary.encode_words(words.to_numpy(zero_copy_only=False).tolist())
+    return packed(ids.astype(_id_type(vocabulary)), bounds)
+
+
+def _text_ids(words: Words, known: pa.Array, vocabulary: RankFile) -> pa.Array:
+    """Each text's packed ids. Only those distinct words are tokenized whose ``known`` ids are null."""
+    missing = known.is_null()
+    complete = pc.replace_with_mask(known, missing, _word_ids(words.distinct.filter(missing), vocabulary))
+    content, bounds = buffers(complete.take(words.codes))
+    return packed(content, bounds[words.offsets])
+
+
 def _id_type(vocabulary: RankFile) -> np.dtype:
     return np.min_scalar_type(vocabulary.size)
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callyield.llm.arrays import changes, chunks, find
-from callyield.llm.corpus import MAX_BROADCAST_ROWS, attach, row_key, stored, texts_of
+from callyield.llm.corpus import KEY_FIELD, MAX_BROADCAST_ROWS, attach, row_key, stored, texts_of
 from callyield.llm.spans import SPAN_SCHEMA, SPAN_TYPE, Rule, Span, replaced, rule_spans
 from callyield.llm.words import PLAIN_WORD, hashed, plain_words
 
@@ -211,7 +211,7 @@ def _findings(texts: DataFrame, verdicts: DataFrame) -> DataFrame:
             yield listed.filter(list(map(bool, found)))
 
     findings = "findings array<struct<start: int, end: int, kind: string, term: long>>"
-    return texts.select("key", "text").mapInArrow(search, f"key struct<doc_id: long, text_key: long>, {findings}")
+    return texts.select("key", "text").mapInArrow(search, f"{KEY_FIELD}, {findings}")
 
 
 def _words_outside(text: str, spans: list[Span]) -> tuple[list[tuple[int, int]], pa.Array]:

@@ -119,7 +119,7 @@ class TokenizerFile:
 class WordEncoder:
     """Turns words into ids, asking the tokenizer only for those that the task has not met lately."""
 
-    def __init__(self, vocabulary: RankFile | TokenizerFile):
+    def __init__(self, vocabulary: TokenizerFile):
         self._vocabulary = vocabulary
         self._known: dict[str, bytes] = {}
 

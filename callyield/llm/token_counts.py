@@ -20,7 +20,7 @@ from sentencepiece import SentencePieceProcessor
 from callyield.llm.arrays import buffers
 from callyield.llm.corpus import stored
 from callyield.llm.subwords import vocabulary_file
-from callyield.llm.vocabulary import sum_over_words, word_counts
+from callyield.llm.vocabulary import WordSums, word_counts
 from callyield.llm.words import Words
 
 SPACE_MARK = "▁"
@@ -103,10 +103,9 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     null ids each get their row; other columns are ignored, and no rows give no rows.
     """
     segmented = stored(segment_pre_tokens(docs, model))
-    sizes = {"n_pre_tokens": lambda words: words.sizes}
-    sums = sum_over_words(docs, pre_tokens, segmented, ["n_tokens", "log_probability"], sizes)
-    counts = [F.col(name).cast("long") for name in ("n_pre_tokens", "n_tokens")]
-    return sums.select("key.doc_id", *counts, "log_probability")
+    sizes = {"n_pre_tokens long": lambda words, _: words.sizes}
+    sums = WordSums(docs, pre_tokens, segmented, ["n_tokens", "log_probability"], sizes).totals()
+    return sums.select("key.doc_id", "n_pre_tokens", F.col("n_tokens").cast("long"), "log_probability")
 
 
 def segment_pre_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:

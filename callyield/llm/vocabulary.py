@@ -1,6 +1,7 @@
 """Counting the words of a corpus, and summing per-word values back over its documents."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -8,75 +9,93 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callyield.llm.arrays import chunks, find
-from callyield.llm.corpus import row_key, stored, texts_of
+from callyield.llm.corpus import KEY_FIELD, row_key, stored, texts_of
 from callyield.llm.words import Words
 
 Splitter = Callable[[pa.Array], Words]
 
 MAX_COMMON_WORDS = 1 << 20
+CHUNKS_PER_MERGE = 16
+WORDS_PER_BATCH = 1 << 16
 
 
 def word_counts(docs: DataFrame, split: Splitter, chosen: Column | None = None) -> DataFrame:
     """Each ``word`` with its ``occurrences`` in all documents, and with those in the ``chosen`` ones."""
 
+    def count_chunk(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        words = split(chunk["text"])
+        in_chosen = np.repeat(chunk["chosen"].to_numpy(zero_copy_only=False), words.sizes)
+        everywhere = np.bincount(words.codes)
+        there = np.bincount(words.codes[in_chosen], minlength=len(everywhere))
+        return pa.record_batch({"word": words.distinct, "occurrences": everywhere, "chosen": there})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            words = split(chunk["text"])
-            in_chosen = np.repeat(chunk["chosen"].to_numpy(zero_copy_only=False), words.sizes)
-            everywhere = np.bincount(words.codes)
-            there = np.bincount(words.codes[in_chosen], minlength=len(everywhere))
-            yield pa.record_batch({"word": words.distinct, "occurrences": everywhere, "chosen": there})
+        for counted in map(pa.Table.from_batches, batched(map(count_chunk, chunks(batches)), CHUNKS_PER_MERGE)):
+            merged = counted.group_by("word", use_threads=False).aggregate([("occurrences", "sum"), ("chosen", "sum")])
+            yield from merged.rename_columns(counted.column_names).to_batches(WORDS_PER_BATCH)
 
     marked = texts_of(docs).select("text", F.lit(True if chosen is None else chosen).eqNullSafe(True).alias("chosen"))
     partial = marked.mapInArrow(count, "word string, occurrences long, chosen long")
     return partial.groupBy("word").agg(F.sum("occurrences").alias("occurrences"), F.sum("chosen").alias("chosen"))
 
 
-def sum_over_words(
-    docs: DataFrame,
-    split: Splitter,
-    vocabulary: DataFrame,
-    values: Sequence[str],
-    measures: Mapping[str, Callable[[Words], np.ndarray]],
-    max_common_words: int = MAX_COMMON_WORDS,
-) -> DataFrame:
-    """Per document: its ``key``, the sum of each of ``values`` over its words, and further ``measures`` of its words.
-
-    ``vocabulary`` is a stored table of every ``word`` of the documents with its ``occurrences`` and values. At most
-    ``max_common_words`` of the commonest are broadcast. All others are joined, and none of those can be a hot key.
-    The bound thus changes the plan, never the result. Words are matched by their 64-bit hashes. All sums and measures
-    are doubles.
+class WordSums:
+    """The sums of some per-word ``values`` over each document, and further ``measures`` from the same pass.
+
+    ``vocabulary`` is a stored table of every ``word`` of the documents with its ``occurrences`` and other columns. At
+    most ``max_common_words`` of the commonest are broadcast. All others are joined, and none of those can be a hot key.
+    The bound thus changes the plan, never the result. Words are matched by their 64-bit hashes.
+
+    A measure goes by its name and type. It is given the words of some texts and the distinct words' rows of the
+    vocabulary, which are null for rare ones. ``measured`` is stored in folders by ``part``, a column of the documents.
     """
-    keyed = vocabulary.select(F.xxhash64("word").alias("word_key"), "occurrences", *values)
-    common = keyed.where(_among_commonest(keyed, max_common_words)).drop("occurrences").toArrow()
-    ordered = common.sort_by("word_key")
-    shipped = docs.sparkSession.sparkContext.broadcast({name: ordered[name].to_numpy() for name in common.column_names})
-
-    def sum_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        or_zero = {name: np.append(shipped.value[name], 0.0) for name in values}
-        for chunk in chunks(batches):
-            words = split(chunk["text"])
-            places = find(shipped.value["word_key"], words.hashes)
-            rare = np.flatnonzero((places < 0)[words.codes])
-            left = pa.ListArray.from_arrays(np.searchsorted(rare, words.offsets), words.hashes[words.codes[rare]])
-            sums = {name: words.sums(or_zero[name][places]) for name in values}
-            measured = {name: measure(words).astype(np.float64) for name, measure in measures.items()}
-            yield pa.record_batch({"key": chunk["key"], "rare": left, **sums, **measured})
-
-    numbers = ", ".join(f"{name} double" for name in (*values, *measures))
-    schema = f"key struct<doc_id: long, text_key: long>, rare array<long>, {numbers}"
-    partial = stored(texts_of(docs).select(row_key().alias("key"), "text").mapInArrow(sum_common, schema))
-    rest = (
-        partial.where(F.size("rare") > 0)
-        .select("key", "rare")
-        .distinct()
-        .select("key", F.explode("rare").alias("word_key"))
-        .join(keyed, "word_key")
-        .groupBy("key")
-        .agg(*(F.sum(name).alias(f"rare_{name}") for name in values))
-    )
-    sums = [(F.col(name) + F.coalesce(f"rare_{name}", F.lit(0))).alias(name) for name in values]
-    return partial.join(rest, "key", "left").select("key", *sums, *measures)
+
+    def __init__(
+        self,
+        docs: DataFrame,
+        split: Splitter,
+        vocabulary: DataFrame,
+        values: Sequence[str],
+        measures: Mapping[str, Callable[[Words, pa.RecordBatch], np.ndarray | pa.Array]],
+        part: Column | int = 0,
+        max_common_words: int = MAX_COMMON_WORDS,
+    ):
+        self._values, self._keyed = values, vocabulary.withColumn("word_key", F.xxhash64("word")).drop("word")
+        commonest = self._keyed.where(_among_commonest(vocabulary, max_common_words)).drop("occurrences")
+        ordered = commonest.toArrow().sort_by("word_key")
+        columns = {name: ordered[name].combine_chunks() for name in commonest.columns}
+        shipped = docs.sparkSession.sparkContext.broadcast(pa.record_batch(columns))
+
+        def measure_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            common = shipped.value
+            for chunk in chunks(batches):
+                words = split(chunk["text"])
+                order = np.argsort(words.hashes)
+                places = np.empty_like(order)
+                places[order] = find(common["word_key"].to_numpy(), words.hashes[order])
+                known, rare = common.take(pa.array(places, mask=places < 0)), np.flatnonzero((places < 0)[words.codes])
+                left = pa.ListArray.from_arrays(np.searchsorted(rare, words.offsets), words.hashes[words.codes[rare]])
+                sums = {name: words.sums(known[name].fill_null(0).to_numpy()) for name in values}
+                measured = {field.split()[0]: measure(words, known) for field, measure in measures.items()}
+                yield pa.record_batch({"key": chunk["key"], "rare": left, **sums, **measured, "part": chunk["part"]})
+
+        fields = [KEY_FIELD, "rare array<long>", *(f"{name} double" for name in values), *measures, "part int"]
+        texts = texts_of(docs).select(row_key().alias("key"), "text", F.lit(part).alias("part"))
+        self.measured = stored(texts.mapInArrow(measure_texts, ", ".join(fields)), partition_by="part")
+
+    def totals(self) -> DataFrame:
+        """Per document: its ``key``, its sums as doubles, and its measures."""
+        rest = (
+            self.measured.where(F.size("rare") > 0)
+            .select("key", "rare")
+            .distinct()
+            .select("key", F.explode("rare").alias("word_key"))
+            .join(self._keyed, "word_key")
+            .groupBy("key")
+            .agg(*(F.sum(name).alias(f"rare_{name}") for name in self._values))
+        )
+        sums = {name: F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) for name in self._values}
+        return self.measured.join(rest, "key", "left").withColumns(sums).drop("rare", "part", *rest.columns[1:])
 
 
 def _among_commonest(vocabulary: DataFrame, most: int) -> Column:

@@ -53,7 +53,9 @@ class Words:
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """For each text, the sum over its occurrences of a value given per distinct word."""
-        return np.bincount(self.owners, values[self.codes], len(self.sizes)).astype(np.float64)
+        totals, filled = np.zeros(len(self.sizes)), self.sizes > 0
+        totals[filled] = np.add.reduceat(values.astype(np.float64).take(self.codes), self.offsets[:-1][filled])
+        return totals
 
     def bags(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, code and count of each distinct word of each text, in the order of the texts."""

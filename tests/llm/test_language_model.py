@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from callyield.llm.attention import Architecture, Network, Windows, initial_parameters
-from callyield.llm.language_model import score_documents
+from callyield.llm.language_model import LanguageModel, score_documents
 from callyield.llm.queries import language_model_scores, statement
 from callyield.llm.subwords import RankFile
 from tests.llm.support import ODD_ROWS, by_id, documents, ids_of
@@ -99,4 +99,6 @@ def test_no_training_rows_and_no_rows(spark):
     vocabulary = RankFile("byte_bpe_multi_50k.tiktoken")
     untrained = Network(initial_parameters(Architecture(), vocabulary.size, 0), Architecture())
     assert row.score == pytest.approx(untrained.score(vocabulary.encode(" the end"), np.array([0, 2]))[0])
+    model = LanguageModel(vocabulary, Architecture(), untrained.parameters)
+    assert model.score(documents(spark, ["The\nend"])).first().score == pytest.approx(row.score)
     assert score_documents(documents(spark, []), F.lit(True)).collect() == []

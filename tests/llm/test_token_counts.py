@@ -4,7 +4,7 @@ from tokenizers.models import Unigram
 
 from callyield.llm.corpus import stored
 from callyield.llm.token_counts import PrefixTrie, UnigramModel, count_tokens, pre_tokens, segment_pre_tokens
-from callyield.llm.vocabulary import sum_over_words
+from callyield.llm.vocabulary import WordSums
 from tests.llm.support import ODD_ROWS, by_id, documents, prose
 from tests.support.compare import assert_rows
 from tests.support.tables import table_rows
@@ -44,7 +44,7 @@ def test_the_broadcast_bound_does_not_change_the_sums(spark):
     expected = by_id(count_tokens(docs, TOY))
     vocabulary = stored(segment_pre_tokens(docs, TOY))
     for bound in (1, 100):
-        sums = sum_over_words(docs, pre_tokens, vocabulary, ["n_tokens"], {}, bound).collect()
+        sums = WordSums(docs, pre_tokens, vocabulary, ["n_tokens"], {}, max_common_words=bound).totals().collect()
         assert len(sums) == 13 and all(row.n_tokens == expected[row.key.doc_id].n_tokens for row in sums)
 
 
