@@ -1,6 +1,7 @@
 """NumPy and Arrow helpers for ragged data inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Hashable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,15 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(columns[0]))
 
 
+def repeat_numbers(identities: Iterable[Hashable], seen: Counter) -> np.ndarray:
+    """How often each row has been ``seen`` before. Equal rows are interchangeable, so their order does not matter."""
+    numbers = []
+    for identity in identities:
+        numbers.append(seen[identity])
+        seen[identity] += 1
+    return np.array(numbers, np.int64)
+
+
 def portions(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive items in portions that exceed the budget by less than their last item."""
     for start, count in zip(*runs(offsets_of(sizes)[:-1] // budget)):

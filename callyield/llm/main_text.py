@@ -11,6 +11,7 @@ The result is the same as with one suffix array for the whole host.
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,12 +22,13 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callyield.llm.arrays import changes, combined, find, offsets_of, packed, unpacked
+from callyield.llm.arrays import changes, combined, find, offsets_of, packed, repeat_numbers, unpacked
 from callyield.llm.corpus import attach, indexes, stored, whole_text
 from callyield.llm.html_blocks import Zone, blocks_of, rings
 from callyield.llm.suffix_array import repeats
 from callyield.llm.words import split_on_blanks
 
+PARSED_SCHEMA = "host long, page_id long, url string, lot long, blocks binary, repeat long, flags binary"
 SHARD_BYTES = 4 << 20
 PAGE_BYTES = 256
 MIN_SHARD_PAGES = 8
@@ -104,10 +106,13 @@ def extract_main_text(pages: DataFrame, template: Template = Template()) -> Data
 
 
 def _shards(pages: DataFrame) -> DataFrame:
-    """Each page's shard, its ``blocks`` as compressed lines of tag and text, and one byte of ``flags`` for each."""
+    """Each page's shard, its ``blocks`` as compressed lines of tag and text, and one byte of ``flags`` for each.
+
+    Pages are dealt by their whole row and its repeat number, so no shared id, URL or content can flood a shard.
+    """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress = zstandard.ZstdCompressor(level=1).compress
+        compress, seen = zstandard.ZstdCompressor(level=1).compress, Counter()
         for batch in batches:
             lines, flags, sizes = [], [], []
             for html in batch["html"]:
@@ -117,6 +122,7 @@ def _shards(pages: DataFrame) -> DataFrame:
                     flags.append(block.zone + LINKED * block.linked + RING * min(ring, LAST_RING))
                 sizes.append(len(blocks))
             parsed = batch.drop_columns("html").append_column("blocks", pa.array(lines, pa.binary()))
+            parsed = parsed.append_column("repeat", pa.array(repeat_numbers(batch["lot"].to_pylist(), seen)))
             yield parsed.append_column("flags", packed(np.array(flags, np.uint8), offsets_of(sizes)))
 
     located = pages.select(
@@ -129,9 +135,9 @@ def _shards(pages: DataFrame) -> DataFrame:
     by_size = F.sum(F.octet_length("html") + PAGE_BYTES) / SHARD_BYTES
     n_shards = F.ceil(F.least(by_size, F.count("*") / MIN_SHARD_PAGES))
     hosts = stored(located.groupBy("host").agg(F.count("*").alias("host_pages"), n_shards.alias("shards")))
-    parsed = located.mapInArrow(parse, "host long, page_id long, url string, blocks binary, flags binary")
-    sized = attach(parsed.withColumn("lot", F.xxhash64("page_id", "url")), hosts, "host", "lot")
-    return sized.withColumn("shard", F.pmod("lot", "shards")).drop("lot")
+    parsed = located.withColumn("lot", F.xxhash64("page_id", "url", "html")).mapInArrow(parse, PARSED_SCHEMA)
+    sized = attach(parsed.withColumn("lot", F.xxhash64("lot", "repeat")), hosts, "host", "lot")
+    return sized.withColumn("shard", F.pmod("lot", "shards")).drop("lot", "repeat")
 
 
 class _Stream:

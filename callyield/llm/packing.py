@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callyield.llm.arrays import chunks, offsets_of, packed, ranges
+from callyield.llm.arrays import chunks, offsets_of, packed, ranges, repeat_numbers
 from callyield.llm.corpus import by_number, texts_of
 from callyield.llm.subwords import TokenizerFile, WordEncoder
 from callyield.llm.words import lowered_words_and_marks
@@ -130,10 +130,8 @@ def _pieces(texts: DataFrame, vocabulary: TokenizerFile, end_id: int, longest: i
                 "length": lengths,
                 "ids": packed(np.insert(ids, bounds[1:], end_id), offsets_of(lengths)),
             }
-            lots = []
-            for identity in zip(columns["doc_id"].to_pylist(), map(zlib.crc32, columns["ids"].to_pylist())):
-                lots.append(seen[identity] << 32 | identity[1])
-                seen[identity] += 1
+            checksums = list(map(zlib.crc32, columns["ids"].to_pylist()))
+            lots = repeat_numbers(zip(columns["doc_id"].to_pylist(), checksums), seen) << 32 | checksums
             yield pa.record_batch({**columns, "lot": lots})
 
     return texts.mapInArrow(tokenize, f"{PIECE_SCHEMA}, lot long")

@@ -86,6 +86,14 @@ def test_a_marked_article_loses_only_what_nearly_every_page_has(spark):
     assert texts_of(spark, host_pages) == bodies + [bodies[0]] * 12
 
 
+@pytest.mark.parametrize("contents", [1, 400])
+def test_pages_that_share_id_and_url_are_spread_over_the_shards(spark, monkeypatch, contents):
+    monkeypatch.setattr(main_text, "SHARD_BYTES", 20_000)
+    rows = [(None, "https://a.example/", f"<article>{prose(number % contents, 20)}") for number in range(400)]
+    sizes = [size for _, size in main_text._shards(pages(spark, rows)).groupBy("shard").count().collect()]
+    assert sum(sizes) == 400 and max(sizes) < 100
+
+
 def test_sample_pages_give_their_articles(spark, sample_dir):
     expected = []
     for page in table_rows(sample_dir, "pages"):
