@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callyield.llm.corpus import MAX_BROADCAST_ROWS, row_key, stored, texts_of
-from callyield.operators.joins import broadcast_if_small
+from callyield.operators.joins import broadcast_if_small, look_up
 from callyield.operators.ranking import with_position
 
 BLOCK_BITS = 8
-NULL_ID_BLOCK_BITS = 48
+MAX_BLOCK_ROWS = 1024
+HASH_BLOCK_BITS = 48
 
 
 def in_blocks(docs: DataFrame) -> DataFrame:
@@ -17,10 +18,7 @@ def in_blocks(docs: DataFrame) -> DataFrame:
     Each block ends with a ``guest``: a copy of the first document of the next block, or of the very first document.
     Drop the guests after the last use of ``of_next``. Null ids come first, and equal ids go by the hash of their text.
     """
-    without_id = F.when(F.isnull("doc_id"), F.shiftright("key.text_key", NULL_ID_BLOCK_BITS))
-    block = F.struct(F.shiftright("doc_id", BLOCK_BITS).alias("ids"), without_id.alias("hashes"))
-    keyed = texts_of(docs).withColumn("key", row_key()).withColumn("block", block)
-
+    keyed = _with_block(texts_of(docs).withColumn("key", row_key()))
     firsts = stored(with_position(keyed.groupBy("block").agg(F.min("key").alias("key")), ["block"]))
     following = F.col("position") % max(firsts.count(), 1) + 1
     hosts = firsts.select(following.alias("position"), F.col("block").alias("host"))
@@ -34,3 +32,12 @@ def in_blocks(docs: DataFrame) -> DataFrame:
 def of_next(column: str) -> Column:
     """The column's value for the next document, in rows that come from ``in_blocks``."""
     return F.lead(column).over(Window.partitionBy("block").orderBy("guest", "key"))
+
+
+def _with_block(keyed: DataFrame) -> DataFrame:
+    """A range that shared or null ids crowd is cut further by id and hash, which keeps the blocks in key order."""
+    ranged = keyed.withColumn("ids", F.struct(F.shiftright("doc_id", BLOCK_BITS).alias("range")))
+    crowded = stored(ranged.groupBy("ids").agg((F.count("*") > MAX_BLOCK_ROWS).alias("crowded")).where("crowded"))
+    part = F.struct("doc_id", F.shiftright("key.text_key", HASH_BLOCK_BITS).alias("hashes"))
+    marked = look_up(ranged, crowded, "ids", "key", MAX_BROADCAST_ROWS, "left")
+    return marked.withColumn("block", F.struct("ids.range", F.when(F.col("crowded"), part).alias("part")))
