@@ -10,6 +10,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from callyield.llm.words import PLAIN_WORD, hashed, plain_words
 
 GENERALISED, REMOVED = "generalised", "removed"
 SIEVE_MASK = (1 << 24) - 1
+NEIGHBOURS_PER_BATCH = 1 << 15
 FINDING_TYPE = pa.struct([*SPAN_TYPE, ("term", pa.int64())])
 
 
@@ -169,18 +171,19 @@ def _neighbours(texts: DataFrame, settings: Disclosure) -> DataFrame:
                 yield entity, terms[place], forms[place], context
                 yield entity, forms[place], None, context
 
-    def list_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for chunk in chunks(batches):
-            rows, firsts = [], []
             for text, spans in zip(chunk["text"], rule_spans(chunk["text"], RULES)):
                 seen = set()
                 for row in of_text(text.as_py(), spans) if spans else ():
-                    rows.append(row)
-                    firsts.append(row[:2] not in seen)
+                    yield *row, row[:2] not in seen
                     seen.add(row[:2])
-            if rows:
-                arrays = [pa.array(values, pa.string()) for values in zip(*rows)]
-                yield pa.record_batch([*arrays, pa.array(firsts)], [*columns, "first"])
+
+    def list_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batched(of_batches(batches), NEIGHBOURS_PER_BATCH):
+            *strings, firsts = zip(*rows)
+            arrays = [pa.array(values, pa.string()) for values in strings]
+            yield pa.record_batch([*arrays, pa.array(firsts)], [*columns, "first"])
 
     schema = ", ".join([*(f"{name} string" for name in columns), "first boolean"])
     listed = texts.select("text").mapInArrow(list_neighbours, schema)
