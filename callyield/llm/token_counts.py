@@ -25,7 +25,8 @@ from callyield.llm.words import Words
 
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
-MAX_TRIE_NODES = 500_000
+# Sorted pre-tokens never return to a branch that they have left, so starting a new trie costs just one path.
+MAX_TRIE_NODES = 20_000
 
 
 @dataclass(frozen=True)
