@@ -2,8 +2,8 @@
 
 A host's pages are concatenated as streams of words and block tags, and a suffix array finds the long substrings that
 many of them share. Text that those cover is boilerplate, and the unique runs are kept. What differs from page to page
-but is no article either, such as adverts and reader comments, is told by its markup or by lying outside the element
-that holds the headline and most of the unique text.
+but is no article either, such as adverts and reader comments, is told by its markup. Place alone never condemns a
+block, as an unnamed comment cannot be told from a further section of the article.
 
 A large host is cut into shards. A substring on enough of the host's pages is on its share of them in at least one
 shard, so the shards' suffix arrays nominate every such substring, and the nominees are then counted over all shards.
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from callyield.llm.arrays import changes, combined, find, offsets_of, packed, repeat_numbers, unpacked
 from callyield.llm.corpus import attach, indexes, stored, whole_text
-from callyield.llm.html_blocks import Zone, blocks_of, rings
+from callyield.llm.html_blocks import Zone, blocks_of
 from callyield.llm.suffix_array import repeats
 from callyield.llm.words import split_on_blanks
 
@@ -34,10 +34,9 @@ PAGE_BYTES = 256
 MIN_SHARD_PAGES = 8
 HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 COVERED_BLOCK = 2 / 3
-ARTICLE_SHARE = 0.5
 
-# A block's flags are its zone, plus LINKED if it is a link, plus RING times its ring.
-LINKED, RING, LAST_RING = 4, 8, 31
+# A block's flags are its zone, plus LINKED if it is a link.
+LINKED = 4
 
 
 @dataclass(frozen=True)
@@ -118,8 +117,7 @@ def _shards(pages: DataFrame) -> DataFrame:
             for html in batch["html"]:
                 blocks = blocks_of(html.as_py())
                 lines.append(compress("".join(f"<{block.tag}> {block.text}\n" for block in blocks).encode()))
-                for block, ring in zip(blocks, rings(blocks)):
-                    flags.append(block.zone + LINKED * block.linked + RING * min(ring, LAST_RING))
+                flags += [block.zone + LINKED * block.linked for block in blocks]
                 sizes.append(len(blocks))
             parsed = batch.drop_columns("html").append_column("blocks", pa.array(lines, pa.binary()))
             parsed = parsed.append_column("repeat", pa.array(repeat_numbers(batch["lot"].to_pylist(), seen)))
@@ -173,7 +171,7 @@ class _Stream:
     def unique_texts(self, ordinary: np.ndarray, strict: np.ndarray) -> list[str]:
         """Each page's text, given the tokens that are covered by the ordinary and by the strict measure."""
         offsets, sizes = self.words.offsets, self.words.sizes
-        zones, linked = self._flags % LINKED, self._flags % RING >= LINKED
+        zones, linked = self._flags % LINKED, self._flags >= LINKED
         loosely, strictly = (np.diff(offsets_of(covered)[offsets]) / sizes for covered in (ordinary, strict))
         texts = []
         for first, end in zip(self._first_blocks, self._first_blocks[1:]):
@@ -187,17 +185,9 @@ class _Stream:
                 unique = unique[~linked[unique]]
                 body = np.flatnonzero(loosely[unique] < COVERED_BLOCK)
                 unique = unique[body[0] : body[-1] + 1] if len(body) else unique
-                unique = self._around_headline(unique)
             texts.append(" ".join(self._unique_runs(block, strict, strictly[block]) for block in unique))
         return texts
 
-    def _around_headline(self, blocks: np.ndarray) -> np.ndarray:
-        """Those of the blocks that lie in the nearest element around the headline with half of their words."""
-        ring = self._flags[blocks] // RING
-        words, counts = (np.cumsum(np.bincount(ring, of, 1)) for of in (self.words.sizes[blocks], None))
-        enough = np.flatnonzero((words >= ARTICLE_SHARE * words[-1]) & (counts > 1))
-        return blocks[ring <= enough.min(initial=LAST_RING)]
-
     def _unique_runs(self, block: int, covered: np.ndarray, share: float) -> str:
         """The block without its covered runs. A short one is only the edge of a neighbouring repeat, and stays."""
         text = self._lines[block].partition(b" ")[2].decode()

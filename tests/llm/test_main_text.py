@@ -71,12 +71,27 @@ def test_an_unmarked_template_goes_however_the_host_is_cut(spark, monkeypatch, s
     assert texts_of(spark, host_pages) == [body.replace("</p><p>", " ") for body in bodies + bodies[5:8]] + [SLOGAN]
 
 
-def test_unnamed_adverts_and_comments_lie_outside_the_headlines_element(spark):
+def test_every_section_of_an_unmarked_article_is_kept(spark):
+    layouts = [
+        "<main><section><h1>{}</h1><p>{}</p></section><section><h2>{}</h2><p>{}</p></section></main>",
+        "<section><h1>{}</h1><p>{}</p></section><section><h2>{}</h2><p>{}</p></section>",
+        "<div><h1>{}</h1><p>{}</p></div><div><p>{}</p><p>{}</p></div>",
+    ]
+    parts = "T", prose(1, 600), "U", prose(2, 400)
+    around = "<nav>home</nav>{}<div class=ad>buy</div><p><a href=/>more</a>"
+    host_pages = [(f"{number}.example", around.format(layout.format(*parts))) for number, layout in enumerate(layouts)]
+    assert texts_of(spark, host_pages) == [" ".join(parts)] * 3
+
+
+def test_unnamed_adverts_and_comments_go_only_if_they_repeat(spark):
     around = f"<div><h1>site</h1>{prose(1, 9)}</div><div>{{}}<div><p>{prose(2, 20)}<p>{prose(3, 20)}</div></div>"
     layouts = ["<div><h1>{}</h1><p>{}<div><p>{}</div></div>", "<div><div><h1>{}</h1></div><div>{}<br>{}</div></div>"]
-    parts = prose(4, 5), prose(5, 90), prose(6, 4)
-    host_pages = [(f"{number}.example", around.format(layout.format(*parts))) for number, layout in enumerate(layouts)]
-    assert texts_of(spark, host_pages) == [" ".join(parts)] * 2
+    articles = [(prose(seed, 5), prose(seed + 1, 90), prose(seed + 2, 4)) for seed in (4, 7)]
+    written = [around.format(layout.format(*parts)) for layout, parts in zip(layouts, articles)]
+    host_pages = zip(["both.example", "both.example", "0.example", "1.example"], written * 2)
+    bare = [" ".join(parts) for parts in articles]
+    whole = [f"site {prose(1, 9)} {text} {prose(2, 20)} {prose(3, 20)}" for text in bare]
+    assert texts_of(spark, host_pages) == bare + whole
 
 
 def test_a_marked_article_loses_only_what_nearly_every_page_has(spark):
