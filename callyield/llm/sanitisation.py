@@ -2,15 +2,14 @@
 
 Patterns find the protected entities. An entity c has the information content IC(c) = -log p(c), and a term t reveals
 PMI(c, t) = log(p(c, t) / (p(c) p(t))) of it, where the probabilities are shares of all documents and p(c, t) counts
-those with t near c. A term that reveals IC(c) / strictness or more is taken out of every document, whether or not the
-entity is there too. It is replaced by a more general form if that passes the same test, and removed otherwise.
+those with both, however far apart. A term that reveals IC(c) / strictness or more is taken out of every document,
+whether or not the entity is there too. It is replaced by a more general form if that passes the same test, and removed
+otherwise.
 """
 
 import re
-from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +21,10 @@ from callyield.llm.arrays import changes, chunks, find
 from callyield.llm.corpus import KEY_FIELD, MAX_BROADCAST_ROWS, attach, row_key, stored, texts_of
 from callyield.llm.spans import SPAN_SCHEMA, SPAN_TYPE, Rule, Span, replaced, rule_spans
 from callyield.llm.words import PLAIN_WORD, hashed, plain_words
+from callyield.operators.joins import broadcast_if_small
 
 GENERALISED, REMOVED = "generalised", "removed"
 SIEVE_MASK = (1 << 24) - 1
-NEIGHBOURS_PER_BATCH = 1 << 15
 FINDING_TYPE = pa.struct([*SPAN_TYPE, ("term", pa.int64())])
 
 
@@ -60,21 +59,20 @@ RULES = (
 class Disclosure:
     """When a term gives an entity away.
 
-    A ``strictness`` of 1 takes only terms that never occur without the entity; higher values take more. A term is near
-    an entity within ``reach`` words. It has to be so in ``min_contexts`` different surroundings, because chance and
-    copied passages say nothing. ``broader`` maps lower-case terms to more general ones; any other term is generalised
-    to its first ``prefix`` characters and a star, as postcodes and names commonly are.
+    A ``strictness`` of 1 takes only terms that never occur without the entity; higher values take more. The two have to
+    share ``min_texts`` different texts, because one text and its exact copies say nothing. ``broader`` maps lower-case
+    terms to more general ones; any other term is generalised to its first ``prefix`` characters and a star, as
+    postcodes and names commonly are.
     """
 
     strictness: float = 1.1
-    reach: int = 10
-    min_contexts: int = 2
+    min_texts: int = 2
     prefix: int = 2
     broader: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        if min(self.strictness, self.reach, self.min_contexts) < 1:
-            raise ValueError("strictness, reach and min_contexts must be 1 or more")
+        if min(self.strictness, self.min_texts) < 1:
+            raise ValueError("strictness and min_texts must be 1 or more")
 
     def general_forms(self, terms: pa.Array) -> pa.Array:
         """The more general form of each lower-case term."""
@@ -113,17 +111,20 @@ def disclosures(docs: DataFrame, settings: Disclosure = Disclosure()) -> DataFra
     general form does so as well, as ``general_too``. Terms and entities are named by their ``xxhash64`` only.
     """
     texts = texts_of(docs)
-    total, near = texts.count(), stored(_neighbours(texts, settings))
-    frequencies = stored(_document_frequencies(texts, settings))
-    together = stored(
-        near.groupBy("entity", "term").agg(
-            F.count_if("first").alias("together"),
-            F.count_distinct("context").alias("contexts"),
-            F.max("general").alias("general"),
-        )
-    )
-    mentions = stored(together.where(F.isnull("term")).select("entity", F.col("together").alias("mentions")))
-    supported = together.where(F.isnotnull("term") & (F.col("contexts") >= settings.min_contexts))
+    total, frequencies = texts.count(), stored(_document_frequencies(texts, settings))
+    digested = texts.select(F.xxhash64("text").alias("digest"), "text")
+    held = stored(_entities(digested).groupBy("digest", "entity").agg(F.count("*").alias("copies")))
+    n_texts, enough_texts = F.count("*").alias("texts"), F.col("texts") >= settings.min_texts
+    entities = held.groupBy("entity").agg(F.sum("copies").alias("mentions"), n_texts)
+    mentions = stored(entities.where(enough_texts).drop("texts"))
+
+    # A pair is in no more texts than its entity, so only the texts of recurring entities have to be cut into terms.
+    recurring = stored(attach(held, mentions, "entity", "digest").drop("mentions"))
+    wanted = broadcast_if_small(stored(recurring.select("digest").distinct()), MAX_BROADCAST_ROWS)
+    terms = _terms(digested.join(wanted, "digest", "left_semi").distinct(), settings)
+    pairs = terms.join(broadcast_if_small(recurring, MAX_BROADCAST_ROWS), "digest").groupBy("entity", "term")
+    together = pairs.agg(F.sum("copies").alias("together"), n_texts, F.max("general").alias("general"))
+    supported = stored(together.where(enough_texts).drop("texts"))
     needed = stored(frequencies.join(supported.select("term").distinct(), "term", "left_semi"))
     counted = attach(stored(attach(supported, needed, "term", "entity")), mentions, "entity", "term")
 
@@ -141,53 +142,58 @@ def _document_frequencies(texts: DataFrame, settings: Disclosure) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            words = plain_words(chunk["text"])
-            terms = pa.concat_arrays([words.distinct, settings.general_forms(words.distinct)]).dictionary_encode()
-            owners, codes, _ = words.bags()
-            cells = np.sort((owners << 32 | terms.indices.to_numpy().reshape(2, -1)[:, codes]).ravel())
-            documents = np.bincount(cells[changes(cells)] & 0xFFFFFFFF)
-            yield pa.record_batch({"term": hashed(terms.dictionary), "documents": documents})
+            hashes, cells = _term_cells(chunk["text"], settings)
+            cells = np.sort(cells.ravel())
+            yield pa.record_batch({"term": hashes, "documents": np.bincount(cells[changes(cells)] & 0xFFFFFFFF)})
 
     partial = texts.select("text").mapInArrow(count, "term long, documents long")
     return partial.groupBy("term").agg(F.sum("documents").alias("documents"))
 
 
-def _neighbours(texts: DataFrame, settings: Disclosure) -> DataFrame:
-    """A row with a null ``term`` for each mention, and one for each word near it and for that word's general form.
+def _entities(texts: DataFrame) -> DataFrame:
+    """A row for each ``entity`` of each document, with the ``digest`` of its text."""
 
-    ``context`` stands for the words directly before and after the term. ``first`` marks one row per document and pair.
-    """
-    columns = ("entity", "term", "general", "context")
+    def name(text: str, start: int, end: int, kind: str) -> str:
+        value = re.sub("[^0-9]", "", text[start:end]) if kind in ("card", "phone") else text[start:end].lower()
+        return f"{kind}:{value}"
 
-    def of_text(text: str, spans: list[Span]) -> Iterator[tuple]:
-        places, words = _words_outside(text, spans)
-        terms, forms = words.to_pylist(), settings.general_forms(words).to_pylist()
-        for start, end, kind in spans:
-            value = re.sub("[^0-9]", "", text[start:end]) if kind in ("card", "phone") else text[start:end].lower()
-            entity, middle = f"{kind}:{value}", bisect_left(places, (start,))
-            yield entity, None, None, None
-            for place in range(max(middle - settings.reach, 0), min(middle + settings.reach, len(terms))):
-                context = " ".join(terms[max(place - 1, 0) : place + 2])
-                yield entity, terms[place], forms[place], context
-                yield entity, forms[place], None, context
-
-    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def list_entities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            for text, spans in zip(chunk["text"], rule_spans(chunk["text"], RULES)):
-                seen = set()
-                for row in of_text(text.as_py(), spans) if spans else ():
-                    yield *row, row[:2] not in seen
-                    seen.add(row[:2])
-
-    def list_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batched(of_batches(batches), NEIGHBOURS_PER_BATCH):
-            *strings, firsts = zip(*rows)
-            arrays = [pa.array(values, pa.string()) for values in strings]
-            yield pa.record_batch([*arrays, pa.array(firsts)], [*columns, "first"])
-
-    schema = ", ".join([*(f"{name} string" for name in columns), "first boolean"])
-    listed = texts.select("text").mapInArrow(list_neighbours, schema)
-    return listed.withColumns({name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in columns})
+            found = set()
+            for row, spans in enumerate(rule_spans(chunk["text"], RULES)):
+                if spans:
+                    text = chunk["text"][row].as_py()
+                    found.update((row, name(text, *span)) for span in spans)
+            if found:
+                rows, names = map(pa.array, zip(*found))
+                yield pa.record_batch({"digest": chunk["digest"].take(rows), "entity": hashed(names)})
+
+    return texts.mapInArrow(list_entities, "digest long, entity long")
+
+
+def _terms(texts: DataFrame, settings: Disclosure) -> DataFrame:
+    """A row for each ``term`` of each ``digest``. ``general`` is null for a form that is no word of the text."""
+
+    def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            hashes, (words, forms) = _term_cells(chunk["text"], settings)
+            cells = np.concatenate([words, np.setdiff1d(forms, words)])
+            digests, terms = chunk["digest"].take(cells >> 32), hashes[cells & 0xFFFFFFFF]
+            general = [pa.array(hashes[forms & 0xFFFFFFFF]), pa.nulls(len(cells) - len(words), pa.int64())]
+            yield pa.record_batch({"digest": digests, "term": terms, "general": pa.concat_arrays(general)})
+
+    return texts.mapInArrow(list_terms, "digest long, term long, general long")
+
+
+def _term_cells(texts: pa.Array, settings: Disclosure) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all terms, and two rows of cells: each distinct word of each text, and that word's general form.
+
+    A cell has the text's number in its high 32 bits and the term's in its low ones.
+    """
+    words = plain_words(texts)
+    terms = pa.concat_arrays([words.distinct, settings.general_forms(words.distinct)]).dictionary_encode()
+    owners, codes, _ = words.bags()
+    return hashed(terms.dictionary), owners << 32 | terms.indices.to_numpy().reshape(2, -1)[:, codes]
 
 
 def _findings(texts: DataFrame, verdicts: DataFrame) -> DataFrame:

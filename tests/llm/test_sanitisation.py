@@ -71,6 +71,22 @@ def test_copies_are_no_evidence(spark):
     assert by_id(sanitise(documents(spark, texts)))[0].sanitised == "write to Zimbrel at [EMAIL]"
 
 
+def test_a_signature_under_different_texts_is_evidence(spark):
+    bodies = [f"{prose(seed, 30)} Regards, Jane" for seed in range(4)]
+    texts = [f"{body} Zimbrel, j.z@example.org" for body in bodies] + bodies * 10
+    found = by_id(sanitise(documents(spark, texts)))
+    expected = [f"{body} , [EMAIL]" for body in bodies] + bodies * 10
+    assert [found[number].sanitised for number in range(len(texts))] == expected
+
+
+def test_a_term_counts_in_every_copy_however_far_it_is_from_the_entity(spark):
+    bodies = [prose(seed, 200) for seed in range(2)] * 5
+    texts = [f"Zimbrel {body} j.z@example.org" for body in bodies] + bodies * 5
+    found = by_id(sanitise(documents(spark, texts), Disclosure(strictness=1)))
+    expected = [f" {body} [EMAIL]" for body in bodies] + bodies * 5
+    assert [found[number].sanitised for number in range(len(texts))] == expected
+
+
 def test_the_report_keeps_every_pattern_match(spark, tiny_dir):
     report, kinds = by_id(personal_data(spark, tiny_dir)), list(PLAIN_RULES)
     for doc in table_rows(tiny_dir, "documents"):
