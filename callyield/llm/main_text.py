@@ -8,6 +8,9 @@ block, as an unnamed comment cannot be told from a further section of the articl
 A large host is cut into shards. A substring on enough of the host's pages is on its share of them in at least one
 shard, so the shards' suffix arrays nominate every such substring, and the nominees are then counted over all shards.
 The result is the same as with one suffix array for the whole host.
+
+A host may have any number of templates, each on a small share of its pages and perhaps only once in a shard. So the
+substrings outside marked articles are also grouped across the shards, to find those that recur with different texts.
 """
 
 import math
@@ -22,11 +25,11 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callyield.llm.arrays import changes, combined, find, offsets_of, packed, repeat_numbers, unpacked
+from callyield.llm.arrays import changes, combined, find, offsets_of, packed, ranges, repeat_numbers, runs, unpacked
 from callyield.llm.corpus import attach, indexes, stored, whole_text
 from callyield.llm.html_blocks import Zone, blocks_of
 from callyield.llm.suffix_array import repeats
-from callyield.llm.words import split_on_blanks
+from callyield.llm.words import hashed, split_on_blanks
 
 PARSED_SCHEMA = "host long, page_id long, url string, lot long, blocks binary, repeat long, flags binary"
 SHARD_BYTES = 4 << 20
@@ -45,6 +48,9 @@ class Template:
 
     Where the markup does not mark the article, they have to be on ``share`` of the host's pages and on at least
     ``pages``. Articles quote and copy each other, so inside a marked one the ``strict`` figures apply.
+
+    Outside marked articles it is also enough to be on pages with ``texts`` different texts, however large the host.
+    A page that is mostly such repeats is taken for a near copy of the others and keeps them.
     """
 
     length: int = 8
@@ -52,10 +58,13 @@ class Template:
     pages: int = 2
     strict_share: float = 0.9
     strict_pages: int = 10
+    texts: int = 5
 
     def __post_init__(self) -> None:
         if self.length < 2 or not (0 <= self.share <= self.strict_share and 2 <= self.pages <= self.strict_pages):
             raise ValueError("length and pages must be 2 or more, and the strict figures no lower than the others")
+        if self.texts < 2:
+            raise ValueError("texts must be 2 or more")
 
     def needed(self, host_pages: int) -> tuple[int, int]:
         """The ordinary and the strict number of pages."""
@@ -85,23 +94,38 @@ def extract_main_text(pages: DataFrame, template: Template = Template()) -> Data
         pages_with = _Stream(shard, template.length).pages_with(grams)
         return _rows(grams, host=shard["host"][0].as_py(), shards=shard["shards"][0].as_py(), pages=pages_with)
 
-    def strip(shard: pa.Table, counted: pa.Table) -> pa.Table:
+    def witness(shard: pa.Table) -> pa.Table:
+        grams, texts = _Stream(shard, template.length).witnesses(template.texts)
+        return _rows(grams, host=shard["host"][0].as_py(), shard=shard["shard"][0].as_py(), text=texts)
+
+    def strip(shard: pa.Table, repeated: pa.Table) -> pa.Table:
         texts = []
         if len(shard):
             stream, needed = _Stream(shard, template.length), template.needed(shard["host_pages"][0].as_py())
-            grams, counts = counted["gram"].to_numpy(), counted["pages"].to_numpy()
-            texts = stream.unique_texts(*(stream.covered(np.sort(grams[counts >= least])) for least in needed))
+            grams, n_pages, n_texts = (repeated[name].fill_null(0).to_numpy() for name in ("gram", "pages", "texts"))
+            measures = *(n_pages >= least for least in needed), n_texts >= template.texts
+            texts = stream.unique_texts(*(stream.covered(np.sort(grams[met])) for met in measures))
         return shard.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
-    def with_each_shard(per_host: DataFrame):
-        dealt = per_host.withColumn("shard", F.explode(indexes(F.col("shards")))).drop("shards")
-        return shards.groupBy("host", "shard").cogroup(dealt.groupBy("host", "shard"))
+    def for_each_shard(per_host: DataFrame) -> DataFrame:
+        return per_host.withColumn("shard", F.explode(indexes(F.col("shards")))).drop("shards")
 
-    shards = _shards(pages)
-    nominees = shards.groupBy("host", "shard").applyInArrow(nominate, "gram long, host long, shards long").distinct()
-    partial = with_each_shard(nominees).applyInArrow(count, "gram long, host long, shards long, pages long")
+    def with_shards(per_shard: DataFrame):
+        return shards.cogroup(per_shard.groupBy("host", "shard"))
+
+    shards = _shards(pages).groupBy("host", "shard")
+    nominees = shards.applyInArrow(nominate, "gram long, host long, shards long").distinct()
+    partial = with_shards(for_each_shard(nominees)).applyInArrow(count, "gram long, host long, shards long, pages long")
     counted = partial.groupBy("gram", "host", "shards").agg(F.sum("pages").alias("pages"))
-    return with_each_shard(counted).applyInArrow(strip, "page_id long, url string, text string")
+    recurring = (
+        shards.applyInArrow(witness, "gram long, host long, shard long, text long")
+        .groupBy("gram", "host")
+        .agg(F.size(F.collect_set("text")).alias("texts"), F.collect_set("shard").alias("shards"))
+        .where(F.col("texts") >= template.texts)
+        .select("gram", "host", "texts", F.explode("shards").alias("shard"))
+    )
+    repeated = for_each_shard(counted).unionByName(recurring, allowMissingColumns=True)
+    return with_shards(repeated).applyInArrow(strip, "page_id long, url string, text string")
 
 
 def _shards(pages: DataFrame) -> DataFrame:
@@ -168,16 +192,27 @@ class _Stream:
             covered[starts + step] = True
         return covered
 
-    def unique_texts(self, ordinary: np.ndarray, strict: np.ndarray) -> list[str]:
-        """Each page's text, given the tokens that are covered by the ordinary and by the strict measure."""
+    def witnesses(self, enough: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each substring outside marked articles with the hashes of its pages' texts, until there are ``enough``."""
+        inside = offsets_of(np.repeat(self._flags % LINKED == Zone.ARTICLE, self.words.sizes))
+        starts = np.flatnonzero((inside[self._length :] == inside[: len(self.grams)]) & self._within_page)
+        lines = hashed(pa.array(self._lines, pa.binary()))
+        of_page = np.array([lines[blocks].sum() for _, blocks in self._candidates()], np.int64)
+        grams, texts = self.grams[starts], of_page[self.owners[starts]]
+        order = np.lexsort((texts, grams))
+        order = order[changes(grams[order], texts[order])]
+        firsts, counts = runs(grams[order])
+        order = order[ranges(firsts, counts.clip(max=enough))]
+        return grams[order], texts[order]
+
+    def unique_texts(self, ordinary: np.ndarray, strict: np.ndarray, recurring: np.ndarray) -> list[str]:
+        """Each page's text, given the tokens covered by the ordinary and the strict measure and by that of texts."""
         offsets, sizes = self.words.offsets, self.words.sizes
-        zones, linked = self._flags % LINKED, self._flags >= LINKED
-        loosely, strictly = (np.diff(offsets_of(covered)[offsets]) / sizes for covered in (ordinary, strict))
+        linked, wide = self._flags >= LINKED, strict | recurring
+        loosely, strictly, widely = (np.diff(offsets_of(each)[offsets]) / sizes for each in (ordinary, strict, wide))
         texts = []
-        for first, end in zip(self._first_blocks, self._first_blocks[1:]):
-            zone = zones[first:end].max(initial=Zone.UNMARKED)
-            blocks = first + np.flatnonzero(zones[first:end] == zone)
-            unique = blocks[strictly[blocks] < COVERED_BLOCK]
+        for zone, blocks in self._candidates():
+            unique, covered, shares = blocks[strictly[blocks] < COVERED_BLOCK], strict, strictly
             if zone != Zone.UNMARKED and 2 * sizes[unique].sum() < sizes[blocks].sum():
                 texts.append(" ".join(self._lines[block].partition(b" ")[2].decode() for block in blocks))
                 continue
@@ -185,9 +220,18 @@ class _Stream:
                 unique = unique[~linked[unique]]
                 body = np.flatnonzero(loosely[unique] < COVERED_BLOCK)
                 unique = unique[body[0] : body[-1] + 1] if len(body) else unique
-            texts.append(" ".join(self._unique_runs(block, strict, strictly[block]) for block in unique))
+                if 2 * sizes[unique] @ widely[unique] <= sizes[unique].sum():
+                    unique, covered, shares = unique[widely[unique] < COVERED_BLOCK], wide, widely
+            texts.append(" ".join(self._unique_runs(block, covered, shares[block]) for block in unique))
         return texts
 
+    def _candidates(self) -> Iterator[tuple[int, np.ndarray]]:
+        """For each page, its zone that is most likely to be main text, and the blocks in it."""
+        zones = self._flags % LINKED
+        for first, end in zip(self._first_blocks, self._first_blocks[1:]):
+            zone = zones[first:end].max(initial=Zone.UNMARKED)
+            yield zone, first + np.flatnonzero(zones[first:end] == zone)
+
     def _unique_runs(self, block: int, covered: np.ndarray, share: float) -> str:
         """The block without its covered runs. A short one is only the edge of a neighbouring repeat, and stays."""
         text = self._lines[block].partition(b" ")[2].decode()

@@ -71,6 +71,17 @@ def test_an_unmarked_template_goes_however_the_host_is_cut(spark, monkeypatch, s
     assert texts_of(spark, host_pages) == [body.replace("</p><p>", " ") for body in bodies + bodies[5:8]] + [SLOGAN]
 
 
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 2_000])
+def test_each_of_a_hosts_many_templates_goes_but_copies_stay(spark, monkeypatch, shard_bytes):
+    monkeypatch.setattr(main_text, "SHARD_BYTES", shard_bytes)
+    templates = ["<p>{}</p>".join(f"<div>{prose(3 * n + part, 12)}</div>" for part in range(3)) for n in range(8)]
+    bodies = [(prose(100 + seed, 40), prose(200 + seed, 40)) for seed in range(40)]
+    copies = [prose(300, 50)] * 6 + [f"{prose(301, 30)}<p>{prose(302, 30)}<p>read {n} times" for n in range(6)]
+    written = [templates[number % 8].format(*body) for number, body in enumerate(bodies)] + copies
+    expected = [" ".join(body) for body in bodies] + [copy.replace("<p>", " ") for copy in copies]
+    assert texts_of(spark, [("a.example", page) for page in written]) == expected
+
+
 def test_every_section_of_an_unmarked_article_is_kept(spark):
     layouts = [
         "<main><section><h1>{}</h1><p>{}</p></section><section><h2>{}</h2><p>{}</p></section></main>",
