@@ -76,16 +76,15 @@ def fit_trees(
 ) -> tuple[TreeModel, list[Iteration]]:
     """Fit on rows with a 0/1 ``label``; those flagged ``validation`` only decide when to stop.
 
-    Returns the model cut at its best iteration, and the history of all iterations. The validation rows' margins are
-    gathered after each tree, so the rows should be bounded, as by ``plans.preparation.fitting_rows``.
+    Returns the model cut at its best iteration, and the history of all iterations.
     """
     started, history, best = time.monotonic(), [], 0
     with BoostingRows(rows, features, settings.borders) as data:
-        for number, (losses, margins) in enumerate(_Grower(data, settings).measured_trees()):
+        for number, (losses, auc) in enumerate(_Grower(data, settings).measured_trees()):
             learn_loss, eval_loss = (losses / data.sizes.clip(1)).mean(axis=1).tolist()
             passed = int(1000 * (time.monotonic() - started))
             remaining = passed * (settings.max_trees - number - 1) // (number + 1)
-            history.append(Iteration(number, learn_loss, _auc(*margins), eval_loss, passed, remaining))
+            history.append(Iteration(number, learn_loss, auc, eval_loss, passed, remaining))
             log.debug("%s", history[-1])
             if history[-1].eval_auc > history[best].eval_auc:
                 best = number
@@ -106,14 +105,14 @@ class _Grower:
         self.growing: dict[int, list[Cut]] = {}
         self.lots = random.Random(settings.seed)
 
-    def measured_trees(self) -> Iterator[tuple[np.ndarray, Sequence[np.ndarray]]]:
-        """Add trees to the rows for as long as they are asked for, and yield the losses and margins after each."""
+    def measured_trees(self) -> Iterator[tuple[np.ndarray, float]]:
+        """Add trees to the rows for as long as they are asked for, and yield the losses and the AUC after each."""
         while True:
             trees = [*self.growing.values(), *([] for _ in range(self.settings.trees_per_pass))]
             self.growing = dict(enumerate(trees, len(self.names)))
             leaf_probes, split_probes = self._probes()
-            (losses, *tables), margins = self.data.sums(trees, leaf_probes + split_probes)
-            yield from zip(losses, zip(*margins))
+            (losses, *tables), aucs = self.data.sums(trees, leaf_probes + split_probes)
+            yield from zip(losses, aucs)
             for [tree], earlier in leaf_probes:
                 self._finish(tree, [tables.pop(0) for _ in earlier])
             for team, features in split_probes:
@@ -176,13 +175,6 @@ def _best_bins(table: np.ndarray, unordered: bool, l2: float) -> tuple[float, np
     return float(merits[last_below]), holds ^ holds[0]
 
 
-def _auc(negatives: np.ndarray, positives: np.ndarray) -> float:
-    """The share of pairs in which the positive has the higher margin, ties counting half; 0.5 without pairs."""
-    negatives, positives = np.sort(negatives), np.sort(positives)
-    doubled = sum(int(negatives.searchsorted(positives, side).sum()) for side in ("left", "right"))
-    return doubled / (2 * len(negatives) * len(positives)) if len(negatives) and len(positives) else 0.5
-
-
 def _stored_tree(tree_id: int, step: Step, data: BoostingRows) -> Tree:
     """A tree over bins as one over the features' own values."""
     cuts, leaves = step

@@ -4,9 +4,11 @@ A block has ``codes`` (each feature's bin numbers), ``label``, ``validation`` an
 A *cut* is (feature number, a byte per bin that says whether it holds); a *step* is a tree as (cuts, leaves).
 An *axis* sorts rows into numbered cells: the bins of a feature or, numbered after the features, the nodes of a
 tree. A *probe* asks for tables over some shared axes and each of several others.
+A *tally* has three rows: margins, or bands of them, and the numbers of negative and of positive rows at each.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 from itertools import batched
 from types import SimpleNamespace as Block
 from typing import NamedTuple
@@ -30,6 +32,9 @@ BATCHES_PER_BLOCK = 4
 # Gradients are whole multiples of 1 / RESOLUTION. Their sums are exact, so row order cannot change the model.
 RESOLUTION = 1 << 20
 
+# Margins are ranked band by band. The width of a band only spreads the work; the AUC is exact for any.
+BANDS_PER_UNIT = 256
+
 
 class Questions(NamedTuple):
     """What one pass is to find out.
@@ -72,30 +77,57 @@ def advanced(block: Block, steps: Sequence[Step]) -> Block:
 
 
 def answer(blocks: Iterable[Block], questions: Questions) -> Iterator[Answer]:
-    """A partition's sums, and for each label the margins of its validation rows by (fresh step, row).
+    """A partition's sums, and for each fresh step the tally of its validation rows' margins.
 
     The sums are the log loss by (fresh step, validation, label) and then, for each probe and each of its other axes,
     gradient + i × Hessian by (other axis, shared axes).
     """
     losses = np.zeros((len(questions.fresh), 2, 2))
-    margins = [[np.zeros((len(questions.fresh), 0))] for _ in range(2)]
+    tallies = [[np.zeros((3, 0))] for _ in questions.fresh]
     tables = [
         [np.zeros([questions.widths[axis] for axis in (other, *shared)], complex) for other in others]
         for shared, others in questions.probes
     ]
     for block in blocks:
-        stages = np.zeros((len(questions.fresh), len(block.label)))
-        for step, loss, stage in zip(questions.fresh, losses, stages):
+        for step, loss, parts in zip(questions.fresh, losses, tallies):
             block = advanced(block, [step])
-            stage[:] = block.margin
             row_losses = block.margin * ~block.label - np.log(_probability(block))
             loss[int(block.validation)] += np.bincount(block.label, row_losses, 2)
-        if block.validation:
-            for label, parts in enumerate(margins):
-                parts.append(stages[:, block.label == label])
-        else:
+            if block.validation:
+                parts.append(np.array([block.margin, ~block.label, block.label]))
+        if not block.validation:
             _tabulate(block, questions, tables)
-    yield [losses, *(table for of_probe in tables for table in of_probe)], list(map(np.hstack, margins))
+    sums = [losses, *(table for of_probe in tables for table in of_probe)]
+    yield sums, [_tally(*np.hstack(parts)) for parts in tallies]
+
+
+def dealt(partition: int, answers: Iterable[Answer], tasks: int) -> Iterator[tuple[int, Answer]]:
+    """A share of the answer for each task, such that each band of margins meets in one. One of them gets the sums."""
+    for sums, tallies in answers:
+        owners = [_bands(margins) % tasks for margins, _, _ in tallies]
+        for task in range(tasks):
+            shares = [tally[:, owner == task] for tally, owner in zip(tallies, owners)]
+            yield task, (sums if task == partition % tasks else [0] * len(sums), shares)
+
+
+def ranked(answers: Iterable[Answer]) -> Iterator[Answer]:
+    """Answers that hold whole bands as one, with tallies of bands in place of margins.
+
+    A further, last sum is what the order within the bands adds to the pairs that positives win, by fresh step.
+    """
+    answers = iter(answers)
+    if (first := next(answers, None)) is None:
+        return
+    sums, parts = reduce(added, answers, first)
+    exact = [_tally(*part) for part in parts]
+    banded = [_tally(_bands(margins), *counts) for margins, *counts in exact]
+    yield [*sums, np.array([_pairs_won(fine) - _pairs_won(coarse) for fine, coarse in zip(exact, banded)])], banded
+
+
+def auc(bands: np.ndarray, won_within: float) -> float:
+    """The share of pairs in which the positive has the higher margin, ties counting half; 0.5 without pairs."""
+    pairs = bands[1].sum() * bands[2].sum()
+    return float((_pairs_won(_tally(*bands)) + won_within) / pairs) if pairs else 0.5
 
 
 def added(left: Answer, right: Answer) -> Answer:
@@ -103,6 +135,20 @@ def added(left: Answer, right: Answer) -> Answer:
     return [a + b for a, b in zip(left[0], right[0])], list(map(np.hstack, zip(left[1], right[1])))
 
 
+def _tally(keys: np.ndarray, *counts: np.ndarray) -> np.ndarray:
+    distinct, places = np.unique(keys, return_inverse=True)
+    return np.array([distinct, *(np.bincount(places, count) for count in counts)])
+
+
+def _bands(margins: np.ndarray) -> np.ndarray:
+    return np.floor(margins * BANDS_PER_UNIT)
+
+
+def _pairs_won(tally: np.ndarray) -> float:
+    _, negatives, positives = tally
+    return (positives * (negatives.cumsum() - negatives / 2)).sum()
+
+
 def _probability(block: Block) -> np.ndarray:
     return 1 / (1 + np.exp(-block.margin.clip(-500, 500)))
 

@@ -59,8 +59,10 @@ class BoostingRows:
         for cache in self._cached:
             cache.unpersist()
 
-    def sums(self, trees: Sequence[Sequence[blocks.Cut]], probes: Sequence[blocks.Probe]) -> blocks.Answer:
-        """One pass over all rows, which also measures the ``steps`` added since the last; see ``blocks.answer``."""
+    def sums(
+        self, trees: Sequence[Sequence[blocks.Cut]], probes: Sequence[blocks.Probe]
+    ) -> tuple[list[np.ndarray], list[float]]:
+        """One pass over all rows: the sums of ``blocks.answer``, and the validation AUC after each new step."""
         if self._measured_steps - self._cached_steps >= TREES_PER_CACHE:
             self._cache_margins()
         catch_up = partial(blocks.advanced, steps=self.steps[self._cached_steps : self._measured_steps])
@@ -72,11 +74,15 @@ class BoostingRows:
             class_weights=self.sizes[0].max() / self.sizes[0].clip(1),
         )
         parts = self._cached[-1].map(catch_up).mapPartitions(partial(blocks.answer, questions=questions))
-        totals = parts.treeReduce(blocks.added, math.ceil(math.log(parts.getNumPartitions() + 1, _MERGES_PER_TASK)))
+        if parts.getNumPartitions() > 1:
+            tasks = int(np.clip(self.sizes[1].sum() // MIN_ROWS_PER_TASK, 1, parts.getNumPartitions()))
+            parts = parts.mapPartitionsWithIndex(partial(blocks.dealt, tasks=tasks)).partitionBy(tasks, int).values()
+        depth = math.ceil(math.log(parts.getNumPartitions() + 1, _MERGES_PER_TASK))
+        (*totals, won_within), bands = parts.mapPartitions(blocks.ranked).treeReduce(blocks.added, depth)
         self._measured_steps = len(self.steps)
         if len(self._cached) > 2:
             self._cached.pop(1).unpersist()
-        return totals
+        return totals, list(map(blocks.auc, bands, won_within))
 
     def _cache_margins(self) -> None:
         restart = self._caches % CACHES_PER_RESTART == 0

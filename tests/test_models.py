@@ -1,16 +1,21 @@
 """Fitting, storing and applying the two models."""
 
+import pickle
+
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from callyield.features import FEATURES, NUMBER_FEATURES, TEXT_FEATURES
 from callyield.models.boosting import BoostingSettings, fit_trees
+from callyield.models.boosting_blocks import ranked
 from callyield.models.boosting_rows import BoostingRows
 from callyield.models.logistic import fit_logistic
 from callyield.models.store import load_logistic, save_features, save_model
 from callyield.models.tree_batches import Batch
 from callyield.models.trees import TreeModel
+from callyield.operators.roc import RankedScores
 from callyield.plans import training
 from callyield.plans.inputs import read_examples
 from callyield.plans.preparation import fitting_rows, with_validation
@@ -95,6 +100,27 @@ def test_the_history_describes_the_stored_trees(spark, labelled_dir):
     assert best.eval_auc == pytest.approx(plain.auc(label[held == 1], p[held == 1]), abs=1e-9)
 
 
+def test_the_auc_is_exact_although_the_margins_stay_on_the_executors(spark, monkeypatch):
+    numbers = [f"pmod(hash(id, '{name}'), 100) AS {name}" for name in "abcd"]
+    rows = spark.range(200_000, numPartitions=4).selectExpr(*numbers, "id % 4 > 0 AS validation")
+    rows, sizes, collect = rows.withColumn("label", F.expr("int(a + b + c + d > 220)")), [], RDD.collect
+
+    def weighed(rdd):
+        gathered = collect(rdd)
+        sizes.append(len(pickle.dumps(gathered)))
+        return gathered
+
+    monkeypatch.setattr(RDD, "collect", weighed)
+    model, history = fit_trees(rows, list("abc"), BoostingSettings(max_trees=12, depth=3))
+    assert max(sizes) < 2 * rows.where("validation").count()
+    exact = RankedScores.of(model.score(rows.where("validation")), []).auc().first().roc_auc
+    assert history[len(model.trees) - 1].eval_auc == pytest.approx(exact, abs=1e-12)
+
+
+def test_a_task_without_margins_ranks_nothing():
+    assert list(ranked([])) == []
+
+
 def test_trees_do_not_depend_on_row_order_or_partitioning(spark, sample_dir):
     rows, settings = with_validation(read_examples(spark, sample_dir)), BoostingSettings(max_trees=12)
     first, second = (fit_trees(each, FEATURES, settings)[0] for each in (rows, rows.repartition(5, "age")))
