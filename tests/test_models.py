@@ -8,6 +8,7 @@ from pyspark import RDD
 from pyspark.sql import functions as F
 
 from callyield.features import FEATURES, NUMBER_FEATURES, TEXT_FEATURES
+from callyield.models import boosting_rows
 from callyield.models.boosting import BoostingSettings, fit_trees
 from callyield.models.boosting_blocks import ranked
 from callyield.models.boosting_rows import BoostingRows
@@ -127,6 +128,15 @@ def test_trees_do_not_depend_on_row_order_or_partitioning(spark, sample_dir):
     assert first.to_table(spark).collect() == second.to_table(spark).collect()
 
 
+def test_trees_do_not_depend_on_which_task_searches_a_feature(spark, odd_dir, monkeypatch):
+    rows, settings = with_validation(read_examples(spark, odd_dir)), BoostingSettings(max_trees=8, trees_per_pass=2)
+    alone, alone_history = fit_trees(rows, FEATURES, settings)
+    monkeypatch.setattr(boosting_rows, "MIN_ROWS_PER_TASK", 10)
+    spread, spread_history = fit_trees(rows.repartition(5), FEATURES, settings)
+    assert spread.to_table(spark).collect() == alone.to_table(spark).collect()
+    assert np.array(spread_history)[:, :4] == pytest.approx(np.array(alone_history)[:, :4], abs=1e-12)
+
+
 def test_categories_are_split_as_sets_and_leaves_are_shrunken_newton_steps(spark):
     rows = spark.range(600).selectExpr("chr(97 + id % 6) AS letter", "id >= 300 AS validation")
     rows = rows.withColumn("label", F.col("letter").isin("a", "d").cast("int"))
