@@ -6,14 +6,13 @@ set aside, so the lines are read as text and checked against the format here.
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callyield.features import FEATURE_TYPES, FEATURES, export_name
 from callyield.functions.strict_json import PLAIN_DECIMAL, PLAIN_INTEGER
 from callyield.operators.frames import computed_once
 from callyield.operators.joins import look_up
-from callyield.operators.ranking import with_position
 from callyield.scratch import materialize
 
 FIELD_TYPES = {**FEATURE_TYPES, "y": "string"}
@@ -25,6 +24,8 @@ NULL_SPELLINGS = ("", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None")
 OK = "ok"
 LINE_KEY = ("file_id", "line_no")
 MAX_BROADCAST_HEADERS = 200_000
+MAX_BROADCAST_PIECES = 200_000
+LINES_PER_TASK = 250_000
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^";]*+)'
@@ -36,18 +37,29 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """Raw export files as numbered lines: (file_id, line_no, received_at, raw_line).
 
     A file's id is the hash of its path, size and time of modification, so a file that is replaced is a new one.
-    Large files are read and numbered in parallel pieces.
+    Large files are read in parallel pieces. A piece's lines arrive in a row, so they need neither a sort nor a
+    shuffle: each is numbered by its place in its piece and the sizes of the pieces before.
     """
     since_epoch = F.col("_metadata.file_modification_time") - F.timestamp_seconds(F.lit(0))
-    lines = spark.read.text(path, lineSep="\n").select(
+    piece = F.struct(
         F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("piece"),
-        F.monotonically_increasing_id().alias("arrival"),
-        (F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch).alias("received_at"),
-        F.col("value").alias("raw_line"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.spark_partition_id().alias("task"),
     )
-    numbered = with_position(lines, ["piece", "arrival"], group_by=["file_id"])
-    return numbered.select("file_id", F.col("position").cast("int").alias("line_no"), "received_at", "raw_line")
+    # The lines are stored, as another scan might cut the files into other pieces.
+    lines = materialize(
+        spark.read.text(path, lineSep="\n").select(
+            piece.alias("piece"),
+            F.monotonically_increasing_id().alias("arrival"),
+            (F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch).alias("received_at"),
+            F.col("value").alias("raw_line"),
+        )
+    )
+    sizes = lines.groupBy("piece").agg(F.count("*").alias("lines"), F.max("arrival").alias("last_arrival"))
+    last_line = F.sum("lines").over(Window.partitionBy("piece.file_id").orderBy("piece"))
+    shifts = materialize(sizes.select("piece", (last_line - F.col("last_arrival")).alias("shift")))
+    shifted = look_up(lines, shifts, "piece", "arrival", MAX_BROADCAST_PIECES)
+    return shifted.selectExpr("piece.file_id", "int(arrival + shift) AS line_no", "received_at", "raw_line")
 
 
 def is_blank() -> Column:
@@ -90,11 +102,17 @@ def parse_by_header(lines: DataFrame) -> DataFrame:
     layouts = computed_once(named, _places=F.array(*map(place, FIELD_TYPES)), _width=F.size("_names"))
     good = layouts.where(F.forall(F.slice("_places", 1, len(FEATURES)), F.isnotnull))
     headers = materialize(good.select("file_id", "_places", "_width"))
-    bound = look_up(lines.where(~is_blank()).distinct(), headers, "file_id", "line_no", MAX_BROADCAST_HEADERS, "left")
+    bound = look_up(_each_once(lines).where(~is_blank()), headers, "file_id", "line_no", MAX_BROADCAST_HEADERS, "left")
     places = [F.col("_places")[index] for index in range(len(FIELD_TYPES))]
     return _parsed(bound.where("line_no > 1 OR _width IS NULL"), places, F.col("_width")).drop("_places", "_width")
 
 
+def _each_once(lines: DataFrame) -> DataFrame:
+    """The distinct lines. A task keeps all of its lines in memory, so more lines make more tasks, not larger ones."""
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, math.ceil(lines.count() / LINES_PER_TASK))
+    return lines.repartition(tasks, *lines.columns).distinct()
+
+
 def _fields(line: Column) -> Column:
     """A line's fields; null if it misuses a quote."""
     content = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

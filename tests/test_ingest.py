@@ -3,8 +3,12 @@
 import gzip
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from callyield.plans.ingest import contact_file_audit, ingest_contact_files, load_export_files
 from callyield.plans.segments import job_rate_ranking
+from callyield.sources import exports
 from callyield.sources.outputs import OutputFolder
 from callyield.sources.tables import read_table
 from tests.support import plain
@@ -22,6 +26,10 @@ def statuses(folder):
     ]
 
 
+def most_rows_in_a_task(rows):
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 def test_every_line_gets_its_status_and_values(spark, data_dir):
     assert_rows(ingest_contact_files(spark, data_dir), statuses(data_dir))
 
@@ -71,6 +79,32 @@ def test_raw_files_are_numbered_although_read_in_pieces(spark, tmp_path, configu
         assert_rows(loaded.select("line_no", "status", "duration"), expected * 2)
 
 
+@pytest.mark.parametrize("broadcast_pieces", [0, 1_000])
+def test_lines_are_numbered_where_they_are_read(spark, tmp_path, configure, as_if_large, monkeypatch, broadcast_pieces):
+    configure("spark.sql.files.maxPartitionBytes", "1000")
+    configure("spark.sql.files.openCostInBytes", "0")
+    monkeypatch.setattr(exports, "MAX_BROADCAST_PIECES", broadcast_pieces, raising=False)
+    # The long line leaves pieces in which no line starts, and the short files share a task.
+    files = {"long": [f"{number:09}" for number in range(2_000)], "gap": ["a", "b" * 3_500, "", "a"], "empty": []}
+    files |= {name: [name, name] for name in "xyz"}
+    for name, texts in files.items():
+        (tmp_path / name).write_text("\n".join(texts))
+    lines = exports.read_export_files(spark, str(tmp_path))
+    assert_rows(lines.select("line_no", "raw_line"), [row for texts in files.values() for row in enumerate(texts, 1)])
+    if broadcast_pieces:
+        assert most_rows_in_a_task(lines) <= 101
+
+
+def test_more_lines_make_more_tasks_not_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "LINES_PER_TASK", 100, raising=False)
+    # One made-up call on every line, and every line delivered twice.
+    lines = spark.range(4_000).selectExpr("1L AS file_id", "int(id % 2000 + 1) AS line_no")
+    text = F.when(F.col("line_no") == 1, HEADER).otherwise(line(customer()))
+    parsed = exports.parse_by_header(OutputFolder(spark, tmp_path).publish("lines", lines.withColumn("raw_line", text)))
+    assert_rows(parsed.select("line_no", "status"), [(number, "ok") for number in range(2, 2_001)])
+    assert most_rows_in_a_task(parsed) <= 100
+
+
 def test_loaded_files_become_contacts_for_the_other_jobs(spark, tmp_path):
     (tmp_path / "in").mkdir()
     known = []
