@@ -4,7 +4,7 @@ import pickle
 
 import numpy as np
 import pytest
-from pyspark import RDD
+from pyspark import RDD, SparkContext
 from pyspark.sql import functions as F
 
 from callyield.features import FEATURES, NUMBER_FEATURES, TEXT_FEATURES
@@ -137,6 +137,13 @@ def test_trees_do_not_depend_on_which_task_searches_a_feature(spark, odd_dir, mo
     assert np.array(spread_history)[:, :4] == pytest.approx(np.array(alone_history)[:, :4], abs=1e-12)
 
 
+@pytest.mark.parametrize("count, tasks", [(0, 1), (60_000, 2), (2_000_000, 3), (4_000_001, 5)])
+def test_all_rows_are_spread_by_their_number_and_the_cores(spark, monkeypatch, count, tasks):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 3)
+    spread = boosting_rows._spread(spark.range(count, numPartitions=50), count)
+    assert (spread.rdd.getNumPartitions(), spread.count()) == (tasks, count)
+
+
 def test_categories_are_split_as_sets_and_leaves_are_shrunken_newton_steps(spark):
     rows = spark.range(600).selectExpr("chr(97 + id % 6) AS letter", "id >= 300 AS validation")
     rows = rows.withColumn("label", F.col("letter").isin("a", "d").cast("int"))
