benchmark_overlap: cut each document into words once, without a regex

Symptom: benchmark_overlap took 440 CPU seconds a GB on 0.51 GB of documents.
Evidence: The documents were scanned and run through the word pattern twice; the scan that only counted words took 62 s of JVM CPU, the one that searched 154 s.
Fix: The lower-casing step also turns separators into blanks, so a plain split gives the words. The search stores each document's word count beside its hits, and the second scan is gone.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 896 -> 318 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.62 GB, longest task 40 -> 14 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 7145 -> 1430 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.18 GB, longest task 88 -> 34 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 422 -> 229 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.19 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -16,7 +16,7 @@ from callyield.llm.corpus import indexes, row_key, stored, whole_text, without_r
 from callyield.operators.frames import computed_once
 from callyield.operators.joins import salted_join
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+SEPARATORS = "".join(sign for sign in map(chr, range(128)) if not sign.isalnum() and sign != " ")
 POSITION_BITS = 31
 POSITION_MASK = (1 << POSITION_BITS) - 1
 SIEVE_MASK = (1 << 24) - 1
@@ -51,8 +51,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, settings: Winnowin
     Null and empty texts have no words on either side. Repeated documents and null ids each get their row, repeated
     items count once, and other columns are ignored. An empty benchmark leaves every document clean.
     """
+    windows, reaches = _benchmark_windows(benchmark, settings)
+    hits = stored(_hits(docs, windows, reaches, settings.window))
     found = (
-        _occurrences(docs, benchmark, settings)
+        _occurrences(hits.dropna(subset="fingerprint"), windows)
         .groupBy("key")
         .agg(
             F.collect_set(F.struct("start", "end")).alias("windows"),
@@ -61,7 +63,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, settings: Winnowin
     )
     hit_words = F.flatten(F.transform("windows", lambda window: F.sequence(window.start, window.end - 1)))
     merged = computed_once(found, hit=F.sort_array(F.array_distinct(hit_words)))
-    sizes = docs.select(row_key().alias("key"), F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("n_words"))
+    sizes = hits.dropna(subset="n_words").select("key", "n_words")
     return sizes.join(merged.select("key", _stretches(F.col("hit")).alias("spans"), "item_ids"), "key", "left").select(
         "key.doc_id", "n_words", *(F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids"))
     )
@@ -69,22 +71,26 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, settings: Winnowin
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: Winnowing = Winnowing()) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` finds nothing."""
-    return without_rows(docs, _occurrences(docs, benchmark, settings).select("key").distinct())
+    windows, reaches = _benchmark_windows(benchmark, settings)
+    hits = stored(_hits(docs, windows, reaches, settings.window).dropna(subset="fingerprint"))
+    return without_rows(docs, _occurrences(hits, windows).select("key").distinct())
 
 
-def _occurrences(docs: DataFrame, benchmark: DataFrame, settings: Winnowing) -> DataFrame:
-    """``key``, ``start``, ``end`` and ``item_id`` of every occurrence of a benchmark window in a document."""
+def _benchmark_windows(benchmark: DataFrame, settings: Winnowing) -> tuple[DataFrame, dict[int, int]]:
+    """The benchmark's anchored windows, stored, and the reach that documents need for each gram size."""
     items = computed_once(benchmark.select(F.col("item_id").cast("string"), "text"), words=_words())
     items = items.where(F.size("words") > 0).withColumn("length", F.least(F.size("words"), F.lit(settings.window)))
     reaches = settings.reaches([row.length for row in items.select("length").distinct().collect()])
-    windows = stored(_anchored_windows(items, reaches))
-    hits = _hits(docs, windows, reaches, settings.window)
+    return stored(_anchored_windows(items, reaches)), reaches
 
+
+def _occurrences(hits: DataFrame, windows: DataFrame) -> DataFrame:
+    """``key``, ``start``, ``end`` and ``item_id`` of every occurrence of a benchmark window around a stored hit."""
     row_bytes = F.octet_length(F.concat_ws("", "item_id", "phrase")) + ROW_BYTES
     if (windows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
         joined = hits.join(F.broadcast(windows), "fingerprint")
     else:
-        joined = salted_join(stored(hits), windows, "fingerprint", "key")
+        joined = salted_join(hits, windows, "fingerprint", "key")
 
     start = F.col("position") - F.col("lead")
     extended = F.when(start >= 0, F.slice("context", start - F.col("context_start") + 1, F.col("length")))
@@ -114,29 +120,36 @@ def _hits(docs: DataFrame, windows: DataFrame, reaches: dict[int, int], window:
     """The documents' fingerprints that the benchmark may have, each with the words around it.
 
     The sieve holds only the low 24 bits of the benchmark's fingerprints, which bounds the broadcast. So texts are never
-    shuffled, and words are copied only for what passes.
+    shuffled, and words are copied only for what passes. Exactly one row of each document has its ``n_words``; that row
+    stays, without a fingerprint, even if it does not pass.
     """
     split = computed_once(docs.select(row_key().alias("key"), "text"), words=_words()).drop("text")
     hashed = split.withColumns({f"grams_{gram}": _gram_hashes(F.col("words"), gram) for gram in reaches})
     kept = F.concat(*(_winnowed(F.col(f"grams_{gram}"), reach) for gram, reach in reaches.items()))
-    anchors = hashed.select("key", "words", kept.alias("kept")).select("*", F.explode_outer("kept").alias("anchor"))
+    winnowed = hashed.select("key", "words", kept.alias("kept"))
+    anchors = winnowed.select("*", F.posexplode_outer("kept").alias("place", "anchor"))
 
     fingerprint = F.shiftright("anchor", POSITION_BITS)
     position = F.col("anchor").bitwiseAND(POSITION_MASK).cast("int")
     sieve = windows.select(F.col("fingerprint").bitwiseAND(SIEVE_MASK).alias("mesh")).distinct()
     context_start = F.greatest(position - max(reaches.values()) + 1, F.lit(0))
-    return anchors.join(F.broadcast(sieve), fingerprint.bitwiseAND(SIEVE_MASK) == F.col("mesh"), "left_semi").select(
+    sieved = anchors.join(F.broadcast(sieve), fingerprint.bitwiseAND(SIEVE_MASK) == F.col("mesh"), "left")
+    passed, first = F.isnotnull("mesh"), F.coalesce("place", F.lit(0)) == 0
+    return sieved.where(passed | first).select(
         "key",
-        fingerprint.alias("fingerprint"),
+        F.when(first, F.size("words")).cast("long").alias("n_words"),
+        F.when(passed, fingerprint).alias("fingerprint"),
         position.alias("position"),
         context_start.alias("context_start"),
-        F.slice("words", context_start + 1, position - context_start + window).alias("context"),
+        F.when(passed, F.slice("words", context_start + 1, position - context_start + window)).alias("context"),
     )
 
 
 def _words() -> Column:
-    lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    """Lower-casing visits every character anyway, and cutting at a plain blank needs no regular expression."""
+    blanks = " " * len(SEPARATORS)
+    spaced = F.translate(whole_text(), string.ascii_uppercase + SEPARATORS, string.ascii_lowercase + blanks)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _gram_hashes(words: Column, gram: int) -> Column:

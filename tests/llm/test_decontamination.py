@@ -1,4 +1,5 @@
 import random
+import re
 
 import duckdb
 import pytest
@@ -9,6 +10,7 @@ from callyield.llm.queries import benchmark_overlap, statement
 from callyield.operators.frames import small_table
 from tests.llm.support import ODD_ROWS, by_id, documents, ids_of, prose
 from tests.support.compare import assert_table
+from tests.support.history import steps_run
 
 
 def benchmark(spark, rows):
@@ -65,3 +67,25 @@ def test_odd_rows_and_no_rows(spark):
     assert kept.columns == docs.columns and kept.count() == len(ODD_ROWS) - 3
     assert drop_contaminated(docs, benchmark(spark, [])).count() == len(ODD_ROWS)
     assert find_contamination(documents(spark, []), items).collect() == []
+
+
+def test_the_documents_are_read_once(spark, tiny_dir):
+    with steps_run(spark) as steps:
+        benchmark_overlap(spark, tiny_dir).collect()
+    assert sum(bool(re.match(r"FileScan parquet \[doc_id#\w+,text#", step.text)) for step in steps) == 1
+
+
+def test_only_ascii_signs_part_words_and_only_a_to_z_lose_their_case(spark):
+    signs = [*map(chr, range(256)), "\u2003", "\u212a", "😀"]
+    texts = [f"{sign}ONE{sign}{sign}Two{sign}" for sign in signs] + ["éK", "Ék", "é\u212a"]
+    found = by_id(find_contamination(documents(spark, texts), benchmark(spark, [(1, "one two"), (2, "ék")])))
+    expected = [(2, ["1"]) if sign.isascii() and not sign.isalnum() else (1, []) for sign in signs]
+    expected += [(1, ["2"]), (1, []), (1, [])]
+    assert [(found[number].n_words, found[number].item_ids) for number in range(len(texts))] == expected
+
+
+@pytest.mark.parametrize("items", [[], [(1, prose(2, 12)), (2, prose(1, 2))]])
+def test_every_odd_row_has_its_number_of_words_once(spark, items):
+    found = find_contamination(documents(spark, ODD_ROWS), benchmark(spark, items)).select("doc_id", "n_words")
+    expected = zip((doc_id for doc_id, _ in ODD_ROWS), [0, 0, 0, 0, 30, 0, 40, 40, 12, 7, 1, 60_000], strict=True)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
