benchmark_overlap: winnow in generated code instead of array lambdas

Symptom: benchmark_overlap still took 280 CPU seconds a GB on 0.51 GB of documents.
Evidence: The scan took 135 s of JVM CPU. It hashed every word five times and took each window's minimum inside transform() lambdas, which Spark interprets.
Fix: Each word is hashed once. A row per word then combines those hashes into k-gram hashes and keeps each window's new minimum, in whole-stage code and without a shuffle. Hits are still confirmed word by word.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 896 -> 318 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.62 GB, longest task 40 -> 14 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 7145 -> 1430 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.18 GB, longest task 88 -> 34 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 422 -> 229 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.19 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -8,6 +8,7 @@ So no shared window is missed and hash collisions add none.
 
 import string
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -105,9 +106,10 @@ def _anchored_windows(items: DataFrame, reaches: dict[int, int]) -> DataFrame:
     windows = items.select("item_id", "length", F.explode(cut).alias("words")).distinct()
     anchor = F.lit(None)
     for gram, reach in sorted(reaches.items()):
-        first = F.array_min(F.slice(_gram_hashes(F.col("words"), gram), 1, reach))
+        first = _least(_gram_hashes(F.col("hashes"), gram, F.lit(0), reach))
         anchor = F.when(F.col("length") >= gram, first).otherwise(anchor)
-    return windows.withColumn("anchor", anchor).select(
+    anchored = _with_word_hashes(windows).withColumn("anchor", anchor)
+    return anchored.select(
         "item_id",
         "length",
         F.array_join("words", " ").alias("phrase"),
@@ -124,9 +126,10 @@ def _hits(docs: DataFrame, windows: DataFrame, reaches: dict[int, int], window:
     stays, without a fingerprint, even if it does not pass.
     """
     split = computed_once(docs.select(row_key().alias("key"), "text"), words=_words()).drop("text")
-    hashed = split.withColumns({f"grams_{gram}": _gram_hashes(F.col("words"), gram) for gram in reaches})
-    kept = F.concat(*(_winnowed(F.col(f"grams_{gram}"), reach) for gram, reach in reaches.items()))
-    winnowed = hashed.select("key", "words", kept.alias("kept"))
+    # With a row per word the winnowing runs in generated code; inside a lambda Spark would interpret it.
+    starts = _with_word_hashes(split).select("*", F.explode_outer(indexes(F.size("words"))).alias("start"))
+    kept = F.array(*(_winnowed(F.col("hashes"), gram, F.col("start"), reach) for gram, reach in reaches.items()))
+    winnowed = starts.select("key", "words", "start", kept.alias("kept"))
     anchors = winnowed.select("*", F.posexplode_outer("kept").alias("place", "anchor"))
 
     fingerprint = F.shiftright("anchor", POSITION_BITS)
@@ -134,7 +137,7 @@ def _hits(docs: DataFrame, windows: DataFrame, reaches: dict[int, int], window:
     sieve = windows.select(F.col("fingerprint").bitwiseAND(SIEVE_MASK).alias("mesh")).distinct()
     context_start = F.greatest(position - max(reaches.values()) + 1, F.lit(0))
     sieved = anchors.join(F.broadcast(sieve), fingerprint.bitwiseAND(SIEVE_MASK) == F.col("mesh"), "left")
-    passed, first = F.isnotnull("mesh"), F.coalesce("place", F.lit(0)) == 0
+    passed, first = F.isnotnull("mesh"), (F.coalesce("start", F.lit(0)) == 0) & (F.col("place") == 0)
     return sieved.where(passed | first).select(
         "key",
         F.when(first, F.size("words")).cast("long").alias("n_words"),
@@ -152,22 +155,37 @@ def _words() -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
-def _gram_hashes(words: Column, gram: int) -> Column:
-    """One number per k-gram: its hash above its position, so that the least of equal hashes is the leftmost."""
+def _with_word_hashes(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
 
-    def hashed(start: Column) -> Column:
-        digest = F.xxhash64(*(words[start + step] for step in range(gram)))
-        return F.shiftleft(digest, POSITION_BITS).bitwiseOR(start)
 
-    return F.transform(indexes(F.size(words) - gram + 1), hashed)
+def _gram_hashes(word_hashes: Column, gram: int, start: Column, count: int) -> list[Column]:
+    """One number for each of ``count`` k-grams from ``start`` on, or null for one that is not all in the text.
 
+    The number has the hash above the position, so that the least of equal hashes is the leftmost. The hash is the XOR
+    of the words' hashes, each shifted by its place in the k-gram, so no word is hashed twice.
+    """
+    words = [F.get(word_hashes, start + step) for step in range(count + gram - 1)]
+
+    def hashed(first: int) -> Column:
+        shifted = (F.shiftrightunsigned(words[first + step], step) for step in range(gram))
+        digest = reduce(lambda left, right: left.bitwiseXOR(right), shifted)
+        return F.shiftleft(digest, POSITION_BITS).bitwiseOR(start + first)
+
+    return [hashed(first) for first in range(count)]
 
-def _winnowed(hashes: Column, reach: int) -> Column:
-    """The least of every ``reach`` consecutive hashes, each once."""
+
+def _winnowed(word_hashes: Column, gram: int, start: Column, reach: int) -> Column:
+    """The least of the ``reach`` k-gram hashes from ``start`` on; null if fewer are left or the start before has it."""
+    before, *grams = _gram_hashes(word_hashes, gram, start - 1, reach + 1)
     if reach == 1:
-        return hashes
-    starts = indexes(F.size(hashes) - reach + 1)
-    return F.array_distinct(F.transform(starts, lambda start: F.least(*(hashes[start + i] for i in range(reach)))))
+        return grams[0]
+    is_new = (_least(grams) != _least([before, *grams[:-1]])) | (start == 0)
+    return F.when(is_new & grams[-1].isNotNull(), _least(grams))
+
+
+def _least(values: list[Column]) -> Column:
+    return F.least(*values) if len(values) > 1 else values[0]
 
 
 def _stretches(positions: Column) -> Column:

@@ -5,7 +5,7 @@ import duckdb
 import pytest
 
 from callyield.llm import decontamination
-from callyield.llm.decontamination import drop_contaminated, find_contamination
+from callyield.llm.decontamination import Winnowing, drop_contaminated, find_contamination
 from callyield.llm.queries import benchmark_overlap, statement
 from callyield.operators.frames import small_table
 from tests.llm.support import ODD_ROWS, by_id, documents, ids_of, prose
@@ -89,3 +89,17 @@ def test_every_odd_row_has_its_number_of_words_once(spark, items):
     found = find_contamination(documents(spark, ODD_ROWS), benchmark(spark, items)).select("doc_id", "n_words")
     expected = zip((doc_id for doc_id, _ in ODD_ROWS), [0, 0, 0, 0, 30, 0, 40, 40, 12, 7, 1, 60_000], strict=True)
     assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
+
+
+@pytest.mark.parametrize("settings", [Winnowing(), Winnowing(4, 4), Winnowing(3, 1), Winnowing(40, 33)])
+def test_documents_are_winnowed_outside_lambdas_and_keep_each_fingerprint_once(spark, settings):
+    text = prose(1, 300)
+    windows, reaches = decontamination._benchmark_windows(benchmark(spark, [(1, text)]), settings)
+    hits = decontamination._hits(documents(spark, [text]), windows, reaches, settings.window)
+    plan = hits._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("lambdafunction(") == 1
+
+    reach, positions = reaches[settings.gram], sorted(row.position for row in hits.collect())
+    gaps = [right - left for left, right in zip([-1, *positions], [*positions, 300 - settings.gram + 1])]
+    assert 1 <= min(gaps) and max(gaps) <= reach
+    assert len(positions) < 1.2 * 300 * 2 / (reach + 1)
