evaluate_saved_models: rank the scores with one shuffle instead of three

Symptom: evaluate_saved_models wrote 159 MB of shuffle and read 245 MB for 0.04 GB of contacts.
Evidence: After ties were merged (51 MB, read twice for range sampling), the 3.6 million distinct scores were shuffled by range (38 MB) and by slice for both the scorecard and the curve (35 MB each, the curve's read twice).
Fix: Each score looks up its slice among sampled borders, one per slice, and is shuffled there once. One window pass stores the steps from which both the ROC curve and the AUC are read. Ties are still merged first, so a common score cannot crowd a task.
Effect: at 1 GB of input CPU 1003 -> 958 s, shuffle 1.26 -> 0.74 GB, spill 0.01 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 437 -> 369 MB; at 6 GB of input CPU 3569 -> 3237 s, shuffle 6.18 -> 3.79 GB, spill 7.38 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 42 -> 43 s, peak JVM execution memory of a task 1074 -> 705 MB; with hot keys, at 1 GB of input CPU 939 -> 952 s, shuffle 1.25 -> 0.74 GB, spill 0.01 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 437 -> 369 MB.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,12 +29,21 @@ class RankedScores:
     """
 
     slices: Slices
+    steps: DataFrame | None = None
 
     @classmethod
     def of(cls, cases: DataFrame, group_by: Sequence[str]) -> RankedScores:
         """Rank the cases once, for any number of the results below."""
         counts = cases.groupBy(*group_by, "probability").agg(*class_sums())
-        return cls(Slices.of(counts, ["probability"], group_by))
+        return cls(Slices.of(counts, ["probability"], group_by, ascending=True))
+
+    def traced(self) -> RankedScores:
+        """With the ``steps`` stored that turn the curve or add to its area, so that no result needs a further sort."""
+        if self.steps is not None:
+            return self
+        running = self.slices.with_running_sums(pos="positives", neg="negatives").with_previous("lower_step", _step())
+        needed = running.where(_is_corner() | _has_positives())
+        return replace(self, steps=needed.stored_with_count("kept", _is_corner()))
 
     def auc(self) -> DataFrame:
         """The class sizes and ``roc_auc``: the chance that a positive outscores a negative, ties counting half."""
@@ -51,14 +60,6 @@ class RankedScores:
 
         A threshold whose step equals that of the next lower one lies on a straight stretch and is left out.
         """
-        step = F.struct("positives", "negatives")
-        is_highest = F.expr("pos = pos_total AND neg = neg_total")
-        corners = (
-            self.slices.with_running_sums(pos="positives", neg="negatives")
-            .with_previous("lower_step", step)
-            .where(F.expr("pos_total > 0 AND neg_total > 0") & (is_highest | ~step.eqNullSafe(F.col("lower_step"))))
-            .with_running_sums(kept=F.lit(1))
-        )
         point = F.struct(
             F.expr("kept_total - kept + 1 AS point"),
             F.expr("probability AS threshold"),
@@ -66,11 +67,16 @@ class RankedScores:
             F.expr("(pos_total - pos + positives) / pos_total AS tpr"),
         )
         origin = F.expr("struct(0L AS point, double(NULL) AS threshold, 0D AS fpr, 0D AS tpr)")
-        points = F.when(is_highest, F.array(origin, point)).otherwise(F.array(point))
-        return corners.rows.select(*self.slices.group_by, F.inline(points))
+        points = F.when(_is_highest(), F.array(origin, point)).otherwise(F.array(point))
+        return self.traced().steps.where(_is_corner()).select(*self.slices.group_by, F.inline(points))
 
     def _with_area(self, *others: Column) -> DataFrame:
-        running = self.slices.with_running_sums(negatives_so_far="negatives").rows
+        if self.steps is None:
+            running = self.slices.with_running_sums(negatives_so_far="negatives").rows
+        else:
+            # A probability without positives adds no area, so it needs no running sum.
+            rising = self.steps.where(_has_positives()).withColumnRenamed("neg", "negatives_so_far")
+            running = rising.unionByName(self.slices.source.where(~_has_positives()), allowMissingColumns=True)
         return running.groupBy(*self.slices.group_by).agg(*others, _area().alias("roc_auc"))
 
 
@@ -125,6 +131,22 @@ def capture_by_budget(cases: DataFrame, key: str, group_by: Sequence[str], budge
     )
 
 
+def _step() -> Column:
+    return F.struct("positives", "negatives")
+
+
+def _has_positives() -> Column:
+    return F.expr("coalesce(positives, 0) > 0")
+
+
+def _is_highest() -> Column:
+    return F.expr("pos = pos_total AND neg = neg_total")
+
+
+def _is_corner() -> Column:
+    return F.expr("pos_total > 0 AND neg_total > 0") & (_is_highest() | ~_step().eqNullSafe(F.col("lower_step")))
+
+
 def _class_sizes() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("positives", "negatives")]
 

@@ -8,6 +8,7 @@ two rows per slice and makes them safe to broadcast.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -18,6 +19,10 @@ from callyield.scratch import materialize
 
 SLICE = "_slice"
 
+# As in Spark's own range partitioning: the rows sampled for each border, and narrow rows worth about a megabyte.
+SAMPLE_PER_SLICE = 300
+SMALL_SLICE_ROWS = 50_000
+
 
 @dataclass(frozen=True)
 class Slices:
@@ -33,11 +38,19 @@ class Slices:
     count: int
 
     @classmethod
-    def of(cls, rows: DataFrame, order_by: Sequence[Column | str], group_by: Sequence[str] = ()) -> Slices:
-        """Cut the rows into slices. These are stored, as borders come from a sample and must not move on a retry."""
-        ranges = rows.repartitionByRange(*group_by, *order_by).sortWithinPartitions(*group_by, *order_by)
-        stored = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
-        count = max(1, stored.rdd.getNumPartitions())
+    def of(
+        cls, rows: DataFrame, order_by: Sequence[Column | str], group_by: Sequence[str] = (), ascending: bool = False
+    ) -> Slices:
+        """Cut the rows into slices. These are stored, as borders come from a sample and must not move on a retry.
+
+        Saying that the order is by plain ``ascending`` columns saves a shuffle: each row then looks up its own slice.
+        """
+        if ascending:
+            stored, count = _with_slice_numbers(materialize(rows), F.struct(*group_by, *order_by))
+        else:
+            ranges = rows.repartitionByRange(*group_by, *order_by).sortWithinPartitions(*group_by, *order_by)
+            stored = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
+            count = max(1, stored.rdd.getNumPartitions())
         return cls(stored, stored.repartitionById(count, SLICE), order_by, group_by, count)
 
     @property
@@ -78,6 +91,22 @@ class Slices:
         previous = F.coalesce(F.lag(value).over(self._within(-1, -1)), f"_other.{name}")
         return self._corrected({name: last}, {name: F.lag(name).over(self._across(-1, -1))}, {name: previous})
 
+    def stored_with_count(self, name: str, condition: Column) -> DataFrame:
+        """The rows, stored, with a running count of those that meet the condition, named as in ``with_running_sums``.
+
+        The corrections come from the stored rows, so the slices are shuffled and windowed once for all later uses.
+        """
+        total, met = f"{name}_total", F.count_if(condition)
+        counts = {name: met.over(self._within(end=Window.currentRow)), total: met.over(self._within())}
+        stored = materialize(self.sliced.withColumns(counts))
+        before, everywhere = self._across(Window.unboundedPreceding, -1), self._across()
+        corrections = {name: F.sum(name).over(before), total: F.sum(name).over(everywhere)}
+        columns = {
+            name: F.col(name) + F.coalesce(f"_other.{name}", F.lit(0)),
+            total: F.coalesce(f"_other.{total}", total),
+        }
+        return replace(self, source=stored, sliced=stored)._corrected({name: met}, corrections, columns).rows
+
     def _within(self, start: int = Window.unboundedPreceding, end: int = Window.unboundedFollowing) -> WindowSpec:
         """Over the rows that a group has in one slice."""
         return Window.partitionBy(SLICE, *self.group_by).orderBy(*self.order_by).rowsBetween(start, end)
@@ -102,3 +131,22 @@ class Slices:
         )
         joined = self.sliced.withColumn("_part", part).join(F.broadcast(crossing), "_part", "left")
         return replace(self, sliced=joined.withColumns(columns).drop("_part", "_other", "_parts"))
+
+
+def _with_slice_numbers(stored: DataFrame, key: Column) -> tuple[DataFrame, int]:
+    """The rows, left where they are, with the slice that a binary search of sampled borders gives; and how many."""
+    settings, total = stored.sparkSession.conf, max(1, stored.count())
+    count = int(settings.get("spark.sql.shuffle.partitions"))
+    if settings.get("spark.sql.adaptive.coalescePartitions.enabled").lower() == "true":
+        count = min(count, math.ceil(total / SMALL_SLICE_ROWS))
+    numbered = stored.withColumn(SLICE, F.lit(0))
+    if count == 1:
+        return numbered, count
+
+    sample = stored.select(key.alias("key")).sample(min(1.0, SAMPLE_PER_SLICE * count / total), seed=0)
+    firsts = sample.repartitionByRange(count, "key").groupBy(F.spark_partition_id()).agg(F.min("key").alias("key"))
+    borders = materialize(firsts.agg(F.sort_array(F.collect_list("key")))).scalar()
+    for power in reversed(range((count - 1).bit_length())):
+        further = F.col(SLICE) + 2**power
+        numbered = numbered.withColumn(SLICE, F.when(F.get(borders, further) <= key, further).otherwise(F.col(SLICE)))
+    return numbered, count

@@ -44,7 +44,7 @@ def evaluate_both(examples: DataFrame, model_dir: str, folder: OutputFolder) ->
         model = load_trees(spark, model_dir)
         scored, leaf_counts = model.score_and_count(scored, ["label", *names[:-1]], "trees")
         steps.append(lambda: folder.publish_small("feature_importance", model.top_features(examples, 15, leaf_counts)))
-    ranked = RankedScores.of(scored.unpivot("label", names, "model_name", "probability"), MODEL)
+    ranked = RankedScores.of(scored.unpivot("label", names, "model_name", "probability"), MODEL).traced()
 
     def write_reports() -> DataFrame:
         scorecard = reindex(ranked.scorecard(), "model_name", names, [*COUNTS, *DECISION_MEASURES])

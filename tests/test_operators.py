@@ -15,6 +15,7 @@ from callyield.operators.distributions import correlations, exact_quantiles
 from callyield.operators.encoding import MAX_INLINE_CATEGORIES, Codebook
 from callyield.operators.frames import collect_at_most, small_table
 from callyield.operators.ranking import top_per_group, with_position_by_id, with_rank
+from callyield.operators.roc import RankedScores
 from callyield.operators.sampling import apportion, chance_of_none, repeated_draws, stratified_holdout, ticket
 from callyield.operators.slices import SLICE, Slices
 from tests.support.compare import assert_rows
@@ -33,7 +34,8 @@ def skewed(spark):
     return small_table(spark, rows, "key bigint, team string, value int")
 
 
-def test_slices_agree_with_windows(skewed):
+@pytest.mark.parametrize("ascending", [False, True])
+def test_slices_agree_with_windows(skewed, ascending):
     group = Window.partitionBy("team")
     ordered = group.orderBy("key")
     expected = skewed.select(
@@ -43,16 +45,37 @@ def test_slices_agree_with_windows(skewed):
         F.max("value").over(ordered),
         F.lag("value").over(ordered),
     )
-    slices = Slices.of(skewed, ["key"], ["team"]).with_running_sums(sum="value")
+    slices = Slices.of(skewed, ["key"], ["team"], ascending).with_running_sums(sum="value")
     slices = slices.with_running_max("highest", F.col("value")).with_previous("before", F.col("value"))
     assert_rows(slices.rows, expected.collect())
 
 
-def test_a_hot_group_is_spread_over_slices(skewed):
-    sizes = Slices.of(skewed, ["key"], ["team"]).sliced.groupBy(SLICE).count()
+@pytest.mark.parametrize("ascending", [False, True])
+def test_a_hot_group_is_spread_over_slices(skewed, ascending):
+    sizes = Slices.of(skewed, ["key"], ["team"], ascending).sliced.groupBy(SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] < skewed.count() / 5
 
 
+@pytest.mark.parametrize("size", [0, 600])
+def test_stored_steps_give_the_curve_and_area_of_one_plain_window(spark, size):
+    dice, odd = random.Random(2), [None, math.nan, -0.0, 0.0, 0.5, 0.5, 1.0]
+    labels = {None: [0, 0, 1], "both": [0, 1], "only no": [0], "only yes": [1], "unlabelled": [None]}
+    teams = dice.choices(list(labels), k=size)
+    rows = [(team, dice.choice([dice.random(), dice.choice(odd)]), dice.choice(labels[team])) for team in teams]
+    cases = small_table(spark, rows, "team string, probability double, label int")
+    traced = RankedScores.of(cases, ["team"]).traced()
+    assert_rows(traced.scorecard(), RankedScores(traced.slices).scorecard().collect())
+
+    step, falling = F.struct("pos", "neg"), Window.partitionBy("team").orderBy(F.desc("probability"))
+    counts = cases.groupBy("team", "probability").agg(F.expr("sum(label) AS pos"), F.expr("sum(1 - label) AS neg"))
+    rates = {name: F.sum(name).over(falling) / F.sum(name).over(Window.partitionBy("team")) for name in ("neg", "pos")}
+    turns = F.lag(step).over(falling).isNull() | ~step.eqNullSafe(F.lead(step).over(falling))
+    corners = counts.where("team IS NULL OR team = 'both'").withColumns({"turns": turns, **rates}).where("turns")
+    expected = corners.select("team", F.row_number().over(falling), F.col("probability").cast("string"), "neg", "pos")
+    points = traced.curve().where("point > 0")
+    assert_rows(points.withColumn("threshold", F.col("threshold").cast("string")), expected.collect())
+
+
 def test_ranks_are_shared_across_slices(skewed):
     expected = skewed.select("*", F.rank().over(Window.orderBy(F.desc("value"))))
     assert_rows(with_rank(skewed, "value", "key"), expected.collect())

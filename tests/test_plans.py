@@ -9,6 +9,7 @@ from callyield.models.boosting import BoostingSettings
 from callyield.operators import encoding, profile
 from callyield.operators.joins import salted_join
 from callyield.plans import evaluation, preparation, reports, scoring, segments, serving, training
+from tests.support.history import steps_run
 
 
 @pytest.fixture
@@ -68,6 +69,12 @@ def test_older_profiles_are_dropped_before_the_shuffle(spark, tiny_dir, plan_of)
     assert "row_number(), 1, Partial" in plan_of(scoring.call_list(spark, tiny_dir))
 
 
+def test_evaluation_shuffles_the_scores_once_to_merge_ties_and_once_to_rank_them(spark, sample_dir, as_if_large):
+    with steps_run(spark) as ran:
+        card = evaluation.evaluate_saved_models(spark, sample_dir).first()
+    assert sum(step.shuffled > card.tp + card.fp + card.fn + card.tn for step in ran) == 2
+
+
 def test_a_salted_join_spreads_a_hot_key(spark, as_if_large):
     many = spark.range(30_000).selectExpr("id", "if(id < 15000, 0, id) AS key")
     joined = salted_join(many, spark.range(20_000).toDF("key"), "key", spread_by="id")
