personal_data: handle revealing words per batch, not one by one

Symptom: personal_data took 363 CPU seconds a GB on 0.51 GB of documents, 259 of them in Python.
Evidence: The search stage ran 96 s with 6 s of JVM CPU. Any document with one suspect word was cut, lower-cased and hashed again word by word in Python, and each generalised word made its own Arrow calls.
Fix: Suspect words and their hashes come from the words that the batch was already cut into, and one forward search of the text places them. General forms are made once per batch.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 527 -> 450 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 3.06 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4216 -> 2311 s, shuffle 1.34 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 30.45 -> 30.45 GB, longest task 54 -> 25 s, peak JVM execution memory of a task 161 -> 161 MB; with hot keys, at 0.6 GB of input CPU 293 -> 246 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -19,7 +19,7 @@ NOT_BLANK = np.array([not bytes([byte]).isspace() for byte in range(256)])
 LETTER_OR_DIGIT = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
 # Punctuation beyond ASCII: Latin-1 signs, general punctuation, and the full-width marks of East Asian scripts.
 WIDE_PUNCTUATION = "\u00a0-\u00bf\u2000-\u206f\u3000-\u3003\uff01-\uff0f\uff1a-\uff1f"
-PLAIN_WORD = rf"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F{WIDE_PUNCTUATION}]+"
+SEPARATOR_BUT_BLANK = rf"[\x00-\x1F\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F{WIDE_PUNCTUATION}]"
 
 
 @dataclass(frozen=True)
@@ -96,6 +96,11 @@ def plain_words(texts: pa.Array) -> Words:
     return _byte_runs(pc.utf8_lower(spaced), LETTER_OR_DIGIT)
 
 
+def plain_texts(texts: pa.Array) -> pa.Array:
+    """The ``plain_words`` of each text, each in its own place, with a blank for every character between them."""
+    return pc.utf8_lower(pc.replace_substring_regex(texts, SEPARATOR_BUT_BLANK, " "))
+
+
 def _byte_runs(texts: pa.Array, belongs: np.ndarray, more_cuts: np.ndarray | int = 0) -> Words:
     content, bounds = buffers(texts)
     inside = np.frombuffer(content.tobytes().translate(belongs.tobytes()), bool)

@@ -9,6 +9,7 @@ import pyarrow as pa
 from callyield.llm.queries import personal_data
 from callyield.llm.sanitisation import RULES, Disclosure, sanitise
 from callyield.llm.spans import rule_spans
+from callyield.llm.words import plain_texts, plain_words
 from tests.llm.support import ODD_ROWS, by_id, documents, ids_of, prose
 from tests.support.tables import table_rows
 
@@ -66,6 +67,34 @@ def test_revealing_terms_go_from_every_document(spark):
     assert all(found[number].sanitised == texts[number] and not found[number].spans for number in range(60))
 
 
+def test_plain_texts_keep_every_word_in_its_place_whatever_the_characters():
+    signs = [chr(code) for code in range(0x110000) if not 0xD800 <= code <= 0xDFFF]
+    texts = pa.array([" ".join(f"A{sign}b" for sign in signs)])
+    words, plain = plain_words(texts), plain_texts(texts)[0].as_py()
+    assert len(plain) == 4 * len(signs) - 1 and set(plain[::4]) == {"a"}
+    assert words.distinct.take(words.codes).equals(pa.array(filter(None, plain.split(" "))))
+
+
+def test_only_whole_words_outside_entities_go_and_they_are_generalised_together(spark):
+    class NeverSingly(Disclosure):
+        def general_forms(self, terms):
+            if len(terms) == 1:
+                raise ValueError("one call for one word")
+            return super().general_forms(terms)
+
+    rewritten = {
+        "ZIMBREL zimbrel,Zimbrel": "zi* zi*,zi*",
+        "zimbrels unzimbrel Zimbrel é_Ünzig ünzigs": "zimbrels unzimbrel zi* é_ün* ünzigs",
+        "İȺ😀 zimbrel@example.net\u2014Zimbrel\u00a0ÜNZIG\n": "İȺ😀 [EMAIL]\u2014zi*\u00a0ün*\n",
+        "Zimbrel Ünzig j.z@example.org": "zi* ün* [EMAIL]",
+        "Ünzig Zimbrel j.z@example.org": "ün* zi* [EMAIL]",
+    }
+    texts = [*rewritten, *["Ünzig Zimbrel j.z@example.org"] * 40, *["zinc üns", None] * 200]
+    found = by_id(sanitise(documents(spark, texts), NeverSingly()))
+    expected = [rewritten.get(text, text or "") for text in texts]
+    assert [found[number].sanitised for number in range(len(texts))] == expected
+
+
 def test_copies_are_no_evidence(spark):
     texts = ["write to Zimbrel at j.z@example.org"] * 20 + [prose(seed, 20) for seed in range(40)]
     assert by_id(sanitise(documents(spark, texts)))[0].sanitised == "write to Zimbrel at [EMAIL]"
